@@ -16,8 +16,11 @@ SKETCH_BITS = 14
 
 HEAVY_SHARE = 0.01
 
-# With this many counters, a row count is off by less than 0.04% of the table.
-TRACKED_APPLICANTS = 10_000
+# With this many counters, a row count is off by less than 0.1% of the table.
+TRACKED_APPLICANTS = 3_000
+
+# One task merges the sketches of a whole table, so their number must not grow with it.
+MAX_SKETCHES = 4_096
 
 
 def estimate_cardinality(history: DataFrame) -> DataFrame:
@@ -42,7 +45,7 @@ def estimate_cardinality(history: DataFrame) -> DataFrame:
 def estimate_heavy_applicants(history: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Every applicant with at least that share of the rows, and none with less than half of it."""
     sketch = aggregate(
-        history.where(f"{APPLICANT} IS NOT NULL"),
+        history.where(f"{APPLICANT} IS NOT NULL").select(APPLICANT).coalesce(MAX_SKETCHES),
         [],
         table_rows="count(*)",
         heaviest=f"approx_top_k({APPLICANT}, {int(2 / share)}, {TRACKED_APPLICANTS})",

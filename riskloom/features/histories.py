@@ -1,7 +1,5 @@
 """The four history feature tables taken together: side by side, labelled, or one value per row."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import run_together
@@ -13,7 +11,7 @@ from riskloom.features.previous import final_applications
 from riskloom.features.statuses import REFUSAL
 from riskloom.functions.literals import quoted
 from riskloom.functions.numbers import finite_array
-from riskloom.operators.frames import aggregate, derive, numeric_columns, project, stack_numbers, union_tagged
+from riskloom.operators.frames import aggregate, derive, numeric_columns, project, union_tagged
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import APPLICANT, LABEL
 from riskloom.storage.sinks import publish
@@ -26,11 +24,6 @@ def feature_names(features: DataFrame) -> list[str]:
     return numeric_columns(features, without=[APPLICANT, LABEL])
 
 
-def feature_values(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """A feature table as rows of ``feature`` and ``value``, for figures that are taken per feature."""
-    return stack_numbers(features, keep, "feature", feature_names(features))
-
-
 def history_features(inputs: Inputs) -> dict[str, DataFrame]:
     """The feature table of each history, by the name of its source."""
     builders = {

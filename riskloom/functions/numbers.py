@@ -15,9 +15,17 @@ def finite_or_zero(value: str) -> str:
     return f"IF({is_finite(value)}, double({value}), 0D)"
 
 
+def double_array(columns: Iterable[str]) -> str:
+    """The named columns as one ``array<double>``."""
+    return f"array({', '.join(f'double({quoted(name)})' for name in columns)})"
+
+
 def finite_array(columns: Iterable[str]) -> str:
-    """The named columns as one ``array<double>`` of finite values."""
-    return f"array({', '.join(finite_or_zero(quoted(name)) for name in columns)})"
+    """:func:`double_array` with :func:`finite_or_zero` of each value.
+
+    Spelled out for each of many columns, the check would compile to a method too long for the JIT.
+    """
+    return f"transform({double_array(columns)}, _x -> {finite_or_zero('_x')})"
 
 
 def total(value: str) -> str:

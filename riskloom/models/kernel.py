@@ -12,7 +12,7 @@ scores between 0 and 1 and g = 0.1, stopping at degree 3 leaves the kernel off b
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, compress, starmap
 from math import factorial, prod, sqrt
 
 from pyspark.ml.regression import LinearRegression
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.literals import number, quoted
 from riskloom.models.training import FEATURES, with_vector
-from riskloom.operators.frames import aggregate, derive
+from riskloom.operators.frames import aggregate, derive, project
 from riskloom.sources.schemas import LABEL
 from riskloom.storage.files import read_json, write_json
 
@@ -34,9 +34,9 @@ CENTRE = 0.5
 Product = tuple[int, ...]
 
 
-def _products(width: int) -> list[Product]:
-    """Every product of up to ``DEGREE`` inputs, as their ascending positions."""
-    return [term for size in range(DEGREE + 1) for term in combinations_with_replacement(range(width), size)]
+def _products(width: int, degree: int) -> list[Product]:
+    """Every product of up to ``degree`` inputs, as their ascending positions."""
+    return [term for size in range(degree + 1) for term in combinations_with_replacement(range(width), size)]
 
 
 def _scale(term: Product, gamma: float) -> float:
@@ -46,14 +46,18 @@ def _scale(term: Product, gamma: float) -> float:
 def _centred(rows: DataFrame, columns: Sequence[str], gamma: float) -> DataFrame:
     """Add the centred inputs ``_x0``, ``_x1``, ... and their ``_envelope``. A null input counts as 0."""
     inputs = {f"_x{at}": f"coalesce({quoted(name)}, 0D) - {number(CENTRE)}" for at, name in enumerate(columns)}
-    squares = " + ".join(f"{name} * {name}" for name in inputs)
+    squares = " + ".join(f"{name} * {name}" for name in inputs) or "0"
     return derive(derive(rows, **inputs), _envelope=f"exp({number(-gamma)} * ({squares}))")
 
 
+def _feature(term: Product, scale: float) -> str:
+    return " * ".join([number(scale), "_envelope", *(f"_x{at}" for at in term)])
+
+
 def _nested(weights: dict[Product, float], width: int, term: Product = ()) -> str:
     """The polynomial in Horner's form, which needs one multiplication per weight."""
-    longer = range(term[-1] if term else 0, width) if len(term) < DEGREE else ()
-    return " + ".join([number(weights[term]), *(f"_x{at} * ({_nested(weights, width, (*term, at))})" for at in longer)])
+    longer = (f"_x{at} * ({_nested(weights, width, (*term, at))})" for at in range(width) if (*term, at) in weights)
+    return " + ".join([number(weights[term]), *longer])
 
 
 @dataclass(frozen=True)
@@ -62,38 +66,45 @@ class KernelRegression:
 
     columns: list[str]
     gamma: float
+    degree: int
     weights: list[float]
     intercept: float
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], gamma: float = GAMMA, c: float = C) -> "KernelRegression":
-        """Minimise ``c`` times the summed squared error plus half the squared kernel norm, over all rows."""
-        row_count, spread = aggregate(rows, [], rows="count(*)", spread=f"stddev_pop({LABEL})").first()
-        scales = {term: _scale(term, gamma) for term in _products(len(columns))}
-        features = (" * ".join([number(scale), "_envelope", *(f"_x{at}" for at in term)]) for term, scale in scales.items())
-        examples = with_vector(_centred(rows, columns, gamma), f"array({', '.join(features)})")
-
+    def fit(
+        cls, rows: DataFrame, columns: Sequence[str], gamma: float = GAMMA, c: float = C, degree: int = DEGREE
+    ) -> "KernelRegression":
+        """Minimise ``c`` times the summed squared error plus half the squared kernel norm, over all rows.
+
+        A column that is constant teaches nothing and would make the equations singular, so it is left out.
+        """
+        varies = ", ".join(f"min({name}) < max({name})" for name in map(quoted, columns))
+        summary = aggregate(
+            rows, [], rows="count(*)", mean=f"avg({LABEL})", spread=f"stddev_pop({LABEL})", varies=f"array({varies})"
+        ).first()
+        columns = list(compress(columns, summary.varies))
+        if not columns or not summary.spread:
+            return cls([], gamma, degree, [0.0], summary.mean)
+
+        scales = {term: _scale(term, gamma) for term in _products(len(columns), degree)}
+        features = f"array({', '.join(starmap(_feature, scales.items()))})"
         # MLlib halves and averages the squared error, and divides the penalty by the label's spread.
         model = LinearRegression(
             featuresCol=FEATURES,
             labelCol=LABEL,
-            regParam=spread / (2 * c * row_count),
+            regParam=summary.spread / (2 * c * summary.rows),
             standardization=False,
             solver="normal",
-            maxIter=10_000,
-            tol=1e-12,
-        ).fit(examples.select(LABEL, FEATURES))
+        ).fit(with_vector(_centred(rows, columns, gamma), features).select(LABEL, FEATURES))
         weights = [scale * weight for scale, weight in zip(scales.values(), model.coefficients.toArray().tolist())]
-        return cls(list(columns), gamma, weights, model.intercept)
+        return cls(columns, gamma, degree, weights, model.intercept)
 
     def predict(self, rows: DataFrame, into: str) -> DataFrame:
         """Add the prediction, as plain arithmetic on each row."""
         width = len(self.columns)
-        polynomial = _nested(dict(zip(_products(width), self.weights)), width)
-        predicted = derive(
-            _centred(rows, self.columns, self.gamma), **{into: f"{number(self.intercept)} + _envelope * ({polynomial})"}
-        )
-        return predicted.drop("_envelope", *(f"_x{at}" for at in range(width)))
+        polynomial = _nested(dict(zip(_products(width, self.degree), self.weights)), width)
+        prediction = f"{number(self.intercept)} + _envelope * ({polynomial})"
+        return project(_centred(rows, self.columns, self.gamma), rows.columns, **{into: prediction})
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder."""

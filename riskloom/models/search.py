@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.concurrency import map_together
 from riskloom.models.training import held_for_training
-from riskloom.models.trees import FOREST_SEED, MIN_ROWS_PER_TASK, Forest, ForestSetting, tree_examples
+from riskloom.models.trees import FOREST_SEED, Forest, ForestSetting, tree_examples
 from riskloom.operators.frames import derive, union_all
 from riskloom.operators.metrics import squared_error
 from riskloom.sources.schemas import APPLICANT, LABEL
@@ -82,7 +82,7 @@ def tune_forest(
     row_count = sum(sizes.values())
     folds = list(sizes) if len(sizes) > 1 and len(settings) > 1 else []
 
-    with held_for_training(folded, APPLICANT, row_count, MIN_ROWS_PER_TASK) as examples:
+    with held_for_training(folded, APPLICANT, row_count) as examples:
 
         def held_out_error(trial: tuple[ForestSetting, int]) -> float:
             return squared_error(_predict_fold(examples, columns, *trial), LABEL, "prediction").first().mse
@@ -108,6 +108,6 @@ def out_of_fold_predictions(rows: DataFrame, columns: Sequence[str], setting: Fo
     sizes = _fold_sizes(folded)
     if len(sizes) < 2:
         return rows.limit(0).selectExpr(APPLICANT, "0D AS prediction")
-    with held_for_training(folded, APPLICANT, sum(sizes.values()), MIN_ROWS_PER_TASK) as examples:
+    with held_for_training(folded, APPLICANT, sum(sizes.values())) as examples:
         parts = map_together(rows.sparkSession, lambda held_out: _predict_fold(examples, columns, setting, held_out), sizes)
         return checkpointed(union_all(parts).select(APPLICANT, "prediction"))

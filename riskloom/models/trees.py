@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.literals import quoted
+from riskloom.functions.numbers import double_array
 from riskloom.models.training import FEATURES, held_for_training, with_vector
 from riskloom.operators.frames import aggregate, derive
 from riskloom.sources.schemas import APPLICANT, LABEL
@@ -18,8 +19,8 @@ from riskloom.storage.files import read_json, write_json
 FOREST_SEED = 42
 TREE_SEED = 56
 MIN_LEAF_ROWS = 10
-MIN_ROWS_PER_TASK = 3_000
 NOISE = 1e-9
+MAX_SINGLE = 3.4e38
 
 _PREDICTION = "_prediction"
 
@@ -39,9 +40,8 @@ def tree_inputs(columns: Sequence[str]) -> str:
     Distributed sums differ in their last bits from run to run. Single precision and a floor under
     tiny values remove that noise, so that no split falls between values that are really equal.
     """
-    singles = (f"float({quoted(name)})" for name in columns)
-    values = (f"IF(abs({x}) > {NOISE} AND abs({x}) < float('inf'), double({x}), 0D)" for x in singles)
-    return f"array({', '.join(values)})"
+    single = f"IF(abs(_x) > {NOISE} AND abs(_x) < {MAX_SINGLE}, double(float(_x)), 0D)"
+    return f"transform({double_array(columns)}, _x -> {single})"
 
 
 def tree_examples(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -49,8 +49,19 @@ def tree_examples(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_vector(rows, tree_inputs(columns)).select(APPLICANT, LABEL, FEATURES)
 
 
+class _ForestModel(RandomForestRegressionModel):
+    # PySpark evaluates this cached property whenever it lists a model's parameters, at some fifty JVM
+    # calls per tree. A full search grows 140,000 trees, so here it is evaluated only when asked for.
+    trees = property(lambda model: super().trees)
+
+
+class _ForestRegressor(RandomForestRegressor):
+    def _create_model(self, java_model) -> RandomForestRegressionModel:
+        return _ForestModel(java_model)
+
+
 def _regressor(setting: ForestSetting, **options) -> RandomForestRegressor:
-    return RandomForestRegressor(
+    return _ForestRegressor(
         featuresCol=FEATURES,
         labelCol=LABEL,
         predictionCol=_PREDICTION,
@@ -113,7 +124,7 @@ class Forest:
 def fit_tree(rows: DataFrame, columns: Sequence[str], depth: int) -> Forest:
     """Fit one tree on all rows and features, so that each leaf predicts the mean label of its rows."""
     regressor = _regressor(ForestSetting(1, len(columns), depth), bootstrap=False, seed=TREE_SEED)
-    with held_for_training(tree_examples(rows, columns), APPLICANT, rows.count(), MIN_ROWS_PER_TASK) as examples:
+    with held_for_training(tree_examples(rows, columns), APPLICANT, rows.count()) as examples:
         return Forest(columns, regressor.fit(examples))
 
 

@@ -10,8 +10,7 @@ from riskloom.functions.literals import quoted, recoded, text
 from riskloom.operators.frames import aggregate, derive, project, stack
 from riskloom.operators.joins import lookup
 from riskloom.operators.ranking import with_running_totals
-from riskloom.storage.files import read_json, write_json
-from riskloom.storage.sinks import write_table
+from riskloom.storage.files import read_json, replacing, write_json
 from riskloom.storage.workspace import checkpointed
 
 MAX_INLINE_VALUES = 1_024
@@ -117,10 +116,11 @@ class CategoryEncoder:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the encoder, replacing an earlier one in that folder."""
-        if self.overflow is not None:
-            write_table(self.overflow, f"{folder}/overflow")
         columns = {name: asdict(codes) for name, codes in self.columns.items()}
-        write_json(spark, f"{folder}/codes.json", {"columns": columns, "overflow": self.overflow is not None})
+        with replacing(spark, folder) as draft:
+            if self.overflow is not None:
+                self.overflow.write.parquet(f"{draft}/overflow")
+            write_json(spark, f"{draft}/codes.json", {"columns": columns, "overflow": self.overflow is not None})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CategoryEncoder":

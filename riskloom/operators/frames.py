@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from riskloom.functions.literals import quoted, text
+from riskloom.functions.numbers import double_array
 
 
 def _named(definitions: Mapping[str, str]) -> list[str]:
@@ -49,9 +50,19 @@ def stack(rows: DataFrame, keep: Iterable[str], tag: str, layers: Mapping[str, M
     return rows.selectExpr(*map(quoted, keep), f"stack({len(layers)}, {cells}) AS ({fields})")
 
 
-def stack_numbers(rows: DataFrame, keep: Iterable[str], tag: str, columns: Iterable[str]) -> DataFrame:
-    """One output row per input row and column: the column's name in ``tag``, its double in ``value``."""
-    return stack(rows, keep, tag, {name: {"value": f"double({quoted(name)})"} for name in columns})
+def stack_numbers(rows: DataFrame, keep: Sequence[str], tag: str, columns: Sequence[str], pad: bool = False) -> DataFrame:
+    """One output row per input row and column: the column's name in ``tag``, its double in ``value``.
+
+    ``pad`` adds a row of nulls per column, so that a grouping by ``tag`` lists it even if the table is empty.
+    """
+    names, kept = f"array({', '.join(map(text, columns))})", list(map(quoted, keep))
+    # Unlike stack(), which is interpreted beyond fifty columns, this stays in generated code.
+    cells = project(rows, keep, _values=double_array(columns)).selectExpr(*kept, "posexplode(_values) AS (_at, value)")
+    values = cells.selectExpr(*kept, f"{names}[_at] AS {quoted(tag)}", "value")
+    if not pad:
+        return values
+    blanks = rows.sparkSession.sql(f"SELECT explode({names}) AS {quoted(tag)}")
+    return values.unionByName(blanks, allowMissingColumns=True)
 
 
 def numeric_columns(rows: DataFrame, without: Sequence[str] = ()) -> list[str]:

@@ -4,47 +4,56 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from riskloom.functions.literals import text
 from riskloom.operators.cleaning import known_values
-from riskloom.operators.frames import aggregate, derive, project
-from riskloom.operators.joins import lookup
+from riskloom.operators.frames import aggregate, derive, project, stack
+from riskloom.operators.joins import find_hot_keys, lookup
 from riskloom.operators.ranking import with_running_totals
 from riskloom.storage.workspace import checkpointed
 
-# A cell keeps its value in the slot that sorts its type exactly. The other slots hold these blanks.
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+
+_ENTRY_BYTES = 48
+
+# A value is kept in the slot that sorts its type exactly. The other slots hold these blanks.
 _BLANK_SLOTS = {"_whole": "0L", "_real": "0D", "_text": "''"}
-_CELL = ["_column", *_BLANK_SLOTS]
 
 
-def _slot(kind: str, value: str) -> dict[str, str]:
+def _slot(kind: str, value: str) -> tuple[str, str]:
     if kind in ("boolean", "tinyint", "smallint", "int", "bigint"):
-        return {"_whole": f"bigint({value})"}
+        return "_whole", f"bigint({value})"
     if kind == "timestamp":
-        return {"_whole": f"unix_micros({value})"}
+        return "_whole", f"unix_micros({value})"
     if kind == "date":
-        return {"_whole": f"bigint(unix_date({value}))"}
+        return "_whole", f"bigint(unix_date({value}))"
     if kind in ("float", "double"):
         # Adding zero turns -0.0 into 0.0.
-        return {"_real": f"double({value}) + 0D"}
+        return "_real", f"double({value}) + 0D"
     if kind == "string":
-        return {"_text": value}
+        return "_text", value
     raise TypeError(f"values of type {kind} cannot be rank encoded")
 
 
-def rank_encode(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def rank_encode(rows: DataFrame, keep: Sequence[str] = (), max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Replace each value by the number of smaller distinct values in its column; missing gives null.
 
-    Columns in ``keep`` pass through. The table is taken apart into cells, so that all columns share
-    one ranking and one join, and the number of shuffles does not grow with the table's width.
+    Columns in ``keep`` pass through. The distinct values of all columns are ranked together, in one pass.
+    A column's codes are then broadcast if they measure no more than ``max_broadcast_bytes``, so the rows
+    are shuffled only for the columns with very many values.
     """
     values = known_values(rows)
-    coded = {name: _BLANK_SLOTS | _slot(kind, values[name]) for name, kind in rows.dtypes if name not in keep}
-    numbered = checkpointed(derive(rows, _row="monotonically_increasing_id()"))
-
-    layers = ", ".join(", ".join([str(at), *slots.values()]) for at, slots in enumerate(coded.values()))
-    cells = numbered.selectExpr("_row", f"stack({len(coded)}, {layers}) AS ({', '.join(_CELL)})")
-    cells = cells.where(" AND ".join(f"{slot} IS NOT NULL" for slot in _BLANK_SLOTS))
-    codes = with_running_totals(cells.select(_CELL).distinct(), ["_column"], list(_BLANK_SLOTS), values="1")
-
-    by_column = {name: f"max(IF(_column = {at}, values_before, NULL))" for at, name in enumerate(coded)}
-    encoded = aggregate(lookup(cells, codes, _CELL, "inner"), ["_row"], **by_column)
-    return project(project(numbered, ["_row", *keep]).join(encoded, "_row", "left"), rows.columns)
+    slots = {name: _slot(kind, values[name]) for name, kind in rows.dtypes if name not in keep}
+    cells = stack(rows, [], "_column", {name: _BLANK_SLOTS | {slot: value} for name, (slot, value) in slots.items()})
+    codes = checkpointed(with_running_totals(cells.dropna().distinct(), ["_column"], list(_BLANK_SLOTS), values="1"))
+    sizes = dict(aggregate(codes, ["_column"], bytes=f"sum({_ENTRY_BYTES} + octet_length(_text))").collect())
+
+    coded = rows
+    for name, (slot, value) in slots.items():
+        own = project(codes.where(f"_column = {text(name)}"), [], _value=slot, _code="values_before")
+        keyed = derive(coded, _value=value)
+        if sizes.get(name, 0) <= max_broadcast_bytes:
+            matched = keyed.join(own.hint("broadcast"), "_value", "left")
+        else:
+            matched = lookup(keyed, own, ["_value"], "left", find_hot_keys(project(rows, [], _value=value), ["_value"]))
+        coded = matched.drop(name, "_value").withColumnRenamed("_code", name)
+    return project(coded, rows.columns)

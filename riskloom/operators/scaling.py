@@ -1,11 +1,21 @@
 """Bringing raw scores into a range fit for publishing."""
 
+from collections import Counter
+from itertools import accumulate
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from riskloom.functions.literals import number, quoted
 from riskloom.functions.numbers import floored_at_zero, is_finite
 from riskloom.operators.frames import aggregate, derive
 
+PERCENTILE_STEPS = 1_000
+SKETCH_ACCURACY = 2_000
+
+# One task merges the sketches of a whole population, so their number must not grow with it.
+MAX_SKETCHES = 4_096
+
 
 def min_max_scale(rows: DataFrame, column: str, into: str) -> DataFrame:
     """Stretch a column to the range 0 to 1 over these rows; a constant column becomes 0.
@@ -17,6 +27,23 @@ def min_max_scale(rows: DataFrame, column: str, into: str) -> DataFrame:
     return derive(rows, **{into: f"({value} - {number(low)}) / {number(high - low or 1)}"})
 
 
+def percentile_scale(rows: DataFrame, population: DataFrame, column: str, into: str) -> DataFrame:
+    """Add the estimated share of the population's values that are at most the row's, within about 0.002.
+
+    The population is reduced to ``PERCENTILE_STEPS`` quantiles, which each row then searches on its own.
+    A null value, or a population without values, gives null.
+    """
+    steps = ", ".join(number(step / PERCENTILE_STEPS) for step in range(1, PERCENTILE_STEPS + 1))
+    sketch = f"percentile_approx({quoted(column)}, array({steps}), {SKETCH_ACCURACY})"
+    quantiles = Counter(aggregate(population.coalesce(MAX_SKETCHES), [], quantiles=sketch).first().quantiles)
+    if not quantiles:
+        return derive(rows, **{into: "double(NULL)"})
+
+    shares = ", ".join(number(reached / PERCENTILE_STEPS) for reached in accumulate(quantiles.values(), initial=0))
+    search = Bucketizer(splits=[-float("inf"), *quantiles, float("inf")], inputCol=column, outputCol="_step")
+    return derive(search.transform(rows), **{into: f"get(array({shares}), int(_step))"}).drop("_step")
+
+
 def clip_negative(rows: DataFrame, column: str, into: str) -> DataFrame:
     """Floor a column at 0. Missing values give null, and no row depends on another."""
     return derive(rows, **{into: floored_at_zero(f"nanvl({quoted(column)}, NULL)")})

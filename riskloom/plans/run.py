@@ -87,8 +87,8 @@ class Run:
         return Ensemble.fit(self.models, scorers, matrix, method, self.budget), matrix
 
     def ensure_ensemble(self) -> None:
-        """Fit the standard ensemble unless one is saved already."""
-        if not self.models.has(blender_name("kernel")):
+        """Fit the ensemble with the kernel blender, unless it is saved already."""
+        if not self.models.has(blender_name("kernel", self.scorers)):
             self.fit_ensemble()
 
     def applications(self, mode: str) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.application import APPLICATION_CATEGORIES, encode_applications, fit_application_encoder
-from riskloom.features.histories import feature_values
+from riskloom.features.histories import feature_names
 from riskloom.functions.literals import number, text
-from riskloom.operators.frames import aggregate, derive
+from riskloom.operators.frames import aggregate, derive, stack_numbers
 from riskloom.operators.ranking import with_running_totals
 from riskloom.sources.inputs import Inputs
 
@@ -22,7 +22,7 @@ def population_stability(features: DataFrame, categories: Sequence[str]) -> Data
     feature's are the exact deciles of training, and null is a bin of its own.
     """
     counts = aggregate(
-        feature_values(features, ["population"]),
+        stack_numbers(features, ["population"], "feature", feature_names(features)),
         ["feature", "value"],
         train="count_if(population = 'train')",
         test="count_if(population = 'test')",

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import run_together
 from riskloom.features.application import training_application_features
-from riskloom.features.histories import feature_names, feature_values, history_features
-from riskloom.functions.literals import number, text
-from riskloom.operators.frames import aggregate, union_tagged
+from riskloom.features.histories import feature_names, history_features
+from riskloom.functions.literals import number
+from riskloom.operators.frames import aggregate, stack_numbers, union_tagged
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import APPLICANT, LABEL
 
@@ -18,12 +18,9 @@ NOISE = 1e-9
 
 
 def _per_feature(tables: dict[str, DataFrame], keep: list[str], **figures: str) -> DataFrame:
-    """Aggregates over the ``value`` of each source's features. A row of nulls keeps those of an empty table listed."""
-    spark = next(iter(tables.values())).sparkSession
-    listed = (f"({text(source)}, {text(name)})" for source, table in tables.items() for name in feature_names(table))
-    placeholders = spark.sql(f"SELECT * FROM VALUES {', '.join(listed)} AS features(source, feature)")
-    values = union_tagged("source", {source: feature_values(table, keep) for source, table in tables.items()})
-    return aggregate(values.unionByName(placeholders, allowMissingColumns=True), ["source", "feature"], **figures)
+    """Aggregates over the ``value`` of each source's features, all in one grouping."""
+    values = {source: stack_numbers(table, keep, "feature", feature_names(table), pad=True) for source, table in tables.items()}
+    return aggregate(union_tagged("source", values), ["source", "feature"], **figures)
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,26 +3,19 @@
 A rating runs from 0 to 1 and higher is safer, so 1 minus the rating is its estimate of risk.
 """
 
-from collections import Counter
-from itertools import accumulate
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.literals import number
 from riskloom.operators.frames import aggregate, derive, project, stack_numbers, union_tagged
 from riskloom.operators.metrics import percentage_error, ranking_quality, squared_error
 from riskloom.operators.ranking import with_running_totals
+from riskloom.operators.scaling import percentile_scale
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, LABEL, OUTSIDE_RATINGS
 
-PERCENTILE_STEPS = 1_000
-QUANTILE_ACCURACY = 10_000
-
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     train = Inputs(spark, data_dir)["application_train"]
-    return stack_numbers(train, [APPLICANT, LABEL], "score_name", OUTSIDE_RATINGS)
+    return stack_numbers(train, [APPLICANT, LABEL], "score_name", OUTSIDE_RATINGS, pad=True)
 
 
 def mean_squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,24 +54,8 @@ def score_decile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive(deciles, captured_share=f"try_divide({so_far}, sum(defaults) OVER (PARTITION BY score_name))")
 
 
-def with_percentile(rows: DataFrame, population: DataFrame, column: str, into: str) -> DataFrame:
-    """Add the estimated share of the population's values that are at most the row's, within about 0.001.
-
-    The population is reduced to ``PERCENTILE_STEPS`` quantiles, which each row then searches on its own.
-    """
-    steps = ", ".join(number(step / PERCENTILE_STEPS) for step in range(1, PERCENTILE_STEPS + 1))
-    sketch = f"percentile_approx({column}, array({steps}), {QUANTILE_ACCURACY})"
-    quantiles = Counter(aggregate(population, [], quantiles=sketch).first().quantiles)
-    if not quantiles:
-        return derive(rows, **{into: "double(NULL)"})
-
-    shares = ", ".join(number(reached / PERCENTILE_STEPS) for reached in accumulate(quantiles.values(), initial=0))
-    search = Bucketizer(splits=[-float("inf"), *quantiles, float("inf")], inputCol=column, outputCol="_step")
-    return derive(search.transform(rows), **{into: f"array({shares})[int(_step)]"}).drop("_step")
-
-
 def approx_risk_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each new applicant in the training population's risk, a scale that does not depend on the batch."""
     tables = Inputs(spark, data_dir).tables(APPLICATION_TABLES.values())
     train, test = (project(rows, [APPLICANT], risk=f"1 - least({', '.join(OUTSIDE_RATINGS)})") for rows in tables.values())
-    return with_percentile(test, train, "risk", "risk_percentile")
+    return percentile_scale(test, train, "risk", "risk_percentile")

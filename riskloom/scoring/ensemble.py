@@ -76,9 +76,12 @@ def training_matrix(inputs: Inputs, scorers: Sequence[Scorer], path: str) -> Dat
     return pair_with_labels(write_matrix(scores, defaults_of(scorers), path), inputs.labels())
 
 
-def blender_name(method: str) -> str:
-    """The name that a method's blender is saved under."""
-    return f"{method}_blender"
+def blender_name(method: str, scorers: Sequence[Scorer | type[Scorer]]) -> str:
+    """The name that a blender is saved under. Each set of scorers has its own, so a trial displaces no other."""
+    names = sorted(scorer.name for scorer in scorers)
+    if names == sorted(kind.name for kind in STANDARD_SCORERS):
+        return f"{method}_blender"
+    return "-".join([f"{method}_blender", *names])
 
 
 def fit_blender(matrix: DataFrame, scores: Sequence[str], method: str, budget: SearchBudget) -> Blender:
@@ -117,7 +120,7 @@ class Ensemble:
         scores = list(defaults_of(scorers))
         means = aggregate(matrix, [], **{name: f"avg({quoted(name)})" for name in scores})
         blender, usual = run_together(store.spark, lambda: fit_blender(matrix, scores, method, budget), means.first)
-        with store.saving(blender_name(method)) as folder:
+        with store.saving(blender_name(method, scorers)) as folder:
             blender.save(store.spark, folder)
             versions = {scorer.name: version_of(scorer) for scorer in scorers}
             write_json(store.spark, f"{folder}/ensemble.json", {"versions": versions, "usual_scores": usual.asDict()})
@@ -128,12 +131,9 @@ class Ensemble:
         cls, store: ModelStore, method: str = "kernel", kinds: Sequence[type[Scorer]] = STANDARD_SCORERS
     ) -> "Ensemble":
         """Read the saved blender and the scorers that it was fitted on; fails if one is absent."""
-        folder = store.locate(blender_name(method))
+        folder = store.locate(blender_name(method, kinds))
         saved = read_json(store.spark, f"{folder}/ensemble.json")
-        versions, by_name = saved["versions"], {kind.name: kind for kind in kinds}
-        if unknown := [name for name in versions if name not in by_name]:
-            raise ValueError(f"the blender also needs the scorers {', '.join(unknown)}; pass their classes")
-        scorers = map_together(store.spark, lambda name: store.load(by_name[name], versions[name]), versions)
+        scorers = map_together(store.spark, lambda kind: store.load(kind, saved["versions"][kind.name]), kinds)
         blender = (KernelRegression if method == "kernel" else Forest).load(store.spark, folder)
         return cls(scorers, blender, saved["usual_scores"])
 

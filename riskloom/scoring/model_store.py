@@ -34,18 +34,16 @@ class ModelStore:
 
     def locate(self, name: str, version: str | None = None) -> str:
         """The folder of a saved model: of that version, or else of the current one."""
-        if version is None:
-            current = Journal(self.spark, f"{self.folder}/{name}").latest
-            if current is None:
-                raise FileNotFoundError(f"{self.folder} has no saved model named {name}")
-            version = current["version"]
-        return f"{self.folder}/{name}/{version}"
+        current = Journal(self.spark, f"{self.folder}/{name}").latest
+        if current is None:
+            raise FileNotFoundError(f"{self.folder} has no saved model named {name}")
+        return f"{self.folder}/{name}/{version or current['version']}"
 
     @contextmanager
     def saving(self, name: str) -> Iterator[str]:
         """Give a new folder to write a model to, and make it current if the block succeeds."""
         version = uuid4().hex
-        yield self.locate(name, version)
+        yield f"{self.folder}/{name}/{version}"
         Journal(self.spark, f"{self.folder}/{name}").record({"version": version})
 
     def load(self, kind: type[AnyScorer], version: str | None = None) -> AnyScorer:

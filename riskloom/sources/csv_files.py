@@ -1,5 +1,7 @@
 """Reading headed CSV by column name, with declared types."""
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -60,7 +62,7 @@ def read_csv(spark: SparkSession, path: str, schema: TableSchema, line_breaks: b
     first_line = spark.read.text(path, lineSep="\n").first()
     if first_line is None:
         raise SchemaError(f"{path} has no header")
-    header = [name.strip().strip('"').lower() for name in first_line.value.lstrip("\ufeff").split(",")]
+    header = [name.lower() for name in next(csv.reader([first_line.value.removeprefix("\N{BYTE ORDER MARK}")]))]
     declared, undeclared = schema.match(header)
 
     options = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}

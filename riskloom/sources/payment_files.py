@@ -44,25 +44,26 @@ def _number(field: str, kind: str) -> str:
     return rf"IF({field} RLIKE r'\A-?[0-9]+\z', {value}, NULL)"
 
 
-def _sound_headers(lines: DataFrame) -> DataFrame:
-    """The ``width`` and the column positions of each file whose first line names every column once."""
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per file with a first line: its ``width``, each column's position, and whether it names each one once."""
     # lower() would also fold letters outside ASCII, such as the Kelvin sign, into a valid name.
     name = f"translate({_content('field')}, '{ascii_uppercase}', '{ascii_lowercase}')"
-    named = derive(lines.where("line_no = 1"), names=f"transform({_FIELDS}, field -> {name})")
-    positions = {f"at_{column}": f"int(array_position(names, '{column}')) - 1" for column in PAYMENT_TYPES}
-    required = ", ".join(f"'{column}'" for column in PAYMENT_TYPES)
-    headers = project(
-        named, ["file_id"], width="size(names)", named=f"size(filter(names, name -> name IN ({required})))", **positions
+    first_lines = lines.where("line_no = 1").select(_LINE).distinct()
+    required = ", ".join(f"'{column}'" for column in sorted(PAYMENT_TYPES))
+    return project(
+        derive(first_lines, names=f"transform({_FIELDS}, field -> {name})"),
+        ["file_id"],
+        width="size(names)",
+        header_ok=f"sort_array(filter(names, name -> name IN ({required}))) = array({required})",
+        **{f"at_{column}": f"int(array_position(names, '{column}')) - 1" for column in PAYMENT_TYPES},
     )
-    sound = headers.distinct().where(f"named = {len(PAYMENT_TYPES)} AND least({', '.join(positions)}) >= 0")
-    return sound.drop("named")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Each distinct line with ``header_ok``, its typed values and its ``verdict``, which is null for a header."""
     hot_files = find_hot_keys(lines, ["file_id"])
-    placed = lookup(lines.select(_LINE).distinct(), _sound_headers(lines), ["file_id"], "left", hot_files)
-    split = derive(placed, fields=_FIELDS, header_ok="width IS NOT NULL")
+    placed = lookup(lines.select(_LINE).distinct(), _headers(lines), ["file_id"], "left", hot_files)
+    split = derive(placed, fields=_FIELDS, header_ok="coalesce(header_ok, false)")
     texts = derive(split, **{f"text_{name}": _content(f"get(fields, at_{name})") for name in PAYMENT_TYPES})
     typed = derive(texts, **{name: _number(f"text_{name}", kind) for name, kind in PAYMENT_TYPES.items()})
 

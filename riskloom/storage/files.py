@@ -1,7 +1,10 @@
 """Small files and listings on whichever file system Spark is configured to reach."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -39,17 +42,34 @@ def count_data_files(spark: SparkSession, folder: str) -> int:
 
 
 def rename_to_new(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a name that is not taken yet."""
+    """Give a file or folder a name that is not taken yet."""
     system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     if system.exists(destination) or not system.rename(origin, destination):
         raise FileExistsError(f"{target} was written by another run")
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give an unused path to write a folder to, and put that folder at ``path`` if the block succeeds.
+
+    What was there stays readable until then, so a failed write loses nothing. It is then kept
+    beside the new folder as ``_<name>.replaced-<id>``; how long to keep it is the operator's choice.
+    """
+    if not exists(spark, path):
+        yield path
+        return
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    hidden, token = f"{parent}{slash}_{name}", uuid4().hex
+    yield f"{hidden}.draft-{token}"
+    rename_to_new(spark, path, f"{hidden}.replaced-{token}")
+    rename_to_new(spark, f"{hidden}.draft-{token}", path)
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON file."""
+    """Write a small, new JSON file."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
+    stream = system.create(location, False)
     try:
         stream.write(json.dumps(content).encode())
     finally:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from riskloom.storage.files import replacing
 from riskloom.storage.workspace import run_folder
 
 # RFC 4180 quoting, with text and timestamps written exactly as they are.
@@ -16,7 +17,8 @@ _CSV_OPTIONS = {
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of its last version, and return it as stored."""
-    rows.write.parquet(path, mode="overwrite")
+    with replacing(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -31,4 +33,5 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     ``single_file`` sends every row through one task. Ask for it only if the receiver cannot take parts.
     """
     headed = rows.toDF(*(name.upper() for name in rows.columns))
-    (headed.repartition(1) if single_file else headed).write.csv(path, mode="overwrite", **_CSV_OPTIONS)
+    with replacing(rows.sparkSession, path) as draft:
+        (headed.repartition(1) if single_file else headed).write.csv(draft, **_CSV_OPTIONS)

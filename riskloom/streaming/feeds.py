@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.sources.inputs import Inputs, conform
 from riskloom.sources.schemas import SCHEMAS
-from riskloom.storage.files import count_data_files, is_complete
+from riskloom.storage.files import count_data_files, is_complete, replacing
 from riskloom.storage.table_store import TableStore
 
 REPLAY_BATCHES = 3
@@ -17,9 +17,11 @@ MAX_FILES_PER_BATCH = 10_000
 _FEED = "stream"
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table].ddl).option("maxFilesPerTrigger", files_per_batch)
+def read_feed(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH, ddl: str | None = None
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the table's declared schema, or a wider ``ddl``."""
+    reader = spark.readStream.schema(ddl or SCHEMAS[table].ddl).option("maxFilesPerTrigger", files_per_batch)
     return conform(reader.parquet(folder), table)
 
 
@@ -29,15 +31,15 @@ def replay(inputs: Inputs, table: str, store: TableStore, batches: int = REPLAY_
     A Parquet folder is read where it lies, and a later run picks up the files added since. A single
     file cannot be taken in batches, so it is first cut into several beside the store, once.
     """
-    spark = inputs.spark
+    spark, rows = inputs.spark, inputs[table]
     folder = f"{inputs.folder}/{table}.parquet"
     if not count_data_files(spark, folder):
         folder = f"{store.folder}/feed/{table}"
         if not is_complete(spark, folder):
-            rows = inputs[table]
-            rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder, mode="overwrite")
+            with replacing(spark, folder) as draft:
+                rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(draft)
     files_per_batch = min(ceil(count_data_files(spark, folder) / batches), MAX_FILES_PER_BATCH)
-    return read_feed(spark, folder, table, files_per_batch)
+    return read_feed(spark, folder, table, files_per_batch, rows.schema.toDDL())
 
 
 def write_batches(
