@@ -8,6 +8,7 @@ from riskloom.operators.encoding import category_cells, value_counts
 from riskloom.operators.frames import aggregate, project, union_tagged
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import APPLICATION_TABLES, ARRIVAL
+from riskloom.storage.workspace import checkpointed
 
 
 def _status_counts(rows: DataFrame, status: StatusWeights) -> DataFrame:
@@ -26,7 +27,7 @@ def status_recode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find category values in new applications that the training encoder has never seen."""
     train, test = Inputs(spark, data_dir).tables(APPLICATION_TABLES.values()).values()
-    seen = value_counts(train, APPLICATION_CATEGORIES)
+    seen = checkpointed(value_counts(train, APPLICATION_CATEGORIES))
     arriving = aggregate(
         category_cells(test, APPLICATION_CATEGORIES, [ARRIVAL]).where("value IS NOT NULL"),
         ["column_name", "value"],

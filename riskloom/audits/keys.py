@@ -80,4 +80,5 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the grain of each input, telling rows delivered twice from keys with conflicting rows."""
     tables = Inputs(spark, data_dir).tables(GRAINS)
-    return union_tagged("table_name", {name: count_repeats(tables[name].drop(ARRIVAL), GRAINS[name]) for name in GRAINS})
+    repeats = {name: count_repeats(rows.drop(ARRIVAL), GRAINS[name]) for name, rows in tables.items()}
+    return union_tagged("table_name", repeats)

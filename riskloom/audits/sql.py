@@ -48,7 +48,8 @@ REPEATED_KEY_AUDIT = " UNION ALL ".join(
                (SELECT count(*) FROM different) AS distinct_rows,
                (SELECT count(*) FROM (SELECT DISTINCT {key} FROM content)) AS distinct_keys,
                (SELECT count(*) FROM (SELECT 1 FROM content GROUP BY {key} HAVING count(*) > 1)) AS repeated_keys,
-               (SELECT count(*) FROM (SELECT 1 FROM different GROUP BY {key} HAVING count(*) > 1)) AS conflicting_keys)"""
+               (SELECT count(*) FROM (SELECT 1 FROM different GROUP BY {key} HAVING count(*) > 1))
+                   AS conflicting_keys)"""
     for table, key in _KEYS.items()
 )
 

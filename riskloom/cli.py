@@ -58,7 +58,8 @@ def _fit(given: Namespace) -> None:
 
 def _score(given: Namespace) -> None:
     """write the submission with the saved models, without training"""
-    scored = Run.at(build_session(), given.input, given.models, given.output).score(given.mode, given.blend, given.single_file)
+    run = Run.at(build_session(), given.input, given.models, given.output)
+    scored = run.score(given.mode, given.blend, given.single_file)
     if scored.mse is not None:
         print(f"mean squared error: {scored.mse}")
 

@@ -68,7 +68,8 @@ def fit_application_encoder(applications: DataFrame) -> CategoryEncoder:
 def encode_applications(applications: DataFrame, encoder: CategoryEncoder) -> DataFrame:
     """One row of features per application. A ratio is null where the income is 0 or unknown."""
     filled = fill_missing(encoder.transform(applications.drop(*TIMING)), 0, ZERO_WHEN_MISSING)
-    return derive(filled, **{f"perc_{amount}": f"try_divide({amount}, amt_income_total)" for amount in RELATIVE_TO_INCOME})
+    ratios = {f"perc_{amount}": f"try_divide({amount}, amt_income_total)" for amount in RELATIVE_TO_INCOME}
+    return derive(filled, **ratios)
 
 
 def feature_groups(features: DataFrame) -> dict[str, list[str]]:

@@ -26,13 +26,14 @@ def feature_names(features: DataFrame) -> list[str]:
 
 def history_features(inputs: Inputs) -> dict[str, DataFrame]:
     """The feature table of each history, by the name of its source."""
-    builders = {
-        "bureau": lambda: roll_up_bureau(inputs["bureau"], inputs["bureau_balance"], fit_bureau_encoder(inputs["bureau"])),
-        "card": lambda: roll_up_cards(inputs["credit_card_balance"]),
-        "pos": lambda: roll_up_loans(inputs["pos_cash_balance"]),
-        "installment": lambda: roll_up_payments(inputs["installments_payments"]),
+    names = ["bureau", "bureau_balance", "credit_card_balance", "pos_cash_balance", "installments_payments"]
+    credits, months, statements, balances, payments = inputs.tables(names).values()
+    return {
+        "bureau": roll_up_bureau(credits, months, fit_bureau_encoder(credits)),
+        "card": roll_up_cards(statements),
+        "pos": roll_up_loans(balances),
+        "installment": roll_up_payments(payments),
     }
-    return dict(zip(builders, run_together(inputs.spark, *builders.values())))
 
 
 def with_history_features(applicants: DataFrame, inputs: Inputs) -> DataFrame:

@@ -31,9 +31,11 @@ def payment_totals(payments: DataFrame, by: Sequence[str] = (APPLICANT,), /, **o
 
 def with_delays(totals: DataFrame) -> DataFrame:
     """Add the three delay features to rows of totals. The ratio is 0 if no days were lost or gained."""
-    delays = derive(totals, days_delayed="days_instalment - days_entry_payment", amt_delayed="amt_payment - amt_instalment")
+    delays = derive(
+        totals, days_delayed="days_instalment - days_entry_payment", amt_delayed="amt_payment - amt_instalment"
+    )
     per_day = finite_or_zero("try_divide(amt_delayed, days_delayed)")
-    return derive(zero_non_finite(delays, DELAYS[:2]), delayed_amt_per_day=per_day)
+    return derive(zero_non_finite(delays, ["days_delayed", "amt_delayed"]), delayed_amt_per_day=per_day)
 
 
 def roll_up_payments(payments: DataFrame) -> DataFrame:

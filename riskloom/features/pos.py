@@ -33,8 +33,8 @@ def loan_totals(balances: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def merge_loan_totals(totals: DataFrame) -> DataFrame:
     """Combine :func:`loan_totals` of several periods into one row per loan."""
-    summed = numeric_columns(totals, without=[*LOAN, "months_balance"])
-    return aggregate(totals, LOAN, **{name: total(quoted(name)) for name in summed}, months_balance="max(months_balance)")
+    sums = {name: total(quoted(name)) for name in numeric_columns(totals, without=[*LOAN, "months_balance"])}
+    return aggregate(totals, LOAN, **sums, months_balance="max(months_balance)")
 
 
 def average_loans(loans: DataFrame) -> DataFrame:

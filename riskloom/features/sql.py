@@ -42,9 +42,10 @@ APPLICANTS = """(
 )"""
 
 FORM_CATEGORIES = [name for name in columns_of("application_test", "string") if name != "weekday_appr_process_start"]
-_FORM_FILLED = [name for name in columns_of("application_test", "double") if name not in ("amt_income_total", "amt_credit")]
 _FORM_KEPT = ["amt_income_total", "amt_credit", "cnt_children", "days_birth", "days_employed", *DOCUMENT_FLAGS]
-FORM_FEATURES = [*FORM_CATEGORIES, *_FORM_FILLED, *_FORM_KEPT, "perc_amt_credit", "perc_amt_annuity", "perc_amt_goods_price"]
+_FORM_FILLED = [name for name in columns_of("application_test", "double") if name not in _FORM_KEPT]
+_FORM_RATIOS = ["perc_amt_credit", "perc_amt_annuity", "perc_amt_goods_price"]
+FORM_FEATURES = [*FORM_CATEGORIES, *_FORM_KEPT, *_FORM_FILLED, *_FORM_RATIOS]
 
 
 def _form_features(table: str, keys: str) -> str:
@@ -71,8 +72,12 @@ APPLICATION_FEATURE_GROUPS = f"""
     FROM ({APPLICATION_FEATURES})
 """
 
-MONTH_WORTH = "CASE WHEN status = 'C' THEN -1 WHEN status = 'X' THEN 0 WHEN status SIMILAR TO '[0-9]' THEN status::INT END"
-CREDIT_WEIGHT = "CASE credit_active WHEN 'Closed' THEN 10 WHEN 'Sold' THEN 1 WHEN 'Active' THEN -1 WHEN 'Bad debt' THEN -100 END"
+MONTH_WORTH = """
+    CASE WHEN status = 'C' THEN -1 WHEN status = 'X' THEN 0 WHEN status SIMILAR TO '[0-9]' THEN status::INT END
+"""
+CREDIT_WEIGHT = """
+    CASE credit_active WHEN 'Closed' THEN 10 WHEN 'Sold' THEN 1 WHEN 'Active' THEN -1 WHEN 'Bad debt' THEN -100 END
+"""
 
 
 def _rated_credits(credits: str) -> str:
@@ -104,7 +109,8 @@ def bureau_rollup(fitted: str) -> str:
     """The bureau features over all rows, with the codes that the rows of ``fitted`` give."""
     return f"""
         SELECT sk_id_curr, {each("sum(coalesce({0}, 0))::BIGINT AS {0}", _BUREAU_COUNTS)},
-               {each("sum(coalesce({0}, 0)) AS {0}", _BUREAU_SUMS)}, {each("avg(coalesce({0}, 0)) AS {0}", _BUREAU_MEANS)},
+               {each("sum(coalesce({0}, 0)) AS {0}", _BUREAU_SUMS)},
+               {each("avg(coalesce({0}, 0)) AS {0}", _BUREAU_MEANS)},
                {each("max({0}) AS {0}", _BUREAU_DAYS)}, {each("max(coalesce({0}, 0)) AS {0}", _BUREAU_ENDS)}
         FROM {_rated_credits(coded(without_nan("bureau"), fitted, _BUREAU_CATEGORIES))}
         WHERE sk_id_curr IS NOT NULL GROUP BY sk_id_curr
@@ -139,7 +145,8 @@ def loan_rollup(balances: str, keys: str) -> str:
             SELECT {keys}, sum(coalesce(sk_dpd, 0)) AS sk_dpd, sum(coalesce(sk_dpd_def, 0)) AS sk_dpd_def,
                    sum(CASE name_contract_status WHEN 'Completed' THEN 1 WHEN 'Refused' THEN -1 ELSE 0 END)
                        AS name_contract_status,
-                   avg(coalesce(cnt_instalment, 0)) AS cnt_instalment, max(coalesce(months_balance, 0)) AS months_balance
+                   avg(coalesce(cnt_instalment, 0)) AS cnt_instalment,
+                   max(coalesce(months_balance, 0)) AS months_balance
             FROM {balances} WHERE sk_id_prev IS NOT NULL GROUP BY {keys}, sk_id_prev
         ) GROUP BY {keys}
     """
@@ -165,10 +172,12 @@ INSTALLMENT_FEATURES_AT_DECISION = f"""
     SELECT population, sk_id_curr, coalesce(known_rows, 0) AS known_rows, coalesce(late_rows, 0) AS late_rows,
            days_delayed, amt_delayed, delayed_amt_per_day
     FROM {APPLICANTS}
-    LEFT JOIN (SELECT population, sk_id_curr, count(*) AS known_rows, {DELAY_COLUMNS} FROM timed WHERE known GROUP BY 1, 2)
-        USING (population, sk_id_curr)
-    LEFT JOIN (SELECT population, sk_id_curr, count(*) AS late_rows FROM timed WHERE NOT known GROUP BY 1, 2)
-        USING (population, sk_id_curr)
+    LEFT JOIN (
+        SELECT population, sk_id_curr, count(*) AS known_rows, {DELAY_COLUMNS} FROM timed WHERE known GROUP BY 1, 2
+    ) USING (population, sk_id_curr)
+    LEFT JOIN (
+        SELECT population, sk_id_curr, count(*) AS late_rows FROM timed WHERE NOT known GROUP BY 1, 2
+    ) USING (population, sk_id_curr)
 """
 
 INSTALLMENT_FEATURES_BY_RECENCY = union_of(
@@ -182,7 +191,13 @@ FINAL_APPLICATIONS = f"""(
     SELECT * FROM {without_nan("previous_application")}
     WHERE flag_last_appl_per_contract = 'Y' AND name_contract_status IS DISTINCT FROM 'Canceled'
 )"""
-_UNCODED = ("weekday_appr_process_start", "flag_last_appl_per_contract", "name_contract_status", "name_portfolio", "name_product_type")
+_UNCODED = (
+    "weekday_appr_process_start",
+    "flag_last_appl_per_contract",
+    "name_contract_status",
+    "name_portfolio",
+    "name_product_type",
+)
 _PREVIOUS_CATEGORIES = [name for name in columns_of("previous_application", "string") if name not in _UNCODED]
 _PREVIOUS_DOUBLES = [name for name in columns_of("previous_application", "double") if name != "amt_application"]
 _PREVIOUS_MARKED = [name for name in _PREVIOUS_DOUBLES if name.startswith(("rate_", "nflag_", "amt_down", "amt_goods"))]
@@ -190,7 +205,8 @@ _PREVIOUS_MARKED = [name for name in _PREVIOUS_DOUBLES if name.startswith(("rate
 PREVIOUS_APPLICATION_FEATURES = f"""
     WITH kept AS {FINAL_APPLICATIONS}
     SELECT sk_id_prev, sk_id_curr, amt_application, days_decision, {each("{0}", _PREVIOUS_CATEGORIES)},
-           CASE name_contract_status WHEN 'Refused' THEN 1 WHEN 'Approved' THEN 0 WHEN 'Unused offer' THEN 0 END AS refused,
+           CASE name_contract_status WHEN 'Refused' THEN 1 WHEN 'Approved' THEN 0 WHEN 'Unused offer' THEN 0 END
+               AS refused,
            {each("coalesce({0}, -1) AS {0}", _PREVIOUS_MARKED)},
            {each("coalesce({0}, 0) AS {0}", (name for name in _PREVIOUS_DOUBLES if name not in _PREVIOUS_MARKED))}
     FROM {coded("kept", "kept", _PREVIOUS_CATEGORIES)}
@@ -247,11 +263,12 @@ CATEGORY_VOCABULARY = f"""
 """
 
 FILL_ALL_NUMERIC = f"""
-    SELECT * REPLACE ({each("coalesce({0}, -1) AS {0}", columns_of("bureau", "int", "double"))}) FROM {without_nan("bureau")}
+    SELECT * REPLACE ({each("coalesce({0}, -1) AS {0}", columns_of("bureau", "int", "double"))})
+    FROM {without_nan("bureau")}
 """
 
+_RANK = "CASE WHEN b.{0} IS NOT NULL THEN dense_rank() OVER (ORDER BY b.{0}) - 1 END AS {0}"
+
 LABEL_ENCODE_ALL = f"""
-    SELECT b.sk_id_bureau AS credit_id,
-           {each("CASE WHEN b.{0} IS NOT NULL THEN dense_rank() OVER (ORDER BY b.{0}) - 1 END AS {0}", columns_of("bureau"))}
-    FROM {without_nan("bureau")} b
+    SELECT b.sk_id_bureau AS credit_id, {each(_RANK, columns_of("bureau"))} FROM {without_nan("bureau")} b
 """

@@ -33,7 +33,9 @@ CREDIT_MONTH = StatusWeights("bureau_balance", "status", {"C": -1, "X": 0} | {st
 CARD_MONTH = StatusWeights(
     "credit_card_balance", "name_contract_status", _NEUTRAL_STATES | {"Completed": 0, "Refused": -1}
 )
-LOAN_MONTH = StatusWeights("pos_cash_balance", "name_contract_status", _NEUTRAL_STATES | {"Completed": 1, "Refused": -1})
+LOAN_MONTH = StatusWeights(
+    "pos_cash_balance", "name_contract_status", _NEUTRAL_STATES | {"Completed": 1, "Refused": -1}
+)
 
 # Whether an earlier application was refused.
 REFUSAL = StatusWeights(

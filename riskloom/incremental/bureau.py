@@ -30,24 +30,32 @@ def store_first_features(store: TableStore, credits: DataFrame, months: DataFram
         store.upsert("features", derive(features, action="'insert'", changed_by=text(load.name)), [APPLICANT])
 
 
+def applicants_concerned(credits: DataFrame, months: DataFrame, load: Load) -> DataFrame:
+    """The applicants who have a new credit in the load, or a new month of one of their credits."""
+    newly_rated = load.of(months).select(CREDIT).distinct()
+    their_owners = lookup(credits, newly_rated, [CREDIT], "left_semi").select(APPLICANT)
+    return load.of(credits).select(APPLICANT).union(their_owners).distinct()
+
+
 def refresh_features(store: TableStore, credits: DataFrame, months: DataFrame, load: Load) -> None:
-    """Recompute and upsert the applicants who have a new credit, or a new month of a credit, in the load.
+    """Recompute and upsert the features of the applicants that a load concerns.
 
     A credit's status is a mean over all its months, so these applicants are recomputed from all their
     rows. The stored encoder is kept, since the models were trained on its codes.
     """
     if store.has_load(load.name):
         return
-    credits, months = (Load(end=load.end).of(rows) for rows in (credits, months))
-    rerated = lookup(credits.select(CREDIT, APPLICANT), load.of(months).select(CREDIT).distinct(), [CREDIT], "left_semi")
-    concerned = load.of(credits).select(APPLICANT).union(rerated.select(APPLICANT)).distinct()
-    own_credits = checkpointed(lookup(credits, concerned, [APPLICANT], "left_semi"))
-    own_months = lookup(months, own_credits.select(CREDIT).distinct(), [CREDIT], "left_semi")
-
-    features = roll_up_bureau(own_credits, own_months, CategoryEncoder.load(store.spark, f"{store.folder}/encoder"))
-    matched = features.join(project(store.read("features"), [APPLICANT], action="'update'"), APPLICANT, "left")
+    so_far = Load(end=load.end)
+    credits, months = so_far.of(credits), so_far.of(months)
+    own_credits = checkpointed(lookup(credits, applicants_concerned(credits, months, load), [APPLICANT], "left_semi"))
+    features = roll_up_bureau(own_credits, months, CategoryEncoder.load(store.spark, f"{store.folder}/encoder"))
+
+    stored = project(store.read("features"), [APPLICANT], action="'update'")
+    changes = derive(
+        features.join(stored, APPLICANT, "left"), action="coalesce(action, 'insert')", changed_by=text(load.name)
+    )
     with store.loading(load.name):
-        store.upsert("features", derive(matched, action="coalesce(action, 'insert')", changed_by=text(load.name)), [APPLICANT])
+        store.upsert("features", changes, [APPLICANT])
 
 
 def bureau_features_refresh(

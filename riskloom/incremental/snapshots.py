@@ -41,9 +41,10 @@ def build_snapshots(balances: DataFrame, folder: str, rebuild: Collection[date]
 
         map_together(spark, write_snapshot, due)
 
+    if not days:
+        return spark.createDataFrame([], schema)
     reader = spark.read.schema(schema).option("basePath", folder)
-    snapshots = reader.parquet(*(snapshot_path(folder, day) for day in days)) if days else spark.createDataFrame([], schema)
-    return project(snapshots, schema.names)
+    return project(reader.parquet(*(snapshot_path(folder, day) for day in days)), schema.names)
 
 
 def pos_features_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

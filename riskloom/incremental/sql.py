@@ -14,7 +14,8 @@ INSTALLMENT_FEATURES_UPSERT = f"""
 
 PAYMENT_FILES_FEATURE_MERGE = f"""
     SELECT sk_id_curr, count(file_id) AS new_rows, {DELAY_COLUMNS},
-           CASE WHEN new_rows = 0 THEN 'keep' WHEN bool_and(file_id IS NOT NULL) THEN 'insert' ELSE 'update' END AS action
+           CASE WHEN new_rows = 0 THEN 'keep' WHEN bool_and(file_id IS NOT NULL) THEN 'insert' ELSE 'update' END
+               AS action
     FROM (FROM {PAYMENTS} UNION ALL BY NAME FROM ({PAYMENT_FILES_INGEST})) GROUP BY sk_id_curr
 """
 
@@ -22,7 +23,8 @@ BUREAU_FEATURES_REFRESH = f"""
     SELECT * FROM ({bureau_rollup(f"(FROM bureau WHERE NOT {_IS_NEW})")}) JOIN (
         SELECT sk_id_curr, CASE
             WHEN bool_and({_IS_NEW}) THEN 'insert'
-            WHEN bool_or({_IS_NEW} OR sk_id_bureau IN (SELECT sk_id_bureau FROM bureau_balance WHERE {_IS_NEW})) THEN 'update'
+            WHEN bool_or({_IS_NEW} OR sk_id_bureau IN (SELECT sk_id_bureau FROM bureau_balance WHERE {_IS_NEW}))
+                THEN 'update'
             ELSE 'keep' END AS action
         FROM bureau GROUP BY sk_id_curr
     ) USING (sk_id_curr)
@@ -39,7 +41,8 @@ BUREAU_LATEST_UPSERT = f"""
 POS_FEATURES_BACKFILL = loan_rollup(
     f"""(
         FROM {without_nan("pos_cash_balance")}
-        JOIN (SELECT DISTINCT ({_QUARTER} + INTERVAL 3 MONTH)::DATE AS as_of FROM pos_cash_balance) ON {_QUARTER} < as_of
+        JOIN (SELECT DISTINCT ({_QUARTER} + INTERVAL 3 MONTH)::DATE AS as_of FROM pos_cash_balance)
+            ON {_QUARTER} < as_of
     )""",
     "as_of, sk_id_curr",
 )

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 from random import Random
 from statistics import fmean
@@ -109,5 +110,5 @@ def out_of_fold_predictions(rows: DataFrame, columns: Sequence[str], setting: Fo
     if len(sizes) < 2:
         return rows.limit(0).selectExpr(APPLICANT, "0D AS prediction")
     with held_for_training(folded, APPLICANT, sum(sizes.values())) as examples:
-        parts = map_together(rows.sparkSession, lambda held_out: _predict_fold(examples, columns, setting, held_out), sizes)
+        parts = map_together(rows.sparkSession, partial(_predict_fold, examples, columns, setting), sizes)
         return checkpointed(union_all(parts).select(APPLICANT, "prediction"))

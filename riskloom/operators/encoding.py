@@ -35,7 +35,7 @@ def modes(counts: DataFrame) -> DataFrame:
 def vocabulary(counts: DataFrame) -> DataFrame:
     """:func:`value_counts` with each value's ``code``, its position in code point order, and ``is_mode``."""
     coded = with_running_totals(counts, ["column_name"], ["value"], values="1")
-    marked = coded.join(derive(modes(counts), is_mode="true"), ["column_name", "value"], "left")
+    marked = coded.join(derive(modes(coded), is_mode="true"), ["column_name", "value"], "left")
     return project(
         marked,
         ["column_name", "value"],

@@ -50,7 +50,9 @@ def stack(rows: DataFrame, keep: Iterable[str], tag: str, layers: Mapping[str, M
     return rows.selectExpr(*map(quoted, keep), f"stack({len(layers)}, {cells}) AS ({fields})")
 
 
-def stack_numbers(rows: DataFrame, keep: Sequence[str], tag: str, columns: Sequence[str], pad: bool = False) -> DataFrame:
+def stack_numbers(
+    rows: DataFrame, keep: Sequence[str], tag: str, columns: Sequence[str], pad: bool = False
+) -> DataFrame:
     """One output row per input row and column: the column's name in ``tag``, its double in ``value``.
 
     ``pad`` adds a row of nulls per column, so that a grouping by ``tag`` lists it even if the table is empty.

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from riskloom.functions.numbers import is_finite
 from riskloom.operators.frames import aggregate, project
 from riskloom.operators.ranking import with_running_totals
 
 
 def _pairs(rows: DataFrame, by: Sequence[str], truth: str, estimate: str) -> DataFrame:
     """``truth`` and ``estimate`` as doubles. Both are null unless both are known, so no group is lost."""
-    both_known = f"NOT isnan(double({truth}) - double({estimate})) AND ({truth}) - double({estimate}) IS NOT NULL"
+    both_known = is_finite(f"double({truth}) - double({estimate})")
     return project(
         rows,
         by,

@@ -16,8 +16,8 @@ def with_running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str]
 
     A plain window would sort each group in one task. Here the rows are cut into sorted ranges of
     similar size, each range is summed on its own, and only the ranges' totals are carried across.
-    ``order`` must be unique within a group, so aggregate equal values first. With the weight ``1``,
-    ``<name>_before`` is the row's 0-based position.
+    ``by`` must not be null, and ``order`` must be unique within a group, so aggregate equal values
+    first. With the weight ``1``, ``<name>_before`` is the row's 0-based position.
     """
     group, ordering = ", ".join(map(quoted, by)), ", ".join(map(quoted, order))
     # Range bounds are drawn anew on every evaluation; the checkpoint pins them for both readers below.

@@ -1,4 +1,4 @@
-"""Judging the models: errors on held-out applicants, what the searches tried, and what the forests use."""
+"""Evaluating the models: errors on held-out applicants, what the searches tried, and what the forests use."""
 
 from dataclasses import astuple
 
@@ -25,7 +25,9 @@ FOLD = f"int(pmod({APPLICANT}, {FOLDS}))"
 def with_holdout(run: Run) -> Run:
     """The run with a fifth of the training applicants moved to a labelled test table. Histories stay whole."""
     labelled = run.inputs["application_train"]
-    return run.replacing(application_train=labelled.where(f"{FOLD} != 0"), application_test=labelled.where(f"{FOLD} = 0"))
+    return run.replacing(
+        application_train=labelled.where(f"{FOLD} != 0"), application_test=labelled.where(f"{FOLD} = 0")
+    )
 
 
 def ensemble_score_labelled(

@@ -20,9 +20,9 @@ from riskloom.storage.workspace import checkpointed
 def unanswerable(requests: DataFrame) -> DataFrame:
     """Among parsed requests, those with an unknown mode and each ``entry`` that is no id, with the ``reason``."""
     named = ["request_id", "score_type"]
-    unknown = project(requests.where("population IS NULL"), named, reason="'unknown_mode'", entry="string(NULL)")
-    entries = project(requests.where("population IS NOT NULL"), named, reason="'not_an_id'", entry="explode(bad_entries)")
-    return unknown.unionByName(entries)
+    unserved, served = requests.where("population IS NULL"), requests.where("population IS NOT NULL")
+    whole_requests = project(unserved, named, reason="'unknown_mode'", entry="string(NULL)")
+    return whole_requests.unionByName(project(served, named, reason="'not_an_id'", entry="explode(bad_entries)"))
 
 
 def answer_requests(requests: DataFrame, applications: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:

@@ -9,12 +9,13 @@ from riskloom.operators.encoding import category_cells
 from riskloom.operators.frames import aggregate, derive, project, stack
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import APPLICANT, APPLICATION_KEY, CONTRACT, HISTORY_TABLES, LABEL
+from riskloom.storage.workspace import checkpointed
 
 
 def category_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the default rate of every application category as the models see it, and how much was imputed."""
     cells = category_cells(Inputs(spark, data_dir)["application_train"], APPLICATION_CATEGORIES, [LABEL])
-    counts = aggregate(cells, ["column_name", "value"], row_count="count(*)", defaulted=f"count_if({LABEL} = 1)")
+    counts = checkpointed(aggregate(cells, ["column_name", "value"], row_count="count(*)", defaulted=total(LABEL)))
     # One row per category column.
     columns = aggregate(
         counts,
@@ -53,10 +54,12 @@ def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     histories = usable_histories(inputs)
     applicants = inputs.applications().select(*APPLICATION_KEY, LABEL)
     for source, rows in histories.items():
-        applicants = applicants.join(derive(rows.select(APPLICANT).distinct(), **{f"in_{source}": "true"}), APPLICANT, "left")
+        covered = derive(rows.select(APPLICANT).distinct(), **{f"in_{source}": "true"})
+        applicants = applicants.join(covered, APPLICANT, "left")
 
-    flags = {source: {"has_history": f"in_{source} IS NOT NULL"} for source in histories}
+    layers = {source: {"has_history": f"in_{source} IS NOT NULL"} for source in histories}
+    flags = stack(applicants, ["population", LABEL], "source", layers)
     group = ["population", "source", "has_history"]
-    counts = aggregate(stack(applicants, ["population", LABEL], "source", flags), group, size="count(*)", rate=f"avg({LABEL})")
+    counts = aggregate(flags, group, size="count(*)", rate=f"avg({LABEL})")
     share = "size / sum(size) OVER (PARTITION BY population, source)"
     return project(counts, group, applicants="size", applicant_share=share, default_rate="rate")

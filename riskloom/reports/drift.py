@@ -15,6 +15,11 @@ BINS = 10
 MIN_SHARE = 0.0001
 
 
+def _share(count: str) -> str:
+    """A bin's share of its feature's rows, kept above 0 so that it has a logarithm."""
+    return f"greatest(try_divide(sum({count}), max({count}_total)), {number(MIN_SHARE)})"
+
+
 def population_stability(features: DataFrame, categories: Sequence[str]) -> DataFrame:
     """Per ``feature``, the number of occupied ``bins`` and the population stability index ``psi``.
 
@@ -27,20 +32,17 @@ def population_stability(features: DataFrame, categories: Sequence[str]) -> Data
         train="count_if(population = 'train')",
         test="count_if(population = 'test')",
     )
-    ranked = with_running_totals(counts, ["feature"], ["value"], known="IF(value IS NULL, 0, train)")
+    ranked = with_running_totals(
+        counts, ["feature"], ["value"], known="IF(value IS NULL, 0, train)", train="train", test="test"
+    )
 
     # The k-th cut point lies below a value exactly if at least k tenths of the training values do,
     # so the bin follows from the running total and the cut points need not be found.
     decile = f"IF(known_total = 0, 0, least({BINS - 1}, {BINS} * known_before DIV known_total))"
     is_own_bin = f"value IS NULL OR array_contains(array({', '.join(map(text, categories))}), feature)"
-    bins = aggregate(
-        derive(ranked, bin=f"IF({is_own_bin}, value, {decile})"), ["feature", "bin"], train="sum(train)", test="sum(test)"
-    )
-    shares = {
-        side: f"greatest(try_divide({side}, sum({side}) OVER (PARTITION BY feature)), {number(MIN_SHARE)})"
-        for side in ("train", "test")
-    }
-    return aggregate(derive(bins, **shares), ["feature"], bins="int(count(*))", psi="sum((test - train) * ln(test / train))")
+    binned = derive(ranked, bin=f"IF({is_own_bin}, value, {decile})")
+    shares = aggregate(binned, ["feature", "bin"], a=_share("train"), b=_share("test"))
+    return aggregate(shares, ["feature"], bins="int(count(*))", psi="sum((b - a) * ln(b / a))")
 
 
 def application_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,10 @@ NOISE = 1e-9
 
 def _per_feature(tables: dict[str, DataFrame], keep: list[str], **figures: str) -> DataFrame:
     """Aggregates over the ``value`` of each source's features, all in one grouping."""
-    values = {source: stack_numbers(table, keep, "feature", feature_names(table), pad=True) for source, table in tables.items()}
+    values = {
+        source: stack_numbers(table, keep, "feature", feature_names(table), pad=True)
+        for source, table in tables.items()
+    }
     return aggregate(union_tagged("source", values), ["source", "feature"], **figures)
 
 
@@ -47,18 +50,25 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         value_count="count(value)",
         quantiles=f"percentile_approx(value, array({shares}), {QUANTILE_ACCURACY})",
     )
-    listed = sketched.selectExpr("*", f"posexplode(array({', '.join(map(str, PERCENTILES))})) AS (position, percentile)")
+    percentiles = f"array({', '.join(map(str, PERCENTILES))})"
+    listed = sketched.selectExpr("*", f"posexplode({percentiles}) AS (position, percentile)")
     return listed.selectExpr("source", "feature", "percentile", "value_count", "quantiles[position] AS value")
 
 
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all 143 model features by their correlation with default; null where either side is constant."""
     inputs = Inputs(spark, data_dir)
-    labels = inputs.labels()
-    form, histories = run_together(spark, lambda: training_application_features(inputs), lambda: history_features(inputs))
-    labelled = {"application": form} | {source: table.join(labels, APPLICANT) for source, table in histories.items()}
+    form, histories = run_together(
+        spark, lambda: training_application_features(inputs), lambda: history_features(inputs)
+    )
+    labelled = {source: table.join(inputs.labels(), APPLICANT) for source, table in histories.items()}
 
     label = f"IF(value IS NULL, NULL, {LABEL})"
     varies = f"min(value) < max(value) AND min({label}) < max({label})"
     pearson = f"try_divide(covar_pop(value, {LABEL}), stddev_pop(value) * stddev_pop({label}))"
-    return _per_feature(labelled, [LABEL], rows_used="count(value)", correlation=f"IF({varies}, nanvl({pearson}, NULL), NULL)")
+    return _per_feature(
+        {"application": form, **labelled},
+        [LABEL],
+        rows_used="count(value)",
+        correlation=f"IF({varies}, nanvl({pearson}, NULL), NULL)",
+    )

@@ -5,7 +5,7 @@ A rating runs from 0 to 1 and higher is safer, so 1 minus the rating is its esti
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.frames import aggregate, derive, project, stack_numbers, union_tagged
+from riskloom.operators.frames import aggregate, derive, project, stack_numbers
 from riskloom.operators.metrics import percentage_error, ranking_quality, squared_error
 from riskloom.operators.ranking import with_running_totals
 from riskloom.operators.scaling import percentile_scale
@@ -13,34 +13,33 @@ from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, LABEL, OUTSIDE_RATINGS
 
 
-def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = Inputs(spark, data_dir)["application_train"]
-    return stack_numbers(train, [APPLICANT, LABEL], "score_name", OUTSIDE_RATINGS, pad=True)
+def _ratings(inputs: Inputs) -> DataFrame:
+    return stack_numbers(inputs["application_train"], [APPLICANT, LABEL], "score_name", OUTSIDE_RATINGS, pad=True)
 
 
 def mean_squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the squared error of each outside rating as a predictor of default, beside that of a constant."""
-    train = Inputs(spark, data_dir)["application_train"]
-    return union_tagged("score_name", {name: squared_error(train, LABEL, f"1 - {name}") for name in OUTSIDE_RATINGS})
+    return squared_error(_ratings(Inputs(spark, data_dir)), LABEL, "1 - value", ["score_name"])
 
 
 def mean_abs_pct_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the percentage error of ratings against outcomes, and of payments against amounts due."""
-    train, payments = Inputs(spark, data_dir).tables(["application_train", "installments_payments"]).values()
-    errors = {name: percentage_error(train, LABEL, f"1 - {name}") for name in OUTSIDE_RATINGS}
-    errors["amt_payment"] = percentage_error(payments, "amt_instalment", "amt_payment")
-    return union_tagged("measure", errors)
+    inputs = Inputs(spark, data_dir)
+    of_ratings = percentage_error(_ratings(inputs), LABEL, "1 - value", ["score_name"])
+    of_payments = percentage_error(inputs["installments_payments"], "amt_instalment", "amt_payment")
+    errors = of_ratings.unionByName(derive(of_payments, score_name="'amt_payment'"))
+    return errors.withColumnRenamed("score_name", "measure")
 
 
 def score_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exactly how well each outside rating separates defaulters from other applicants."""
-    quality = ranking_quality(_ratings(spark, data_dir), LABEL, "-value", ["score_name"])
+    quality = ranking_quality(_ratings(Inputs(spark, data_dir)), LABEL, "-value", ["score_name"])
     return quality.withColumnsRenamed({"positives": "defaults", "negatives": "non_defaults"})
 
 
 def score_decile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show defaults by risk decile of each outside rating, to choose a cut-off and check calibration."""
-    rated = _ratings(spark, data_dir).where("value IS NOT NULL")
+    rated = _ratings(Inputs(spark, data_dir)).where("value IS NOT NULL")
     ranked = with_running_totals(rated, ["score_name"], ["value", APPLICANT], rated="1")
     deciles = aggregate(
         derive(ranked, decile="int(10 * rated_before DIV rated_total) + 1"),
@@ -57,5 +56,6 @@ def score_decile_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_risk_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each new applicant in the training population's risk, a scale that does not depend on the batch."""
     tables = Inputs(spark, data_dir).tables(APPLICATION_TABLES.values())
-    train, test = (project(rows, [APPLICANT], risk=f"1 - least({', '.join(OUTSIDE_RATINGS)})") for rows in tables.values())
+    worst_rating = f"least({', '.join(OUTSIDE_RATINGS)})"
+    train, test = (project(rows, [APPLICANT], risk=f"1 - {worst_rating}") for rows in tables.values())
     return percentile_scale(test, train, "risk", "risk_percentile")

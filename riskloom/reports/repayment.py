@@ -23,4 +23,5 @@ def contract_repayment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         sk_dpd_sum="sum(sk_dpd)",
         last_month="max(months_balance)",
     )
-    return contracts.join(paid, key, "left").join(months, key, "left").fillna(0, ["payment_rows", "month_rows", "sk_dpd_sum"])
+    summary = contracts.join(paid, key, "left").join(months, key, "left")
+    return summary.fillna(0, ["payment_rows", "month_rows", "sk_dpd_sum"])

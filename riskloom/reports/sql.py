@@ -37,7 +37,8 @@ MEAN_ABS_PCT_ERROR = " UNION ALL ".join(
 )
 
 SCORE_RANKING_QUALITY = union_of(
-    f"""SELECT '{{0}}' AS score_name, count(*) FILTER (target = 1) AS defaults, count(*) FILTER (target = 0) AS non_defaults,
+    f"""SELECT '{{0}}' AS score_name,
+               count(*) FILTER (target = 1) AS defaults, count(*) FILTER (target = 0) AS non_defaults,
                (sum(mid_rank) FILTER (target = 0) - non_defaults * (non_defaults + 1) / 2)
                    / nullif(defaults * non_defaults, 0) AS roc_auc,
                max(abs(gap)) AS ks
@@ -55,7 +56,8 @@ SCORE_DECILE_GAINS = union_of(
                avg(target) AS default_rate, avg(1 - rating) AS mean_risk,
                sum(sum(target)) OVER (ORDER BY decile) / nullif(sum(sum(target)) OVER (), 0) AS captured_share
         FROM (
-            SELECT *, (10 * (row_number() OVER (ORDER BY rating, sk_id_curr) - 1) // count(*) OVER () + 1)::INT AS decile
+            SELECT *, (10 * (row_number() OVER (ORDER BY rating, sk_id_curr) - 1) // count(*) OVER () + 1)::INT
+                AS decile
             FROM {_RATED}
         ) GROUP BY decile""",
     OUTSIDE_RATINGS,
@@ -94,7 +96,8 @@ APPLICATION_DRIFT = f"""
         FROM features UNPIVOT INCLUDE NULLS (value FOR feature IN ({each("{0}", FORM_FEATURES)}))
     ), cuts AS MATERIALIZED (
         SELECT feature, [{each("sorted[({0} * len(sorted) + 9) // 10]", range(1, 10))}] AS points
-        FROM (SELECT feature, list(value ORDER BY value) AS sorted FROM cells WHERE training AND value IS NOT NULL GROUP BY 1)
+        FROM (SELECT feature, list(value ORDER BY value) AS sorted
+              FROM cells WHERE training AND value IS NOT NULL GROUP BY 1)
     ), binned AS (
         SELECT feature, training,
                CASE WHEN value IS NULL OR feature IN ({each("'{0}'", FORM_CATEGORIES)}) THEN value
@@ -103,7 +106,8 @@ APPLICATION_DRIFT = f"""
     ), shares AS (
         SELECT feature,
                greatest(count(*) FILTER (training) / (SELECT nullif(count(*), 0) FROM application_train), 0.0001) AS a,
-               greatest(count(*) FILTER (NOT training) / (SELECT nullif(count(*), 0) FROM application_test), 0.0001) AS b
+               greatest(count(*) FILTER (NOT training) / (SELECT nullif(count(*), 0) FROM application_test),
+                        0.0001) AS b
         FROM binned GROUP BY feature, bin
     )
     SELECT feature, count(*)::INT AS bins, sum((b - a) * ln(b / a)) AS psi FROM shares GROUP BY feature
@@ -143,7 +147,8 @@ CONTRACT_REPAYMENT_SUMMARY = f"""
     LEFT JOIN (SELECT sk_id_prev, sk_id_curr, count(*) AS payment_rows, {DELAY_COLUMNS} FROM {PAYMENTS} GROUP BY 1, 2)
         USING (sk_id_prev, sk_id_curr)
     LEFT JOIN (
-        SELECT sk_id_prev, sk_id_curr, count(*) AS month_rows, sum(sk_dpd) AS sk_dpd_sum, max(months_balance) AS last_month
+        SELECT sk_id_prev, sk_id_curr, count(*) AS month_rows, sum(sk_dpd) AS sk_dpd_sum,
+               max(months_balance) AS last_month
         FROM (FROM pos_cash_balance UNION ALL BY NAME FROM credit_card_balance) GROUP BY 1, 2
     ) USING (sk_id_prev, sk_id_curr)
 """

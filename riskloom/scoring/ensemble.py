@@ -70,7 +70,7 @@ def pair_with_labels(matrix: DataFrame, labels: DataFrame) -> DataFrame:
 def training_matrix(inputs: Inputs, scorers: Sequence[Scorer], path: str) -> DataFrame:
     """Score the training applicants, write the matrix to ``path``, and return it with their labels.
 
-    The scorers have seen these labels, so a blender fitted on it is optimistic; judge it on a hold-out.
+    The scorers have seen these labels, so a blender fitted on it is optimistic; measure it on a hold-out.
     """
     scores = predict_all(inputs["application_train"], scorers)
     return pair_with_labels(write_matrix(scores, defaults_of(scorers), path), inputs.labels())

@@ -52,7 +52,8 @@ class RefusalScorer(Scorer):
 
     def shares(self) -> DataFrame:
         """Per applicant with earlier applications, their ``earlier_count`` and the share ``prev_app``."""
-        return aggregate(self.model.predict(self.features), [APPLICANT], earlier_count="count(*)", prev_app="avg(predicted)")
+        predicted = self.model.predict(self.features)
+        return aggregate(predicted, [APPLICANT], earlier_count="count(*)", prev_app="avg(predicted)")
 
     def predict(self, applicants: DataFrame) -> DataFrame:
         return applicants.join(self.shares().drop("earlier_count"), APPLICANT, "left")

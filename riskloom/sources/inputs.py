@@ -25,8 +25,7 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     numeric = {name.lower() for name in numeric_columns(rows)}
     found = {name.lower(): kind for name, kind in rows.dtypes}
     types = declared | {name: found[name] for name in undeclared if name in numeric}
-    typed = {name: quoted(name) if found[name] == kind else f"CAST({quoted(name)} AS {kind})" for name, kind in types.items()}
-    return nan_to_null(project(rows, [], **typed))
+    return nan_to_null(project(rows, [], **{name: f"CAST({quoted(name)} AS {kind})" for name, kind in types.items()}))
 
 
 def undeclared_columns(rows: DataFrame, table: str) -> list[str]:

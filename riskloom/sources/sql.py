@@ -20,16 +20,19 @@ _SOUND_VALUES = " AND ".join(
     f"({_field(name)} IN ('', 'NA', 'NaN', 'null') OR {_fits(name, kind)})" for name, kind in _TYPES.items()
 )
 _VALUES = ", ".join(
-    f"CASE WHEN {_fits(name, kind)} THEN try_cast({_field(name)} AS {kind}) END AS {name}" for name, kind in _TYPES.items()
+    f"CASE WHEN {_fits(name, kind)} THEN try_cast({_field(name)} AS {kind}) END AS {name}"
+    for name, kind in _TYPES.items()
 )
 
 _CHECKED_LINES = rf"""(
     WITH lines AS (
         SELECT DISTINCT file_id, line_no, line_text,
-               [regexp_replace(trim(f, ' ' || chr(13)), '(?s)^"(.*)"$', '\1') FOR f IN string_split(line_text, ',')] AS fields
+               [regexp_replace(trim(f, ' ' || chr(13)), '(?s)^"(.*)"$', '\1')
+                FOR f IN string_split(line_text, ',')] AS fields
         FROM payment_file_lines
     ), headers AS (
-        SELECT file_id, [IF(f SIMILAR TO '[A-Za-z_]+', lower(f), f) FOR f IN fields] AS names FROM lines WHERE line_no = 1
+        SELECT file_id, [IF(f SIMILAR TO '[A-Za-z_]+', lower(f), f) FOR f IN fields] AS names
+        FROM lines WHERE line_no = 1
     ), typed AS (
         SELECT *, coalesce({_SOUND_HEADER}, false) AS header_ok, {_VALUES} FROM lines LEFT JOIN headers USING (file_id)
     )

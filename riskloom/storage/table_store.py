@@ -86,14 +86,15 @@ class TableStore:
         """Bring new totals up to date with their stored rows: numbers add up, and of other values the greater stays."""
         if not self.has_table(table):
             return totals
-        values = {name: quoted(name) for name in totals.columns if name not in key}
+        values = [name for name in totals.columns if name not in key]
         numbers = numeric_columns(totals)
-        stored = project(self.read(table), key, _stored=f"struct({', '.join(values.values())})")
-        merged = {
-            name: f"{value} + coalesce(_stored.{value}, 0)" if name in numbers else f"greatest({value}, _stored.{value})"
-            for name, value in values.items()
-        }
-        return project(totals.join(stored, list(key), "left"), key, **merged)
+
+        def merged(name: str) -> str:
+            new, old = quoted(name), f"_stored.{quoted(name)}"
+            return f"{new} + coalesce({old}, 0)" if name in numbers else f"greatest({new}, {old})"
+
+        stored = project(self.read(table), key, _stored=f"struct({', '.join(map(quoted, values))})")
+        return project(totals.join(stored, list(key), "left"), key, **{name: merged(name) for name in values})
 
     def unused_parts(self) -> list[str]:
         """Folders left by rewrites and stopped loads, which the operator may clear between loads."""

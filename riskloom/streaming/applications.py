@@ -30,7 +30,8 @@ def follow_applications(
 def match_reports(applications: DataFrame, reports: DataFrame) -> DataFrame:
     """Per application, the distinct ``credits`` reported within the window after it, and ``first_report_at``."""
     applied = project(applications, [APPLICANT], applied_at=ARRIVAL)
-    timely = lookup(reports, applied, [APPLICANT], "inner").where(f"{ARRIVAL} BETWEEN applied_at AND applied_at + {MATCH_WINDOW}")
+    own = lookup(reports, applied, [APPLICANT], "inner")
+    timely = own.where(f"{ARRIVAL} BETWEEN applied_at AND applied_at + {MATCH_WINDOW}")
     matches = aggregate(timely, [APPLICANT], credits=f"count(DISTINCT {CREDIT})", first_report_at=f"min({ARRIVAL})")
     return applied.select(APPLICANT).join(matches, APPLICANT, "left").fillna(0, ["credits"])
 
@@ -56,7 +57,8 @@ def follow_bureau_matches(
         new = store.append("arrivals", batch.distinct())
         oldest = aggregate(new, [], micros=f"coalesce(unix_micros(min({ARRIVAL})), 0)").first().micros
         within_reach = store.read("arrivals").where(f"{ARRIVAL} >= timestamp_micros({oldest}) - {MATCH_WINDOW}")
-        concerned = within_reach.where("side = 'application'").join(new.select(APPLICANT).distinct(), APPLICANT, "left_semi")
+        named = new.select(APPLICANT).distinct()
+        concerned = within_reach.where("side = 'application'").join(named, APPLICANT, "left_semi")
         store.upsert("matches", match_reports(concerned, within_reach.where("side = 'report'")), [APPLICANT])
 
     return write_batches(events, store, write, every)
@@ -81,6 +83,6 @@ def stream_application_bureau_match(spark: SparkSession, data_dir: str, output_d
     """Match arriving applications with the bureau reports that arrive within a week, and show those without."""
     inputs = Inputs(spark, data_dir)
     store = TableStore(spark, f"{run_folder(spark, output_dir)}/bureau_match_stream")
-    applications, reports = map_together(spark, lambda table: replay(inputs, table, store), ["application_test", "bureau"])
-    follow_bureau_matches(applications, reports, store).awaitTermination()
+    feeds = map_together(spark, lambda table: replay(inputs, table, store), ["application_test", "bureau"])
+    follow_bureau_matches(*feeds, store).awaitTermination()
     return store.read("matches")

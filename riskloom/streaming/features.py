@@ -44,9 +44,8 @@ def follow_bureau_months(months: DataFrame, store: TableStore, every: str | None
 
     def write(changed: DataFrame) -> None:
         credits = store.upsert("months", changed, [CREDIT, "months_balance"]).select(CREDIT).distinct()
-        status = aggregate(
-            store.read("months", only=credits), [CREDIT], months="count(*)", status="avg(worth)", worst_status="max(worth)"
-        )
+        all_months = store.read("months", only=credits)
+        status = aggregate(all_months, [CREDIT], months="count(*)", status="avg(worth)", worst_status="max(worth)")
         store.upsert("credits", status, [CREDIT])
 
     return write_batches(latest, store, write, every)

@@ -25,7 +25,9 @@ def follow_gaps(rows: DataFrame, store: TableStore, every: str | None = None) ->
 
 
 def _request_counts(requests: DataFrame, applicants: DataFrame) -> DataFrame:
-    totals = aggregate(requests, _REQUEST_GROUP, requests="count(*)", ids="sum(size(ids))", bad_entries="sum(bad_entries)")
+    totals = aggregate(
+        requests, _REQUEST_GROUP, requests="count(*)", ids="sum(size(ids))", bad_entries="sum(bad_entries)"
+    )
     asked = project(requests, [*_REQUEST_GROUP, "population"], sk_id_curr="explode(ids)")
     # Counting per applicant first leaves one row a day of an applicant whom every request asks for.
     per_applicant = aggregate(asked, [*_REQUEST_GROUP, *APPLICATION_KEY], times="count(*)")

@@ -27,7 +27,8 @@ STREAM_APPLICATION_BUREAU_MATCH = """
 """
 
 STREAM_NULL_AUDIT = f"""
-    SELECT load_day, column_name, row_count, row_count - present AS missing_count, (present < row_count)::INT AS has_missing
+    SELECT load_day, column_name, row_count, row_count - present AS missing_count,
+           (present < row_count)::INT AS has_missing
     FROM (
         UNPIVOT (
             SELECT make_timestamp(epoch_us(received_at))::DATE AS load_day, count(*) AS row_count,

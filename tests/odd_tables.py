@@ -1,6 +1,7 @@
 """Small input tables full of odd rows. All content, the corrupted text included, is made up for the tests."""
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -19,8 +20,10 @@ ARROW_TYPES = {
 }
 
 TEXTS = [
-    *("a", "a", "b", "b", "B", "", " ", "a ", " a", "NA", "null", "NaN", " NA", "#hash", "\u00e9", "e\u0301", "\uff5e", "\U0001f600"),
-    *("it's", 'say "x", y', '"', "back\\slash\\", "${env:HOME}", "two\nlines", "cr\rlf\r\nend", "tab\t", "long " * 400),
+    *("a", "a", "b", "b", "B", "", " ", "a ", " a", "NA", "null", "NaN", " NA"),
+    *("\u00e9", "e\u0301", "\uff5e", "\U0001f600"),
+    *("it's", 'say "x", y', '"', "#hash", "back\\slash\\", "${env:HOME}"),
+    *("two\nlines", "cr\rlf\r\nend", "tab\t", "long " * 400),
 ]
 STATES = ["Active", "Completed", "Refused", "Approved", "Canceled", "Unused offer", "Signed", "refused", "Active "]
 CHOICES = {
@@ -42,16 +45,20 @@ NUMBERS = {
 APPLICANTS = [-5, -1, 0, *range(1, 60), 2**40, 2**40 + 1, 2**62, 2**62 + 1]
 BOUNDARIES = [datetime(2023, 12, 25, tzinfo=UTC), *(datetime(2024, month, 1, tzinfo=UTC) for month in (1, 10))]
 
+ODD_ENTRIES = [" 7 ", "007", "7", "", None, "7\n", "\t7", "+7", "7.0", "\u0667", "9" * 18, "9" * 19]
+
 PAYMENT_HEADER = list(SCHEMAS["installments_payments"].types)[:-1]
 ODD_FIELDS = [
-    *("", "NA", "NaN", "null", "na", '""', '"', '"NA"', ' "7" ', '" 7"', '""7""', "7\r", "7\n", "\t7", "+7", "-0", "007"),
+    *("", "NA", "NaN", "null", "na", '""', '"', '"NA"'),
+    *(' "7" ', '" 7"', '""7""', "7\r", "7\n", "\t7", "+7", "-0", "007"),
     *("1.", ".5", "1.50", "1e3", "2147483648", "-2147483648", "9223372036854775808", "9" * 400, "\u0667", "-"),
 ]
 
 
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     """Rows as a table of the declared schema, with null in the columns that they leave out."""
-    return pa.Table.from_pylist(rows, pa.schema([(name, ARROW_TYPES[kind]) for name, kind in SCHEMAS[table].types.items()]))
+    schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in SCHEMAS[table].types.items()])
+    return pa.Table.from_pylist(rows, schema)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
@@ -109,13 +116,17 @@ def _payment_file(source: Random, file_id: int) -> list[dict]:
         whole = ",".join(map(field, header))
         return source.choice([*[whole] * 12, None, "", " \r", "\t", whole + ",", whole[:9], ",".join(header)])
 
-    texts = {0: "before", 1: source.choice([*[",".join(header)] * 9, None])} | {at: line() for at in range(2, source.randrange(30))}
-    lines = [dict(file_id=file_id, line_no=at, line_text=text, received_at=_moment(source)) for at, text in texts.items()]
-    return [line for line in lines if source.random() < 0.93]
+    first_line = source.choice([*[",".join(header)] * 9, None])
+    texts = ["before the header", first_line, *(line() for _ in range(source.randrange(28)))]
+    return [
+        _row(source, "payment_file_lines", file_id=file_id, line_no=number, line_text=text)
+        for number, text in enumerate(texts)
+        if source.random() < 0.93
+    ]
 
 
 def _request(source: Random, request_id: int) -> dict:
-    entries = [*map(str, APPLICANTS), " 7 ", "007", "7", "", None, "7\n", "\t7", "+7", "7.0", "\u0667", "9" * 18, "9" * 19]
+    entries = [*map(str, APPLICANTS), *ODD_ENTRIES]
     ids = source.choices(entries, k=source.choice([0, 1, 3, 30]))
     return _row(source, "score_requests", request_id=request_id, applicant_ids=ids)
 
@@ -123,28 +134,29 @@ def _request(source: Random, request_id: int) -> dict:
 def odd_rows(seed: int) -> dict[str, list[dict]]:
     """Rows for every input table that keep the tables' guarantees and little else."""
     source = Random(seed)
+    row = partial(_row, source)
     owner = {contract: source.choice([*APPLICANTS[:50], *[7] * 25, 999]) for contract in range(100, 190)}
 
-    def history(table: str) -> list[dict]:
-        contracts = source.choices([*owner, None, None, 5], k=300)
-        holders = [owner[c] if c in owner and source.random() < 0.9 else source.choice(APPLICANTS[:55]) for c in contracts]
-        return [_row(source, table, sk_id_curr=holder, sk_id_prev=c) for holder, c in zip(holders, contracts)]
+    def history_row(table: str) -> dict:
+        contract = source.choice([*owner, None, None, 5])
+        is_own = contract in owner and source.random() < 0.9
+        return row(table, sk_id_prev=contract, sk_id_curr=owner[contract] if is_own else source.choice(APPLICANTS[:55]))
 
+    debtors = source.choices([*APPLICANTS[9:], None, 999], k=160)
     repeating = {
-        "bureau": [
-            _row(source, "bureau", sk_id_bureau=source.randrange(90), sk_id_curr=source.choice([*APPLICANTS[9:], None, 999]))
-            for _ in range(160)
-        ],
-        "bureau_balance": [_row(source, "bureau_balance", sk_id_bureau=source.randrange(50, 100)) for _ in range(300)],
-        "previous_application": [_row(source, "previous_application", sk_id_prev=c, sk_id_curr=owner[c]) for c in owner],
-        **{table: history(table) for table in ("credit_card_balance", "pos_cash_balance", "installments_payments")},
+        "bureau": [row("bureau", sk_id_bureau=source.randrange(90), sk_id_curr=key) for key in debtors],
+        "bureau_balance": [row("bureau_balance", sk_id_bureau=source.randrange(50, 100)) for _ in range(300)],
+        "previous_application": [row("previous_application", sk_id_prev=c, sk_id_curr=owner[c]) for c in owner],
+        "credit_card_balance": [history_row("credit_card_balance") for _ in range(300)],
+        "pos_cash_balance": [history_row("pos_cash_balance") for _ in range(300)],
+        "installments_payments": [history_row("installments_payments") for _ in range(300)],
         "score_requests": [_request(source, request_id) for request_id in range(40)],
         "payment_file_lines": [line for file_id in range(40) for line in _payment_file(source, file_id)],
     }
     # The two application tables have some ids in common.
-    train = [*APPLICANTS[:48], *APPLICANTS[-3:-1]]
+    labels = {key: int(source.random() < 0.3) for key in [*APPLICANTS[:48], *APPLICANTS[-3:-1]]}
     return {
-        "application_train": [_row(source, "application_train", sk_id_curr=key, target=int(source.random() < 0.3)) for key in train],
-        "application_test": [_row(source, "application_test", sk_id_curr=key) for key in [7, *APPLICANTS[44:]]],
+        "application_train": [row("application_train", sk_id_curr=key, target=labels[key]) for key in labels],
+        "application_test": [row("application_test", sk_id_curr=key) for key in [7, *APPLICANTS[44:]]],
         **{table: _with_copies(source, rows) for table, rows in repeating.items()},
     }

@@ -21,7 +21,8 @@ def test_from_plain_csv_files_to_scores(spark, odd_dir, tmp_path, capsys):
 
     main(["score", *folders, "--output", f"{tmp_path}/out", "--mode", "test", "--single-file"])
     assert "mean squared error" in capsys.readouterr().out
-    assert read_submission(spark, f"{tmp_path}/out/submission", labelled=True).where("target != sk_id_curr % 2").isEmpty()
+    labelled = read_submission(spark, f"{tmp_path}/out/submission", labelled=True)
+    assert labelled.where("target = sk_id_curr % 2").count() == tables["application_test"].count()
 
     main(["score-ids", "bureau", "123456", *folders])
     assert "123456|   0.5" in capsys.readouterr().out

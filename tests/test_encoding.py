@@ -58,7 +58,8 @@ def test_numbers_rank_as_numbers(spark):
         [(0, 10, -0.0, 2**62), (1, 2, 0.0, 2**62 + 1), (2, 2, float("nan"), None), (3, None, -1.0, 2**62)],
         "position int, whole int, real double, huge bigint",
     )
-    assert rows_of(rank_encode(rows, keep=["position"])) == [(0, 1, 1, 0), (1, 0, 1, 1), (2, 0, None, None), (3, None, 0, 0)]
+    encoded = rank_encode(rows, keep=["position"])
+    assert rows_of(encoded) == [(0, 1, 1, 0), (1, 0, 1, 1), (2, 0, None, None), (3, None, 0, 0)]
 
 
 def test_ranks_are_the_same_without_broadcasting(spark, odd_dir, as_if_large):

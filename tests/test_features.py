@@ -100,12 +100,14 @@ def test_ratios_follow_the_fill_and_are_null_without_income(table):
         (3, 200, None, 20),
     )
     features = encode_applications(forms, fit_application_encoder(forms))
-    assert rows_of(features, "sk_id_curr perc_amt_credit perc_amt_annuity") == [(1, 2.5, 0), (2, None, None), (3, None, 0.1)]
-    assert {group: len(names) for group, names in feature_groups(features).items()} == {"doc": 20, "realty": 42, "app": 42}
+    ratios = rows_of(features, "sk_id_curr perc_amt_credit perc_amt_annuity")
+    assert ratios == [(1, 2.5, 0), (2, None, None), (3, None, 0.1)]
+    assert [len(feature_groups(features)[group]) for group in ("doc", "realty", "app")] == [20, 42, 42]
 
 
 @pytest.mark.parametrize(
-    ("name", "roll_up", "expected"), [("installments_payments", roll_up_payments, 6), ("pos_cash_balance", roll_up_loans, 3)]
+    ("name", "roll_up", "expected"),
+    [("installments_payments", roll_up_payments, 6), ("pos_cash_balance", roll_up_loans, 3)],
 )
 def test_an_undeclared_number_becomes_a_feature(table, name, roll_up, expected):
     rows = table(name, "sk_id_curr sk_id_prev", (1, 10), (1, 10), (1, 11))

@@ -116,7 +116,8 @@ def test_refusal_weights_reach_the_minimum(spark, small_dir):
 
 def test_refusals_are_predicted_once_per_application(spark, small_dir):
     predicted = refusal_classifier(spark, small_dir).toArrow()
-    expected = run_sql(f"SELECT DISTINCT sk_id_prev, sk_id_curr, refused FROM ({PREVIOUS_APPLICATION_FEATURES})", small_dir)
+    applications = f"SELECT DISTINCT sk_id_prev, sk_id_curr, refused FROM ({PREVIOUS_APPLICATION_FEATURES})"
+    expected = run_sql(applications, small_dir)
     assert_same_rows(predicted.select(expected.column_names), expected)
 
     rows = predicted.to_pandas()

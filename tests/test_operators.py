@@ -2,6 +2,7 @@
 
 from itertools import accumulate, product
 from random import Random
+from statistics import fmean
 
 import pytest
 
@@ -66,7 +67,7 @@ def test_the_roc_area_is_the_share_of_ordered_pairs(spark, as_if_large):
 
     ones, zeros = ([score for label, score in scored if label == wanted] for wanted in (1, 0))
     area = sum((one > zero) + (one == zero) / 2 for one, zero in product(ones, zeros)) / len(ones) / len(zeros)
-    gap = max(abs(sum(s <= cut for s in ones) / len(ones) - sum(s <= cut for s in zeros) / len(zeros)) for _, cut in scored)
+    gap = max(abs(fmean(s <= cut for s in ones) - fmean(s <= cut for s in zeros)) for _, cut in scored)
     assert rows_of(ranking_quality(frame, "label", "score", ["model"])) == [
         ("mixed", len(ones), len(zeros), pytest.approx(area), pytest.approx(gap)),
         ("no score", 0, 0, None, None),
@@ -78,7 +79,8 @@ def test_running_totals_carry_across_partitions(spark, as_if_large):
     rows = spark.range(3_000).selectExpr("IF(id % 100 = 0, 'small', 'large') AS team", "id", "id % 7 AS points")
     totals = with_running_totals(rows, ["team"], ["id"], points="points")
     for team in ("small", "large"):
-        _, points, before, total = zip(*rows_of(totals.where(f"team = '{team}'"), "id points points_before points_total"))
+        own = rows_of(totals.where(f"team = '{team}'"), "id points points_before points_total")
+        _, points, before, total = zip(*own)
         assert list(before) == list(accumulate(points, initial=0))[:-1]
         assert set(total) == {sum(points)}
 

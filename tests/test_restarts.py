@@ -130,7 +130,8 @@ def test_only_unfinished_and_named_snapshots_are_written_again(spark, odd_dir, t
     written = {path.parent.name for path in set(tmp_path.glob("as_of=*/*.parquet")) - before}
     assert written == {f"as_of={unfinished}", f"as_of={named}"}
     assert_same_rows(snapshots, run_sql(incremental_sql.POS_FEATURES_BACKFILL, odd_dir))
-    assert_same_rows(spark.read.parquet(snapshot_path(folder, named)), snapshots.where(f"as_of = '{named}'").drop("as_of"))
+    alone = spark.read.parquet(snapshot_path(folder, named))
+    assert_same_rows(alone, snapshots.where(f"as_of = '{named}'").drop("as_of"))
 
 
 def test_new_payments_change_scores_but_not_the_model(spark, small_dir, tmp_path):

@@ -34,7 +34,8 @@ def test_requests_get_the_scores_of_a_whole_run(spark, small_dir, trained, ensem
 
     answers = score_requested_applicants(spark, small_dir, trained.models.folder, str(tmp_path)).collect()
     assert sorted((row.request_id, row.sk_id_curr) for row in answers) == sorted(asked)
-    assert dict(spark.read.parquet(f"{tmp_path}/unanswerable_requests").groupBy("reason").count().collect()) == set_aside
+    unanswerable = spark.read.parquet(f"{tmp_path}/unanswerable_requests")
+    assert dict(unanswerable.groupBy("reason").count().collect()) == set_aside
 
     forms = {mode: by_applicant(ensemble.score(trained.applications(mode))) for mode in ("train", "actual")}
     ids = spark.createDataFrame(list({(key,) for _, key in asked}), "sk_id_curr bigint")

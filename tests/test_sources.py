@@ -29,7 +29,8 @@ def read(spark, tmp_path):
 @pytest.mark.parametrize("ending", ["\n", "\r\n"], ids=["unix", "windows"])
 def test_columns_are_matched_by_name(read, start, ending):
     lines = ['NOTE,"Id",AMOUNT', '" a, ""b"" ",1,2.5', "NA,2.0,NaN", " NA,3,null", ",4,", ""]
-    assert rows_of(read(start + ending.join(lines))) == [(1, 2.5, ' a, "b" '), (2, None, None), (3, None, " NA"), (4, None, None)]
+    rows = read(start + ending.join(lines))
+    assert rows_of(rows) == [(1, 2.5, ' a, "b" '), (2, None, None), (3, None, " NA"), (4, None, None)]
 
 
 def test_undeclared_columns_pass_if_they_are_numeric(read):
@@ -74,7 +75,8 @@ def test_a_delivery_survives_loading_value_for_value(spark, odd_dir, tmp_path):
 
 def test_a_table_is_brought_into_its_declared_form(spark):
     rows = spark.createDataFrame([("C", 3, 1)], "STATUS string, Months_Balance bigint, SK_ID_BUREAU int")
-    assert conform(rows, "bureau_balance").dtypes == [("sk_id_bureau", "bigint"), ("months_balance", "int"), ("status", "string")]
+    conformed = conform(rows, "bureau_balance")
+    assert conformed.dtypes == [("sk_id_bureau", "bigint"), ("months_balance", "int"), ("status", "string")]
     with pytest.raises(SchemaError, match="lacks these columns: status"):
         conform(rows.drop("status"), "bureau_balance")
 
@@ -125,7 +127,7 @@ def test_payment_files_are_taken_once_and_rejections_are_kept(spark, odd_dir, tm
 
 def test_request_entries_are_ids_only_if_they_are_plain_digits(table):
     bad = ["", None, "7\n", "\t7", "+7", "-7", "7.0", "9" * 19]
-    requests = table(
-        "score_requests", "request_id score_type applicant_ids", *[(1, "actual", [" 7 ", "007", "8", *bad])] * 2, (2, "Test", [])
-    )
-    assert rows_of(parse_requests(requests), "request_id population ids bad_entries") == [(1, "test", [7, 8], bad), (2, None, [], [])]
+    retried = (1, "actual", [" 7 ", "007", "8", *bad])
+    requests = table("score_requests", "request_id score_type applicant_ids", retried, retried, (2, "Test", []))
+    parsed = rows_of(parse_requests(requests), "request_id population ids bad_entries")
+    assert parsed == [(1, "test", [7, 8], bad), (2, None, [], [])]

@@ -89,6 +89,7 @@ def test_steps_run_together_keep_their_order_and_pool(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.scheduler.pool", "scoring")
     try:
-        assert run_together(spark, lambda: 1, lambda: context.getLocalProperty("spark.scheduler.pool")) == [1, "scoring"]
+        results = run_together(spark, lambda: 1, lambda: context.getLocalProperty("spark.scheduler.pool"))
+        assert results == [1, "scoring"]
     finally:
         context.setLocalProperty("spark.scheduler.pool", None)
