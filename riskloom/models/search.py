@@ -1,10 +1,9 @@
 """Tuning a forest by random search with cross-validation (Bergstra and Bengio, 2012)."""
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import product
+from dataclasses import astuple, dataclass, replace
 from random import Random
 from statistics import fmean
 
@@ -13,13 +12,19 @@ from pyspark.sql import DataFrame
 from riskloom.concurrency import map_together
 from riskloom.models.training import held_for_training
 from riskloom.models.trees import FOREST_SEED, Forest, ForestSetting, tree_examples
-from riskloom.operators.frames import derive, union_all
-from riskloom.operators.metrics import squared_error
+from riskloom.operators.frames import aggregate, derive, union_all
 from riskloom.sources.schemas import APPLICANT, LABEL
 from riskloom.storage.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
+# Every running fit caches its own binned copy of the rows, so only a few run at once.
+FOLDS_AT_ONCE = 2
+FITS_AT_ONCE = 3
+
+# MLlib adds the partition number to the seed, so the seeds of independent forests must lie far apart.
+SEED_STRIDE = 2**32
+
 
 @dataclass(frozen=True)
 class SearchBudget:
@@ -29,7 +34,6 @@ class SearchBudget:
     folds: int = 10
     trees: range = range(1, 200)
     depth: int = 8
-    parallel_fits: int = 4
 
     def __post_init__(self):
         if self.settings < 1 or self.folds < 2:
@@ -61,13 +65,49 @@ class SearchReport:
     best_setting: int
 
 
+def increments(settings: Sequence[ForestSetting]) -> dict[ForestSetting, int]:
+    """Per distinct setting, how many more trees it has than the next smaller one with the same features per split.
+
+    A forest's trees are independent, so a larger forest is a smaller one plus that many new trees.
+    Growing only the increments saves about half the trees of a full search.
+    """
+    added, grown = {}, Counter()
+    for setting in sorted(set(settings), key=astuple):
+        added[setting] = setting.trees - grown[setting.split_features]
+        grown[setting.split_features] = setting.trees
+    return added
+
+
+def held_out_errors(
+    fitting: DataFrame, held_out: DataFrame, columns: Sequence[str], settings: Sequence[ForestSetting]
+) -> list[float]:
+    """Each setting's mean squared error on the held-out examples, all measured in one pass."""
+    added = increments(settings)
+
+    def grow(setting: ForestSetting) -> Forest:
+        seed = FOREST_SEED + SEED_STRIDE * (setting.trees - added[setting])
+        return Forest.grow(fitting, columns, replace(setting, trees=added[setting]), seed)
+
+    for at, forest in enumerate(map_together(fitting.sparkSession, grow, added, FITS_AT_ONCE)):
+        held_out = forest.predict_examples(held_out, f"_mean_{at}")
+
+    def error(setting: ForestSetting) -> str:
+        votes = (
+            f"{trees} * _mean_{at}"
+            for at, (part, trees) in enumerate(added.items())
+            if part.split_features == setting.split_features and part.trees <= setting.trees
+        )
+        return f"avg(pow({LABEL} - ({' + '.join(votes)}) / {setting.trees}, 2))"
+
+    return aggregate(held_out, [], errors=f"array({', '.join(map(error, settings))})").first().errors
+
+
 def _fold_sizes(examples: DataFrame) -> dict[int, int]:
     return dict(sorted(examples.groupBy("fold").count().collect()))
 
 
-def _predict_fold(examples: DataFrame, columns: Sequence[str], setting: ForestSetting, fold: int) -> DataFrame:
-    forest = Forest.grow(examples.where(f"fold != {fold}"), columns, setting)
-    return forest.predict_examples(examples.where(f"fold = {fold}"), "prediction")
+def _split(examples: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
+    return examples.where(f"fold != {fold}"), examples.where(f"fold = {fold}")
 
 
 def tune_forest(
@@ -82,22 +122,20 @@ def tune_forest(
     sizes = _fold_sizes(folded)
     row_count = sum(sizes.values())
     folds = list(sizes) if len(sizes) > 1 and len(settings) > 1 else []
+    if not row_count:
+        log.warning("no labelled applicant has the features %s, so nothing is learned from them", ", ".join(columns))
 
     with held_for_training(folded, APPLICANT, row_count) as examples:
 
-        def held_out_error(trial: tuple[ForestSetting, int]) -> float:
-            return squared_error(_predict_fold(examples, columns, *trial), LABEL, "prediction").first().mse
+        def validate(fold: int) -> list[float]:
+            return held_out_errors(*_split(examples, fold), columns, settings)
 
-        trials = list(product(dict.fromkeys(settings), folds))
-        errors = dict(zip(trials, map_together(rows.sparkSession, held_out_error, trials, budget.parallel_fits)))
-        cv_mse = [fmean(errors[setting, fold] for fold in folds) for setting in settings] if folds else []
+        cv_mse = [fmean(errors) for errors in zip(*map_together(rows.sparkSession, validate, folds, FOLDS_AT_ONCE))]
         best = cv_mse.index(min(cv_mse)) if cv_mse else 0
         forest = Forest.grow(examples, columns, settings[best]) if row_count else Forest(columns, None)
 
-    if not row_count:
-        log.warning("no labelled applicant has the features %s, so nothing was learned from them", ", ".join(columns))
-    tried = [s.trees for s in settings], [s.split_features for s in settings]
-    return forest, SearchReport(row_count, len(folds), *tried, cv_mse, best)
+    trees, split_counts = [s.trees for s in settings], [s.split_features for s in settings]
+    return forest, SearchReport(row_count, len(folds), trees, split_counts, cv_mse, best)
 
 
 def out_of_fold_predictions(rows: DataFrame, columns: Sequence[str], setting: ForestSetting, fold: str) -> DataFrame:
@@ -109,6 +147,12 @@ def out_of_fold_predictions(rows: DataFrame, columns: Sequence[str], setting: Fo
     sizes = _fold_sizes(folded)
     if len(sizes) < 2:
         return rows.limit(0).selectExpr(APPLICANT, "0D AS prediction")
+
     with held_for_training(folded, APPLICANT, sum(sizes.values())) as examples:
-        parts = map_together(rows.sparkSession, partial(_predict_fold, examples, columns, setting), sizes)
-        return checkpointed(union_all(parts).select(APPLICANT, "prediction"))
+
+        def predict(number: int) -> DataFrame:
+            fitting, held_out = _split(examples, number)
+            return Forest.grow(fitting, columns, setting).predict_examples(held_out, "prediction")
+
+        predictions = union_all(map_together(rows.sparkSession, predict, sizes, FOLDS_AT_ONCE * FITS_AT_ONCE))
+        return checkpointed(predictions.select(APPLICANT, "prediction"))

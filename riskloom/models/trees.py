@@ -51,7 +51,7 @@ def tree_examples(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 class _ForestModel(RandomForestRegressionModel):
     # PySpark evaluates this cached property whenever it lists a model's parameters, at some fifty JVM
-    # calls per tree. A full search grows 140,000 trees, so here it is evaluated only when asked for.
+    # calls per tree. A full training grows 70,000 trees, so here it is evaluated only when asked for.
     trees = property(lambda model: super().trees)
 
 
@@ -81,25 +81,27 @@ class Forest:
     model: RandomForestRegressionModel | None
 
     @classmethod
-    def grow(cls, examples: DataFrame, columns: Sequence[str], setting: ForestSetting) -> "Forest":
+    def grow(
+        cls, examples: DataFrame, columns: Sequence[str], setting: ForestSetting, seed: int = FOREST_SEED
+    ) -> "Forest":
         """Fit a random forest on :func:`tree_examples`, of which there must be some."""
-        return cls(columns, _regressor(setting, seed=FOREST_SEED).fit(examples))
+        return cls(columns, _regressor(setting, seed=seed).fit(examples))
 
     def predict(self, rows: DataFrame, into: str) -> DataFrame:
         """Add the prediction for rows that have the forest's columns."""
-        return self.predict_examples(with_vector(rows, tree_inputs(self.columns)), into)
+        return self.predict_examples(with_vector(rows, tree_inputs(self.columns)), into).drop(FEATURES)
 
     def predict_packed(self, rows: DataFrame, packed: str, into: str) -> DataFrame:
         """Replace a column of :func:`tree_inputs` by the prediction, which is null where that column is."""
         examples = with_vector(rows, f"coalesce({packed}, array_repeat(0D, {len(self.columns)}))")
         predicted = self.predict_examples(examples, into)
-        return derive(predicted, **{into: f"IF({packed} IS NULL, NULL, {quoted(into)})"}).drop(packed)
+        return derive(predicted, **{into: f"IF({packed} IS NULL, NULL, {quoted(into)})"}).drop(packed, FEATURES)
 
     def predict_examples(self, examples: DataFrame, into: str) -> DataFrame:
-        """Replace the feature vector by the prediction."""
+        """Add the prediction for rows that have the feature vector."""
         if self.model is None:
-            return derive(examples, **{into: "CAST(NULL AS DOUBLE)"}).drop(FEATURES)
-        return self.model.transform(examples).withColumnRenamed(_PREDICTION, into).drop(FEATURES)
+            return derive(examples, **{into: "CAST(NULL AS DOUBLE)"})
+        return self.model.transform(examples).withColumnRenamed(_PREDICTION, into)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error; all 0 if there is no split."""

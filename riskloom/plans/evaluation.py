@@ -59,7 +59,8 @@ def scorer_holdout_report(spark: SparkSession, data_dir: str, budget: SearchBudg
         scored = blender.predict(scored, method)
     scored = derive(scored, constant=number(aggregate(training, [], rate=f"avg({LABEL})").first().rate))
 
-    predictions = stack_numbers(checkpointed(scored), [LABEL], "model", [*SCORES, *BLEND_METHODS, "constant"])
+    models = [*SCORES, *BLEND_METHODS, "constant"]
+    predictions = stack_numbers(checkpointed(scored), [LABEL], "model", models, pad=True)
     errors = squared_error(predictions, LABEL, "value", ["model"])
     report = errors.join(ranking_quality(predictions, LABEL, "value", ["model"]), "model")
     return project(report, ["model"], holdout_rows="rows_used", defaults="positives", mse="mse", roc_auc="roc_auc")

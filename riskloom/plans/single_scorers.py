@@ -68,7 +68,7 @@ def previous_application_score(spark: SparkSession, data_dir: str, model_dir: st
     run = Run.at(spark, data_dir, model_dir)
     scorer, applications = run_together(spark, lambda: run.train_scorer(RefusalScorer), run.inputs.applications)
     return project(
-        applications.select(*APPLICATION_KEY).join(scorer.shares(), APPLICANT, "left"),
+        applications.select(*APPLICATION_KEY).join(scorer.shares, APPLICANT, "left"),
         APPLICATION_KEY,
         earlier_count="coalesce(earlier_count, 0)",
         score=f"coalesce(prev_app, {number(scorer.default)})",

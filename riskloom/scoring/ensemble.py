@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -137,6 +137,10 @@ class Ensemble:
         blender = (KernelRegression if method == "kernel" else Forest).load(store.spark, folder)
         return cls(scorers, blender, saved["usual_scores"])
 
+    def narrowed_to(self, ids: DataFrame) -> "Ensemble":
+        """The ensemble for just these applicants, which is cheaper for a small batch."""
+        return replace(self, scorers=[scorer.narrowed_to(ids) for scorer in self.scorers])
+
     def score(self, applications: DataFrame, keep: Sequence[str] = (APPLICANT,)) -> DataFrame:
         """The :func:`score_matrix` and its unscaled ``blend``. No row depends on who else is scored."""
         return self.blender.predict(score_matrix(applications, self.scorers, keep), "blend")

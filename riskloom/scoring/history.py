@@ -1,6 +1,8 @@
 """The scorers of the four histories that roll up to one row of features per applicant."""
 
 from abc import abstractmethod
+from copy import copy
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +42,11 @@ class HistoryScorer(ForestScorer):
     def features_of(self, applications: DataFrame) -> DataFrame:
         return self.features.join(applications, APPLICANT, "left_semi")
 
+    def narrowed_to(self, ids: DataFrame) -> Self:
+        narrowed = copy(self)
+        narrowed.features = self.features_of(ids)
+        return narrowed
+
     def predict(self, applicants: DataFrame) -> DataFrame:
         histories = project(self.features, [APPLICANT], _history=tree_inputs(self.forest.columns))
         return self.forest.predict_packed(applicants.join(histories, APPLICANT, "left"), "_history", self.output)

@@ -27,6 +27,7 @@ class ModelStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._loaded: dict[type[Scorer], Scorer] = {}
 
     def has(self, name: str) -> bool:
         """Whether a finished model of that name is saved."""
@@ -47,8 +48,11 @@ class ModelStore:
         Journal(self.spark, f"{self.folder}/{name}").record({"version": version})
 
     def load(self, kind: type[AnyScorer], version: str | None = None) -> AnyScorer:
-        """Read a saved scorer."""
-        return kind(self.spark, self.locate(kind.name, version))
+        """Read a saved scorer. A version never changes, so the one that was read last is not read again."""
+        folder = self.locate(kind.name, version)
+        if kind not in self._loaded or self._loaded[kind].folder != folder:
+            self._loaded[kind] = kind(self.spark, folder)
+        return self._loaded[kind]
 
     def train(self, kind: type[AnyScorer], inputs: Inputs, budget: SearchBudget = FULL_SEARCH) -> AnyScorer:
         """Train one scorer, save it under its name, and return it as reloaded. Others stay untouched."""

@@ -1,10 +1,13 @@
 """The scorer of earlier applications, which learns from refusals and never sees a default."""
 
 import logging
+from copy import copy
 from dataclasses import asdict
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.concurrency import run_together
 from riskloom.features.previous import REFUSED, encode_previous, fit_previous_encoder, refusal_inputs
 from riskloom.functions.literals import number, quoted
 from riskloom.models.logistic import Logistic
@@ -23,6 +26,7 @@ log = logging.getLogger(__name__)
 class RefusalScorer(Scorer):
     """Scores an applicant by the share of their earlier applications that the model predicts as refused.
 
+    Like the other histories, the applications are those known at training, so their ``shares`` are saved too.
     ``mse`` is the squared error of those 0/1 predictions on the labelled rows, which is their error rate.
     It flatters the model: the reject reason is a feature, and nearly gives a refusal away.
     """
@@ -36,7 +40,7 @@ class RefusalScorer(Scorer):
         saved = read_json(spark, f"{folder}/refusal.json")
         self.model = Logistic(**saved["model"])
         self.mse = saved["mse"]
-        self.features = spark.read.parquet(f"{folder}/features")
+        self.shares = spark.read.parquet(f"{folder}/shares")
 
     @classmethod
     def train(cls, inputs: Inputs, folder: str, budget: SearchBudget) -> None:
@@ -46,24 +50,31 @@ class RefusalScorer(Scorer):
         features = write_table(encode_previous(previous, encoder), f"{folder}/features")
 
         model = Logistic.fit(features, refusal_inputs(features), REFUSED)
-        mse = squared_error(model.predict(features), REFUSED, "predicted").first().mse
-        log.info("mean squared error of the refusal predictions: %s", mse)
-        write_json(inputs.spark, f"{folder}/refusal.json", {"model": asdict(model), "mse": mse})
+        predicted = model.predict(features)
+        shares = aggregate(predicted, [APPLICANT], earlier_count="count(*)", prev_app="avg(predicted)")
+        _, error = run_together(
+            inputs.spark,
+            lambda: write_table(shares, f"{folder}/shares"),
+            squared_error(predicted, REFUSED, "predicted").first,
+        )
+        log.info("mean squared error of the refusal predictions: %s", error.mse)
+        write_json(inputs.spark, f"{folder}/refusal.json", {"model": asdict(model), "mse": error.mse})
 
-    def shares(self) -> DataFrame:
-        """Per applicant with earlier applications, their ``earlier_count`` and the share ``prev_app``."""
-        predicted = self.model.predict(self.features)
-        return aggregate(predicted, [APPLICANT], earlier_count="count(*)", prev_app="avg(predicted)")
+    def narrowed_to(self, ids: DataFrame) -> Self:
+        narrowed = copy(self)
+        narrowed.shares = self.shares.join(ids, APPLICANT, "left_semi")
+        return narrowed
 
     def predict(self, applicants: DataFrame) -> DataFrame:
-        return applicants.join(self.shares().drop("earlier_count"), APPLICANT, "left")
+        return applicants.join(self.shares.drop("earlier_count"), APPLICANT, "left")
 
     def feature_effects(self, applications: DataFrame, output: str) -> DataFrame:
         """How far each feature lifts the log-odds of the applicant's earlier applications above the average one's."""
         means = {name: f"avg({term})" for name, term in self.model.terms().items()}
         if not means:
             return super().feature_effects(applications, output)
-        usual = aggregate(self.features, [], **means).first()
-        own = aggregate(self.features, [APPLICANT], **means).join(applications, APPLICANT, "left_semi")
+        features = self.spark.read.parquet(f"{self.folder}/features")
+        usual = aggregate(features, [], **means).first()
+        own = aggregate(features, [APPLICANT], **means).join(applications, APPLICANT, "left_semi")
         lifts = {name: {"effect": f"{quoted(name)} - {number(usual[name])}"} for name in means}
         return stack(own, [APPLICANT], "feature", lifts)

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,14 +49,19 @@ class Scorer(ABC):
         """:meth:`predict`, with the default where there is no answer."""
         return with_defaults(self.predict(applicants), dict.fromkeys(self.outputs, self.default))
 
+    def narrowed_to(self, ids: DataFrame) -> Self:
+        """The scorer for just these applicants, so that a small batch does not shuffle everyone's stored rows."""
+        return self
+
     def score_ids(self, ids: Iterable[int | str], applications: DataFrame | None = None) -> DataFrame:
         """Score a list of ids. A scorer that reads the form needs ``applications``, and skips unknown ids."""
-        wanted = self.spark.createDataFrame([(key,) for key in {int(key) for key in ids}], f"{APPLICANT} bigint")
-        if self.reads_form:
-            if applications is None:
-                raise ValueError(f"the scorer {self.name} needs the applications of these ids")
-            wanted = applications.join(wanted, APPLICANT, "left_semi")
-        return self.score(wanted).select(APPLICANT, *self.outputs)
+        if self.reads_form and applications is None:
+            raise ValueError(f"the scorer {self.name} needs the applications of these ids")
+        wanted = self.spark.createDataFrame([(key,) for key in set(map(int, ids))], f"{APPLICANT} bigint")
+        # No larger than the list that the caller already holds in memory.
+        listed = wanted.hint("broadcast")
+        applicants = applications.join(listed, APPLICANT, "left_semi") if self.reads_form else wanted
+        return self.narrowed_to(listed).score(applicants).select(APPLICANT, *self.outputs)
 
     def feature_effects(self, applications: DataFrame, output: str) -> DataFrame:
         """Per applicant and ``feature``, its ``effect`` on one score; no rows if the scorer cannot tell."""

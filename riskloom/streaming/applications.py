@@ -22,9 +22,11 @@ def follow_applications(
     applications: DataFrame, ensemble: Ensemble, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Append each application's scores to the table ``scores``. The blend is unscaled, so no batch affects it."""
-    return write_batches(
-        applications, store, lambda batch: store.append("scores", ensemble.score(batch, [APPLICANT, ARRIVAL])), every
-    )
+
+    def write(batch: DataFrame) -> None:
+        store.append("scores", ensemble.narrowed_to(batch.select(APPLICANT)).score(batch, [APPLICANT, ARRIVAL]))
+
+    return write_batches(applications, store, write, every)
 
 
 def match_reports(applications: DataFrame, reports: DataFrame) -> DataFrame:

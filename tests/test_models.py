@@ -7,8 +7,17 @@ import pytest
 from riskloom.features.sql import APPLICATION_FEATURES, APPLICATION_SCORING_FEATURES, PREVIOUS_APPLICATION_FEATURES
 from riskloom.models.kernel import C, GAMMA, KernelRegression
 from riskloom.models.logistic import Logistic
-from riskloom.models.search import FULL_SEARCH, NO_SEARCH, SearchBudget, out_of_fold_predictions, tune_forest
-from riskloom.models.trees import Forest, ForestSetting, fit_tree, path_effects
+from riskloom.models.search import (
+    FULL_SEARCH,
+    NO_SEARCH,
+    SEED_STRIDE,
+    SearchBudget,
+    held_out_errors,
+    increments,
+    out_of_fold_predictions,
+    tune_forest,
+)
+from riskloom.models.trees import FOREST_SEED, Forest, ForestSetting, fit_tree, path_effects, tree_examples
 from riskloom.plans.classifiers import default_classifier, refusal_classifier, refusal_weights_without_reason
 from riskloom.storage.workspace import checkpointed
 from tests.comparing import assert_same_rows, by_applicant, rows_of, run_sql
@@ -138,6 +147,22 @@ def test_the_full_search_draws_twenty_settings_within_their_ranges():
     assert all(1 <= setting.trees <= 199 and 10 <= setting.split_features <= 14 for setting in settings)
 
 
+def test_settings_that_differ_only_in_size_share_their_trees(labelled):
+    small, large, other = ForestSetting(2, 3, 4), ForestSetting(9, 3, 4), ForestSetting(5, 1, 4)
+    assert increments([large, other, small, large]) == {small: 2, other: 5, large: 7}
+
+    examples = tree_examples(labelled, INPUTS)
+    fitting, held_out = examples.where("sk_id_curr % 2 = 0"), examples.where("sk_id_curr % 2 = 1")
+
+    def residuals(setting, *seed):
+        predicted = Forest.grow(fitting, INPUTS, setting, *seed).predict_examples(held_out, "score")
+        return by_applicant(predicted.selectExpr("sk_id_curr", "target - score AS residual")).residual
+
+    joined = (2 * residuals(small) + 7 * residuals(ForestSetting(7, 3, 4), FOREST_SEED + 2 * SEED_STRIDE)) / 9
+    expected = [(values**2).mean() for values in (joined, residuals(other), residuals(small))]
+    assert held_out_errors(fitting, held_out, INPUTS, [large, other, small]) == pytest.approx(expected)
+
+
 def test_the_search_refits_the_setting_with_the_least_held_out_error(sample, labelled):
     budget = SearchBudget(settings=3, folds=3, trees=range(1, 12), depth=4)
     forest, report = tune_forest(labelled, [*INPUTS, "flat"], range(1, 8), budget)

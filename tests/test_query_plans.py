@@ -9,6 +9,7 @@ from riskloom.features.installments import roll_up_payments
 from riskloom.features.pos import roll_up_loans
 from riskloom.incremental.loads import quarterly_loads
 from riskloom.scoring.ensemble import Ensemble
+from riskloom.scoring.history import BureauScorer
 from riskloom.sources.inputs import Inputs
 from tests.comparing import plan_of
 
@@ -44,3 +45,8 @@ def test_scoring_shuffles_each_table_once_and_stays_in_the_jvm(trained, inputs):
     plan = plan_of(Ensemble.load(trained.models).score(inputs["application_test"]))
     assert plan.count("FileScan") == plan.count("Exchange") == 6
     assert not re.search("Python|Broadcast|Cartesian", plan)
+
+
+def test_a_few_ids_filter_the_stored_features_before_any_shuffle(trained, as_if_large):
+    plan = plan_of(trained.models.load(BureauScorer).score_ids([1, 2]))
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(.*Filter.*\n)?.*FileScan", plan)
