@@ -58,9 +58,11 @@ def stack_numbers(
     ``pad`` adds a row of nulls per column, so that a grouping by ``tag`` lists it even if the table is empty.
     """
     names, kept = f"array({', '.join(map(text, columns))})", list(map(quoted, keep))
-    # Unlike stack(), which is interpreted beyond fifty columns, this stays in generated code.
-    cells = project(rows, keep, _values=double_array(columns)).selectExpr(*kept, "posexplode(_values) AS (_at, value)")
-    values = cells.selectExpr(*kept, f"{names}[_at] AS {quoted(tag)}", "value")
+    # Unlike stack(), which is interpreted beyond fifty columns, this stays in generated code. Without "outer",
+    # Catalyst infers a filter on the whole array, and planning takes time exponential in the number of columns.
+    packed = project(rows, keep, _values=double_array(columns))
+    cells = packed.selectExpr(*kept, "posexplode_outer(_values) AS (_at, value)")
+    values = cells.selectExpr(*kept, f"get({names}, _at) AS {quoted(tag)}", "value")
     if not pad:
         return values
     blanks = rows.sparkSession.sql(f"SELECT explode({names}) AS {quoted(tag)}")
