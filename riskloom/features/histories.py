@@ -11,9 +11,9 @@ from riskloom.features.previous import final_applications
 from riskloom.features.statuses import REFUSAL
 from riskloom.functions.literals import quoted
 from riskloom.functions.numbers import finite_array
-from riskloom.operators.frames import aggregate, derive, numeric_columns, project, union_tagged
+from riskloom.operators.frames import aggregate, numeric_columns, project, union_tagged, with_first
 from riskloom.sources.inputs import Inputs
-from riskloom.sources.schemas import APPLICANT, LABEL
+from riskloom.sources.schemas import APPLICANT, APPLICATION_KEY, LABEL
 from riskloom.storage.sinks import publish
 
 COLUMN_PREFIXES = {"bureau": "bureau_", "card": "card_", "pos": "pos_", "installment": "inst_"}
@@ -41,12 +41,13 @@ def with_history_features(applicants: DataFrame, inputs: Inputs) -> DataFrame:
 
     Each feature table leaves its last aggregation partitioned by applicant, so the joins add no shuffle for it.
     """
-    wide = derive(applicants, histories="0")
+    wide, added = applicants, []
     for source, features in history_features(inputs).items():
         prefixed = {COLUMN_PREFIXES[source] + name: quoted(name) for name in feature_names(features)}
-        wide = wide.join(project(features, [APPLICANT], _found="1", **prefixed), APPLICANT, "left")
-        wide = derive(wide, histories="histories + coalesce(_found, 0)").drop("_found")
-    return wide
+        wide = wide.join(project(features, [APPLICANT], **prefixed, **{f"_in_{source}": "1"}), APPLICANT, "left")
+        added += prefixed
+    histories = " + ".join(f"coalesce(_in_{source}, 0)" for source in COLUMN_PREFIXES)
+    return project(wide, [*applicants.columns, *added], histories=histories)
 
 
 def applicant_feature_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,8 +61,8 @@ def applicant_feature_mart(spark: SparkSession, data_dir: str, output_dir: str |
         prev_refused_share=f"avg({REFUSAL.weight})",
     )
     wide = with_history_features(applicants, inputs).drop("histories").join(earlier, APPLICANT, "left")
-    ordered = project(wide, [*applicants.columns, *(name for name in wide.columns if name not in applicants.columns)])
-    mart = publish(derive(ordered, prev_count="coalesce(prev_count, 0)"), "applicant_feature_mart", output_dir)
+    ordered = with_first(wide, APPLICATION_KEY)
+    mart = publish(ordered.fillna(0, ["prev_count"]), "applicant_feature_mart", output_dir)
 
     written, expected = run_together(spark, mart.count, applicants.count)
     if written != expected:

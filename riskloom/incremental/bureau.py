@@ -8,7 +8,7 @@ from riskloom.features.bureau import fit_bureau_encoder, roll_up_bureau
 from riskloom.functions.literals import quoted, text
 from riskloom.incremental.loads import DEFAULT_CUTOFF, Load, quarterly_loads
 from riskloom.operators.encoding import CategoryEncoder
-from riskloom.operators.frames import aggregate, derive, project
+from riskloom.operators.frames import aggregate, derive, project, with_first
 from riskloom.operators.joins import lookup
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import APPLICANT, ARRIVAL, CREDIT
@@ -69,7 +69,7 @@ def bureau_features_refresh(
     refresh_features(store, credits, months, new)
 
     stored = derive(store.read("features"), action=f"IF(changed_by = {text(new.name)}, action, 'keep')")
-    return project(stored, [APPLICANT, "action", *stored.drop(APPLICANT, "action", "changed_by").columns])
+    return with_first(stored.drop("changed_by"), [APPLICANT, "action"])
 
 
 def merge_reports(store: TableStore, name: str | None, reports: DataFrame) -> None:

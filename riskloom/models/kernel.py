@@ -47,7 +47,8 @@ def _centred(rows: DataFrame, columns: Sequence[str], gamma: float) -> DataFrame
     """Add the centred inputs ``_x0``, ``_x1``, ... and their ``_envelope``. A null input counts as 0."""
     inputs = {f"_x{at}": f"coalesce({quoted(name)}, 0D) - {number(CENTRE)}" for at, name in enumerate(columns)}
     squares = " + ".join(f"{name} * {name}" for name in inputs) or "0"
-    return derive(derive(rows, **inputs), _envelope=f"exp({number(-gamma)} * ({squares}))")
+    # The envelope is never null; saying so spares every product a check and keeps the code small enough for the JIT.
+    return derive(derive(rows, **inputs), _envelope=f"coalesce(exp({number(-gamma)} * ({squares})), 0D)")
 
 
 def _feature(term: Product, scale: float) -> str:

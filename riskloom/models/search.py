@@ -125,7 +125,7 @@ def tune_forest(
     if not row_count:
         log.warning("no labelled applicant has the features %s, so nothing is learned from them", ", ".join(columns))
 
-    with held_for_training(folded, APPLICANT, row_count) as examples:
+    with held_for_training(folded, APPLICANT, row_count, len(columns)) as examples:
 
         def validate(fold: int) -> list[float]:
             return held_out_errors(*_split(examples, fold), columns, settings)
@@ -148,7 +148,7 @@ def out_of_fold_predictions(rows: DataFrame, columns: Sequence[str], setting: Fo
     if len(sizes) < 2:
         return rows.limit(0).selectExpr(APPLICANT, "0D AS prediction")
 
-    with held_for_training(folded, APPLICANT, sum(sizes.values())) as examples:
+    with held_for_training(folded, APPLICANT, sum(sizes.values()), len(columns)) as examples:
 
         def predict(number: int) -> DataFrame:
             fitting, held_out = _split(examples, number)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.storage.workspace import checkpointed
 
 FEATURES = "_features"
-MIN_ROWS_PER_TASK = 10_000
+MIN_VALUES_PER_TASK = 300_000
 MAX_ROWS_PER_TASK = 500_000
 
 
@@ -21,15 +21,15 @@ def with_vector(rows: DataFrame, array: str) -> DataFrame:
 
 
 @contextmanager
-def held_for_training(rows: DataFrame, key: str, row_count: int) -> Iterator[DataFrame]:
-    """Cache the rows for the many passes of a fit, and release them afterwards.
+def held_for_training(rows: DataFrame, key: str, row_count: int, width: int) -> Iterator[DataFrame]:
+    """Cache rows of ``width`` features for the many passes of a fit, and release them afterwards.
 
     MLlib seeds its bootstrap by partition and position. Partitioning and sorting by key therefore
     makes a model independent of the order of the input. The checkpoint keeps the rows' lineage out
     of every task, and is where a lost cache block is read from again.
     """
     usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(1, min(row_count // MIN_ROWS_PER_TASK, usual), ceil(row_count / MAX_ROWS_PER_TASK))
+    tasks = max(1, min(row_count * width // MIN_VALUES_PER_TASK, usual), ceil(row_count / MAX_ROWS_PER_TASK))
     held = checkpointed(rows.repartition(tasks, key).sortWithinPartitions(key)).persist()
     try:
         yield held

@@ -126,7 +126,7 @@ class Forest:
 def fit_tree(rows: DataFrame, columns: Sequence[str], depth: int) -> Forest:
     """Fit one tree on all rows and features, so that each leaf predicts the mean label of its rows."""
     regressor = _regressor(ForestSetting(1, len(columns), depth), bootstrap=False, seed=TREE_SEED)
-    with held_for_training(tree_examples(rows, columns), APPLICANT, rows.count()) as examples:
+    with held_for_training(tree_examples(rows, columns), APPLICANT, rows.count(), len(columns)) as examples:
         return Forest(columns, regressor.fit(examples))
 
 

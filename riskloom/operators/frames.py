@@ -25,6 +25,11 @@ def derive(rows: DataFrame, /, **definitions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(expression) for name, expression in definitions.items()})
 
 
+def with_first(rows: DataFrame, leading: Sequence[str]) -> DataFrame:
+    """All columns, with the named ones moved to the front."""
+    return project(rows, [*leading, *(name for name in rows.columns if name not in leading)])
+
+
 def aggregate(rows: DataFrame, by: Iterable[str], /, **definitions: str) -> DataFrame:
     """One row per group, with the defined aggregates."""
     return rows.groupBy(*map(quoted, by)).agg(*map(F.expr, _named(definitions)))

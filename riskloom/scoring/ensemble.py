@@ -1,13 +1,13 @@
 """The ensemble: every scorer's scores, and a second model that blends them into one."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from riskloom.concurrency import map_together, run_together
-from riskloom.functions.literals import quoted
+from riskloom.functions.literals import number, quoted
 from riskloom.models.kernel import KernelRegression
 from riskloom.models.search import FULL_SEARCH, SearchBudget, tune_forest
 from riskloom.models.trees import Forest, fit_tree
@@ -76,6 +76,15 @@ def training_matrix(inputs: Inputs, scorers: Sequence[Scorer], path: str) -> Dat
     return pair_with_labels(write_matrix(scores, defaults_of(scorers), path), inputs.labels())
 
 
+def usual_scores(matrix: DataFrame, defaults: Mapping[str, float]) -> dict[str, float]:
+    """Each score's mean. Defaults are left out, since they would make a rare history look like a risky one."""
+    means = {
+        name: f"coalesce(avg(nullif({quoted(name)}, {number(default)})), {number(default)})"
+        for name, default in defaults.items()
+    }
+    return aggregate(matrix, [], **means).first().asDict()
+
+
 def blender_name(method: str, scorers: Sequence[Scorer | type[Scorer]]) -> str:
     """The name that a blender is saved under. Each set of scorers has its own, so a trial displaces no other."""
     names = sorted(scorer.name for scorer in scorers)
@@ -100,7 +109,7 @@ class Ensemble:
     """Scorers and the blender that was fitted on them.
 
     A saved blender names the versions of its scorers. Retraining a scorer therefore changes no final
-    score until the blender is fitted again. ``usual_scores`` are the means over the training applicants.
+    score until the blender is fitted again. ``usual_scores`` are those of the training applicants.
     """
 
     scorers: Sequence[Scorer]
@@ -117,14 +126,17 @@ class Ensemble:
         budget: SearchBudget = FULL_SEARCH,
     ) -> "Ensemble":
         """Fit a blender on the scorers' labelled matrix, and save it."""
-        scores = list(defaults_of(scorers))
-        means = aggregate(matrix, [], **{name: f"avg({quoted(name)})" for name in scores})
-        blender, usual = run_together(store.spark, lambda: fit_blender(matrix, scores, method, budget), means.first)
+        defaults = defaults_of(scorers)
+        blender, usual = run_together(
+            store.spark,
+            lambda: fit_blender(matrix, list(defaults), method, budget),
+            lambda: usual_scores(matrix, defaults),
+        )
         with store.saving(blender_name(method, scorers)) as folder:
             blender.save(store.spark, folder)
             versions = {scorer.name: version_of(scorer) for scorer in scorers}
-            write_json(store.spark, f"{folder}/ensemble.json", {"versions": versions, "usual_scores": usual.asDict()})
-        return cls(scorers, blender, usual.asDict())
+            write_json(store.spark, f"{folder}/ensemble.json", {"versions": versions, "usual_scores": usual})
+        return cls(scorers, blender, usual)
 
     @classmethod
     def load(
