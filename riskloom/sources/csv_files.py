@@ -50,14 +50,20 @@ def _numeric_among(fields: DataFrame, names: list[str]) -> list[str]:
     return [name for name in names if counted[name] == 0]
 
 
-def read_csv(spark: SparkSession, path: str, schema: TableSchema, line_breaks: bool = True) -> DataFrame:
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field runs over several lines, which leaves a line with an odd number of quotes."""
+    lines = spark.read.text(path)
+    return not lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").isEmpty()
+
+
+def read_csv(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, in any column order and case.
 
     An absent column fails at once; a ragged line or a value that does not fit its type fails the job
     that reads it. Undeclared columns pass through as doubles if they are numeric, and are dropped if not.
 
-    Where text may hold line breaks, a file cannot be split, so each is read by one task. Deliver a
-    large table as many files, or pass ``line_breaks=False``. Files without text are always split.
+    Files are split over many tasks, unless a scan finds a line break inside a field. Each file is then
+    read by one task, so deliver such a table as many files.
     """
     first_line = spark.read.text(path, lineSep="\n").first()
     if first_line is None:
@@ -65,9 +71,15 @@ def read_csv(spark: SparkSession, path: str, schema: TableSchema, line_breaks: b
     header = [name.lower() for name in next(csv.reader([first_line.value.removeprefix("\N{BYTE ORDER MARK}")]))]
     declared, undeclared = schema.match(header)
 
-    options = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
-    if line_breaks and (undeclared or "string" in declared.values()):
-        options["multiLine"] = True
-    fields = spark.read.csv(path, StructType([StructField(name, StringType()) for name in header]), **options)
+    has_text = bool(undeclared) or "string" in declared.values()
+    fields = spark.read.csv(
+        path,
+        StructType([StructField(name, StringType()) for name in header]),
+        header=True,
+        enforceSchema=False,
+        escape='"',
+        multiLine=has_text and _has_quoted_line_breaks(spark, path),
+        mode="FAILFAST",
+    )
     types = declared | dict.fromkeys(_numeric_among(fields, undeclared), "double")
     return project(fields, [], **{name: _typed(schema.name, name, kind) for name, kind in types.items()})

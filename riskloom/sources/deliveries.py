@@ -1,12 +1,14 @@
 """Loading a delivery of the eight CSV inputs into typed tables, and reconciling what arrived."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import map_together
 from riskloom.functions.literals import quoted
 from riskloom.functions.numbers import total
 from riskloom.operators.frames import aggregate, stack, union_tagged
-from riskloom.sources.inputs import Inputs
+from riskloom.sources.inputs import read_csv_input
 from riskloom.sources.schemas import MODEL_INPUTS
 from riskloom.storage.sinks import write_table
 
@@ -29,11 +31,10 @@ def load_delivery(spark: SparkSession, csv_dir: str, table_dir: str) -> DataFram
 
     The figures are taken from the written tables, which every job can then read from ``table_dir``.
     """
-    delivery = Inputs(spark, csv_dir, formats=("csv",))
+    # Every header is checked before the first table is replaced.
+    delivery = dict(zip(MODEL_INPUTS, map_together(spark, partial(read_csv_input, spark, csv_dir), MODEL_INPUTS)))
 
     def load(name: str) -> DataFrame:
         return control_totals(write_table(delivery[name], f"{table_dir}/{name}.parquet"))
 
-    # Every header is checked before the first table is replaced.
-    tables = delivery.tables(MODEL_INPUTS)
-    return union_tagged("table_name", dict(zip(tables, map_together(spark, load, tables))))
+    return union_tagged("table_name", dict(zip(delivery, map_together(spark, load, delivery))))

@@ -1,6 +1,7 @@
 """The input tables of a run, checked against their declared schemas."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,9 +11,8 @@ from riskloom.operators.cleaning import nan_to_null
 from riskloom.operators.frames import derive, numeric_columns, project, union_tagged
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, LABEL, SCHEMAS, SchemaError
-from riskloom.storage.files import exists, list_names
-
-CSV_LINE_BREAKS_SETTING = "spark.riskloom.csv.lineBreaks"
+from riskloom.storage.files import exists, find_in_any_case
+from riskloom.storage.sinks import publish
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -40,27 +40,31 @@ def require_unique_applicants(applications: DataFrame) -> None:
         raise SchemaError(f"application ids must be present and unique, unlike {offender[APPLICANT]}")
 
 
+def read_csv_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """An input table from ``<table>.csv`` in a folder, whatever the case of the file's name."""
+    path = find_in_any_case(spark, folder, f"{table}.csv")
+    if path is None:
+        raise FileNotFoundError(f"{folder} has no table {table}")
+    return read_csv(spark, path, SCHEMAS[table])
+
+
 class Inputs:
     """Tables by name, from ``<name>.parquet`` or ``<name>.csv`` in a folder, or from given DataFrames.
 
-    A table is opened when it is first asked for, so a job needs only the tables that it reads.
+    A table is opened when it is first asked for, so a job needs only the tables that it reads. CSV is
+    parsed once, into the shared folder, since a run reads most tables several times and for few columns.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str | None = None,
-        formats: Sequence[str] = ("parquet", "csv"),
-        **frames: DataFrame,
-    ):
+    def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
         self.spark = spark
         self.folder = folder
-        self.formats = formats
         self._tables = {table: conform(rows, table) for table, rows in frames.items()}
+        self._opening = {table: Lock() for table in SCHEMAS}
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._tables:
-            self._tables[table] = conform(self._open(table), table)
+        with self._opening[table]:
+            if table not in self._tables:
+                self._tables[table] = conform(self._open(table), table)
         return self._tables[table]
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -70,7 +74,7 @@ class Inputs:
 
     def replacing(self, **frames: DataFrame) -> "Inputs":
         """These inputs with some tables exchanged, such as for a hold-out or an earlier state."""
-        changed = Inputs(self.spark, self.folder, self.formats, **frames)
+        changed = Inputs(self.spark, self.folder, **frames)
         changed._tables = self._tables | changed._tables
         return changed
 
@@ -88,17 +92,6 @@ class Inputs:
     def _open(self, table: str) -> DataFrame:
         if self.folder is None:
             raise FileNotFoundError(f"the table {table} was not given")
-        for suffix in self.formats:
-            if (path := self._find(f"{table}.{suffix}")) is None:
-                continue
-            if suffix == "parquet":
-                return self.spark.read.parquet(path)
-            line_breaks = self.spark.conf.get(CSV_LINE_BREAKS_SETTING, "true").lower() == "true"
-            return read_csv(self.spark, path, SCHEMAS[table], line_breaks)
-        raise FileNotFoundError(f"{self.folder} has no table {table} as {' or '.join(self.formats)}")
-
-    def _find(self, name: str) -> str | None:
-        """The path of a file or folder of that name, in any case."""
-        if exists(self.spark, f"{self.folder}/{name}"):
-            return f"{self.folder}/{name}"
-        return next((f"{self.folder}/{n}" for n in list_names(self.spark, self.folder) if n.lower() == name), None)
+        if exists(self.spark, f"{self.folder}/{table}.parquet"):
+            return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
+        return publish(read_csv_input(self.spark, self.folder, table), table)

@@ -33,6 +33,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def find_in_any_case(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The path of the entry in a folder whose name is ``name`` in lower case, if there is one."""
+    return next((f"{folder}/{found}" for found in list_names(spark, folder) if found.lower() == name), None)
+
+
 def count_data_files(spark: SparkSession, folder: str) -> int:
     """How many Parquet files lie directly in a folder; 0 if the path is a file or does not exist."""
     system, location = _locate(spark, folder)

@@ -21,8 +21,8 @@ class TableStore:
     """A folder of tables that change together, one load at a time.
 
     A load writes only its new and changed rows, as one more Parquet part, and reading keeps the
-    newest row of each key. A table is rewritten as one part once it has ``MAX_PARTS`` of them, which
-    bounds the rows per key. Nothing is ever deleted, so a reader is never pulled from under.
+    newest row of each key. A keyed table is rewritten as one part once it has ``MAX_PARTS`` of them,
+    which bounds the rows per key. Nothing is ever deleted, so a running reader keeps its files.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -56,7 +56,7 @@ class TableStore:
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert or replace rows, which must be unique in ``key``, and return them as stored."""
         parts = self._state["tables"][table]["parts"] if self.has_table(table) else []
-        if len(parts) >= MAX_PARTS:
+        if key and len(parts) >= MAX_PARTS:
             parts = [self._write_part(table, self.read(table), 0)]
         parts = [*parts, self._write_part(table, rows, len(parts))]
         self._state["tables"][table] = {"key": list(key), "schema": rows.schema.jsonValue(), "parts": parts}

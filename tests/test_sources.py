@@ -18,9 +18,9 @@ LOANS = TableSchema("loans", {"id": "bigint", "amount": "double", "note": "strin
 
 @pytest.fixture
 def read(spark, tmp_path):
-    def read_text(content: str, schema: TableSchema = LOANS):
+    def read_text(content: str):
         (tmp_path / "loans.csv").write_bytes(content.encode())
-        return read_csv(spark, f"{tmp_path}/loans.csv", schema)
+        return read_csv(spark, f"{tmp_path}/loans.csv", LOANS)
 
     return read_text
 
@@ -54,11 +54,13 @@ def test_a_value_that_does_not_fit_fails_the_job(read, line, message):
         read(f"id,amount,note\n{line}\n").collect()
 
 
-def test_a_file_without_text_is_split(read, configure):
-    configure({"spark.sql.files.maxPartitionBytes": 1_000})
-    rows = read("id\n" + "".join(f"{number}\n" for number in range(2_000)), TableSchema("ids", {"id": "int"}))
-    assert rows.selectExpr("spark_partition_id()").distinct().count() > 5
-    assert rows.distinct().count() == 2_000
+@pytest.mark.parametrize(("note", "is_split"), [('a, "b"', True), ("two\nlines", False), ("lone\rreturn", False)])
+def test_a_file_is_split_unless_a_field_holds_a_line_break(read, configure, note, is_split):
+    configure({"spark.sql.files.maxPartitionBytes": 2_000})
+    field = '"' + note.replace('"', '""') + '"'
+    rows = read("id,amount,note\n" + "".join(f"{number},1,{field}\n" for number in range(500)))
+    assert (rows.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
+    assert rows_of(rows) == [(number, 1, note) for number in range(500)]
 
 
 def test_a_delivery_survives_loading_value_for_value(spark, odd_dir, tmp_path):
