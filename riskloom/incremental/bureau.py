@@ -72,20 +72,20 @@ def bureau_features_refresh(
     return with_first(stored.drop("changed_by"), [APPLICANT, "action"])
 
 
-def merge_reports(store: TableStore, name: str | None, reports: DataFrame) -> None:
+def merge_reports(store: TableStore, load: Load, reports: DataFrame) -> None:
     """Merge a load into the table ``credits``, in which each credit keeps its one most recent report, whole.
 
     Reports have a total order, so neither the order of the loads nor a repeat changes the table.
     """
-    if store.has_load(name):
+    if store.has_load(load.name, load.latest):
         return
     order = [*RECENCY, *(column for column in reports.columns if column not in (CREDIT, *RECENCY))]
     report = f"struct({', '.join(map(quoted, order))})"
-    winners = aggregate(reports, [CREDIT], report=f"max({report})")
+    winners = aggregate(load.of(reports), [CREDIT], report=f"max({report})")
     if store.has_table("credits"):
         standing = project(store.read("credits"), [CREDIT], standing=report)
         winners = winners.join(standing, CREDIT, "left").where("standing IS NULL OR report > standing")
-    with store.loading(name):
+    with store.loading(load.name, load.latest):
         store.upsert("credits", project(winners.select(CREDIT, "report.*"), reports.columns), [CREDIT])
 
 
@@ -93,8 +93,6 @@ def bureau_latest_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     """Maintain one current row per bureau credit from repeated and corrected reports, so that none counts twice."""
     store = TableStore(spark, f"{run_folder(spark, output_dir)}/bureau_latest")
     reports = Inputs(spark, data_dir)["bureau"]
-    for load in quarterly_loads(reports):
-        merge_reports(store, load.name, load.of(reports))
-    if not store.has_table("credits"):
-        merge_reports(store, None, reports.limit(0))
+    for load in quarterly_loads(reports) or [Load()]:
+        merge_reports(store, load, reports)
     return store.read("credits")

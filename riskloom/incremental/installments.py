@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.installments import DELAYS, MEASURES, payment_totals, with_delays
-from riskloom.functions.literals import number
+from riskloom.functions.literals import number, text
 from riskloom.incremental.loads import DEFAULT_CUTOFF, Load, quarterly_loads
 from riskloom.models.search import QUICK_SEARCH, SearchBudget
 from riskloom.operators.frames import derive, project
@@ -30,22 +30,26 @@ def merge_totals(store: TableStore, totals: DataFrame) -> DataFrame:
     return store.upsert("delays", with_delays(store.plus_stored("delays", totals, [APPLICANT])), [APPLICANT])
 
 
-def merge_load(store: TableStore, name: str | None, payments: DataFrame) -> None:
-    """Merge a complete load of payments into the table ``delays``, unless one of that name is merged already."""
-    if not store.has_load(name):
-        with store.loading(name):
-            merge_totals(store, payment_totals(payments, loads="1", last_received_at=f"max({ARRIVAL})"))
+def merge_load(store: TableStore, load: Load, payments: DataFrame) -> None:
+    """Merge a load's payments into the table ``delays``: all of them, or those that came since it was last merged."""
+    if store.has_load(load.name, load.latest):
+        return
+    new = load.of(payments)
+    if (merged := store.merged_up_to(load.name)) is not None:
+        new = new.where(f"{ARRIVAL} > timestamp_micros({merged})")
+    totals = payment_totals(new, load_names=f"array({text(load.name)})", last_received_at=f"max({ARRIVAL})")
+    with store.loading(load.name, load.latest):
+        merge_totals(store, totals)
 
 
 def installment_features_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a stored table of payment delays current by merging each quarter's load, without reading earlier ones."""
     store = TableStore(spark, f"{run_folder(spark, output_dir)}/installment_loads")
     payments = Inputs(spark, data_dir)["installments_payments"]
-    for load in quarterly_loads(payments):
-        merge_load(store, load.name, load.of(payments))
-    if not store.has_table("delays"):
-        merge_load(store, None, payments.limit(0))
-    return store.read("delays").select(APPLICANT, *DELAYS, "payment_rows", "loads", "last_received_at")
+    for load in quarterly_loads(payments) or [Load()]:
+        merge_load(store, load, payments)
+    stored = derive(store.read("delays"), loads="size(load_names)")
+    return stored.select(APPLICANT, *DELAYS, "payment_rows", "loads", "last_received_at")
 
 
 def merge_payment_files(store: TableStore, lines: DataFrame) -> None:

@@ -1,30 +1,38 @@
 """Dividing a table into loads by the time that its rows arrived."""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.dates import utc_quarter
-from riskloom.operators.frames import project
+from riskloom.operators.frames import aggregate, derive
 from riskloom.sources.schemas import ARRIVAL
 
 # Where the refresh jobs divide old rows from new ones, unless they are told otherwise.
 DEFAULT_CUTOFF = datetime(2024, 10, 1, tzinfo=UTC)
 
 
+def _label(moment: datetime) -> str:
+    return moment.astimezone(UTC).isoformat().removesuffix("T00:00:00+00:00")
+
+
 @dataclass(frozen=True)
 class Load:
-    """The rows that arrived from ``start`` on and before ``end``. Either side may be open."""
+    """The rows that arrived from ``start`` on and before ``end``. Either side may be open.
+
+    ``latest`` is the last arrival among them, in microseconds since 1970. It shows that a load has grown.
+    """
 
     start: datetime | None = None
     end: datetime | None = None
+    latest: int = 0
 
     @property
     def name(self) -> str:
         """The name under which a store records the load."""
-        return "..".join(moment.isoformat() if moment else "" for moment in (self.start, self.end))
+        return "..".join(_label(moment) if moment else "" for moment in (self.start, self.end))
 
     def of(self, rows: DataFrame) -> DataFrame:
         """The load's rows. The bounds reach the scan, so files of other loads are skipped."""
@@ -35,13 +43,12 @@ class Load:
         return rows
 
 
+def _midnight(day: date) -> datetime:
+    return datetime(day.year, day.month, day.day, tzinfo=UTC)
+
+
 def quarterly_loads(rows: DataFrame) -> list[Load]:
     """One load for each UTC calendar quarter in which a row arrived, in time order."""
-    first_days = sorted(row.day for row in project(rows, [], day=utc_quarter(ARRIVAL)).distinct().collect())
-    return [
-        Load(
-            datetime(day.year, day.month, 1, tzinfo=UTC),
-            datetime(day.year + day.month // 10, (day.month + 2) % 12 + 1, 1, tzinfo=UTC),
-        )
-        for day in first_days
-    ]
+    quarters = aggregate(derive(rows, start=utc_quarter(ARRIVAL)), ["start"], latest=f"unix_micros(max({ARRIVAL}))")
+    bounds = quarters.selectExpr("start", "add_months(start, 3)", "latest").collect()
+    return [Load(_midnight(start), _midnight(end), latest) for start, end, latest in sorted(bounds)]

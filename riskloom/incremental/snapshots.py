@@ -8,43 +8,50 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.concurrency import map_together
 from riskloom.features.pos import average_loans, loan_totals, merge_loan_totals
 from riskloom.functions.dates import utc_quarter
-from riskloom.incremental.loads import quarterly_loads
+from riskloom.incremental.loads import Load, quarterly_loads
 from riskloom.operators.frames import derive, project
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import ARRIVAL
-from riskloom.storage.files import is_complete
+from riskloom.storage.files import exists, read_json, write_json
 from riskloom.storage.sinks import write_table
 from riskloom.storage.workspace import checkpointed, run_folder
 
+_LAST_ARRIVAL = "_last_arrival.json"
+
 
 def snapshot_path(folder: str, as_of: date) -> str:
     """The Parquet folder of one snapshot, which can be read alone."""
     return f"{folder}/as_of={as_of}"
 
 
+def _is_current(spark: SparkSession, path: str, quarter: Load) -> bool:
+    """Whether a snapshot is finished and has seen the last arrival of its quarter."""
+    return exists(spark, f"{path}/{_LAST_ARRIVAL}") and read_json(spark, f"{path}/{_LAST_ARRIVAL}") == quarter.latest
+
+
 def build_snapshots(balances: DataFrame, folder: str, rebuild: Collection[date] = ()) -> DataFrame:
-    """Write the snapshots that are unfinished or listed in ``rebuild``, and return all of them.
+    """Write the snapshots that are unfinished, outdated or listed in ``rebuild``, and return all of them.
 
     The monthly rows are read once, into totals per loan and quarter; each snapshot adds up its quarters.
     """
     spark = balances.sparkSession
-    days = [load.end.date() for load in quarterly_loads(balances)]
-    quarters = loan_totals(derive(balances, quarter=utc_quarter(ARRIVAL)), ["quarter"])
-    schema = average_loans(merge_loan_totals(quarters)).selectExpr("date(NULL) AS as_of", "*").schema
+    quarters = {load.end.date(): load for load in quarterly_loads(balances)}
+    paths = {day: snapshot_path(folder, day) for day in quarters}
+    totals = loan_totals(derive(balances, quarter=utc_quarter(ARRIVAL)), ["quarter"])
+    schema = average_loans(merge_loan_totals(totals)).selectExpr("date(NULL) AS as_of", "*").schema
+    if not quarters:
+        return spark.createDataFrame([], schema)
 
-    if due := [day for day in days if day in rebuild or not is_complete(spark, snapshot_path(folder, day))]:
-        totals = checkpointed(quarters)
+    if due := [day for day in quarters if day in rebuild or not _is_current(spark, paths[day], quarters[day])]:
+        shared_totals = checkpointed(totals)
 
         def write_snapshot(day: date) -> None:
-            known = merge_loan_totals(totals.where(f"quarter < DATE'{day}'"))
-            write_table(average_loans(known), snapshot_path(folder, day))
+            write_table(average_loans(merge_loan_totals(shared_totals.where(f"quarter < DATE'{day}'"))), paths[day])
+            write_json(spark, f"{paths[day]}/{_LAST_ARRIVAL}", quarters[day].latest)
 
         map_together(spark, write_snapshot, due)
 
-    if not days:
-        return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema).option("basePath", folder)
-    return project(reader.parquet(*(snapshot_path(folder, day) for day in days)), schema.names)
+    return project(spark.read.schema(schema).option("basePath", folder).parquet(*paths.values()), schema.names)
 
 
 def pos_features_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

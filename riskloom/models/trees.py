@@ -50,9 +50,15 @@ def tree_examples(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 class _ForestModel(RandomForestRegressionModel):
-    # PySpark evaluates this cached property whenever it lists a model's parameters, at some fifty JVM
-    # calls per tree. A full training grows 70,000 trees, so here it is evaluated only when asked for.
-    trees = property(lambda model: super().trees)
+    """MLlib's model, without a Python object for each tree until one is asked for.
+
+    PySpark evaluates its cached ``trees`` whenever it lists the model's parameters, at some fifty JVM
+    calls per tree, and a full training grows 70,000 trees. It leaves plain properties alone.
+    """
+
+    @property
+    def trees(self) -> list:
+        return super().trees
 
 
 class _ForestRegressor(RandomForestRegressor):

@@ -72,13 +72,15 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small, new JSON file."""
-    system, location = _locate(spark, path)
+    """Write a small, new JSON file. It gets its name only once it is whole."""
+    draft = f"{path}.draft-{uuid4().hex}"
+    system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
         stream.write(json.dumps(content).encode())
     finally:
         stream.close()
+    rename_to_new(spark, draft, path)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -1,11 +1,10 @@
 """Numbered JSON records that switch a folder's readers from one finished state to the next."""
 
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from riskloom.storage.files import list_names, read_json, rename_to_new, write_json
+from riskloom.storage.files import list_names, read_json, write_json
 
 
 class Journal:
@@ -23,8 +22,6 @@ class Journal:
 
     def record(self, state: dict[str, Any]) -> None:
         """Make ``state`` the latest record, in one rename."""
-        draft = f"{self._folder}/{uuid4().hex}.draft"
-        write_json(self._spark, draft, state)
-        rename_to_new(self._spark, draft, f"{self._folder}/{self._number + 1:012d}.json")
+        write_json(self._spark, f"{self._folder}/{self._number + 1:012d}.json", state)
         self._number += 1
         self.latest = state

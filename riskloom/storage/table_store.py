@@ -6,10 +6,10 @@ from copy import deepcopy
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, NumericType, StructType
 
 from riskloom.functions.literals import quoted
-from riskloom.operators.frames import derive, numeric_columns, project
+from riskloom.operators.frames import derive, project
 from riskloom.operators.joins import lookup
 from riskloom.storage.files import list_names
 from riskloom.storage.journal import Journal
@@ -34,9 +34,14 @@ class TableStore:
     def _committed(self) -> dict:
         return deepcopy(self._journal.latest) or {"loads": {}, "tables": {}}
 
-    def has_load(self, name: str | None, sequence: int = 0) -> bool:
-        """Whether that load is merged. A feed has one name and numbers its batches by ``sequence``."""
-        return self._state["loads"].get(name, -1) >= sequence
+    def merged_up_to(self, name: str) -> int | None:
+        """The ``sequence`` with which a load of that name was last merged, if ever."""
+        return self._state["loads"].get(name)
+
+    def has_load(self, name: str, sequence: int = 0) -> bool:
+        """Whether that load is merged. A load that grows, such as a stream, counts its progress in ``sequence``."""
+        merged = self.merged_up_to(name)
+        return merged is not None and merged >= sequence
 
     def has_table(self, table: str) -> bool:
         """Whether any load has written the table."""
@@ -83,15 +88,18 @@ class TableStore:
         return rows.drop("_part", "_age")
 
     def plus_stored(self, table: str, totals: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Bring new totals up to date with their stored rows: numbers add up, and of other values the greater stays."""
+        """Combine new totals with their stored rows: numbers add up, arrays unite, and otherwise the greater stays."""
         if not self.has_table(table):
             return totals
         values = [name for name in totals.columns if name not in key]
-        numbers = numeric_columns(totals)
 
         def merged(name: str) -> str:
-            new, old = quoted(name), f"_stored.{quoted(name)}"
-            return f"{new} + coalesce({old}, 0)" if name in numbers else f"greatest({new}, {old})"
+            new, old, kind = quoted(name), f"_stored.{quoted(name)}", totals.schema[name].dataType
+            if isinstance(kind, NumericType):
+                return f"{new} + coalesce({old}, 0)"
+            if isinstance(kind, ArrayType):
+                return f"array_union({new}, coalesce({old}, array()))"
+            return f"greatest({new}, {old})"
 
         stored = project(self.read(table), key, _stored=f"struct({', '.join(map(quoted, values))})")
         return project(totals.join(stored, list(key), "left"), key, **{name: merged(name) for name in values})

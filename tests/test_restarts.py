@@ -97,11 +97,27 @@ def test_either_side_of_a_match_may_come_first(spark, odd_dir, tmp_path, order):
     assert_same_rows(store.read("matches"), run_sql(stream_sql.STREAM_APPLICATION_BUREAU_MATCH, odd_dir))
 
 
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [
+        ("installment_features_upsert", "installments_payments"),
+        ("bureau_latest_upsert", "bureau"),
+        ("pos_features_backfill", "pos_cash_balance"),
+    ],
+)
+def test_a_quarter_may_grow_between_runs(spark, odd_dir, tmp_path, name, source):
+    mid_quarter = Load(end=datetime(2024, 1, 2, tzinfo=UTC))
+    mid_quarter.of(Inputs(spark, odd_dir)[source]).write.parquet(f"{tmp_path}/{source}.parquet")
+    for data_dir in (str(tmp_path), odd_dir):
+        stored = find_jobs()[name](spark, data_dir, f"{tmp_path}/out")
+    assert_same_rows(stored, run_sql(getattr(incremental_sql, name.upper()), odd_dir))
+
+
 def test_an_older_report_never_replaces_a_newer_one(spark, odd_dir, tmp_path):
     store, reports = TableStore(spark, str(tmp_path)), Inputs(spark, odd_dir)["bureau"]
     loads = quarterly_loads(reports)
-    for load in [*reversed(loads), loads[1]]:
-        merge_reports(store, None, load.of(reports))
+    for load in [*reversed(loads), Load(end=loads[1].end)]:
+        merge_reports(store, load, reports)
     assert_same_rows(store.read("credits"), run_sql(incremental_sql.BUREAU_LATEST_UPSERT, odd_dir))
 
 
@@ -124,7 +140,7 @@ def test_only_unfinished_and_named_snapshots_are_written_again(spark, odd_dir, t
     build_snapshots(balances, folder)
     before = set(tmp_path.glob("as_of=*/*.parquet"))
     unfinished, named = date(2024, 1, 1), date(2025, 1, 1)
-    Path(snapshot_path(folder, unfinished), "_SUCCESS").unlink()
+    Path(snapshot_path(folder, unfinished), "_last_arrival.json").unlink()
 
     snapshots = build_snapshots(balances, folder, rebuild=[named])
     written = {path.parent.name for path in set(tmp_path.glob("as_of=*/*.parquet")) - before}
