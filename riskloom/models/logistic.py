@@ -12,7 +12,7 @@ from riskloom.models.training import FEATURES, with_vector
 from riskloom.operators.frames import aggregate, derive
 
 MAX_ITERATIONS = 10_000
-TOLERANCE = 1e-5
+TOLERANCE = 1e-7
 
 # Log-odds at which a probability is 0 or 1 to double precision.
 _CERTAIN = 40.0
@@ -26,7 +26,9 @@ class Logistic:
     intercept: float
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], label: str, c: float = 1.0) -> "Logistic":
+    def fit(
+        cls, rows: DataFrame, columns: Sequence[str], label: str, c: float = 1.0, tolerance: float = TOLERANCE
+    ) -> "Logistic":
         """Minimise ``c`` times the summed log loss plus half the squared weights, over the rows with a label."""
         labelled = rows.where(f"{label} IS NOT NULL")
         row_count, positives = aggregate(labelled, [], rows="count(*)", positives=f"count_if({label} = 1)").first()
@@ -40,7 +42,7 @@ class Logistic:
             regParam=1 / (c * row_count),
             standardization=False,
             maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
+            tol=tolerance,
         ).fit(with_vector(labelled, finite_array(columns)).select(label, FEATURES))
         return cls(dict(zip(columns, model.coefficients.toArray().tolist())), model.intercept)
 

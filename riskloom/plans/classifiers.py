@@ -7,6 +7,7 @@ from riskloom.features.histories import feature_names, with_history_features
 from riskloom.features.previous import REFUSED, encode_previous, fit_previous_encoder, refusal_inputs
 from riskloom.models.logistic import Logistic
 from riskloom.models.search import NO_SEARCH, SearchBudget, tune_forest
+from riskloom.scoring.refusal import fit_refusal_model
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import APPLICANT, APPLICATION_KEY, CONTRACT, LABEL
 from riskloom.storage.sinks import publish
@@ -27,7 +28,7 @@ def _form_features(inputs: Inputs) -> DataFrame:
 def refusal_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which earlier applications were refused, and predict it for every final, uncancelled one."""
     features = _previous_features(spark, data_dir)
-    predicted = Logistic.fit(features, refusal_inputs(features), REFUSED).predict(features)
+    predicted = fit_refusal_model(features).predict(features)
     return predicted.select(CONTRACT, APPLICANT, REFUSED, "probability", "predicted").dropDuplicates([CONTRACT])
 
 

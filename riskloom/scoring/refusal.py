@@ -22,6 +22,14 @@ from riskloom.storage.sinks import write_table
 
 log = logging.getLogger(__name__)
 
+# The 0/1 predictions settle long before the weights do, and each further iteration is a pass over the rows.
+PREDICTION_TOLERANCE = 1e-5
+
+
+def fit_refusal_model(features: DataFrame) -> Logistic:
+    """Learn from the features of earlier applications which of them were refused."""
+    return Logistic.fit(features, refusal_inputs(features), REFUSED, tolerance=PREDICTION_TOLERANCE)
+
 
 class RefusalScorer(Scorer):
     """Scores an applicant by the share of their earlier applications that the model predicts as refused.
@@ -49,7 +57,7 @@ class RefusalScorer(Scorer):
         encoder.save(inputs.spark, f"{folder}/encoder")
         features = write_table(encode_previous(previous, encoder), f"{folder}/features")
 
-        model = Logistic.fit(features, refusal_inputs(features), REFUSED)
+        model = fit_refusal_model(features)
         predicted = model.predict(features)
         shares = aggregate(predicted, [APPLICANT], earlier_count="count(*)", prev_app="avg(predicted)")
         _, error = run_together(

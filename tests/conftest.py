@@ -53,6 +53,11 @@ def as_if_large(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
 
 
+@pytest.fixture(scope="session")
+def tiny_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

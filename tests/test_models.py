@@ -99,22 +99,35 @@ def test_the_kernel_regression_is_constant_if_there_is_nothing_to_learn(labelled
     assert np.allclose(predicted.blend, predicted.target.mean())
 
 
-def test_default_probabilities_are_those_of_the_exact_minimiser(spark, small_dir):
-    train = by_applicant(run_sql(APPLICATION_FEATURES, small_dir)).fillna(0)
-    test = by_applicant(run_sql(APPLICATION_SCORING_FEATURES, small_dir)).fillna(0)
+SEPARABLE = pytest.mark.xfail(
+    strict=True,
+    raises=AssertionError,
+    reason="MLlib's solver stops short when values in the billions separate the labels perfectly",
+)
+
+
+@pytest.fixture(params=["tiny_dir", "small_dir", pytest.param("odd_dir", marks=SEPARABLE)])
+def data_dir(request):
+    """With about as many features as rows the labels can almost be separated, and a fit converges slowest."""
+    return request.getfixturevalue(request.param)
+
+
+def test_default_probabilities_are_those_of_the_exact_minimiser(spark, data_dir):
+    train = by_applicant(run_sql(APPLICATION_FEATURES, data_dir)).fillna(0)
+    test = by_applicant(run_sql(APPLICATION_SCORING_FEATURES, data_dir)).fillna(0)
     labels = train.pop("target")
     weights, intercept = exact_logistic(train.to_numpy(float), labels.to_numpy())
-    exact = 1 / (1 + np.exp(-(pd.concat([train, test]) @ weights + intercept)))
+    exact = np.exp(-np.logaddexp(0, -(pd.concat([train, test]) @ weights + intercept)))
 
-    found = by_applicant(default_classifier(spark, small_dir)).probability
+    found = by_applicant(default_classifier(spark, data_dir)).probability
     assert len(found) == len(exact)
     assert (found - exact).abs().mean(skipna=False) < 0.001
     assert found[labels.index].mean() == pytest.approx(labels.mean(), abs=0.001)
 
 
-def test_refusal_weights_reach_the_minimum(spark, small_dir):
-    rows = run_sql(f"FROM ({PREVIOUS_APPLICATION_FEATURES}) WHERE refused IS NOT NULL", small_dir).to_pandas().fillna(0)
-    found = dict(refusal_weights_without_reason(spark, small_dir).collect())
+def test_refusal_weights_reach_the_minimum(spark, data_dir):
+    rows = run_sql(f"FROM ({PREVIOUS_APPLICATION_FEATURES}) WHERE refused IS NOT NULL", data_dir).to_pandas().fillna(0)
+    found = dict(refusal_weights_without_reason(spark, data_dir).collect())
     intercept = found.pop("intercept")
     assert len(found) == 26 and "code_reject_reason" not in found
 
