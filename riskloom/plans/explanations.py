@@ -69,6 +69,5 @@ def score_explanations(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, budget: SearchBudget = QUICK_SEARCH
 ) -> DataFrame:
     """Give each new applicant the sources and features that raised their score most, as reasons for a decline."""
-    run = Run.at(spark, data_dir, model_dir, budget=budget)
-    run.ensure_ensemble()
+    run = Run.for_scoring(spark, data_dir, model_dir, None, budget)
     return explain(run.applications("actual"), Ensemble.load(run.models))

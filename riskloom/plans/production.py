@@ -62,9 +62,8 @@ def ensemble_score(
     output_dir: str | None = None,
     budget: SearchBudget = QUICK_SEARCH,
 ) -> DataFrame:
-    """Score the new applicants with the saved models, trained first if there are none, and write the submission."""
-    run = Run.at(spark, data_dir, model_dir, output_dir, budget)
-    run.ensure_ensemble()
+    """Score the new applicants with the saved scorers and blender, and write the submission."""
+    run = Run.for_scoring(spark, data_dir, model_dir, output_dir, budget)
     return run.score("actual").rows.withColumnRenamed("preds", LABEL)
 
 

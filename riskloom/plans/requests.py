@@ -50,9 +50,10 @@ def score_requested_applicants(
     output_dir: str | None = None,
     budget: SearchBudget = QUICK_SEARCH,
 ) -> DataFrame:
-    """Answer lists of applicant ids, sent as text, from the saved scorers; any that is missing is trained first.
+    """Answer lists of applicant ids, sent as text, from the saved scorers.
 
-    What cannot be answered is set aside in the table ``unanswerable_requests``.
+    Without a model folder, scorers are trained first as a trial. What cannot be answered is set aside
+    in the table ``unanswerable_requests``.
     """
     run = Run.at(spark, data_dir, model_dir, output_dir, budget)
 
@@ -61,5 +62,5 @@ def score_requested_applicants(
         publish(unanswerable(parsed), "unanswerable_requests", run.output_dir)
         return parsed
 
-    requests, scorers = run_together(spark, screen_requests, run.train_scorers)
+    requests, scorers = run_together(spark, screen_requests, run.load_scorers if model_dir else run.train_scorers)
     return answer_requests(requests, run.inputs.applications(), scorers)

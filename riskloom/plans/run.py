@@ -54,6 +54,19 @@ class Run:
         folder = run_folder(spark, output_dir)
         return cls(Inputs(spark, data_dir), ModelStore(spark, model_dir or f"{folder}/models"), folder, budget, scorers)
 
+    @classmethod
+    def for_scoring(
+        cls, spark: SparkSession, data_dir: str, model_dir: str | None, output_dir: str | None, budget: SearchBudget
+    ) -> "Run":
+        """A run with an ensemble to score with: the one in ``model_dir``, or else one fitted first as a trial.
+
+        Nothing is ever trained into a given model folder, so scoring fails if a model is missing there.
+        """
+        run = cls.at(spark, data_dir, model_dir, output_dir, budget)
+        if model_dir is None and not run.models.has(blender_name("kernel", run.scorers)):
+            run.fit_ensemble()
+        return run
+
     @property
     def matrix_path(self) -> str:
         """Where the training score matrix is written."""
@@ -72,6 +85,10 @@ class Run:
         """Train and save one scorer, in place of any earlier one of its name."""
         return self.models.train(kind, self.inputs, self.budget)
 
+    def load_scorers(self) -> list[Scorer]:
+        """All scorers as saved; fails if one is absent."""
+        return map_together(self.inputs.spark, self.models.load, self.scorers)
+
     def train_scorers(self) -> list[Scorer]:
         """All scorers as loaded by name. Only those not saved yet are trained, so a stopped run can go on."""
 
@@ -86,11 +103,6 @@ class Run:
         matrix = training_matrix(self.inputs, scorers, self.matrix_path)
         return Ensemble.fit(self.models, scorers, matrix, method, self.budget), matrix
 
-    def ensure_ensemble(self) -> None:
-        """Fit the ensemble with the kernel blender, unless it is saved already."""
-        if not self.models.has(blender_name("kernel", self.scorers)):
-            self.fit_ensemble()
-
     def applications(self, mode: str) -> DataFrame:
         """The applications that a mode scores.
 

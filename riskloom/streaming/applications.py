@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.concurrency import map_together, run_together
+from riskloom.concurrency import map_together
 from riskloom.models.search import QUICK_SEARCH, SearchBudget
 from riskloom.operators.frames import aggregate, project, union_tagged
 from riskloom.operators.joins import lookup
@@ -73,10 +73,10 @@ def stream_application_scoring(
     output_dir: str | None = None,
     budget: SearchBudget = QUICK_SEARCH,
 ) -> DataFrame:
-    """Score applications as they arrive, with the saved scorers and blender, trained first if there are none."""
-    run = Run.at(spark, data_dir, model_dir, output_dir, budget)
+    """Score applications as they arrive, with the saved scorers, their stored histories and the saved blender."""
+    run = Run.for_scoring(spark, data_dir, model_dir, output_dir, budget)
     store = TableStore(spark, f"{run.output_dir}/application_stream")
-    applications, _ = run_together(spark, lambda: replay(run.inputs, "application_test", store), run.ensure_ensemble)
+    applications = replay(run.inputs, "application_test", store)
     follow_applications(applications, Ensemble.load(run.models), store).awaitTermination()
     return store.read("scores")
 

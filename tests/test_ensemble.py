@@ -91,7 +91,7 @@ def test_scoring_refuses_what_it_cannot_do(spark, small_dir, trained, model_dir)
     with pytest.raises(SchemaError, match="target"):
         trained.score("test")
     with pytest.raises(FileNotFoundError, match="kernel_blender"):
-        Run.at(spark, small_dir).score()
+        ensemble_score(spark, small_dir, f"{model_dir}/elsewhere")
 
     Path(model_dir, "card").rename(Path(model_dir, "mislaid"))
     with pytest.raises(FileNotFoundError, match="card"):
