@@ -10,6 +10,14 @@ def is_finite(value: str) -> str:
     return f"abs(double({value})) < double('inf')"
 
 
+def finite_or_null(value: str) -> str:
+    """The value as a double, or null for NaN and infinity. A costly value is evaluated only once.
+
+    Modulo infinity, a finite number stays as it is and an infinite one becomes NaN.
+    """
+    return f"nanvl(double({value}) % double('inf'), NULL)"
+
+
 def finite_or_zero(value: str) -> str:
     """The value as a double, with null, NaN and infinity turned into 0."""
     return f"IF({is_finite(value)}, double({value}), 0D)"

@@ -7,7 +7,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
 from riskloom.functions.literals import number, quoted
-from riskloom.functions.numbers import floored_at_zero, is_finite
+from riskloom.functions.numbers import finite_or_null, floored_at_zero
 from riskloom.operators.frames import aggregate, derive
 
 PERCENTILE_STEPS = 1_000
@@ -22,7 +22,7 @@ def min_max_scale(rows: DataFrame, column: str, into: str) -> DataFrame:
 
     Missing and infinite values give null. The rows are read twice, so materialise costly ones first.
     """
-    value = f"IF({is_finite(quoted(column))}, double({quoted(column)}), NULL)"
+    value = finite_or_null(quoted(column))
     low, high = aggregate(rows, [], low=f"coalesce(min({value}), 0)", high=f"coalesce(max({value}), 0)").first()
     return derive(rows, **{into: f"({value} - {number(low)}) / {number(high - low or 1)}"})
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.functions.literals import quoted, text
-from riskloom.functions.numbers import is_finite
+from riskloom.functions.numbers import finite_or_null
 from riskloom.operators.frames import aggregate, project
 from riskloom.sources.schemas import SchemaError, TableSchema
 
@@ -23,7 +23,7 @@ def _parsed(field: str, kind: str) -> str:
     """The field as its type, or null if it does not fit."""
     value = f"try_cast({field} AS {kind})"
     if kind == "double":
-        return f"IF({is_finite(value)}, {value}, NULL)"
+        return finite_or_null(value)
     if kind in ("int", "bigint"):
         # Exports from tools without nullable integers write 3 as 3.0.
         return f"coalesce({value}, try_cast(regexp_replace({field}, '[.]0+$', '') AS {kind}))"
