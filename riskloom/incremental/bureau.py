@@ -15,6 +15,8 @@ from riskloom.sources.schemas import APPLICANT, ARRIVAL, CREDIT
 from riskloom.storage.table_store import TableStore
 from riskloom.storage.workspace import checkpointed, run_folder
 
+MAX_BROADCAST_CREDITS = 2_000_000
+
 # What decides between two reports of a credit, before the remaining columns in table order.
 RECENCY = (ARRIVAL, "days_credit_update")
 
@@ -48,6 +50,9 @@ def refresh_features(store: TableStore, credits: DataFrame, months: DataFrame, l
     so_far = Load(end=load.end)
     credits, months = so_far.of(credits), so_far.of(months)
     own_credits = checkpointed(lookup(credits, applicants_concerned(credits, months, load), [APPLICANT], "left_semi"))
+    # Beyond this many credits, aggregating all months costs less than shuffling them to pick some.
+    if own_credits.count() <= MAX_BROADCAST_CREDITS:
+        months = months.join(own_credits.select(CREDIT).distinct().hint("broadcast"), CREDIT, "left_semi")
     features = roll_up_bureau(own_credits, months, CategoryEncoder.load(store.spark, f"{store.folder}/encoder"))
 
     stored = project(store.read("features"), [APPLICANT], action="'update'")

@@ -62,7 +62,9 @@ def pair_with_labels(matrix: DataFrame, labels: DataFrame) -> DataFrame:
     paired = checkpointed(labels.join(matrix, APPLICANT))
     before, after = run_together(labels.sparkSession, labels.count, paired.count)
     log.info("training applicants: %d before pairing with their scores, %d after", before, after)
-    if not 0 < before == after:
+    if before == 0:
+        raise ValueError("there is no training applicant to fit a blender on")
+    if before != after:
         raise ValueError(f"{before} labels were paired with {after} rows of scores")
     return paired
 

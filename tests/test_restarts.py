@@ -121,7 +121,9 @@ def test_an_older_report_never_replaces_a_newer_one(spark, odd_dir, tmp_path):
     assert_same_rows(store.read("credits"), run_sql(incremental_sql.BUREAU_LATEST_UPSERT, odd_dir))
 
 
-def test_refreshes_add_up_and_write_only_the_applicants_concerned(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("limit", [0, 1_000_000], ids=["many credits", "few credits"])
+def test_refreshes_add_up_and_write_only_the_applicants_concerned(spark, small_dir, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr("riskloom.incremental.bureau.MAX_BROADCAST_CREDITS", limit)
     store = TableStore(spark, str(tmp_path))
     tables = Inputs(spark, small_dir).tables(["bureau", "bureau_balance"]).values()
     november = datetime(2024, 11, 1, tzinfo=UTC)
