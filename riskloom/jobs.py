@@ -1,20 +1,25 @@
-"""The catalogue of jobs: every public function in the library that starts with ``(spark, data_dir)``."""
+"""The catalogue of lending jobs: every public function in their packages that starts with ``(spark, data_dir)``."""
 
 from collections.abc import Callable
 from importlib import import_module
 from inspect import getmembers, isfunction, signature
-from pkgutil import walk_packages
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame
 
-import riskloom
-
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = ("audits", "features", "incremental", "plans", "reports", "sources", "streaming")
+
 
 def find_jobs() -> dict[str, Job]:
     """All jobs by name, grouped by the module that they are in."""
-    modules = (import_module(found.name) for found in walk_packages(riskloom.__path__, "riskloom."))
+    packages = (import_module(f"riskloom.{name}") for name in JOB_PACKAGES)
+    modules = (
+        import_module(found.name)
+        for package in packages
+        for found in iter_modules(package.__path__, f"{package.__name__}.")
+    )
     return {
         name: function
         for module in modules

@@ -30,6 +30,12 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     return [row.key for row in frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
 
+def hot_keys_among(groups: DataFrame, on: Sequence[str], size: str) -> list[int]:
+    """What :func:`find_hot_keys` estimates, read off a table that holds each key's row count in ``size``."""
+    largest = groups.where(F.col(size) >= HOT_KEY_ROWS).orderBy(F.desc(size)).limit(MAX_HOT_KEYS)
+    return [row.key for row in project(largest, [], key=_key_hash(groups, on)).collect()]
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", hot_keys: Sequence[int] | None = None
 ) -> DataFrame:

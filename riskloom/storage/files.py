@@ -71,23 +71,33 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     rename_to_new(spark, f"{hidden}.draft-{token}", path)
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small, new JSON file. It gets its name only once it is whole."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small, new file. It gets its name only once it is whole."""
     draft = f"{path}.draft-{uuid4().hex}"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     rename_to_new(spark, draft, path)
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a small JSON file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small, new JSON file. It gets its name only once it is whole."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small JSON file."""
+    return json.loads(read_bytes(spark, path))

@@ -33,3 +33,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, so that they survive the loss of an executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, it can be read column by column, is counted without a scan, and tells the planner its
+    true size. Spark does not clean it up, so it suits narrow tables.
+    """
+    path = run_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
