@@ -4,6 +4,7 @@ import json
 from itertools import batched
 
 import numpy as np
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from riskloom.llm.ragged import Ragged, offsets_of, ranges
@@ -71,9 +72,13 @@ class CachingTokenizer:
         return Ragged(np.concatenate([np.int32([]), *rows]), offsets_of(np.int64([len(row) for row in rows])))
 
     def _ask_words(self, words: Ragged) -> Ragged:
-        """A call costs more than a word, so words that begin with a blank go in groups, parted by a known token."""
+        """A call costs more than a word, so words go in groups, parted by a known token.
+
+        That token leaves a word as it is only if the word begins with white space and does not end with any.
+        """
         strings = words.to_strings()
-        grouped = np.flatnonzero(np.isin(words.values[words.offsets[:-1]], list(b" \n")))
+        trimmed = pc.binary_length(pc.utf8_rtrim_whitespace(strings)).to_numpy() == words.lengths
+        grouped = np.flatnonzero(trimmed & np.isin(words.values[words.offsets[:-1]], list(b" \n")))
         groups = list(batched(strings.take(grouped).to_pylist(), _WORDS_PER_CALL))
         marked = self._ask([_SEPARATOR.join(group) + _SEPARATOR for group in groups])
         sizes = np.int64([len(group) for group in groups])
