@@ -99,6 +99,8 @@ class CachingTokenizer:
         cuts[1:-1] = (data[:-1] - np.uint8(ord("a")) < 26) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         cuts[blanks] = self._opens_word[data[blanks + 1]]
+        # What follows a text's last byte belongs to another text.
+        cuts[texts.offsets[1:] - 1] = False
         cuts[texts.offsets] = True
         return Ragged(data, np.flatnonzero(cuts))
 
