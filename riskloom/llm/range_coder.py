@@ -2,7 +2,7 @@
 
 Three predictions are mixed. Order 0 is the frequency of each id so far. Orders 1 and 2 each name the id that
 has lately followed the last one or two ids, with a confidence. The weights of the mixture are learnt as the
-block goes, separately for each combination of confidences.
+block goes, by expectation-maximisation, separately for each combination of confidences.
 
 A block is cut into lanes of ``LANE_IDS`` ids. Each lane has its own coder and context, and all share the model
 and advance in step, so every operation covers thousands of ids. The model starts afresh in each block.
@@ -62,9 +62,9 @@ class _Mixture:
         self._first, self._second = _Predictor(alphabet, lanes), _Predictor(_PAIR_SLOTS, lanes)
         self._previous = np.zeros(lanes, np.int64)
         self._counts = np.zeros(alphabet, np.int64)
-        # Per mixer, how often neither guess was right, only the first, only the second, and both.
-        self._outcomes = np.tile([4, 1, 1, 0], _MIXERS)
-        self._unseen: list[tuple[np.ndarray, np.ndarray]] = []
+        # Per order and mixer, its part in the probabilities of the symbols that came. Integers keep it portable.
+        self._credit = np.repeat([[4], [1], [1]], _MIXERS, axis=1) << _WEIGHT_BITS
+        self._unseen: list[np.ndarray] = []
         self._steps = 0
         self._rebuild()
 
@@ -73,11 +73,10 @@ class _Mixture:
         self._frequency = 1 + (4 * self._counts + 1) * spare // (4 * self._counts + 1).sum()
         self._below = np.cumsum(self._frequency) - self._frequency
         self._symbol_at = None
-        outcomes = self._outcomes.reshape(_MIXERS, 4)
         # Order 0 keeps enough of the narrowest range to give every symbol a share.
         free = (1 << _WEIGHT_BITS) - (1 << self._bits + _WEIGHT_BITS - _WORD_BITS)
-        self._first_weight = outcomes[:, 1] * free // outcomes.sum(axis=1)
-        self._second_weight = outcomes[:, 2:].sum(axis=1) * free // outcomes.sum(axis=1)
+        credit = self._credit + (1 << _WEIGHT_BITS)
+        _, self._first_weight, self._second_weight = credit * free // credit.sum(axis=0)
 
     def divide(self, width: np.ndarray) -> None:
         """Share each lane's range among the three orders."""
@@ -106,19 +105,20 @@ class _Mixture:
         first, second, places = self._first, self._second, symbols.astype(np.int64)
         start = self._scale * self._below.take(places)
         start += self._first_share * (first.guess < symbols) + self._second_share * (second.guess < symbols)
-        first_hit, second_hit = first.learn(symbols), second.learn(symbols)
-        width = self._scale * self._frequency.take(places)
-        width += self._first_share * first_hit + self._second_share * second_hit
+        by_frequency = self._scale * self._frequency.take(places)
+        by_first, by_second = self._first_share * first.learn(symbols), self._second_share * second.learn(symbols)
+        width = by_frequency + by_first + by_second
 
         first.enter(places)
         second.enter((self._previous * 0x9E3779B1 >> 14) + places & _PAIR_SLOTS - 1)
         self._previous = places
-        self._unseen.append((places, 4 * self._mixer + (first_hit + np.uint8(2) * second_hit)))
+        self._unseen.append(places)
         self._steps += 1
-        if self._steps.bit_count() == 1 or self._steps % 32 == 0:
-            seen, outcomes = map(np.concatenate, zip(*self._unseen))
-            self._counts += np.bincount(seen, minlength=len(self._counts))
-            self._outcomes += np.bincount(outcomes, minlength=len(self._outcomes))
+        if self._steps.bit_count() == 1 or self._steps % 16 == 0:
+            self._counts += np.bincount(np.concatenate(self._unseen), minlength=len(self._counts))
+            self._credit >>= 1
+            for credit, part in zip(self._credit, (by_frequency, by_first, by_second)):
+                np.add.at(credit, self._mixer, (part << _WEIGHT_BITS) // width)
             self._unseen = []
             self._rebuild()
         return start, width
