@@ -35,7 +35,7 @@ from riskloom.storage.workspace import stored
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
-MAX_RULES = 12
+MAX_RULES = 13
 
 # Texts that are too short or too repetitive to be of use, whatever the votes say.
 BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
@@ -52,6 +52,8 @@ MEASURES = {
     "n_capitals": "letters A to Z",
     "n_digits": "digits 0 to 9",
     "n_plain_words": "words with a letter other than A to Z, and at most two characters that are no letters",
+    "n_distinct_words": "different words",
+    "n_echo_words": "words that equal the word before them",
     "n_top_word": "occurrences of the most frequent word",
 }
 
@@ -78,8 +80,10 @@ STANDARD_RULES = (
     Rule("capitals", "n_capitals > 0.5 * n_letters"),
     Rule("digits", "n_digits > 0.3 * word_chars"),
     Rule("one_word_dominates", "n_top_word > 0.25 * n_words AND n_top_word > 2"),
+    Rule("small_vocabulary", "n_distinct_words < 2 * sqrt(n_words)"),
+    Rule("stutter", "n_echo_words > 0.2 * n_words"),
     Rule("letters", "n_letters < 0.7 * word_chars", good_if="n_letters > 0.9 * word_chars"),
-    Rule("plain_words", "n_plain_words < 0.65 * n_words", good_if="n_plain_words > 0.85 * n_words"),
+    Rule("plain_words", "n_plain_words - n_echo_words < 0.65 * n_words", good_if="n_plain_words > 0.85 * n_words"),
     Rule("sentences", "n_closed_lines < 0.2 * n_lines AND n_lines > 2", good_if="n_closed_lines > 0.95 * n_lines"),
 )
 
@@ -112,14 +116,25 @@ def _occurrences(hashes: Ragged) -> np.ndarray:
     return counts[kinds]
 
 
+def _distinct(hashes: Ragged, occurrences: np.ndarray) -> np.ndarray:
+    return hashes.sums(1 / occurrences, np.float64).round().astype(np.int64)
+
+
 def _repetition_measures(words: Ragged) -> dict[str, np.ndarray]:
     repeated = window_starts(words, REPEAT_WINDOW)[_occurrences(window_hashes(words, REPEAT_WINDOW)) > 1]
     covered = np.zeros(len(words.values), bool)
     for shift in range(REPEAT_WINDOW):
         covered[repeated + shift] = True
-    top = np.zeros(len(words), np.int64)
-    np.maximum.at(top, words.each(np.arange(len(words))), _occurrences(words))
-    return {"n_repeat_words": words.sums(covered), "n_top_word": top}
+    occurrences, top = _occurrences(words), np.zeros(len(words), np.int64)
+    np.maximum.at(top, words.each(np.arange(len(words))), occurrences)
+    firsts, echoes = window_starts(words, 2), np.zeros(len(words.values), bool)
+    echoes[firsts] = words.values[firsts] == words.values[firsts + 1]
+    return {
+        "n_repeat_words": words.sums(covered),
+        "n_distinct_words": _distinct(words, occurrences),
+        "n_echo_words": words.sums(echoes),
+        "n_top_word": top,
+    }
 
 
 def _line_measures(texts: Ragged, words: Spans) -> dict[str, np.ndarray]:
@@ -127,7 +142,7 @@ def _line_measures(texts: Ragged, words: Spans) -> dict[str, np.ndarray]:
     words_to_end = np.searchsorted(words.starts, spans.stops)
     worded = words_to_end > np.searchsorted(words.starts, spans.starts)
     lines = Ragged(span_hashes(texts.values, spans.starts, spans.stops), spans.offsets).where(worded)
-    distinct = lines.sums(1 / _occurrences(lines), np.float64).round().astype(np.int64)
+    distinct = _distinct(lines, _occurrences(lines))
     closed = np.isin(texts.values[words.stops[words_to_end[worded] - 1] - 1], list(b".!?\"'"))
     return {"n_lines": lines.lengths, "n_dup_lines": lines.lengths - distinct, "n_closed_lines": lines.sums(closed)}
 
