@@ -30,12 +30,12 @@ NEAR_DUPLICATE_COMPONENTS = rf"""
     WITH RECURSIVE worded AS MATERIALIZED (
         SELECT row_number() OVER () AS node, doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words
         FROM documents
+    ), placed AS (
+        SELECT node, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
     ), shingles AS MATERIALIZED (
         SELECT *, count(*) OVER (PARTITION BY node) AS size FROM (
-            SELECT DISTINCT node,
-                   unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
-                   AS shingle
-            FROM worded WHERE len(words) > 0
+            SELECT DISTINCT node, concat_ws(' ', {", ".join(f"lead(word, {k}) OVER own" for k in range(5))}) AS shingle
+            FROM placed WINDOW own AS (PARTITION BY node ORDER BY place) QUALIFY place <= greatest(n_words - 4, 1)
         )
     ), links AS MATERIALIZED (
         SELECT one.node, other.node AS partner FROM shingles one JOIN shingles other USING (shingle)
