@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when a single key holds a large part of the rows."""
+"""Many-to-one joins that stay balanced when a single key holds a large part of the rows."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,10 @@ HOT_KEY_ROWS = 20_000
 PROBE_FRACTION = 0.005
 MAX_HOT_KEYS = 1_000
 MAX_SPREAD = 1_024
+MAX_BROADCAST_KEYS = 2_000_000
+
+# How a null key appears among hot keys: Spark's hash of nothing but nulls is its seed.
+NULL_KEY = 42
 
 
 def _key_hash(rows: DataFrame, on: Sequence[str]) -> str:
@@ -58,3 +62,13 @@ def lookup(
     dealt = derive(rows, _salt=f"IF({is_hot}, spark_partition_id() % {spread}, 0)")
     copied = table.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {spread - 1}, 0))) AS _salt")
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def restrict(rows: DataFrame, keys: DataFrame, size: int | None = None) -> DataFrame:
+    """The rows that match one of the ``keys``, which are distinct, short and ``size`` in number.
+
+    Up to ``MAX_BROADCAST_KEYS`` keys are broadcast, so that the other rows are never shuffled.
+    """
+    if (keys.count() if size is None else size) <= MAX_BROADCAST_KEYS:
+        return rows.join(keys.hint("broadcast"), keys.columns, "left_semi").select(*map(quoted, rows.columns))
+    return lookup(rows, keys, keys.columns, "left_semi").select(*map(quoted, rows.columns))

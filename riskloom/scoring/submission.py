@@ -6,6 +6,7 @@ from riskloom.operators.frames import project
 from riskloom.operators.scaling import min_max_scale
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.schemas import APPLICANT, LABEL, TableSchema
+from riskloom.storage.files import newest_version
 from riskloom.storage.sinks import write_csv
 from riskloom.storage.workspace import checkpointed
 
@@ -30,4 +31,4 @@ def write_submission(blended: DataFrame, path: str, single_file: bool = False) -
 
 def read_submission(spark: SparkSession, path: str, labelled: bool = False) -> DataFrame:
     """Read a written submission with declared types."""
-    return read_csv(spark, path, _LABELLED if labelled else _UNLABELLED)
+    return read_csv(spark, newest_version(spark, path), _LABELLED if labelled else _UNLABELLED)

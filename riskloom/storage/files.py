@@ -20,9 +20,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to the folder has run to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -38,14 +39,6 @@ def find_in_any_case(spark: SparkSession, folder: str, name: str) -> str | None:
     return next((f"{folder}/{found}" for found in list_names(spark, folder) if found.lower() == name), None)
 
 
-def count_data_files(spark: SparkSession, folder: str) -> int:
-    """How many Parquet files lie directly in a folder; 0 if the path is a file or does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.isDirectory(location):
-        return 0
-    return len(system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")("*.parquet")))
-
-
 def rename_to_new(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     system, origin = _locate(spark, source)
@@ -54,21 +47,37 @@ def rename_to_new(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"{target} was written by another run")
 
 
+def _beside(path: str, state: str) -> str:
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return f"{parent}{slash}_{name}.{state}"
+
+
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """Put a finished new version at its path, if :func:`replacing` was stopped before it got there."""
+    if exists(spark, ready := _beside(path, "ready")):
+        if exists(spark, path):
+            rename_to_new(spark, path, _beside(path, f"replaced-{uuid4().hex}"))
+        rename_to_new(spark, ready, path)
+
+
+def newest_version(spark: SparkSession, path: str) -> str:
+    """Where to read the last finished version of a folder, even if its writer was stopped amid the swap."""
+    return ready if exists(spark, ready := _beside(path, "ready")) else path
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Give an unused path to write a folder to, and put that folder at ``path`` if the block succeeds.
 
-    What was there stays readable until then, so a failed write loses nothing. It is then kept
-    beside the new folder as ``_<name>.replaced-<id>``; how long to keep it is the operator's choice.
+    One rename marks the new version as finished; a stop before it leaves the old one, and after it the new one,
+    which :func:`newest_version` finds and the next writer puts in place. The old version is kept beside the new
+    as ``_<name>.replaced-<id>``; how long to keep it is the operator's choice.
     """
-    if not exists(spark, path):
-        yield path
-        return
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    hidden, token = f"{parent}{slash}_{name}", uuid4().hex
-    yield f"{hidden}.draft-{token}"
-    rename_to_new(spark, path, f"{hidden}.replaced-{token}")
-    rename_to_new(spark, f"{hidden}.draft-{token}", path)
+    finish_replacing(spark, path)
+    draft = _beside(path, f"draft-{uuid4().hex}")
+    yield draft
+    rename_to_new(spark, draft, _beside(path, "ready") if exists(spark, path) else path)
+    finish_replacing(spark, path)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

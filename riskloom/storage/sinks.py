@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from riskloom.storage.files import replacing
-from riskloom.storage.workspace import run_folder
+from riskloom.storage.files import replacing, write_json
+from riskloom.storage.workspace import stored
 
 # RFC 4180 quoting, with text and timestamps written exactly as they are.
 _CSV_OPTIONS = {
@@ -24,14 +24,17 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def publish(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
     """Write a job's result as the table ``name`` in its output folder, and return it as stored."""
-    return write_table(rows, f"{run_folder(rows.sparkSession, output_dir)}/{name}")
+    return stored(rows) if output_dir is None else write_table(rows, f"{output_dir}/{name}")
 
 
-def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(rows: DataFrame, path: str, single_file: bool = False, notes: dict | None = None) -> None:
     """Write a folder of CSV files with upper-case headers in place of its last version.
 
     ``single_file`` sends every row through one task. Ask for it only if the receiver cannot take parts.
+    ``notes`` holds JSON values by file name, which appear in the folder together with the rows.
     """
     headed = rows.toDF(*(name.upper() for name in rows.columns))
     with replacing(rows.sparkSession, path) as draft:
         (headed.repartition(1) if single_file else headed).write.csv(draft, **_CSV_OPTIONS)
+        for name, content in (notes or {}).items():
+            write_json(rows.sparkSession, f"{draft}/{name}", content)

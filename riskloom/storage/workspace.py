@@ -1,6 +1,7 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a Parquet table in the shared folder.
+def stored(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute the rows once into a new Parquet table, by default in the shared folder.
 
     Unlike a checkpoint, it can be read column by column, is counted without a scan, and tells the planner its
-    true size. Spark does not clean it up, so it suits narrow tables.
+    true size. Spark does not clean it up.
     """
-    path = run_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    path = run_folder(rows.sparkSession, path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
