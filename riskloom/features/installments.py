@@ -65,9 +65,13 @@ def delays_at_decision(applications: DataFrame, payments: DataFrame, hours: int
     )
 
 
+def _is_recent(windows: Sequence[int]) -> str:
+    return f"days_instalment BETWEEN {-max(windows)} AND 0"
+
+
 def delays_by_recency(payments: DataFrame, windows: Sequence[int] = RECENCY_WINDOWS) -> DataFrame:
     """Per applicant and window, the delays in the instalments that fell due in the last so many days."""
-    recent = payments.where(f"days_instalment BETWEEN {-max(windows)} AND 0")
+    recent = payments.where(_is_recent(windows))
     windowed = recent.selectExpr("*", f"explode(array({', '.join(map(str, windows))})) AS window_days")
     contracts = payment_totals(windowed.where("days_instalment >= -window_days"), [APPLICANT, "window_days", CONTRACT])
     sums = {name: total(name) for name in ("payment_rows", *MEASURES)}
@@ -89,4 +93,4 @@ def installment_features_at_decision(spark: SparkSession, data_dir: str) -> Data
 
 def installment_features_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the delays over the last half year, year and two years, to tell recent behaviour from old."""
-    return delays_by_recency(Inputs(spark, data_dir)["installments_payments"])
+    return delays_by_recency(Inputs(spark, data_dir).scan("installments_payments", _is_recent(RECENCY_WINDOWS)))

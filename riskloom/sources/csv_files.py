@@ -1,15 +1,19 @@
 """Reading headed CSV by column name, with declared types."""
 
 import csv
+import logging
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.functions.literals import quoted, text
 from riskloom.functions.numbers import finite_or_null
-from riskloom.operators.frames import aggregate, project
+from riskloom.operators.frames import project, union_all
 from riskloom.sources.schemas import SchemaError, TableSchema
 
+log = logging.getLogger(__name__)
+
 # The spellings of a missing value in a delivery, in any column.
 MISSING_TOKENS = ("", "NA", "NaN", "null")
 
@@ -38,32 +42,46 @@ def _typed(table: str, name: str, kind: str) -> str:
     return f"IF({is_missing_token(field)}, NULL, coalesce({_parsed(field, kind)}, {failure}))"
 
 
-def _numeric_among(fields: DataFrame, names: list[str]) -> list[str]:
+def _numeric_among(fields: DataFrame, table: str, names: list[str]) -> list[str]:
     """The columns in which every value is a number or missing. This takes a pass over those columns."""
     if not names:
         return []
-    misfits = {
-        name: f"count_if(NOT {is_missing_token(quoted(name))} AND {_parsed(quoted(name), 'double')} IS NULL)"
-        for name in names
-    }
-    counted = aggregate(fields, [], **misfits).first()
-    return [name for name in names if counted[name] == 0]
+
+    def tally(field: str) -> str:
+        is_number = f"{_parsed(field, 'double')} IS NOT NULL"
+        misfit = f"IF({is_missing_token(field)} OR {is_number}, NULL, left({field}, 100))"
+        return f"struct(count_if({is_number}), count({misfit}), min({misfit}))"
+
+    numeric = []
+    for name, (numbers, misfits, example) in zip(names, fields.selectExpr(*map(tally, map(quoted, names))).first()):
+        if not misfits:
+            numeric.append(name)
+        elif numbers > misfits:
+            raise SchemaError(f"{table}.{name} is mostly numeric, but {misfits} of its values are not: {example}")
+        else:
+            log.warning("the undeclared column %s.%s holds text, and is left out", table, name)
+    return numeric
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether a quoted field runs over several lines, which leaves a line with an odd number of quotes."""
+def _files_by_line_breaks(spark: SparkSession, path: str) -> dict[bool, list[str]]:
+    """The files with and without a field that runs over several lines, which leaves an odd number of quotes in one."""
     lines = spark.read.text(path)
-    return not lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").isEmpty()
+    odd = lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
+    broken = {name for [name] in odd.selectExpr("input_file_name()").distinct().collect()}
+    if not broken:
+        return {False: [path]}
+    return {True: sorted(map(unquote, broken)), False: sorted(map(unquote, set(lines.inputFiles()) - broken))}
 
 
-def read_csv(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: TableSchema, multi_line: bool | None = None) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, in any column order and case.
 
     An absent column fails at once; a ragged line or a value that does not fit its type fails the job
-    that reads it. Undeclared columns pass through as doubles if they are numeric, and are dropped if not.
+    that reads it. An undeclared column passes through as doubles if it is numeric, fails at once if it is
+    only mostly so, and is otherwise left out with a warning.
 
-    Files are split over many tasks, unless a scan finds a line break inside a field. Each file is then
-    read by one task, so deliver such a table as many files.
+    Files are split over many tasks, except those with a line break inside a field; deliver such a table as
+    many files. ``multi_line`` says whether there are any, and without it a scan finds out file by file.
     """
     first_line = spark.read.text(path, lineSep="\n").first()
     if first_line is None:
@@ -71,15 +89,14 @@ def read_csv(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
     header = [name.lower() for name in next(csv.reader([first_line.value.removeprefix("\N{BYTE ORDER MARK}")]))]
     declared, undeclared = schema.match(header)
 
-    has_text = bool(undeclared) or "string" in declared.values()
-    fields = spark.read.csv(
-        path,
-        StructType([StructField(name, StringType()) for name in header]),
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=has_text and _has_quoted_line_breaks(spark, path),
-        mode="FAILFAST",
+    if multi_line is None and (undeclared or "string" in declared.values()):
+        files = _files_by_line_breaks(spark, path)
+    else:
+        files = {bool(multi_line): [path]}
+    as_text = StructType([StructField(name, StringType()) for name in header])
+    options = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
+    fields = union_all(
+        spark.read.csv(paths, as_text, multiLine=whole, **options) for whole, paths in files.items() if paths
     )
-    types = declared | dict.fromkeys(_numeric_among(fields, undeclared), "double")
+    types = declared | dict.fromkeys(_numeric_among(fields, schema.name, undeclared), "double")
     return project(fields, [], **{name: _typed(schema.name, name, kind) for name, kind in types.items()})

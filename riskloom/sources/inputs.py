@@ -6,13 +6,15 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import map_together
+from riskloom.functions.checksums import checksum, row_hash
 from riskloom.functions.literals import quoted
 from riskloom.operators.cleaning import nan_to_null
 from riskloom.operators.frames import derive, numeric_columns, project, union_tagged
+from riskloom.operators.joins import restrict
 from riskloom.sources.csv_files import read_csv
-from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, LABEL, SCHEMAS, SchemaError
+from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, CREDIT, HISTORY_TABLES, LABEL, SCHEMAS, SchemaError
 from riskloom.storage.files import exists, find_in_any_case
-from riskloom.storage.sinks import publish
+from riskloom.storage.workspace import stored
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -40,12 +42,12 @@ def require_unique_applicants(applications: DataFrame) -> None:
         raise SchemaError(f"application ids must be present and unique, unlike {offender[APPLICANT]}")
 
 
-def read_csv_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_csv_input(spark: SparkSession, folder: str, table: str, multi_line: bool | None = None) -> DataFrame:
     """An input table from ``<table>.csv`` in a folder, whatever the case of the file's name."""
     path = find_in_any_case(spark, folder, f"{table}.csv")
     if path is None:
         raise FileNotFoundError(f"{folder} has no table {table}")
-    return read_csv(spark, path, SCHEMAS[table])
+    return read_csv(spark, path, SCHEMAS[table], multi_line)
 
 
 class Inputs:
@@ -53,13 +55,20 @@ class Inputs:
 
     A table is opened when it is first asked for, so a job needs only the tables that it reads. CSV is
     parsed once, into the shared folder, since a run reads most tables several times and for few columns.
+    ``multi_line`` declares whether its fields hold line breaks, which saves the scan that would find out.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, multi_line: bool | None = None, **frames: DataFrame
+    ):
         self.spark = spark
         self.folder = folder
+        self.multi_line = multi_line
+        self._given = frames
         self._tables = {table: conform(rows, table) for table, rows in frames.items()}
-        self._opening = {table: Lock() for table in SCHEMAS}
+        self._checksums: dict[str, int] = {}
+        self._unique: set[str] = set()
+        self._opening, self._summing = ({table: Lock() for table in SCHEMAS} for _ in range(2))
 
     def __getitem__(self, table: str) -> DataFrame:
         with self._opening[table]:
@@ -67,6 +76,30 @@ class Inputs:
                 self._tables[table] = conform(self._open(table), table)
         return self._tables[table]
 
+    def scan(self, table: str, condition: str) -> DataFrame:
+        """A table's rows that meet a condition. It is applied before NaN becomes null, and so reaches the files."""
+        return conform(self._open(table).where(condition), table)
+
+    def parquet_path(self, table: str) -> str | None:
+        """Where a table lies as Parquet; None if it was given as a DataFrame or comes as CSV."""
+        path = f"{self.folder}/{table}.parquet"
+        return path if self.folder is not None and table not in self._given and exists(self.spark, path) else None
+
+    def checksum(self, table: str) -> int:
+        """A number that changes whenever a table's rows do. It takes one scan."""
+        rows = self[table]
+        with self._summing[table]:
+            if table not in self._checksums:
+                hashed = project(rows, [], hashed=row_hash(rows.columns))
+                self._checksums[table] = hashed.selectExpr(checksum("hashed")).first()[0]
+        return self._checksums[table]
+
+    def require_unique(self, table: str) -> None:
+        """Check once that every application in a table has an id of its own."""
+        if table not in self._unique:
+            require_unique_applicants(self[table])
+            self._unique.add(table)
+
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables, with their files listed side by side."""
         names = list(names)
@@ -74,10 +107,19 @@ class Inputs:
 
     def replacing(self, **frames: DataFrame) -> "Inputs":
         """These inputs with some tables exchanged, such as for a hold-out or an earlier state."""
-        changed = Inputs(self.spark, self.folder, **frames)
-        changed._tables = self._tables | changed._tables
+        changed = Inputs(self.spark, self.folder, self.multi_line, **frames)
+        changed._given, changed._tables = self._given | frames, self._tables | changed._tables
+        changed._checksums = {table: value for table, value in self._checksums.items() if table not in frames}
+        changed._unique = self._unique - frames.keys()
         return changed
 
+    def of_applicants(self, ids: DataFrame) -> "Inputs":
+        """These inputs with the new applications and all histories cut down to some distinct applicants."""
+        size, tables = ids.count(), self.tables(["application_test", *HISTORY_TABLES])
+        own = {table: restrict(rows, ids, size) for table, rows in tables.items()}
+        months = restrict(self["bureau_balance"], stored(own["bureau"].select(CREDIT).distinct()))
+        return self.replacing(**own, bureau_balance=months)
+
     def labels(self) -> DataFrame:
         """Each training applicant's id and outcome."""
         return self["application_train"].select(APPLICANT, LABEL)
@@ -90,8 +132,10 @@ class Inputs:
         return union_tagged("population", {"train": project(train, shared), "test": project(test, shared)})
 
     def _open(self, table: str) -> DataFrame:
+        if table in self._given:
+            return self._given[table]
         if self.folder is None:
             raise FileNotFoundError(f"the table {table} was not given")
-        if exists(self.spark, f"{self.folder}/{table}.parquet"):
-            return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
-        return publish(read_csv_input(self.spark, self.folder, table), table)
+        if (path := self.parquet_path(table)) is not None:
+            return self.spark.read.parquet(path)
+        return stored(read_csv_input(self.spark, self.folder, table, self.multi_line))

@@ -39,6 +39,12 @@ def test_undeclared_columns_pass_if_they_are_numeric(read):
     assert rows_of(rows, "id fee") == [(1, 3), (2, None)]
 
 
+def test_one_typo_in_an_undeclared_column_is_reported(read):
+    lines = "".join(f"{number},1,a,{'1O.5' if number == 700 else number}\n" for number in range(1_000))
+    with pytest.raises(SchemaError, match="loans.fee is mostly numeric, but 1 of its values are not: 1O.5"):
+        read("id,amount,note,fee\n" + lines)
+
+
 @pytest.mark.parametrize("content", ["id,note\n1,a\n", "id,amount,note,ID\n", ""], ids=["absent", "doubled", "empty"])
 def test_a_faulty_header_is_refused(read, content):
     with pytest.raises(SchemaError):
@@ -63,6 +69,16 @@ def test_a_file_is_split_unless_a_field_holds_a_line_break(read, configure, note
     assert rows_of(rows) == [(number, 1, note) for number in range(500)]
 
 
+def test_a_line_break_in_one_file_leaves_the_others_split(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 2_000})
+    (tmp_path / "a broken one.csv").write_text('id,amount,note\n-1,1,"two\nlines"\n')
+    (tmp_path / "a plain one.csv").write_text("id,amount,note\n" + "".join(f"{n},1,a\n" for n in range(999)))
+    rows = read_csv(spark, str(tmp_path), LOANS)
+    assert rows.where("id >= 0").selectExpr("spark_partition_id()").distinct().count() > 1
+    assert rows_of(rows) == [(-1, 1, "two\nlines"), *((number, 1, "a") for number in range(999))]
+    assert_same_rows(rows, read_csv(spark, str(tmp_path), LOANS, multi_line=True))
+
+
 def test_a_delivery_survives_loading_value_for_value(spark, odd_dir, tmp_path):
     sent = Inputs(spark, odd_dir).tables(MODEL_INPUTS)
     for name, rows in sent.items():
