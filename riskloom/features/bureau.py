@@ -1,5 +1,7 @@
 """Features from the credit bureau: an applicant's credits with other lenders, and how they were served."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.statuses import CREDIT_MONTH, CREDIT_STATE
@@ -7,7 +9,7 @@ from riskloom.functions.literals import quoted
 from riskloom.functions.numbers import total
 from riskloom.operators.encoding import CategoryEncoder
 from riskloom.operators.frames import aggregate, derive
-from riskloom.operators.joins import lookup
+from riskloom.operators.joins import find_hot_keys, lookup
 from riskloom.sources.inputs import Inputs, undeclared_columns
 from riskloom.sources.schemas import APPLICANT, CREDIT
 from riskloom.storage.sinks import publish
@@ -37,7 +39,7 @@ def fit_bureau_encoder(credits: DataFrame) -> CategoryEncoder:
     return CategoryEncoder.fit(credits, BUREAU_CATEGORIES)
 
 
-def rate_credits(credits: DataFrame, months: DataFrame) -> DataFrame:
+def rate_credits(credits: DataFrame, months: DataFrame, hot_credits: Sequence[int] | None = None) -> DataFrame:
     """Give each credit its mean monthly status, the weight of its state and the amount still at risk.
 
     The months are reduced to one row per credit before the join, so the larger table is never joined.
@@ -46,7 +48,7 @@ def rate_credits(credits: DataFrame, months: DataFrame) -> DataFrame:
         derive(months, worth=CREDIT_MONTH.weight), [CREDIT], rated_months="count(worth)", status="avg(worth)"
     )
     return derive(
-        lookup(credits, rated, [CREDIT]),
+        lookup(credits, rated, [CREDIT], hot_keys=hot_credits),
         rated_months="coalesce(rated_months, 0)",
         status="coalesce(status, 0)",
         credit_active=CREDIT_STATE.weight,
@@ -56,7 +58,8 @@ def rate_credits(credits: DataFrame, months: DataFrame) -> DataFrame:
 
 def roll_up_bureau(credits: DataFrame, months: DataFrame, encoder: CategoryEncoder) -> DataFrame:
     """One row of features per applicant. An open end date counts as day 0, which beats any past day."""
-    rated = rate_credits(encoder.transform(credits.where(f"{APPLICANT} IS NOT NULL")), months)
+    owned = credits.where(f"{APPLICANT} IS NOT NULL")
+    rated = rate_credits(encoder.transform(owned), months, find_hot_keys(owned, [CREDIT]))
     return aggregate(
         rated,
         [APPLICANT],

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.literals import quoted, recoded, text
 from riskloom.operators.frames import aggregate, derive, project, stack
-from riskloom.operators.joins import lookup
+from riskloom.operators.joins import NULL_KEY, lookup
 from riskloom.operators.ranking import with_running_totals
 from riskloom.storage.files import read_json, replacing, write_json
 from riskloom.storage.workspace import checkpointed
 
 MAX_INLINE_VALUES = 1_024
+# Spark searches a map constant from the front, so a column with more values is looked up in a hash table.
+MAX_LITERAL_VALUES = 64
 
 
 def category_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -76,7 +78,7 @@ class CategoryEncoder:
 
     It is fitted once and kept with the model, so a code means the same in training and scoring.
     Free text makes a vocabulary grow with the data, so only the ``MAX_INLINE_VALUES`` most frequent
-    values and the modes are held in memory and compiled into the query. Any others stay in the
+    values and the modes are held in memory and sent along with the query. Any others stay in the
     ``overflow`` table, which is joined for just the columns that need it.
     """
 
@@ -104,12 +106,19 @@ class CategoryEncoder:
         order, definitions = rows.columns, {}
         for at, (name, codes) in enumerate(self.columns.items()):
             key = _lookup_key(quoted(name))
-            found = recoded(key, codes.inline)
+            if len(codes.inline) <= MAX_LITERAL_VALUES:
+                found = recoded(key, codes.inline)
+            else:
+                found = f"_held_{at}"
+                entries = ", ".join(f"({text(value)}, {code})" for value, code in codes.inline.items())
+                held = rows.sparkSession.sql(f"VALUES {entries} AS held(_value_{at}, {found})")
+                rows = rows.join(held.hint("broadcast"), F.expr(f"{key} = _value_{at}"), "left")
             if len(codes.inline) < codes.size:
                 rare = self.overflow.where(f"column_name = {text(name)}")
                 rare = project(rare, [], **{f"_key_{at}": "key", f"_code_{at}": "code"})
+                # Frequent values are resolved by now and have a null key, so no probe is needed to find the hot one.
                 unresolved = derive(rows, **{f"_key_{at}": f"IF({found} IS NULL, {key}, NULL)"})
-                rows = lookup(unresolved, rare, [f"_key_{at}"])
+                rows = lookup(unresolved, rare, [f"_key_{at}"], hot_keys=[NULL_KEY])
                 found = f"coalesce({found}, _code_{at})"
             definitions[name] = f"IF({quoted(name)} IS NULL, {codes.mode}, coalesce({found}, {codes.size}))"
         return project(rows, [], **{name: definitions.get(name, quoted(name)) for name in order})

@@ -9,7 +9,7 @@ from riskloom.operators.cleaning import known_values
 from riskloom.operators.frames import aggregate, derive, project, stack
 from riskloom.operators.joins import find_hot_keys, lookup
 from riskloom.operators.ranking import with_running_totals
-from riskloom.storage.workspace import checkpointed
+from riskloom.storage.workspace import stored
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
@@ -44,7 +44,8 @@ def rank_encode(rows: DataFrame, keep: Sequence[str] = (), max_broadcast_bytes:
     values = known_values(rows)
     slots = {name: _slot(kind, values[name]) for name, kind in rows.dtypes if name not in keep}
     cells = stack(rows, [], "_column", {name: _BLANK_SLOTS | {slot: value} for name, (slot, value) in slots.items()})
-    codes = checkpointed(with_running_totals(cells.dropna().distinct(), ["_column"], list(_BLANK_SLOTS), values="1"))
+    ranked = with_running_totals(cells.dropna().distinct(), ["_column"], list(_BLANK_SLOTS), values="1")
+    codes = stored(ranked, partition_by=["_column"])
     sizes = dict(aggregate(codes, ["_column"], bytes=f"sum({_ENTRY_BYTES} + octet_length(_text))").collect())
 
     coded = rows

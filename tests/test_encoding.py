@@ -53,6 +53,15 @@ def test_a_growing_vocabulary_stays_out_of_memory(spark, as_if_large):
     assert encoded.where("note = IF(id % 3 = 0, id DIV 3, 30000) AND flag = id % 2").count() == 90_000
 
 
+def test_many_values_are_looked_up_by_hash_with_the_same_codes_and_no_probe(spark, as_if_large, monkeypatch):
+    monkeypatch.delattr("riskloom.operators.joins.find_hot_keys")
+    values = [*TEXTS, *(f"value {number}" for number in range(1_200))]
+    encoder, ordered = CategoryEncoder.fit(column(spark, values), ["kind"]), sorted(set(values))
+    assert plan_of(encoder.transform(column(spark, values))).count("BroadcastHashJoin") == 1
+    expected = [*map(ordered.index, values), ordered.index("a"), len(ordered)]
+    assert codes(spark, encoder, [*values, None, "unseen"]) == expected
+
+
 def test_numbers_rank_as_numbers(spark):
     rows = spark.createDataFrame(
         [(0, 10, -0.0, 2**62), (1, 2, 0.0, 2**62 + 1), (2, 2, float("nan"), None), (3, None, -1.0, 2**62)],
