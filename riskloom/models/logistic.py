@@ -1,23 +1,68 @@
-"""Logistic regression with a ridge penalty on the features' own scale."""
+"""Logistic regression with a ridge penalty on the features' own scale.
+
+It is fitted by damped Newton steps, which are indifferent to that scale and so take a dozen passes over the rows
+where a gradient method takes hundreds. A pass returns one matrix, as wide as the features.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import log
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 
 from riskloom.functions.literals import number, quoted
 from riskloom.functions.numbers import finite_array, finite_or_zero
-from riskloom.models.training import FEATURES, with_vector
-from riskloom.operators.frames import aggregate, derive
+from riskloom.models.training import FEATURES, held_in_memory, training_tasks, with_vector
+from riskloom.operators.frames import aggregate, derive, project
 
-MAX_ITERATIONS = 10_000
-TOLERANCE = 1e-7
+MAX_PASSES = 300
+# The fit ends when a full step promises less than this share of the objective.
+TOLERANCE = 1e-8
 
 # Log-odds at which a probability is 0 or 1 to double precision.
 _CERTAIN = 40.0
 
 
+class NotConverged(ArithmeticError):
+    """A fit did not reach its minimum."""
+
+
+def _expansion(examples: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The summed log loss at a point, with its gradient and Hessian.
+
+    All three are blocks of the Gramian of the rows (root * x, residual / root, sqrt(loss)), where root is the
+    square root of a row's curvature.
+    """
+    products = f"zip_with(x, array({', '.join(map(number, point))}), (value, weight) -> value * weight)"
+    margins = derive(examples, margin=f"sign * aggregate({products}, 0D, (sum, term) -> sum + term)")
+    rooted = derive(margins, root="greatest(0.5D / cosh(margin / 2), 1e-30D)")
+    tail = "-sign / (1 + exp(margin)) / root, sqrt(greatest(-margin, 0D) + log1p(exp(-abs(margin))))"
+    vectors = with_vector(rooted, f"concat(transform(x, value -> value * root), array({tail}))").select(FEATURES)
+    gramian = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=len(point) + 2).computeGramianMatrix()
+    blocks = gramian.toArray()
+    return blocks[-1, -1], blocks[:-2, -2], blocks[:-2, :-2]
+
+
+def _minimise(examples: DataFrame, start: np.ndarray, penalty: np.ndarray, tolerance: float) -> np.ndarray:
+    point, least, step = start, np.inf, np.zeros(len(start))
+    for _ in range(MAX_PASSES):
+        trial = point - step
+        loss, gradient, hessian = _expansion(examples, trial)
+        objective = loss + penalty @ trial**2 / 2
+        if not objective < least:
+            step = step / 2
+            continue
+        point, least, gradient, hessian = trial, objective, gradient + penalty * trial, hessian + np.diag(penalty)
+        scale = np.sqrt(hessian.diagonal())
+        step = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
+        if gradient @ step / 2 <= tolerance * least:
+            return point
+    raise NotConverged(f"the logistic regression is not at its minimum after {MAX_PASSES} passes")
+
+
 @dataclass(frozen=True)
 class Logistic:
     """Fitted weights by column name. Unless both labels occurred there are none, and the prediction is constant."""
@@ -29,22 +74,20 @@ class Logistic:
     def fit(
         cls, rows: DataFrame, columns: Sequence[str], label: str, c: float = 1.0, tolerance: float = TOLERANCE
     ) -> "Logistic":
-        """Minimise ``c`` times the summed log loss plus half the squared weights, over the rows with a label."""
+        """Minimise ``c`` times the summed log loss plus half the squared weights, over the rows with a label.
+
+        Raises :class:`NotConverged` rather than return weights that are short of the minimum.
+        """
         labelled = rows.where(f"{label} IS NOT NULL")
         row_count, positives = aggregate(labelled, [], rows="count(*)", positives=f"count_if({label} = 1)").first()
         if positives in (0, row_count):
             return cls({}, _CERTAIN if positives else -_CERTAIN)
 
-        # MLlib averages the loss over the rows, so the penalty is divided by their number too.
-        model = LogisticRegression(
-            featuresCol=FEATURES,
-            labelCol=label,
-            regParam=1 / (c * row_count),
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=tolerance,
-        ).fit(with_vector(labelled, finite_array(columns)).select(label, FEATURES))
-        return cls(dict(zip(columns, model.coefficients.toArray().tolist())), model.intercept)
+        examples = project(labelled, [], x=f"concat({finite_array(columns)}, array(1D))", sign=f"2D * {label} - 1")
+        start = np.r_[np.zeros(len(columns)), log(positives / (row_count - positives))]
+        with held_in_memory(examples.repartition(training_tasks(row_count, len(columns)))) as held:
+            *weights, intercept = _minimise(held, start, np.r_[np.full(len(columns), 1 / c), 0], tolerance).tolist()
+        return cls(dict(zip(columns, weights)), intercept)
 
     def terms(self) -> dict[str, str]:
         """Per feature, an expression for what it adds to the log-odds. Missing values count as 0."""

@@ -1,7 +1,7 @@
 """Laying labelled rows out for MLlib."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from math import ceil
 
 from pyspark.ml.functions import array_to_vector
@@ -13,6 +13,8 @@ from riskloom.storage.workspace import checkpointed
 FEATURES = "_features"
 MIN_VALUES_PER_TASK = 300_000
 MAX_ROWS_PER_TASK = 500_000
+# Rows are spread thinly over this many tasks at most; more are added only as the tasks fill up.
+WIDE_TASKS = 64
 
 
 def with_vector(rows: DataFrame, array: str) -> DataFrame:
@@ -20,18 +22,28 @@ def with_vector(rows: DataFrame, array: str) -> DataFrame:
     return rows.withColumn(FEATURES, array_to_vector(F.expr(array)))
 
 
+def training_tasks(row_count: int, width: int) -> int:
+    """Over how many tasks rows of ``width`` features are spread. It follows from the data, not from any setting."""
+    return max(1, min(row_count * width // MIN_VALUES_PER_TASK, WIDE_TASKS), ceil(row_count / MAX_ROWS_PER_TASK))
+
+
 @contextmanager
-def held_for_training(rows: DataFrame, key: str, row_count: int, width: int) -> Iterator[DataFrame]:
-    """Cache rows of ``width`` features for the many passes of a fit, and release them afterwards.
+def held_in_memory(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the many passes of a fit, and release them afterwards.
 
-    MLlib seeds its bootstrap by partition and position. Partitioning and sorting by key therefore
-    makes a model independent of the order of the input. The checkpoint keeps the rows' lineage out
-    of every task, and is where a lost cache block is read from again.
+    The checkpoint keeps the rows' lineage out of every task, and is where a lost cache block is read from again.
     """
-    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(1, min(row_count * width // MIN_VALUES_PER_TASK, usual), ceil(row_count / MAX_ROWS_PER_TASK))
-    held = checkpointed(rows.repartition(tasks, key).sortWithinPartitions(key)).persist()
+    held = checkpointed(rows).persist()
     try:
         yield held
     finally:
         held.unpersist()
+
+
+def held_for_training(rows: DataFrame, key: str, row_count: int, width: int) -> AbstractContextManager[DataFrame]:
+    """:func:`held_in_memory`, in a layout that depends on the rows alone.
+
+    MLlib seeds its bootstrap by partition and position. Partitioning and sorting by key therefore
+    makes a model independent of the order of the input, and of the session that fits it.
+    """
+    return held_in_memory(rows.repartition(training_tasks(row_count, width), key).sortWithinPartitions(key))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.literals import quoted
-from riskloom.functions.numbers import double_array
+from riskloom.functions.numbers import double_array, is_finite
 from riskloom.models.training import FEATURES, held_for_training, with_vector
 from riskloom.operators.frames import aggregate, derive
 from riskloom.sources.schemas import APPLICANT, LABEL
@@ -39,8 +39,10 @@ def tree_inputs(columns: Sequence[str]) -> str:
 
     Distributed sums differ in their last bits from run to run. Single precision and a floor under
     tiny values remove that noise, so that no split falls between values that are really equal.
+    A value beyond single precision counts as the largest within it.
     """
-    single = f"IF(abs(_x) > {NOISE} AND abs(_x) < {MAX_SINGLE}, double(float(_x)), 0D)"
+    clamped = f"greatest(least(_x, {MAX_SINGLE}), {-MAX_SINGLE})"
+    single = f"IF(abs(_x) > {NOISE} AND {is_finite('_x')}, double(float({clamped})), 0D)"
     return f"transform({double_array(columns)}, _x -> {single})"
 
 

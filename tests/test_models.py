@@ -6,7 +6,7 @@ import pytest
 
 from riskloom.features.sql import APPLICATION_FEATURES, APPLICATION_SCORING_FEATURES, PREVIOUS_APPLICATION_FEATURES
 from riskloom.models.kernel import C, GAMMA, KernelRegression
-from riskloom.models.logistic import Logistic
+from riskloom.models.logistic import Logistic, NotConverged
 from riskloom.models.search import (
     FULL_SEARCH,
     NO_SEARCH,
@@ -17,7 +17,7 @@ from riskloom.models.search import (
     out_of_fold_predictions,
     tune_forest,
 )
-from riskloom.models.trees import FOREST_SEED, Forest, ForestSetting, fit_tree, path_effects, tree_examples
+from riskloom.models.trees import FOREST_SEED, Forest, ForestSetting, fit_tree, path_effects, tree_examples, tree_inputs
 from riskloom.plans.classifiers import default_classifier, refusal_classifier, refusal_weights_without_reason
 from riskloom.storage.workspace import checkpointed
 from tests.comparing import assert_same_rows, by_applicant, rows_of, run_sql
@@ -99,14 +99,7 @@ def test_the_kernel_regression_is_constant_if_there_is_nothing_to_learn(labelled
     assert np.allclose(predicted.blend, predicted.target.mean())
 
 
-SEPARABLE = pytest.mark.xfail(
-    strict=True,
-    raises=AssertionError,
-    reason="MLlib's solver stops short when values in the billions separate the labels perfectly",
-)
-
-
-@pytest.fixture(params=["tiny_dir", "small_dir", pytest.param("odd_dir", marks=SEPARABLE)])
+@pytest.fixture(params=["tiny_dir", "small_dir", "odd_dir"])
 def data_dir(request):
     """With about as many features as rows the labels can almost be separated, and a fit converges slowest."""
     return request.getfixturevalue(request.param)
@@ -117,12 +110,13 @@ def test_default_probabilities_are_those_of_the_exact_minimiser(spark, data_dir)
     test = by_applicant(run_sql(APPLICATION_SCORING_FEATURES, data_dir)).fillna(0)
     labels = train.pop("target")
     weights, intercept = exact_logistic(train.to_numpy(float), labels.to_numpy())
-    exact = np.exp(-np.logaddexp(0, -(pd.concat([train, test]) @ weights + intercept)))
+    # An id may be in both tables, so rows are paired by population too.
+    exact = np.exp(-np.logaddexp(0, -(pd.concat({"train": train, "test": test}) @ weights + intercept)))
 
-    found = by_applicant(default_classifier(spark, data_dir)).probability
+    found = default_classifier(spark, data_dir).toPandas().set_index(["population", "sk_id_curr"]).probability
     assert len(found) == len(exact)
-    assert (found - exact).abs().mean(skipna=False) < 0.001
-    assert found[labels.index].mean() == pytest.approx(labels.mean(), abs=0.001)
+    assert np.abs(found[exact.index].to_numpy() - exact.to_numpy()).mean() < 0.001
+    assert found["train"].mean() == pytest.approx(labels.mean(), abs=0.001)
 
 
 def test_refusal_weights_reach_the_minimum(spark, data_dir):
@@ -154,6 +148,12 @@ def test_a_single_label_gives_a_constant_classifier(labelled, label):
     assert rows_of(model.predict(labelled).select("predicted").distinct()) == [(label,)]
 
 
+def test_a_logistic_fit_that_stops_short_fails(labelled, monkeypatch):
+    monkeypatch.setattr("riskloom.models.logistic.MAX_PASSES", 2)
+    with pytest.raises(NotConverged):
+        Logistic.fit(labelled, INPUTS, "target")
+
+
 def test_the_full_search_draws_twenty_settings_within_their_ranges():
     settings = FULL_SEARCH.draw(range(10, 15))
     assert settings == FULL_SEARCH.draw(range(10, 15)) and len(settings) == 20 and FULL_SEARCH.folds == 10
@@ -197,6 +197,20 @@ def test_a_forest_depends_on_neither_row_order_nor_saving(spark, labelled, tmp_p
     assert rows_of(reloaded.predict(labelled, "score")) == rows_of(forest.predict(labelled, "score"))
 
 
+def test_a_forest_over_several_partitions_does_not_depend_on_the_session(labelled, configure, monkeypatch):
+    monkeypatch.setattr("riskloom.models.training.MIN_VALUES_PER_TASK", 1_000)
+    scores = []
+    for partitions in (2, 5):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        scores.append(rows_of(tune_forest(labelled, INPUTS, range(3, 4), NO_SEARCH)[0].predict(labelled, "score")))
+    assert scores[0] == scores[1]
+
+
+def test_huge_values_stay_huge_for_a_tree(spark):
+    row = spark.sql("SELECT 1e300D AS high, -1e300D AS low, double('inf') AS endless, double('nan') AS unknown")
+    assert row.selectExpr(tree_inputs(row.columns)).first()[0] == pytest.approx([3.4e38, -3.4e38, 0, 0])
+
+
 def test_a_forest_without_training_rows_has_no_answer(spark, labelled, tmp_path):
     tune_forest(labelled.limit(0), INPUTS, range(3, 4), NO_SEARCH)[0].save(spark, str(tmp_path))
     assert Forest.load(spark, str(tmp_path)).predict(labelled, "score").where("score IS NULL").count() == 600
