@@ -11,9 +11,9 @@ from riskloom.operators.frames import derive
 from riskloom.plans.evaluation import FOLD
 from riskloom.plans.run import Run
 from riskloom.scoring.category_rate import OccupationScorer
-from riskloom.scoring.ensemble import STANDARD_SCORERS, defaults_of, pair_with_labels
+from riskloom.scoring.ensemble import STANDARD_SCORERS, defaults_of, labelled_matrix
 from riskloom.scoring.forest_scorer import ForestScorer
-from riskloom.scoring.matrix import SCORES, join_scores, write_matrix
+from riskloom.scoring.matrix import SCORES, join_scores, with_defaults
 from riskloom.scoring.scorer import Scorer
 from riskloom.sources.schemas import APPLICANT, APPLICATION_KEY, LABEL
 from riskloom.storage.workspace import run_folder
@@ -73,6 +73,7 @@ def out_of_fold_stacking(
     tables = map_together(spark, lambda kind: _unseen_scores(run, kind), STANDARD_SCORERS)
     scores = join_scores(labels.drop(LABEL), chain.from_iterable(tables))
 
-    written = write_matrix(scores, defaults_of(STANDARD_SCORERS), f"{run.output_dir}/out_of_fold_matrix")
-    matrix = derive(pair_with_labels(written, labels), fold=FOLD).select(APPLICANT, LABEL, "fold", *SCORES)
+    defaults = defaults_of(STANDARD_SCORERS)
+    paired = labelled_matrix(scores, labels, defaults, f"{run.output_dir}/out_of_fold_matrix")
+    matrix = derive(with_defaults(paired, defaults), fold=FOLD).select(APPLICANT, LABEL, "fold", *SCORES)
     return KernelRegression.fit(matrix, SCORES).predict(matrix, "blend")

@@ -11,8 +11,15 @@ from riskloom.models.search import NO_SEARCH, QUICK_SEARCH, SearchBudget
 from riskloom.operators.frames import aggregate, derive, project, stack_numbers
 from riskloom.operators.metrics import ranking_quality, squared_error
 from riskloom.plans.run import Run
-from riskloom.scoring.ensemble import BLEND_METHODS, FOREST_SCORERS, fit_blender, score_matrix, training_matrix
-from riskloom.scoring.matrix import SCORES
+from riskloom.scoring.ensemble import (
+    BLEND_METHODS,
+    FOREST_SCORERS,
+    defaults_of,
+    fit_blender,
+    score_matrix,
+    training_scores,
+)
+from riskloom.scoring.matrix import SCORES, with_defaults
 from riskloom.sources.schemas import APPLICANT, LABEL
 from riskloom.storage.workspace import checkpointed, run_folder
 
@@ -50,7 +57,7 @@ def scorer_holdout_report(spark: SparkSession, data_dir: str, budget: SearchBudg
     held_out = run.applications("test")
     training, scored = run_together(
         spark,
-        lambda: training_matrix(run.inputs, scorers, run.matrix_path),
+        lambda: with_defaults(training_scores(run.inputs, scorers, run.matrix_path), defaults_of(scorers)),
         lambda: checkpointed(score_matrix(held_out, scorers).join(held_out.select(APPLICANT, LABEL), APPLICANT)),
     )
 

@@ -70,4 +70,4 @@ def score_explanations(
 ) -> DataFrame:
     """Give each new applicant the sources and features that raised their score most, as reasons for a decline."""
     run = Run.for_scoring(spark, data_dir, model_dir, None, budget)
-    return explain(run.applications("actual"), Ensemble.load(run.models))
+    return explain(run.applications("actual"), run.ensemble())

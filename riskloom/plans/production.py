@@ -12,7 +12,6 @@ from riskloom.plans.run import Run
 from riskloom.scoring.history import CardScorer
 from riskloom.scoring.matrix import SCORES, audit_matrix
 from riskloom.scoring.submission import read_submission
-from riskloom.sources.inputs import require_unique_applicants
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, ARRIVAL, LABEL, MODEL_INPUTS
 
 OLD_CARDS_END = datetime(2024, 1, 1, tzinfo=UTC)
@@ -29,14 +28,15 @@ def default_risk_end_to_end(
     """Read the eight inputs, train six scorers and the blender, and write one risk score per applicant.
 
     The inputs are checked before anything is trained. Started again on the same model folder, the
-    run keeps every scorer that was finished. Returns the submission as written.
+    run keeps every scorer that was finished, unless its rows or the budget have changed since.
+    Returns the submission as written.
     """
     run = Run.at(spark, data_dir, model_dir, output_dir, budget)
-    tables = run.inputs.tables(MODEL_INPUTS)
+    run.inputs.tables(MODEL_INPUTS)
     labelled = LABEL in run.applications(mode).columns
-    map_together(spark, require_unique_applicants, [tables[name] for name in APPLICATION_TABLES.values()])
+    map_together(spark, run.inputs.require_unique, APPLICATION_TABLES.values())
 
-    run.fit_ensemble()
+    run.fit_ensemble(scorers=run.update_scorers())
     if gaps := audit_matrix(spark, run.matrix_path).where("has_missing = 1").collect():
         raise RuntimeError(f"the score matrix lacks values of {', '.join(gap.score_name for gap in gaps)}")
     run.score(mode)

@@ -1,7 +1,7 @@
 """The inputs, folders and budget of one run, and the steps that the runs share."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,12 @@ from riskloom.concurrency import map_together, run_together
 from riskloom.models.search import FULL_SEARCH, SearchBudget
 from riskloom.operators.frames import project
 from riskloom.operators.metrics import squared_error
-from riskloom.scoring.ensemble import STANDARD_SCORERS, Ensemble, blender_name, training_matrix
+from riskloom.scoring.ensemble import STANDARD_SCORERS, Ensemble, blender_name, defaults_of, training_scores
+from riskloom.scoring.matrix import with_defaults
 from riskloom.scoring.model_store import AnyScorer, ModelStore
 from riskloom.scoring.scorer import Scorer
 from riskloom.scoring.submission import write_submission
-from riskloom.sources.inputs import Inputs, require_unique_applicants
+from riskloom.sources.inputs import Inputs
 from riskloom.sources.requests import MODE_POPULATIONS
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, LABEL, SchemaError
 from riskloom.storage.workspace import run_folder
@@ -81,27 +82,60 @@ class Run:
         """The same run with some input tables exchanged."""
         return replace(self, inputs=self.inputs.replacing(**tables))
 
+    def _attached(self, scorer: AnyScorer) -> AnyScorer:
+        return scorer.refreshed(self.inputs) if scorer.follows_inputs else scorer
+
     def train_scorer(self, kind: type[AnyScorer]) -> AnyScorer:
         """Train and save one scorer, in place of any earlier one of its name."""
-        return self.models.train(kind, self.inputs, self.budget)
+        return self._attached(self.models.train(kind, self.inputs, self.budget))
+
+    def load_scorer(self, kind: type[AnyScorer]) -> AnyScorer:
+        """One scorer as saved; fails if it is absent."""
+        return self._attached(self.models.load(kind))
 
     def load_scorers(self) -> list[Scorer]:
         """All scorers as saved; fails if one is absent."""
-        return map_together(self.inputs.spark, self.models.load, self.scorers)
+        return map_together(self.inputs.spark, self.load_scorer, self.scorers)
 
     def train_scorers(self) -> list[Scorer]:
-        """All scorers as loaded by name. Only those not saved yet are trained, so a stopped run can go on."""
+        """All scorers: the saved ones, however they were trained, and the others newly trained."""
 
         def load_or_train(kind: type[Scorer]) -> Scorer:
-            return self.models.load(kind) if self.models.has(kind.name) else self.train_scorer(kind)
+            return self.load_scorer(kind) if self.models.has(kind.name) else self.train_scorer(kind)
 
         return map_together(self.inputs.spark, load_or_train, self.scorers)
 
-    def fit_ensemble(self, method: str = "kernel") -> tuple[Ensemble, DataFrame]:
-        """Train missing scorers, write their matrix, fit and save a blender; also return the labelled matrix."""
-        scorers = self.train_scorers()
-        matrix = training_matrix(self.inputs, scorers, self.matrix_path)
-        return Ensemble.fit(self.models, scorers, matrix, method, self.budget), matrix
+    def update_scorers(self) -> list[Scorer]:
+        """All scorers as this run would train them. Those saved from the same rows and budget are kept."""
+
+        def keep_or_train(kind: type[Scorer]) -> Scorer:
+            if self.models.is_up_to_date(kind, self.inputs, self.budget):
+                return self.load_scorer(kind)
+            if self.models.has(kind.name):
+                log.warning("the saved %s scorer comes from other rows or another budget, and is replaced", kind.name)
+            return self.train_scorer(kind)
+
+        return map_together(self.inputs.spark, keep_or_train, self.scorers)
+
+    def fit_ensemble(self, method: str = "kernel", scorers: Sequence[Scorer] = ()) -> tuple[Ensemble, DataFrame]:
+        """Write the scorers' matrix, and fit and save a blender; also return the labelled matrix.
+
+        Unless they are given, the scorers are those of :meth:`train_scorers`.
+        """
+        scorers = scorers or self.train_scorers()
+        scores = training_scores(self.inputs, scorers, self.matrix_path)
+        ensemble = Ensemble.fit(self.models, scorers, scores, method, self.budget)
+        return ensemble, with_defaults(scores, defaults_of(scorers))
+
+    def ensemble(self, method: str = "kernel") -> Ensemble:
+        """The saved blender with the scorers that it was fitted on, ready to score this run's inputs."""
+        saved = Ensemble.load(self.models, method, self.scorers)
+        return saved.with_scorers(map(self._attached, saved.scorers))
+
+    def score_ids(self, kind: type[Scorer], ids: Iterable[int | str] | None = None, mode: str = "actual") -> DataFrame:
+        """One saved scorer's scores for some ids, or without any for everyone in the mode's application table."""
+        applications = self.applications(mode) if kind.reads_form or ids is None else None
+        return self.load_scorer(kind).score_ids(ids, applications)
 
     def applications(self, mode: str) -> DataFrame:
         """The applications that a mode scores.
@@ -123,8 +157,8 @@ class Run:
         applications = self.applications(mode)
         _, ensemble = run_together(
             self.inputs.spark,
-            lambda: require_unique_applicants(applications),
-            lambda: Ensemble.load(self.models, method, self.scorers),
+            lambda: self.inputs.require_unique(APPLICATION_TABLES[MODE_POPULATIONS[mode]]),
+            lambda: self.ensemble(method),
         )
         blended = ensemble.score(applications)
         if LABEL not in applications.columns:

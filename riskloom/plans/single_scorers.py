@@ -1,18 +1,23 @@
-"""Training one scorer, saving it, and scoring all applicants with it as reloaded."""
+"""Training single scorers, saving them, and scoring all applicants with them as reloaded."""
+
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import run_together
+from riskloom.features.previous import final_applications
 from riskloom.functions.literals import number
+from riskloom.incremental.loads import Load
 from riskloom.models.search import QUICK_SEARCH, SearchBudget
-from riskloom.operators.frames import project
+from riskloom.operators.frames import aggregate, project
 from riskloom.plans.run import Run
 from riskloom.scoring.application import ApplicationScorer
 from riskloom.scoring.history import BureauScorer, CardScorer, HistoryScorer, InstallmentScorer, PosScorer
-from riskloom.scoring.refusal import RefusalScorer
-from riskloom.sources.inputs import require_unique_applicants
+from riskloom.scoring.refusal import RefusalScorer, prediction_error
 from riskloom.sources.schemas import APPLICANT, APPLICATION_KEY
 
+TRAINING_END = datetime(2024, 7, 1, tzinfo=UTC)
+
 
 def application_score(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, budget: SearchBudget = QUICK_SEARCH
@@ -20,7 +25,7 @@ def application_score(
     """Train, save and apply the three application forests: a document, a property and a general risk score."""
     run = Run.at(spark, data_dir, model_dir, budget=budget)
     applications = run.inputs.applications()
-    require_unique_applicants(run.inputs["application_test"])
+    run.inputs.require_unique("application_test")
     scorer = run.train_scorer(ApplicationScorer)
     return scorer.score(applications).select(*APPLICATION_KEY, *scorer.outputs)
 
@@ -68,8 +73,33 @@ def previous_application_score(spark: SparkSession, data_dir: str, model_dir: st
     run = Run.at(spark, data_dir, model_dir)
     scorer, applications = run_together(spark, lambda: run.train_scorer(RefusalScorer), run.inputs.applications)
     return project(
-        applications.select(*APPLICATION_KEY).join(scorer.shares, APPLICANT, "left"),
+        applications.select(*APPLICATION_KEY).join(scorer.features, APPLICANT, "left"),
         APPLICATION_KEY,
         earlier_count="coalesce(earlier_count, 0)",
         score=f"coalesce(prev_app, {number(scorer.default)})",
     )
+
+
+def score_new_batch(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_END, budget: SearchBudget = QUICK_SEARCH
+) -> DataFrame:
+    """Score everyone with form and refusal scorers that were saved before many of the rows arrived.
+
+    They are trained on the rows before the cut-off; ``new_count`` counts the earlier applications from then on.
+    """
+    run = Run.at(spark, data_dir, budget=budget, scorers=[ApplicationScorer, RefusalScorer])
+    run.inputs.require_unique("application_test")
+    tables = run.inputs.tables(["application_train", "previous_application"])
+    run.replacing(**{name: Load(end=cutoff).of(rows) for name, rows in tables.items()}).train_scorers()
+
+    form, refusal = run.load_scorers()
+    prediction_error(refusal.model, refusal.earlier)
+    new = final_applications(Load(start=cutoff).of(tables["previous_application"]))
+    earlier = refusal.features.join(aggregate(new, [APPLICANT], new_count="count(*)"), APPLICANT, "left")
+    return project(
+        form.score(run.inputs.applications()).join(earlier, APPLICANT, "left"),
+        [*APPLICATION_KEY, *form.outputs],
+        earlier_count="coalesce(earlier_count, 0)",
+        new_count="coalesce(new_count, 0)",
+        prev_app=f"coalesce(prev_app, {number(refusal.default)})",
+    )

@@ -10,7 +10,8 @@ from riskloom.operators.encoding import CategoryEncoder
 from riskloom.operators.frames import project
 from riskloom.scoring.forest_scorer import ForestScorer
 from riskloom.scoring.matrix import FORM_SCORES
-from riskloom.sources.inputs import Inputs, require_unique_applicants
+from riskloom.sources.inputs import Inputs
+from riskloom.storage.workspace import stored
 
 
 class ApplicationScorer(ForestScorer):
@@ -18,6 +19,7 @@ class ApplicationScorer(ForestScorer):
 
     name = "application"
     outputs = FORM_SCORES
+    tables = ("application_train",)
     default = 0.0
     split_features = {"doc": range(10, 15), "realty": range(20, 40), "app": range(20, 30)}
 
@@ -29,10 +31,10 @@ class ApplicationScorer(ForestScorer):
     def prepare(cls, inputs: Inputs, folder: str) -> tuple[DataFrame, dict[str, list[str]]]:
         train = inputs["application_train"]
         _, encoder = run_together(
-            inputs.spark, lambda: require_unique_applicants(train), lambda: fit_application_encoder(train)
+            inputs.spark, lambda: inputs.require_unique("application_train"), lambda: fit_application_encoder(train)
         )
         encoder.save(inputs.spark, f"{folder}/encoder")
-        features = encode_applications(train, encoder)
+        features = stored(encode_applications(train, encoder))
         return features, feature_groups(features)
 
     def features_of(self, applications: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ class CategoryRateScorer(Scorer):
     """Scores an applicant by the default rate of one category; has no answer for a null or unseen value."""
 
     category: ClassVar[str]
+    tables = ("application_train",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

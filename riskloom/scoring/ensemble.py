@@ -1,7 +1,7 @@
 """The ensemble: every scorer's scores, and a second model that blends them into one."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -69,22 +69,26 @@ def pair_with_labels(matrix: DataFrame, labels: DataFrame) -> DataFrame:
     return paired
 
 
-def training_matrix(inputs: Inputs, scorers: Sequence[Scorer], path: str) -> DataFrame:
-    """Score the training applicants, write the matrix to ``path``, and return it with their labels.
+def labelled_matrix(scores: DataFrame, labels: DataFrame, defaults: Mapping[str, float], path: str) -> DataFrame:
+    """Compute scores once with their labels, and write them to ``path``. In the result, absent ones are still null."""
+    paired = pair_with_labels(scores, labels)
+    write_matrix(paired, defaults, path)
+    return paired
+
+
+def training_scores(inputs: Inputs, scorers: Sequence[Scorer], path: str) -> DataFrame:
+    """The :func:`labelled_matrix` of the training applicants.
 
     The scorers have seen these labels, so a blender fitted on it is optimistic; measure it on a hold-out.
     """
     scores = predict_all(inputs["application_train"], scorers)
-    return pair_with_labels(write_matrix(scores, defaults_of(scorers), path), inputs.labels())
+    return labelled_matrix(scores, inputs.labels(), defaults_of(scorers), path)
 
 
-def usual_scores(matrix: DataFrame, defaults: Mapping[str, float]) -> dict[str, float]:
-    """Each score's mean. Defaults are left out, since they would make a rare history look like a risky one."""
-    means = {
-        name: f"coalesce(avg(nullif({quoted(name)}, {number(default)})), {number(default)})"
-        for name, default in defaults.items()
-    }
-    return aggregate(matrix, [], **means).first().asDict()
+def usual_scores(scores: DataFrame, defaults: Mapping[str, float]) -> dict[str, float]:
+    """Each score's mean over those who have it, since defaults would make a rare history look like a risky one."""
+    means = {name: f"coalesce(avg({quoted(name)}), {number(default)})" for name, default in defaults.items()}
+    return aggregate(scores, [], **means).first().asDict()
 
 
 def blender_name(method: str, scorers: Sequence[Scorer | type[Scorer]]) -> str:
@@ -123,16 +127,16 @@ class Ensemble:
         cls,
         store: ModelStore,
         scorers: Sequence[Scorer],
-        matrix: DataFrame,
+        scores: DataFrame,
         method: str = "kernel",
         budget: SearchBudget = FULL_SEARCH,
     ) -> "Ensemble":
-        """Fit a blender on the scorers' labelled matrix, and save it."""
+        """Fit a blender on the scorers' labelled scores, which are null where absent, and save it."""
         defaults = defaults_of(scorers)
         blender, usual = run_together(
             store.spark,
-            lambda: fit_blender(matrix, list(defaults), method, budget),
-            lambda: usual_scores(matrix, defaults),
+            lambda: fit_blender(with_defaults(scores, defaults), list(defaults), method, budget),
+            lambda: usual_scores(scores, defaults),
         )
         with store.saving(blender_name(method, scorers)) as folder:
             blender.save(store.spark, folder)
@@ -151,9 +155,18 @@ class Ensemble:
         blender = (KernelRegression if method == "kernel" else Forest).load(store.spark, folder)
         return cls(scorers, blender, saved["usual_scores"])
 
+    def with_scorers(self, scorers: Iterable[Scorer]) -> "Ensemble":
+        """The same blender on other forms of its scorers."""
+        return replace(self, scorers=list(scorers))
+
+    def refreshed(self, inputs: Inputs) -> "Ensemble":
+        """The ensemble with every history read anew from the inputs."""
+        return self.with_scorers(map_together(inputs.spark, lambda scorer: scorer.refreshed(inputs), self.scorers))
+
     def narrowed_to(self, ids: DataFrame) -> "Ensemble":
-        """The ensemble for just these applicants, which is cheaper for a small batch."""
-        return replace(self, scorers=[scorer.narrowed_to(ids) for scorer in self.scorers])
+        """The ensemble for just these distinct applicants, which is cheaper for a small batch."""
+        size = ids.count()
+        return self.with_scorers(scorer.narrowed_to(ids, size) for scorer in self.scorers)
 
     def score(self, applications: DataFrame, keep: Sequence[str] = (APPLICANT,)) -> DataFrame:
         """The :func:`score_matrix` and its unscaled ``blend``. No row depends on who else is scored."""

@@ -45,6 +45,10 @@ class ForestScorer(Scorer):
 
         map_together(inputs.spark, train_one, cls.outputs)
 
+    @property
+    def has_learned(self) -> bool:
+        return all(forest.model is not None for forest in self.forests.values())
+
     def search_report(self, output: str) -> SearchReport:
         """What the search for that output's forest tried."""
         return SearchReport(**read_json(self.spark, f"{self.folder}/{output}/search.json"))

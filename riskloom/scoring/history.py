@@ -12,15 +12,17 @@ from riskloom.features.histories import feature_names
 from riskloom.features.installments import roll_up_payments
 from riskloom.features.pos import roll_up_loans
 from riskloom.models.trees import tree_inputs
+from riskloom.operators.encoding import CategoryEncoder
 from riskloom.operators.frames import project
+from riskloom.operators.joins import restrict
 from riskloom.scoring.forest_scorer import ForestScorer
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import APPLICANT
-from riskloom.storage.sinks import write_table
+from riskloom.storage.workspace import stored
 
 
 class HistoryScorer(ForestScorer):
-    """One forest, saved with the features of all applicants, so that scoring never reads the history again."""
+    """One forest, saved with the features of all applicants, so that scoring need not read the history."""
 
     reads_form = False
 
@@ -36,16 +38,23 @@ class HistoryScorer(ForestScorer):
 
     @classmethod
     def prepare(cls, inputs: Inputs, folder: str) -> tuple[DataFrame, dict[str, list[str]]]:
-        features = write_table(cls.roll_up(inputs, folder), f"{folder}/features")
+        features = stored(cls.roll_up(inputs, folder), f"{folder}/features")
         return features.join(inputs.labels(), APPLICANT), dict.fromkeys(cls.outputs, feature_names(features))
 
     def features_of(self, applications: DataFrame) -> DataFrame:
         return self.features.join(applications, APPLICANT, "left_semi")
 
-    def narrowed_to(self, ids: DataFrame) -> Self:
-        narrowed = copy(self)
-        narrowed.features = self.features_of(ids)
-        return narrowed
+    def with_features(self, features: DataFrame) -> Self:
+        """The scorer with these rows in place of its saved features."""
+        changed = copy(self)
+        changed.features = features
+        return changed
+
+    def refreshed(self, inputs: Inputs) -> Self:
+        return self.with_features(self.roll_up(inputs, self.folder))
+
+    def narrowed_to(self, ids: DataFrame, size: int) -> Self:
+        return self.with_features(restrict(self.features, ids, size))
 
     def predict(self, applicants: DataFrame) -> DataFrame:
         histories = project(self.features, [APPLICANT], _history=tree_inputs(self.forest.columns))
@@ -57,14 +66,18 @@ class BureauScorer(HistoryScorer):
 
     name = "bureau"
     outputs = ("bureau",)
+    tables = ("application_train", "bureau", "bureau_balance")
     split_features = {"bureau": range(10, 17)}
 
+    @classmethod
+    def prepare(cls, inputs: Inputs, folder: str) -> tuple[DataFrame, dict[str, list[str]]]:
+        fit_bureau_encoder(inputs["bureau"]).save(inputs.spark, f"{folder}/encoder")
+        return super().prepare(inputs, folder)
+
     @classmethod
     def roll_up(cls, inputs: Inputs, folder: str) -> DataFrame:
-        credits, months = inputs.tables(["bureau", "bureau_balance"]).values()
-        encoder = fit_bureau_encoder(credits)
-        encoder.save(inputs.spark, f"{folder}/encoder")
-        return roll_up_bureau(credits, months, encoder)
+        encoder = CategoryEncoder.load(inputs.spark, f"{folder}/encoder")
+        return roll_up_bureau(inputs["bureau"], inputs["bureau_balance"], encoder)
 
 
 class CardScorer(HistoryScorer):
@@ -72,6 +85,7 @@ class CardScorer(HistoryScorer):
 
     name = "card"
     outputs = ("ccb",)
+    tables = ("application_train", "credit_card_balance")
     split_features = {"ccb": range(5, 15)}
 
     @classmethod
@@ -84,6 +98,7 @@ class PosScorer(HistoryScorer):
 
     name = "pos"
     outputs = ("pcb",)
+    tables = ("application_train", "pos_cash_balance")
     split_features = {"pcb": range(2, 5)}
 
     @classmethod
@@ -96,6 +111,7 @@ class InstallmentScorer(HistoryScorer):
 
     name = "installment"
     outputs = ("ins_pmt",)
+    tables = ("application_train", "installments_payments")
     split_features = {"ins_pmt": range(2, 3)}
 
     @classmethod

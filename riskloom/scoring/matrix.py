@@ -5,15 +5,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.concurrency import run_together
 from riskloom.functions.literals import number, quoted
 from riskloom.functions.numbers import finite_or_zero
 from riskloom.operators.frames import aggregate, derive, stack
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.schemas import APPLICANT, TableSchema
-from riskloom.storage.files import exists, read_json, write_json
+from riskloom.storage.files import exists, newest_version, read_json
 from riskloom.storage.sinks import write_csv
-from riskloom.storage.workspace import checkpointed
 
 NEUTRAL_SCORE = 0.5
 FORM_SCORES = ("doc", "realty", "app")
@@ -39,23 +37,17 @@ def with_defaults(scores: DataFrame, defaults: Mapping[str, float]) -> DataFrame
     return derive(scores, **filled)
 
 
-def write_matrix(scores: DataFrame, defaults: Mapping[str, float], path: str) -> DataFrame:
-    """Apply the defaults and write the matrix as headed CSV in place of the last one.
-
-    Returns the matrix, computed once, for further use.
-    """
-    own = checkpointed(scores.select(APPLICANT, *defaults))
-    matrix = with_defaults(own, defaults)
+def write_matrix(scores: DataFrame, defaults: Mapping[str, float], path: str) -> None:
+    """Apply the defaults and write the matrix as headed CSV in place of the last one. The scores are read twice."""
+    own = scores.select(APPLICANT, *defaults)
     absent = aggregate(own, [], **{name: f"count_if({quoted(name)} IS NULL)" for name in defaults})
-    _, counts = run_together(own.sparkSession, lambda: write_csv(matrix, path), absent.first)
-    write_json(own.sparkSession, f"{path}/{_DEFAULT_COUNTS}", counts.asDict())
-    return matrix
+    write_csv(with_defaults(own, defaults), path, notes={_DEFAULT_COUNTS: absent.first().asDict()})
 
 
 def read_matrix(spark: SparkSession, path: str, scores: Sequence[str] = SCORES) -> DataFrame:
     """Read a stored matrix with declared types; fails if a score column is absent."""
     types = {APPLICANT: "bigint", **dict.fromkeys(scores, "double")}
-    return read_csv(spark, path, TableSchema("score_matrix", types, optional=(APPLICANT,)))
+    return read_csv(spark, newest_version(spark, path), TableSchema("score_matrix", types, optional=(APPLICANT,)))
 
 
 def audit_matrix(spark: SparkSession, path: str, scores: Sequence[str] = SCORES) -> DataFrame:
@@ -63,7 +55,7 @@ def audit_matrix(spark: SparkSession, path: str, scores: Sequence[str] = SCORES)
 
     ``defaulted_rows`` is null for a matrix that :func:`write_matrix` did not write.
     """
-    counts_path = f"{path}/{_DEFAULT_COUNTS}"
+    counts_path = f"{newest_version(spark, path)}/{_DEFAULT_COUNTS}"
     defaulted = read_json(spark, counts_path) if exists(spark, counts_path) else {}
     figures = {
         name: "named_struct('present', count({0}), 'low', min({0}), 'high', max({0}))".format(quoted(name))

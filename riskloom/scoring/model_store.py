@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from riskloom.concurrency import run_together
 from riskloom.models.search import FULL_SEARCH, SearchBudget
 from riskloom.scoring.scorer import Scorer
 from riskloom.sources.inputs import Inputs
@@ -18,6 +19,10 @@ log = logging.getLogger(__name__)
 AnyScorer = TypeVar("AnyScorer", bound=Scorer)
 
 
+def _origin(kind: type[Scorer], inputs: Inputs, budget: SearchBudget) -> dict:
+    return {"budget": repr(budget), "inputs": {table: inputs.checksum(table) for table in kind.tables}}
+
+
 class ModelStore:
     """Saves every model as a new version, which becomes current only once it is complete.
 
@@ -33,19 +38,28 @@ class ModelStore:
         """Whether a finished model of that name is saved."""
         return Journal(self.spark, f"{self.folder}/{name}").latest is not None
 
+    def current(self, name: str) -> dict:
+        """The record of a model's current version: its ``version``, and what it was made from."""
+        record = Journal(self.spark, f"{self.folder}/{name}").latest
+        if record is None:
+            raise FileNotFoundError(f"{self.folder} has no saved model named {name}")
+        return record
+
     def locate(self, name: str, version: str | None = None) -> str:
         """The folder of a saved model: of that version, or else of the current one."""
-        current = Journal(self.spark, f"{self.folder}/{name}").latest
-        if current is None:
-            raise FileNotFoundError(f"{self.folder} has no saved model named {name}")
+        current = self.current(name)
         return f"{self.folder}/{name}/{version or current['version']}"
 
     @contextmanager
-    def saving(self, name: str) -> Iterator[str]:
-        """Give a new folder to write a model to, and make it current if the block succeeds."""
+    def saving(self, name: str, origin: dict | None = None) -> Iterator[str]:
+        """Give a new folder to write a model to. If the block succeeds, it becomes current, with ``origin`` noted."""
         version = uuid4().hex
         yield f"{self.folder}/{name}/{version}"
-        Journal(self.spark, f"{self.folder}/{name}").record({"version": version})
+        Journal(self.spark, f"{self.folder}/{name}").record({"version": version} | (origin or {}))
+
+    def is_up_to_date(self, kind: type[Scorer], inputs: Inputs, budget: SearchBudget) -> bool:
+        """Whether a scorer is saved, and was trained on these very rows with this budget."""
+        return self.has(kind.name) and _origin(kind, inputs, budget).items() <= self.current(kind.name).items()
 
     def load(self, kind: type[AnyScorer], version: str | None = None) -> AnyScorer:
         """Read a saved scorer. A version never changes, so the one that was read last is not read again."""
@@ -57,8 +71,13 @@ class ModelStore:
     def train(self, kind: type[AnyScorer], inputs: Inputs, budget: SearchBudget = FULL_SEARCH) -> AnyScorer:
         """Train one scorer, save it under its name, and return it as reloaded. Others stay untouched."""
         log.info("training the %s scorer", kind.name)
-        with self.saving(kind.name) as folder:
-            kind.train(inputs, folder, budget)
+        origin = {}
+        with self.saving(kind.name, origin) as folder:
+            run_together(
+                self.spark,
+                lambda: kind.train(inputs, folder, budget),
+                lambda: origin.update(_origin(kind, inputs, budget)),
+            )
         return self.load(kind)
 
 

@@ -3,26 +3,28 @@
 import logging
 from copy import copy
 from dataclasses import asdict
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.concurrency import run_together
 from riskloom.features.previous import REFUSED, encode_previous, fit_previous_encoder, refusal_inputs
 from riskloom.functions.literals import number, quoted
 from riskloom.models.logistic import Logistic
 from riskloom.models.search import SearchBudget
+from riskloom.operators.encoding import CategoryEncoder
 from riskloom.operators.frames import aggregate, stack
+from riskloom.operators.joins import restrict
 from riskloom.operators.metrics import squared_error
 from riskloom.scoring.scorer import Scorer
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import APPLICANT
 from riskloom.storage.files import read_json, write_json
-from riskloom.storage.sinks import write_table
+from riskloom.storage.workspace import stored
 
 log = logging.getLogger(__name__)
 
-# The 0/1 predictions settle long before the weights do, and each further iteration is a pass over the rows.
+# The 0/1 predictions settle before the weights do, and each further step is a pass over the rows.
 PREDICTION_TOLERANCE = 1e-5
 
 
@@ -31,58 +33,82 @@ def fit_refusal_model(features: DataFrame) -> Logistic:
     return Logistic.fit(features, refusal_inputs(features), REFUSED, tolerance=PREDICTION_TOLERANCE)
 
 
+def prediction_error(model: Logistic, features: DataFrame) -> float | None:
+    """Log and return the mean squared error of the 0/1 predictions on the labelled rows, which is their error rate."""
+    mse = squared_error(model.predict(features), REFUSED, "predicted").first().mse
+    log.info("mean squared error of the refusal predictions: %s", mse)
+    return mse
+
+
 class RefusalScorer(Scorer):
     """Scores an applicant by the share of their earlier applications that the model predicts as refused.
 
-    Like the other histories, the applications are those known at training, so their ``shares`` are saved too.
-    ``mse`` is the squared error of those 0/1 predictions on the labelled rows, which is their error rate.
-    It flatters the model: the reject reason is a feature, and nearly gives a refusal away.
+    In a run it predicts from the table as it is then, with the saved encoder and weights. Loaded without
+    inputs it knows the applications that it was trained on. ``mse`` is its error on those, and flatters the
+    model: the reject reason is a feature, and nearly gives a refusal away.
     """
 
     name = "previous_application"
     outputs = ("prev_app",)
+    tables = ("previous_application",)
     reads_form = False
+    follows_inputs = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         saved = read_json(spark, f"{folder}/refusal.json")
         self.model = Logistic(**saved["model"])
         self.mse = saved["mse"]
-        self.shares = spark.read.parquet(f"{folder}/shares")
+        self.encoder = CategoryEncoder.load(spark, f"{folder}/encoder")
+        self.earlier = self._trained_on = spark.read.parquet(f"{folder}/features")
 
     @classmethod
     def train(cls, inputs: Inputs, folder: str, budget: SearchBudget) -> None:
         previous = inputs["previous_application"]
         encoder = fit_previous_encoder(previous)
         encoder.save(inputs.spark, f"{folder}/encoder")
-        features = write_table(encode_previous(previous, encoder), f"{folder}/features")
-
+        features = stored(encode_previous(previous, encoder), f"{folder}/features")
         model = fit_refusal_model(features)
-        predicted = model.predict(features)
-        shares = aggregate(predicted, [APPLICANT], earlier_count="count(*)", prev_app="avg(predicted)")
-        _, error = run_together(
-            inputs.spark,
-            lambda: write_table(shares, f"{folder}/shares"),
-            squared_error(predicted, REFUSED, "predicted").first,
-        )
-        log.info("mean squared error of the refusal predictions: %s", error.mse)
-        write_json(inputs.spark, f"{folder}/refusal.json", {"model": asdict(model), "mse": error.mse})
-
-    def narrowed_to(self, ids: DataFrame) -> Self:
-        narrowed = copy(self)
-        narrowed.shares = self.shares.join(ids, APPLICANT, "left_semi")
-        return narrowed
+        saved = {"model": asdict(model), "mse": prediction_error(model, features)}
+        write_json(inputs.spark, f"{folder}/refusal.json", saved)
+
+    @property
+    def has_learned(self) -> bool:
+        return self.mse is not None
+
+    @cached_property
+    def features(self) -> DataFrame:
+        """Per applicant, the ``earlier_count`` of their applications and the share ``prev_app``."""
+        predicted = self.model.predict(self.earlier)
+        return aggregate(predicted, [APPLICANT], earlier_count="count(*)", prev_app="avg(predicted)")
+
+    def with_features(self, features: DataFrame) -> Self:
+        """The scorer with these rows in place of its :attr:`features`."""
+        changed = copy(self)
+        changed.features = features
+        return changed
+
+    def _reading(self, earlier: DataFrame) -> Self:
+        changed = copy(self)
+        changed.earlier = earlier
+        vars(changed).pop("features", None)
+        return changed
+
+    def refreshed(self, inputs: Inputs) -> Self:
+        return self._reading(encode_previous(inputs["previous_application"], self.encoder))
+
+    def narrowed_to(self, ids: DataFrame, size: int) -> Self:
+        return self._reading(restrict(self.earlier, ids, size))
 
     def predict(self, applicants: DataFrame) -> DataFrame:
-        return applicants.join(self.shares.drop("earlier_count"), APPLICANT, "left")
+        return applicants.join(self.features.drop("earlier_count"), APPLICANT, "left")
 
     def feature_effects(self, applications: DataFrame, output: str) -> DataFrame:
-        """How far each feature lifts the log-odds of the applicant's earlier applications above the average one's."""
+        """How far each feature lifts the log-odds of the applicant's earlier applications above the training mean."""
         means = {name: f"avg({term})" for name, term in self.model.terms().items()}
         if not means:
             return super().feature_effects(applications, output)
-        features = self.spark.read.parquet(f"{self.folder}/features")
-        usual = aggregate(features, [], **means).first()
-        own = aggregate(features, [APPLICANT], **means).join(applications, APPLICANT, "left_semi")
+        usual = aggregate(self._trained_on, [], **means).first()
+        own = aggregate(self.earlier, [APPLICANT], **means).join(applications, APPLICANT, "left_semi")
         lifts = {name: {"effect": f"{quoted(name)} - {number(usual[name])}"} for name in means}
         return stack(own, [APPLICANT], "feature", lifts)

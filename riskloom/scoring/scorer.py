@@ -7,9 +7,10 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.search import SearchBudget
+from riskloom.operators.joins import restrict
 from riskloom.scoring.matrix import NEUTRAL_SCORE, with_defaults
 from riskloom.sources.inputs import Inputs
-from riskloom.sources.schemas import APPLICANT
+from riskloom.sources.schemas import APPLICANT, MODEL_INPUTS
 
 
 class Scorer(ABC):
@@ -26,6 +27,12 @@ class Scorer(ABC):
     outputs: ClassVar[tuple[str, ...]]
     """The names of its score columns."""
 
+    tables: ClassVar[tuple[str, ...]] = tuple(table for table in MODEL_INPUTS if table != "application_test")
+    """The inputs that it learns from. A saved scorer is out of date once one of them has changed."""
+
+    follows_inputs: ClassVar[bool] = False
+    """Whether a run always gives it the current history, or lets it score from the one that it was saved with."""
+
     reads_form: ClassVar[bool] = True
     """Whether it needs an applicant's application form, or only the id."""
 
@@ -49,19 +56,32 @@ class Scorer(ABC):
         """:meth:`predict`, with the default where there is no answer."""
         return with_defaults(self.predict(applicants), dict.fromkeys(self.outputs, self.default))
 
-    def narrowed_to(self, ids: DataFrame) -> Self:
-        """The scorer for just these applicants, so that a small batch does not shuffle everyone's stored rows."""
+    @property
+    def has_learned(self) -> bool:
+        """Whether there were rows to train on."""
+        return True
+
+    def refreshed(self, inputs: Inputs) -> Self:
+        """The scorer with its history read anew from the inputs. Nothing that it has learned changes."""
+        return self
+
+    def narrowed_to(self, ids: DataFrame, size: int) -> Self:
+        """The scorer for just these ``size`` applicants, so that a small batch does not shuffle everyone's rows."""
         return self
 
-    def score_ids(self, ids: Iterable[int | str], applications: DataFrame | None = None) -> DataFrame:
-        """Score a list of ids. A scorer that reads the form needs ``applications``, and skips unknown ids."""
-        if self.reads_form and applications is None:
-            raise ValueError(f"the scorer {self.name} needs the applications of these ids")
-        wanted = self.spark.createDataFrame([(key,) for key in set(map(int, ids))], f"{APPLICANT} bigint")
-        # No larger than the list that the caller already holds in memory.
-        listed = wanted.hint("broadcast")
-        applicants = applications.join(listed, APPLICANT, "left_semi") if self.reads_form else wanted
-        return self.narrowed_to(listed).score(applicants).select(APPLICANT, *self.outputs)
+    def score_ids(self, ids: Iterable[int | str] | None = None, applications: DataFrame | None = None) -> DataFrame:
+        """Score a list of ids, or with None everyone in ``applications``. An empty list scores nobody.
+
+        A scorer that reads the form always needs ``applications``, and skips unknown ids.
+        """
+        if applications is None and (self.reads_form or ids is None):
+            raise ValueError(f"the scorer {self.name} needs the applications to score")
+        if ids is None:
+            return self.score(applications).select(APPLICANT, *self.outputs)
+        wanted = [(key,) for key in set(map(int, ids))]
+        listed = self.spark.createDataFrame(wanted, f"{APPLICANT} bigint")
+        applicants = restrict(applications, listed, len(wanted)) if self.reads_form else listed
+        return self.narrowed_to(listed, len(wanted)).score(applicants).select(APPLICANT, *self.outputs)
 
     def feature_effects(self, applications: DataFrame, output: str) -> DataFrame:
         """Per applicant and ``feature``, its ``effect`` on one score; no rows if the scorer cannot tell."""

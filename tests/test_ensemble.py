@@ -116,6 +116,19 @@ def test_a_stopped_run_keeps_its_finished_scorers(spark, odd_dir, tmp_path, monk
     assert (submission.target.min(), submission.target.max(), submission.target.isna().sum()) == (0, 1, 0)
 
 
+def test_a_new_run_retrains_the_scorers_whose_rows_or_budget_have_changed(spark, small_dir, trained, model_dir):
+    run = Run.at(spark, small_dir, model_dir, budget=trained.budget, scorers=[CardScorer, PosScorer])
+
+    def retrained(run: Run) -> list[bool]:
+        before = run.load_scorers()
+        return [old.folder != new.folder for old, new in zip(before, run.update_scorers())]
+
+    assert retrained(run) == [False, False]
+    corrected = run.replacing(pos_cash_balance=run.inputs["pos_cash_balance"].fillna(0, ["sk_dpd"]))
+    assert retrained(corrected) == [False, True]
+    assert retrained(replace(corrected, budget=NO_SEARCH)) == [True, True]
+
+
 def test_faulty_inputs_stop_the_run_before_any_training(spark, tmp_path):
     rows = odd_rows(seed=2)
     data_dir = write_tables(tmp_path / "data", **rows | {"application_test": rows["application_test"] * 2})

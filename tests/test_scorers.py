@@ -71,6 +71,7 @@ def test_a_score_does_not_depend_on_who_else_is_scored(trained, kind):
     ids = [row[0] for row in everyone[:6]]
     assert rows_of(scorer.score_ids([*ids, *map(str, ids)], applications)) == everyone[:6]
     assert scorer.score_ids([], applications).count() == 0
+    assert rows_of(trained.score_ids(kind)) == everyone
 
 
 def test_an_unknown_id_is_neutral_for_a_history_and_skipped_by_the_form(trained):

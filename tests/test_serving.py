@@ -10,6 +10,7 @@ from riskloom.plans.explanations import NO_HISTORY, score_explanations
 from riskloom.plans.requests import score_requested_applicants
 from riskloom.scoring.ensemble import Ensemble, score_matrix
 from riskloom.scoring.matrix import FORM_SCORES, HISTORY_SCORES, SCORES
+from riskloom.scoring.model_store import ModelStore
 from riskloom.scoring.refusal import RefusalScorer
 from riskloom.sources.schemas import OUTSIDE_RATINGS
 from tests.comparing import by_applicant, run_sql
@@ -47,6 +48,19 @@ def test_requests_get_the_scores_of_a_whole_run(spark, small_dir, trained, ensem
         assert all(row[name] == histories[name][row.sk_id_curr] for name in HISTORY_SCORES)
 
 
+def test_a_real_half_counts_towards_the_usual_score_and_an_absent_history_does_not(spark, trained, tmp_path):
+    scores = spark.createDataFrame(
+        [(1, 1, 0.5), (2, 0, 0.0), (3, 0, 0.1), (4, 1, None)], "sk_id_curr bigint, target int, prev_app double"
+    )
+    fitted = Ensemble.fit(ModelStore(spark, str(tmp_path)), [trained.load_scorer(RefusalScorer)], scores)
+    assert fitted.usual_scores == {"prev_app": pytest.approx(0.2)}
+
+
+def test_the_saved_usual_share_is_the_mean_of_all_real_shares(trained, ensemble):
+    shares = by_applicant(trained.load_scorer(RefusalScorer).features.join(trained.inputs.labels(), "sk_id_curr"))
+    assert (shares.prev_app == 0.5).any() and ensemble.usual_scores["prev_app"] == pytest.approx(shares.prev_app.mean())
+
+
 def test_reasons_are_the_scores_whose_usual_value_would_help_most(spark, small_dir, trained, ensemble):
     reasons = by_applicant(score_explanations(spark, small_dir, trained.models.folder))
     scored = by_applicant(ensemble.score(trained.applications("actual")))
