@@ -1,96 +1,105 @@
 """Bureau tables that follow new, late and corrected reports."""
 
+import logging
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.bureau import fit_bureau_encoder, roll_up_bureau
-from riskloom.functions.literals import quoted, text
-from riskloom.incremental.loads import DEFAULT_CUTOFF, Load, quarterly_loads
+from riskloom.functions.literals import quoted
+from riskloom.incremental.loads import (
+    DEFAULT_CUTOFF,
+    DailyChecksums,
+    Load,
+    changed_days,
+    daily_checksums,
+    on_days,
+    quarterly_loads,
+)
 from riskloom.operators.encoding import CategoryEncoder
 from riskloom.operators.frames import aggregate, derive, project, with_first
-from riskloom.operators.joins import lookup
+from riskloom.operators.joins import restrict
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import APPLICANT, ARRIVAL, CREDIT
 from riskloom.storage.table_store import TableStore
 from riskloom.storage.workspace import checkpointed, run_folder
 
-MAX_BROADCAST_CREDITS = 2_000_000
+log = logging.getLogger(__name__)
 
 # What decides between two reports of a credit, before the remaining columns in table order.
 RECENCY = (ARRIVAL, "days_credit_update")
 
 
 def store_first_features(store: TableStore, credits: DataFrame, months: DataFrame, load: Load) -> None:
-    """Store the ``features`` of the first load with their encoder, unless the store has features already."""
-    if store.has_table("features"):
-        return
-    with store.loading(load.name):
-        encoder = fit_bureau_encoder(load.of(credits))
-        encoder.save(store.spark, f"{store.folder}/encoder")
-        features = roll_up_bureau(load.of(credits), load.of(months), encoder)
-        store.upsert("features", derive(features, action="'insert'", changed_by=text(load.name)), [APPLICANT])
-
+    """Store the ``features`` of the first load with their encoder, unless they are stored for these very rows.
 
-def applicants_concerned(credits: DataFrame, months: DataFrame, load: Load) -> DataFrame:
-    """The applicants who have a new credit in the load, or a new month of one of their credits."""
-    newly_rated = load.of(months).select(CREDIT).distinct()
-    their_owners = lookup(credits, newly_rated, [CREDIT], "left_semi").select(APPLICANT)
-    return load.of(credits).select(APPLICANT).union(their_owners).distinct()
+    The codes come from that load, so if it has changed, all features are built anew.
+    """
+    credits, months = load.of(credits), load.of(months)
+    days, merged = daily_checksums(credits, months), store.mark_of("first")
+    if merged is not None:
+        if merged["days"] == days:
+            return
+        log.warning("the bureau rows of the load %s have changed, so codes and features are built anew", load.name)
+    mark = {"days": days, "encoder": f"encoders/{uuid4().hex}"}
+    with store.loading("first", mark, afresh=True):
+        encoder = fit_bureau_encoder(credits)
+        encoder.save(store.spark, f"{store.folder}/{mark['encoder']}")
+        store.upsert("features", derive(roll_up_bureau(credits, months, encoder), action="'keep'"), [APPLICANT])
 
 
 def refresh_features(store: TableStore, credits: DataFrame, months: DataFrame, load: Load) -> None:
-    """Recompute and upsert the features of the applicants that a load concerns.
+    """Recompute and upsert the features of the applicants with a credit or month on a load's changed days.
 
     A credit's status is a mean over all its months, so these applicants are recomputed from all their
     rows. The stored encoder is kept, since the models were trained on its codes.
     """
-    if store.has_load(load.name):
+    offered = daily_checksums(load.of(credits), load.of(months))
+    if not (days := changed_days(store.mark_of(load.name), offered)):
         return
-    so_far = Load(end=load.end)
-    credits, months = so_far.of(credits), so_far.of(months)
-    own_credits = checkpointed(lookup(credits, applicants_concerned(credits, months, load), [APPLICANT], "left_semi"))
-    # Beyond this many credits, aggregating all months costs less than shuffling them to pick some.
-    if own_credits.count() <= MAX_BROADCAST_CREDITS:
-        months = months.join(own_credits.select(CREDIT).distinct().hint("broadcast"), CREDIT, "left_semi")
-    features = roll_up_bureau(own_credits, months, CategoryEncoder.load(store.spark, f"{store.folder}/encoder"))
-
-    stored = project(store.read("features"), [APPLICANT], action="'update'")
-    changes = derive(
-        features.join(stored, APPLICANT, "left"), action="coalesce(action, 'insert')", changed_by=text(load.name)
-    )
-    with store.loading(load.name):
-        store.upsert("features", changes, [APPLICANT])
+    newly_rated = checkpointed(on_days(load.of(months), days).select(CREDIT).distinct())
+    touched = on_days(load.of(credits), days).union(restrict(credits, newly_rated))
+    concerned = checkpointed(touched.select(APPLICANT).distinct())
+    own_credits = checkpointed(restrict(credits, concerned))
+    own_months = restrict(months, own_credits.select(CREDIT).distinct())
+    encoder = CategoryEncoder.load(store.spark, f"{store.folder}/{store.mark_of('first')['encoder']}")
+
+    known = project(store.read("features", only=concerned), [APPLICANT, "action"])
+    features = roll_up_bureau(own_credits, own_months, encoder).join(known, APPLICANT, "left")
+    with store.loading(load.name, offered):
+        store.upsert("features", derive(features, action="IF(action != 'insert', 'update', 'insert')"), [APPLICANT])
 
 
 def bureau_features_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Update stored bureau features when new credits and late statuses arrive, for only the applicants concerned."""
+    """Update stored bureau features when new credits and late statuses arrive, for only the applicants concerned.
+
+    ``action`` says what the rows from the cut-off on did to the features of the rows before it.
+    """
     store = TableStore(spark, f"{run_folder(spark, output_dir)}/bureau_refresh")
     credits, months = Inputs(spark, data_dir).tables(["bureau", "bureau_balance"]).values()
-    new = Load(start=cutoff)
     store_first_features(store, credits, months, Load(end=cutoff))
-    refresh_features(store, credits, months, new)
-
-    stored = derive(store.read("features"), action=f"IF(changed_by = {text(new.name)}, action, 'keep')")
-    return with_first(stored.drop("changed_by"), [APPLICANT, "action"])
+    refresh_features(store, credits, months, Load(start=cutoff))
+    return with_first(store.read("features"), [APPLICANT, "action"])
 
 
-def merge_reports(store: TableStore, load: Load, reports: DataFrame) -> None:
-    """Merge a load into the table ``credits``, in which each credit keeps its one most recent report, whole.
+def merge_reports(store: TableStore, load: Load, offered: DailyChecksums, reports: DataFrame) -> None:
+    """Merge a load's changed days into the table ``credits``, where each credit keeps its most recent report, whole.
 
     Reports have a total order, so neither the order of the loads nor a repeat changes the table.
     """
-    if store.has_load(load.name, load.latest):
+    if (merged := store.mark_of(load.name)) == offered:
         return
     order = [*RECENCY, *(column for column in reports.columns if column not in (CREDIT, *RECENCY))]
     report = f"struct({', '.join(map(quoted, order))})"
-    winners = aggregate(load.of(reports), [CREDIT], report=f"max({report})")
+    winners = aggregate(on_days(reports, changed_days(merged, offered)), [CREDIT], report=f"max({report})")
     if store.has_table("credits"):
-        standing = project(store.read("credits"), [CREDIT], standing=report)
+        winners = checkpointed(winners)
+        standing = project(store.read("credits", only=winners.select(CREDIT)), [CREDIT], standing=report)
         winners = winners.join(standing, CREDIT, "left").where("standing IS NULL OR report > standing")
-    with store.loading(load.name, load.latest):
+    with store.loading(load.name, offered):
         store.upsert("credits", project(winners.select(CREDIT, "report.*"), reports.columns), [CREDIT])
 
 
@@ -98,6 +107,6 @@ def bureau_latest_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     """Maintain one current row per bureau credit from repeated and corrected reports, so that none counts twice."""
     store = TableStore(spark, f"{run_folder(spark, output_dir)}/bureau_latest")
     reports = Inputs(spark, data_dir)["bureau"]
-    for load in quarterly_loads(reports) or [Load()]:
-        merge_reports(store, load, reports)
+    for load, offered in (quarterly_loads(reports) or {Load(): {}}).items():
+        merge_reports(store, load, offered, reports)
     return store.read("credits")

@@ -1,6 +1,7 @@
 """Payment-delay features and scores that are updated from new payments alone.
 
-The store keeps each applicant's sums beside the features. Sums add up, so earlier payments are never read again.
+Beside an applicant's features the store keeps their sums, load by load. Sums add up, so merging a load needs no
+payment of another, and a load that has grown simply replaces its own sums.
 """
 
 from datetime import datetime
@@ -8,78 +9,106 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.features.installments import DELAYS, MEASURES, payment_totals, with_delays
-from riskloom.functions.literals import number, text
-from riskloom.incremental.loads import DEFAULT_CUTOFF, Load, quarterly_loads
+from riskloom.functions.literals import number, quoted, text
+from riskloom.incremental.loads import (
+    DEFAULT_CUTOFF,
+    DailyChecksums,
+    Load,
+    changed_days,
+    daily_checksums,
+    on_days,
+    quarterly_loads,
+)
 from riskloom.models.search import QUICK_SEARCH, SearchBudget
-from riskloom.operators.frames import derive, project
+from riskloom.operators.frames import derive, numeric_columns, project
+from riskloom.operators.joins import restrict
 from riskloom.plans.run import Run
 from riskloom.scoring.history import InstallmentScorer
 from riskloom.scoring.matrix import with_defaults
+from riskloom.scoring.model_store import version_of
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.payment_files import take_in_files
 from riskloom.sources.schemas import APPLICANT, ARRIVAL
 from riskloom.storage.table_store import TableStore
-from riskloom.storage.workspace import run_folder
-
-# What the newer payments did to an applicant's stored row.
-_ACTION = "CASE new_rows WHEN 0 THEN 'keep' WHEN payment_rows THEN 'insert' ELSE 'update' END"
-
-
-def merge_totals(store: TableStore, totals: DataFrame) -> DataFrame:
-    """Within an open load, add the totals of new payments to the table ``delays``; return the changed rows."""
-    return store.upsert("delays", with_delays(store.plus_stored("delays", totals, [APPLICANT])), [APPLICANT])
-
-
-def merge_load(store: TableStore, load: Load, payments: DataFrame) -> None:
-    """Merge a load's payments into the table ``delays``: all of them, or those that came since it was last merged."""
-    if store.has_load(load.name, load.latest):
-        return
-    new = load.of(payments)
-    if (merged := store.merged_up_to(load.name)) is not None:
-        new = new.where(f"{ARRIVAL} > timestamp_micros({merged})")
-    totals = payment_totals(new, load_names=f"array({text(load.name)})", last_received_at=f"max({ARRIVAL})")
-    with store.loading(load.name, load.latest):
-        merge_totals(store, totals)
+from riskloom.storage.workspace import checkpointed, run_folder
+
+# What the load "new" did to the row that an applicant had from the load "old".
+_ACTION = "CASE WHEN by_load['new'] IS NULL THEN 'keep' WHEN by_load['old'] IS NULL THEN 'insert' ELSE 'update' END"
+
+
+def merge_totals(store: TableStore, load: str, totals: DataFrame) -> DataFrame:
+    """Within an open load, set some applicants' totals of that load in the table ``delays``; return their rows."""
+    figures = ", ".join(quoted(name) for name in totals.columns if name != APPLICANT)
+    changed = project(totals, [APPLICANT], by_load=f"map({text(load)}, struct({figures}))")
+    if store.has_table("delays"):
+        changed = checkpointed(changed)
+        stored = store.read("delays", only=changed.select(APPLICANT))
+        others = project(stored, [APPLICANT], others=f"map_filter(by_load, (name, sums) -> name != {text(load)})")
+        both = "coalesce(map_concat(others, by_load), by_load)"
+        changed = project(changed.join(others, APPLICANT, "left"), [APPLICANT], by_load=both)
+    types = dict(totals.dtypes)
+    sums = {
+        name: f"aggregate(map_values(by_load).{quoted(name)}, CAST(0 AS {types[name]}), (sum, more) -> sum + more)"
+        for name in numeric_columns(totals, without=[APPLICANT])
+    }
+    return store.upsert("delays", with_delays(derive(changed, **sums)), [APPLICANT])
+
+
+def payments_to_merge(payments: DataFrame, merged: DailyChecksums | None, offered: DailyChecksums) -> DataFrame:
+    """A load's payments: all if it is new, and otherwise those of the applicants with a payment on a changed day."""
+    if merged is None:
+        return payments
+    concerned = on_days(payments, changed_days(merged, offered)).select(APPLICANT).distinct()
+    return restrict(payments, checkpointed(concerned))
 
 
 def installment_features_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a stored table of payment delays current by merging each quarter's load, without reading earlier ones."""
+    """Keep a stored table of payment delays current by merging each quarter that is new or has changed."""
     store = TableStore(spark, f"{run_folder(spark, output_dir)}/installment_loads")
     payments = Inputs(spark, data_dir)["installments_payments"]
-    for load in quarterly_loads(payments) or [Load()]:
-        merge_load(store, load, payments)
-    stored = derive(store.read("delays"), loads="size(load_names)")
-    return stored.select(APPLICANT, *DELAYS, "payment_rows", "loads", "last_received_at")
+    for load, offered in (quarterly_loads(payments) or {Load(): {}}).items():
+        if (merged := store.mark_of(load.name)) != offered:
+            due = payments_to_merge(load.of(payments), merged, offered)
+            with store.loading(load.name, offered):
+                merge_totals(store, load.name, payment_totals(due, last_received_at=f"max({ARRIVAL})"))
+    return project(
+        store.read("delays"),
+        [APPLICANT, *DELAYS, "payment_rows"],
+        loads="size(by_load)",
+        last_received_at="array_max(map_values(by_load).last_received_at)",
+    )
 
 
 def merge_payment_files(store: TableStore, lines: DataFrame) -> None:
     """Merge the accepted lines of the files that the store has not seen, and record those files with them."""
     with store.loading():
-        accepted = take_in_files(store, lines).drop("file_id", "line_no")
-        merge_totals(store, payment_totals(accepted, new_rows="count(*)"))
+        concerned = take_in_files(store, lines).select(APPLICANT).distinct()
+        merge_totals(store, "new", payment_totals(store.read("payments", only=concerned).select(APPLICANT, *MEASURES)))
 
 
 def payment_files_feature_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold newly delivered payment files into the stored payment-delay features, each file once."""
-    store = TableStore(spark, f"{run_folder(spark, output_dir)}/installment_files")
-    payments, lines = Inputs(spark, data_dir).tables(["installments_payments", "payment_file_lines"]).values()
-    if not store.has_load("history"):
-        with store.loading("history"):
-            merge_totals(store, payment_totals(payments.select(APPLICANT, *MEASURES), new_rows="0L"))
+    store, inputs = TableStore(spark, f"{run_folder(spark, output_dir)}/installment_files"), Inputs(spark, data_dir)
+    payments, lines = inputs.tables(["installments_payments", "payment_file_lines"]).values()
+    if store.mark_of("old") != (offered := inputs.checksum("installments_payments")):
+        with store.loading("old", offered):
+            merge_totals(store, "old", payment_totals(payments.select(APPLICANT, *MEASURES)))
     merge_payment_files(store, lines)
-    return derive(store.read("delays"), action=_ACTION).select(APPLICANT, "action", "new_rows", *DELAYS)
+    merged = derive(store.read("delays"), action=_ACTION, new_rows="coalesce(by_load['new'].payment_rows, 0)")
+    return merged.select(APPLICANT, "action", "new_rows", *DELAYS)
 
 
-def rescore(store: TableStore, scorer: InstallmentScorer, name: str, totals: DataFrame) -> None:
-    """Merge a load's totals, and upsert new ``scores`` for just its applicants, keeping their last as ``old_score``."""
-    if store.has_load(name):
-        return
-    with store.loading(name):
-        predicted = scorer.forest.predict(merge_totals(store, totals), "score")
-        scores = with_defaults(predicted, {"score": scorer.default}).select(APPLICANT, "score")
-        earlier = store.read("scores") if store.has_table("scores") else scores.limit(0)
-        changed = scores.join(project(earlier, [APPLICANT], old_score="score"), APPLICANT, "left")
-        store.upsert("scores", derive(changed, old_score=f"coalesce(old_score, {number(scorer.default)})"), [APPLICANT])
+def rescore(store: TableStore, scorer: InstallmentScorer, load: str, payments: DataFrame) -> None:
+    """Within an open load, merge payments and upsert their applicants' ``scores``, which keep their first value too."""
+    features = merge_totals(store, load, payment_totals(payments))
+    scores = with_defaults(scorer.forest.predict(features, "new_score"), {"new_score": scorer.default})
+    if store.has_table("scores"):
+        earlier = store.read("scores", only=features.select(APPLICANT)).select(APPLICANT, "old_score")
+        first = f"coalesce(old_score, {number(scorer.default)})"
+        scores = derive(scores.join(earlier, APPLICANT, "left"), old_score=first)
+    else:
+        scores = derive(scores, old_score="new_score")
+    store.upsert("scores", scores.select(APPLICANT, "old_score", "new_score"), [APPLICANT])
 
 
 def rescore_changed_applicants(
@@ -89,20 +118,21 @@ def rescore_changed_applicants(
     cutoff: datetime = DEFAULT_CUTOFF,
     budget: SearchBudget = QUICK_SEARCH,
 ) -> DataFrame:
-    """Refresh stored scores with the saved model when newer payments arrive, without retraining."""
+    """Refresh stored scores with the saved model when newer payments arrive, without retraining.
+
+    The model is that of the labels and the payments before the cut-off. Only a change in those fits it anew.
+    """
     store = TableStore(spark, f"{run_folder(spark, output_dir)}/installment_scores")
     run = Run.at(spark, data_dir, output_dir=store.folder, budget=budget, scorers=[InstallmentScorer])
-    payments = run.inputs["installments_payments"]
-    old, new = Load(end=cutoff), Load(start=cutoff)
-
-    [scorer] = run.replacing(installments_payments=old.of(payments)).train_scorers()
-    rescore(store, scorer, "old", payment_totals(old.of(payments), new_rows="0L"))
-    rescore(store, scorer, "new", payment_totals(new.of(payments), new_rows="count(*)"))
-
-    changes = derive(
-        store.read("delays").join(store.read("scores"), APPLICANT),
-        action=_ACTION,
-        old_score="IF(new_rows = 0, score, old_score)",
-        new_score="score",
-    )
+    old, new = (load.of(run.inputs["installments_payments"]) for load in (Load(end=cutoff), Load(start=cutoff)))
+
+    [scorer] = run.replacing(installments_payments=old).update_scorers()
+    if store.mark_of("old") != version_of(scorer):
+        with store.loading("old", version_of(scorer), afresh=True):
+            rescore(store, scorer, "old", old)
+    if (merged := store.mark_of("new")) != (offered := daily_checksums(new)):
+        with store.loading("new", offered):
+            rescore(store, scorer, "new", payments_to_merge(new, merged, offered))
+
+    changes = derive(store.read("delays").join(store.read("scores"), APPLICANT), action=_ACTION)
     return changes.select(APPLICANT, "action", *DELAYS, "old_score", "new_score")

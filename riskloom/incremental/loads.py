@@ -1,33 +1,46 @@
-"""Dividing a table into loads by the time that its rows arrived."""
+"""Dividing a table into loads by the time that its rows arrived, and noticing when a load has changed.
 
+Rows may be added with any arrival time, so no load is ever taken to be complete. A store keeps a checksum for
+each day of what it has merged, and a job works on the days whose checksums differ.
+"""
+
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.dates import utc_quarter
-from riskloom.operators.frames import aggregate, derive
-from riskloom.sources.schemas import ARRIVAL
+from riskloom.functions.checksums import checksum, row_hash
+from riskloom.functions.dates import utc_day
+from riskloom.operators.frames import aggregate, project, union_all
+from riskloom.sources.schemas import ARRIVAL, SchemaError
 
 # Where the refresh jobs divide old rows from new ones, unless they are told otherwise.
 DEFAULT_CUTOFF = datetime(2024, 10, 1, tzinfo=UTC)
 
+# Per UTC day in ISO form, the number of rows that arrived and their checksum.
+DailyChecksums = dict[str, list[int]]
+
+
+class RowsRemoved(RuntimeError):
+    """An input lacks rows that a stored table was built from."""
+
 
 def _label(moment: datetime) -> str:
     return moment.astimezone(UTC).isoformat().removesuffix("T00:00:00+00:00")
 
 
+def _midnight(day: date) -> datetime:
+    return datetime(day.year, day.month, day.day, tzinfo=UTC)
+
+
 @dataclass(frozen=True)
 class Load:
-    """The rows that arrived from ``start`` on and before ``end``. Either side may be open.
-
-    ``latest`` is the last arrival among them, in microseconds since 1970. It shows that a load has grown.
-    """
+    """The rows that arrived from ``start`` on and before ``end``. Either side may be open."""
 
     start: datetime | None = None
     end: datetime | None = None
-    latest: int = 0
 
     @property
     def name(self) -> str:
@@ -43,12 +56,38 @@ class Load:
         return rows
 
 
-def _midnight(day: date) -> datetime:
-    return datetime(day.year, day.month, day.day, tzinfo=UTC)
-
-
-def quarterly_loads(rows: DataFrame) -> list[Load]:
-    """One load for each UTC calendar quarter in which a row arrived, in time order."""
-    quarters = aggregate(derive(rows, start=utc_quarter(ARRIVAL)), ["start"], latest=f"unix_micros(max({ARRIVAL}))")
-    bounds = quarters.selectExpr("start", "add_months(start, 3)", "latest").collect()
-    return [Load(_midnight(start), _midnight(end), latest) for start, end, latest in sorted(bounds)]
+def daily_checksums(*tables: DataFrame) -> DailyChecksums:
+    """What arrived on each day in the tables together. It takes one scan, and shuffles a row per day and task."""
+    hashed = union_all(project(rows, [], day=utc_day(ARRIVAL), hashed=row_hash(rows.columns)) for rows in tables)
+    days = aggregate(hashed, ["day"], rows="count(*)", checksum=checksum("hashed")).collect()
+    if any(day is None for day, *_ in days):
+        raise SchemaError(f"a row without {ARRIVAL} belongs to no load")
+    return {day.isoformat(): figures for day, *figures in sorted(days)}
+
+
+def changed_days(merged: DailyChecksums | None, offered: DailyChecksums) -> list[str]:
+    """The days on which rows were added or altered. Fails if a day has lost rows, since a merge takes none back."""
+    merged = merged or {}
+    if shrunk := [day for day, (rows, _) in merged.items() if day not in offered or offered[day][0] < rows]:
+        raise RowsRemoved(f"rows of {shrunk[0]} are gone from the input; build the table anew in another folder")
+    return [day for day, figures in offered.items() if merged.get(day) != figures]
+
+
+def on_days(rows: DataFrame, days: Iterable[str]) -> DataFrame:
+    """The rows that arrived on the given days."""
+    days = sorted(map(date.fromisoformat, days))
+    if not days:
+        return rows.limit(0)
+    span = Load(_midnight(days[0]), _midnight(days[-1] + timedelta(days=1)))
+    return span.of(rows).where(f"{utc_day(ARRIVAL)} IN ({', '.join(f"DATE'{day}'" for day in days)})")
+
+
+def quarterly_loads(rows: DataFrame) -> dict[Load, DailyChecksums]:
+    """One load for each UTC calendar quarter in which a row arrived, in time order, with its checksums."""
+    loads = {}
+    for day, figures in daily_checksums(rows).items():
+        year, month, _ = map(int, day.split("-"))
+        quarter = 4 * year + (month - 1) // 3
+        start, end = (datetime(number // 4, number % 4 * 3 + 1, 1, tzinfo=UTC) for number in (quarter, quarter + 1))
+        loads.setdefault(Load(start, end), {})[day] = figures
+    return loads

@@ -2,21 +2,22 @@
 
 from collections.abc import Collection
 from datetime import date
+from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import map_together
 from riskloom.features.pos import average_loans, loan_totals, merge_loan_totals
 from riskloom.functions.dates import utc_quarter
-from riskloom.incremental.loads import Load, quarterly_loads
+from riskloom.incremental.loads import DailyChecksums, quarterly_loads
 from riskloom.operators.frames import derive, project
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import ARRIVAL
-from riskloom.storage.files import exists, read_json, write_json
-from riskloom.storage.sinks import write_table
+from riskloom.storage.files import exists, finish_replacing, read_json, replacing, write_json
 from riskloom.storage.workspace import checkpointed, run_folder
 
-_LAST_ARRIVAL = "_last_arrival.json"
+_BUILT_FROM = "_built_from.json"
 
 
 def snapshot_path(folder: str, as_of: date) -> str:
@@ -24,18 +25,22 @@ def snapshot_path(folder: str, as_of: date) -> str:
     return f"{folder}/as_of={as_of}"
 
 
-def _is_current(spark: SparkSession, path: str, quarter: Load) -> bool:
-    """Whether a snapshot is finished and has seen the last arrival of its quarter."""
-    return exists(spark, f"{path}/{_LAST_ARRIVAL}") and read_json(spark, f"{path}/{_LAST_ARRIVAL}") == quarter.latest
+def _is_current(spark: SparkSession, path: str, days: DailyChecksums) -> bool:
+    """Whether a snapshot is finished, and was built from just these rows."""
+    finish_replacing(spark, path)
+    return exists(spark, f"{path}/{_BUILT_FROM}") and read_json(spark, f"{path}/{_BUILT_FROM}") == days
 
 
 def build_snapshots(balances: DataFrame, folder: str, rebuild: Collection[date] = ()) -> DataFrame:
     """Write the snapshots that are unfinished, outdated or listed in ``rebuild``, and return all of them.
 
     The monthly rows are read once, into totals per loan and quarter; each snapshot adds up its quarters.
+    A row counts from its arrival on. So rows that turn up for an earlier quarter outdate that snapshot and every
+    later one, but none before.
     """
     spark = balances.sparkSession
-    quarters = {load.end.date(): load for load in quarterly_loads(balances)}
+    loads = quarterly_loads(balances)
+    quarters = dict(zip((load.end.date() for load in loads), accumulate(loads.values(), or_)))
     paths = {day: snapshot_path(folder, day) for day in quarters}
     totals = loan_totals(derive(balances, quarter=utc_quarter(ARRIVAL)), ["quarter"])
     schema = average_loans(merge_loan_totals(totals)).selectExpr("date(NULL) AS as_of", "*").schema
@@ -46,8 +51,9 @@ def build_snapshots(balances: DataFrame, folder: str, rebuild: Collection[date]
         shared_totals = checkpointed(totals)
 
         def write_snapshot(day: date) -> None:
-            write_table(average_loans(merge_loan_totals(shared_totals.where(f"quarter < DATE'{day}'"))), paths[day])
-            write_json(spark, f"{paths[day]}/{_LAST_ARRIVAL}", quarters[day].latest)
+            with replacing(spark, paths[day]) as draft:
+                average_loans(merge_loan_totals(shared_totals.where(f"quarter < DATE'{day}'"))).write.parquet(draft)
+                write_json(spark, f"{draft}/{_BUILT_FROM}", quarters[day])
 
         map_together(spark, write_snapshot, due)
 

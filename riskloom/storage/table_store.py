@@ -3,26 +3,33 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, NumericType, StructType
+from pyspark.sql.types import StructType
 
 from riskloom.functions.literals import quoted
-from riskloom.operators.frames import derive, project
-from riskloom.operators.joins import lookup
+from riskloom.operators.frames import aggregate, derive, project
+from riskloom.operators.joins import restrict
 from riskloom.storage.files import list_names
 from riskloom.storage.journal import Journal
 
 MAX_PARTS = 16
+KEY_BUCKETS = 256
+
+
+def _bucket(key: Sequence[str]) -> str:
+    return f"int(pmod(xxhash64(string({quoted(key[0])})), {KEY_BUCKETS}))" if key else "0"
 
 
 class TableStore:
     """A folder of tables that change together, one load at a time.
 
     A load writes only its new and changed rows, as one more Parquet part, and reading keeps the
-    newest row of each key. A keyed table is rewritten as one part once it has ``MAX_PARTS`` of them,
-    which bounds the rows per key. Nothing is ever deleted, so a running reader keeps its files.
+    newest row of each key. Once a table has ``MAX_PARTS`` parts its newer ones are rewritten as one,
+    which bounds both the files and the rows per key. Nothing is ever deleted, so a running reader
+    keeps its files.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,38 +41,37 @@ class TableStore:
     def _committed(self) -> dict:
         return deepcopy(self._journal.latest) or {"loads": {}, "tables": {}}
 
-    def merged_up_to(self, name: str) -> int | None:
-        """The ``sequence`` with which a load of that name was last merged, if ever."""
-        return self._state["loads"].get(name)
-
-    def has_load(self, name: str, sequence: int = 0) -> bool:
-        """Whether that load is merged. A load that grows, such as a stream, counts its progress in ``sequence``."""
-        merged = self.merged_up_to(name)
-        return merged is not None and merged >= sequence
+    def mark_of(self, load: str) -> Any:
+        """The mark with which a load of that name was last merged; None if it never was."""
+        return self._state["loads"].get(load)
 
     def has_table(self, table: str) -> bool:
         """Whether any load has written the table."""
         return table in self._state["tables"]
 
     @contextmanager
-    def loading(self, name: str | None = None, sequence: int = 0) -> Iterator[None]:
-        """Show the writes inside the block to other readers together, or not at all if it fails."""
+    def loading(self, name: str | None = None, mark: Any = True, afresh: bool = False) -> Iterator[None]:
+        """Show the writes inside the block to other readers together, or not at all if it fails.
+
+        ``mark`` is a JSON value that says what was merged, such as a checksum or a batch number.
+        ``afresh`` lets the load replace all tables and earlier loads.
+        """
         try:
+            if afresh:
+                self._state = {"loads": {}, "tables": {}}
             yield
             if name is not None:
-                self._state["loads"][name] = sequence
+                self._state["loads"][name] = mark
             self._journal.record(self._state)
         finally:
             self._state = self._committed()
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert or replace rows, which must be unique in ``key``, and return them as stored."""
-        parts = self._state["tables"][table]["parts"] if self.has_table(table) else []
-        if key and len(parts) >= MAX_PARTS:
-            parts = [self._write_part(table, self.read(table), 0)]
-        parts = [*parts, self._write_part(table, rows, len(parts))]
+        parts = self._compacted_parts(table) if self.has_table(table) else []
+        parts = [*parts, self._write_part(table, rows, key, len(parts), loads=1)]
         self._state["tables"][table] = {"key": list(key), "schema": rows.schema.jsonValue(), "parts": parts}
-        return self._scan(table, parts[-1:]).drop("_part")
+        return self._newest(table, parts[-1:])
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without a key, and return them as stored."""
@@ -74,50 +80,55 @@ class TableStore:
     def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
         """The table's current rows, including those written so far in an open load.
 
-        ``only`` holds distinct values of some key columns, and restricts the rows before they are shuffled.
+        ``only`` holds distinct values of some columns, and should be cheap to evaluate twice. It restricts the
+        rows before they are shuffled; parts are sorted by a bucket of their first key, so few keys also skip pages.
         """
         if not self.has_table(table):
             raise FileNotFoundError(f"{self.folder} has no table {table}")
-        entry = self._state["tables"][table]
-        rows = self._scan(table, entry["parts"])
-        if only is not None:
-            rows = lookup(rows, only, only.columns, "left_semi")
-        if entry["key"] and len(entry["parts"]) > 1:
-            age = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, entry['key']))} ORDER BY _part DESC)"
-            rows = derive(rows, _age=age).where("_age = 1")
-        return rows.drop("_part", "_age")
+        return self._newest(table, self._state["tables"][table]["parts"], only)
 
-    def plus_stored(self, table: str, totals: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Combine new totals with their stored rows: numbers add up, arrays unite, and otherwise the greater stays."""
+    def plus_stored(self, table: str, counts: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add to new counts, which should be cheap to evaluate again, those that are stored for the same keys."""
         if not self.has_table(table):
-            return totals
-        values = [name for name in totals.columns if name not in key]
-
-        def merged(name: str) -> str:
-            new, old, kind = quoted(name), f"_stored.{quoted(name)}", totals.schema[name].dataType
-            if isinstance(kind, NumericType):
-                return f"{new} + coalesce({old}, 0)"
-            if isinstance(kind, ArrayType):
-                return f"array_union({new}, coalesce({old}, array()))"
-            return f"greatest({new}, {old})"
-
-        stored = project(self.read(table), key, _stored=f"struct({', '.join(map(quoted, values))})")
-        return project(totals.join(stored, list(key), "left"), key, **{name: merged(name) for name in values})
+            return counts
+        sums = {name: f"sum({quoted(name)})" for name in counts.columns if name not in key}
+        return aggregate(counts.unionByName(self.read(table, only=project(counts, key))), key, **sums)
 
     def unused_parts(self) -> list[str]:
         """Folders left by rewrites and stopped loads, which the operator may clear between loads."""
         return [
-            f"{self.folder}/{table}/{part}"
+            f"{self.folder}/{table}/{name}"
             for table, entry in self._state["tables"].items()
-            for part in list_names(self.spark, f"{self.folder}/{table}")
-            if part not in entry["parts"]
+            for name in list_names(self.spark, f"{self.folder}/{table}")
+            if all(part["name"] != name for part in entry["parts"])
         ]
 
-    def _write_part(self, table: str, rows: DataFrame, position: int) -> str:
-        part = uuid4().hex
-        derive(rows, _part=str(position)).write.parquet(f"{self.folder}/{table}/{part}")
-        return part
-
-    def _scan(self, table: str, parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._state["tables"][table]["schema"]).add("_part", "integer")
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{table}/{part}" for part in parts))
+    def _compacted_parts(self, table: str) -> list[dict]:
+        """An old part is rewritten only when the newer ones hold as many loads, so a row is rewritten rarely."""
+        key, parts = self._state["tables"][table]["key"], self._state["tables"][table]["parts"]
+        if len(parts) < MAX_PARTS:
+            return parts
+        loads = [part["loads"] for part in parts]
+        first = next((at for at in range(len(parts)) if loads[at] <= sum(loads[at + 1 :])), len(parts) - 2)
+        merged = self._write_part(table, self._newest(table, parts[first:]), key, first, sum(loads[first:]))
+        return [*parts[:first], merged]
+
+    def _write_part(self, table: str, rows: DataFrame, key: Sequence[str], position: int, loads: int) -> dict:
+        name, laid_out = uuid4().hex, derive(rows, _part=str(position), _bucket=_bucket(key))
+        (laid_out.sortWithinPartitions("_bucket") if key else laid_out).write.parquet(f"{self.folder}/{table}/{name}")
+        return {"name": name, "loads": loads}
+
+    def _newest(self, table: str, parts: Sequence[dict], only: DataFrame | None = None) -> DataFrame:
+        key, schema = self._state["tables"][table]["key"], self._state["tables"][table]["schema"]
+        schema = StructType.fromJson(schema).add("_part", "integer").add("_bucket", "integer")
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{table}/{part['name']}" for part in parts))
+        if only is not None:
+            by_bucket = key[:1] if key and key[0] in only.columns else []
+            size, buckets = only.selectExpr("count(*)", f"collect_set({_bucket(by_bucket)})").first()
+            if by_bucket and 0 < len(buckets) <= KEY_BUCKETS // 2:
+                rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets))})")
+            rows = restrict(rows, only, size)
+        if key and len(parts) > 1:
+            age = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, key))} ORDER BY _part DESC)"
+            rows = derive(rows, _age=age).where("_age = 1")
+        return rows.drop("_part", "_bucket", "_age")

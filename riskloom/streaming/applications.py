@@ -77,7 +77,7 @@ def stream_application_scoring(
     run = Run.for_scoring(spark, data_dir, model_dir, output_dir, budget)
     store = TableStore(spark, f"{run.output_dir}/application_stream")
     applications = replay(run.inputs, "application_test", store)
-    follow_applications(applications, Ensemble.load(run.models), store).awaitTermination()
+    follow_applications(applications, run.ensemble(), store).awaitTermination()
     return store.read("scores")
 
 

@@ -6,15 +6,18 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.incremental.loads import RowsRemoved
 from riskloom.sources.inputs import Inputs, conform
 from riskloom.sources.schemas import SCHEMAS
-from riskloom.storage.files import count_data_files, is_complete, replacing
+from riskloom.storage.files import is_folder, list_names, replacing
 from riskloom.storage.table_store import TableStore
+from riskloom.storage.workspace import checkpointed
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 _FEED = "stream"
+_REBUILD = "a stream takes nothing back, so build its tables anew in another folder"
 
 
 def read_feed(
@@ -25,21 +28,41 @@ def read_feed(
     return conform(reader.parquet(folder), table)
 
 
+def _note_additions(rows: DataFrame, folder: str, pieces: int, subject: str) -> str:
+    """Add to a folder the rows that it lacks, as one more delivery, and give the pattern of all its deliveries."""
+    spark, pattern = rows.sparkSession, f"{folder}/delivery-*"
+    earlier, size = [name for name in list_names(spark, folder) if name.startswith("delivery-")], rows.count()
+    if earlier:
+        noted = spark.read.schema(rows.schema).parquet(pattern)
+        rows, size = checkpointed(rows.exceptAll(noted)), size - noted.count()
+        if rows.count() != size:
+            raise RowsRemoved(f"{subject} were altered or removed; {_REBUILD}")
+    if size or not earlier:
+        with replacing(spark, f"{folder}/delivery-{len(earlier)}") as draft:
+            rows.write.option("maxRecordsPerFile", ceil(size / pieces)).parquet(draft)
+    return pattern
+
+
 def replay(inputs: Inputs, table: str, store: TableStore, batches: int = REPLAY_BATCHES) -> DataFrame:
     """An input table as a stream of about so many batches, or more if it is very large.
 
-    A Parquet folder is read where it lies, and a later run picks up the files added since. A single
-    file cannot be taken in batches, so it is first cut into several beside the store, once.
+    A Parquet folder, partitioned or not, is read where it lies, and only its listing is kept beside the store.
+    A single file or CSV cannot be taken in batches, so its rows are kept there, in several files. Either way a
+    later run picks up just what was added, and fails if anything that was streamed has changed.
     """
-    spark, rows = inputs.spark, inputs[table]
-    folder = f"{inputs.folder}/{table}.parquet"
-    if not count_data_files(spark, folder):
-        folder = f"{store.folder}/feed/{table}"
-        if not is_complete(spark, folder):
-            with replacing(spark, folder) as draft:
-                rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(draft)
-    files_per_batch = min(ceil(count_data_files(spark, folder) / batches), MAX_FILES_PER_BATCH)
-    return read_feed(spark, folder, table, files_per_batch, rows.schema.toDDL())
+    spark, rows, source = inputs.spark, inputs[table], inputs.parquet_path(table)
+    kept = "files" if source is not None and is_folder(spark, source) else "rows"
+    notes = f"{store.folder}/feed/{table}"
+    if set(list_names(spark, notes)) - {kept}:
+        raise RowsRemoved(f"{table} has changed between a folder and a file; {_REBUILD}")
+    if kept == "files":
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+        _note_additions(listing.select("path", "length"), f"{notes}/{kept}", 1, f"files of {table}")
+    else:
+        source = _note_additions(rows, f"{notes}/{kept}", batches, f"rows of {table}")
+    laid_out = spark.read.parquet(source)
+    files_per_batch = min(ceil(len(laid_out.inputFiles()) / batches), MAX_FILES_PER_BATCH)
+    return read_feed(spark, source, table, files_per_batch, laid_out.schema.toDDL())
 
 
 def write_batches(
@@ -52,7 +75,7 @@ def write_batches(
     """
 
     def load_batch(batch: DataFrame, number: int) -> None:
-        if store.has_load(_FEED, number):
+        if (written := store.mark_of(_FEED)) is not None and number <= written:
             # Its rows must still pass through, or the stream's own state would miss them.
             batch.write.format("noop").mode("append").save()
             return

@@ -10,7 +10,7 @@ from riskloom.sources.inputs import Inputs
 from riskloom.sources.requests import parse_requests
 from riskloom.sources.schemas import APPLICATION_KEY, ARRIVAL
 from riskloom.storage.table_store import TableStore
-from riskloom.storage.workspace import run_folder
+from riskloom.storage.workspace import checkpointed, run_folder
 from riskloom.streaming.feeds import replay, write_batches
 
 _REQUEST_GROUP = ["request_day", "mode"]
@@ -42,6 +42,7 @@ def follow_requests(
     """Keep counts of requests, ids and unknown ids per day and mode in the table ``daily_counts``.
 
     The table ``requests`` has each request once, so a retry counts no second time, however late it comes.
+    An id is unknown if ``applications`` lacks it when the request is taken in.
     """
     applicants = applications.select(*APPLICATION_KEY)
 
@@ -54,8 +55,9 @@ def follow_requests(
             bad_entries="size(bad_entries)",
         )
         if store.has_table("requests"):
-            parsed = parsed.join(store.read("requests"), "request_id", "left_anti")
-        counts = _request_counts(store.append("requests", parsed), applicants)
+            retried = store.read("requests", only=batch.select("request_id").distinct())
+            parsed = parsed.join(retried, "request_id", "left_anti")
+        counts = checkpointed(_request_counts(store.upsert("requests", parsed, ["request_id"]), applicants))
         store.upsert("daily_counts", store.plus_stored("daily_counts", counts, _REQUEST_GROUP), _REQUEST_GROUP)
 
     return write_batches(requests, store, write, every)

@@ -37,7 +37,7 @@ def test_a_history_is_scanned_once_and_aggregated_before_each_shuffle(inputs, na
 
 def test_the_bounds_of_a_load_reach_the_scan(inputs):
     payments = inputs["installments_payments"]
-    plan = plan_of(quarterly_loads(payments)[0].of(payments))
+    plan = plan_of(next(iter(quarterly_loads(payments))).of(payments))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(received_at.*LessThan\(received_at", plan)
 
 

@@ -11,7 +11,7 @@ from riskloom.features.sql import INSTALLMENT_FEATURES
 from riskloom.incremental import sql as incremental_sql
 from riskloom.incremental.bureau import merge_reports, refresh_features, store_first_features
 from riskloom.incremental.installments import rescore_changed_applicants
-from riskloom.incremental.loads import DEFAULT_CUTOFF, Load, quarterly_loads
+from riskloom.incremental.loads import DEFAULT_CUTOFF, Load, daily_checksums, quarterly_loads
 from riskloom.incremental.snapshots import build_snapshots, snapshot_path
 from riskloom.jobs import find_jobs
 from riskloom.scoring.ensemble import Ensemble
@@ -115,26 +115,28 @@ def test_a_quarter_may_grow_between_runs(spark, odd_dir, tmp_path, name, source)
 
 def test_an_older_report_never_replaces_a_newer_one(spark, odd_dir, tmp_path):
     store, reports = TableStore(spark, str(tmp_path)), Inputs(spark, odd_dir)["bureau"]
-    loads = quarterly_loads(reports)
+    loads = list(quarterly_loads(reports))
     for load in [*reversed(loads), Load(end=loads[1].end)]:
-        merge_reports(store, load, reports)
+        merge_reports(store, load, daily_checksums(load.of(reports)), reports)
     assert_same_rows(store.read("credits"), run_sql(incremental_sql.BUREAU_LATEST_UPSERT, odd_dir))
 
 
 @pytest.mark.parametrize("limit", [0, 1_000_000], ids=["many credits", "few credits"])
 def test_refreshes_add_up_and_write_only_the_applicants_concerned(spark, small_dir, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr("riskloom.incremental.bureau.MAX_BROADCAST_CREDITS", limit)
+    monkeypatch.setattr("riskloom.operators.joins.MAX_BROADCAST_KEYS", limit)
     store = TableStore(spark, str(tmp_path))
     tables = Inputs(spark, small_dir).tables(["bureau", "bureau_balance"]).values()
     november = datetime(2024, 11, 1, tzinfo=UTC)
     store_first_features(store, *tables, Load(end=DEFAULT_CUTOFF))
+    first_files = store.read("features").inputFiles()
     refresh_features(store, *tables, Load(DEFAULT_CUTOFF, november))
     refresh_features(store, *tables, Load(november))
 
     expected = run_sql(incremental_sql.BUREAU_FEATURES_REFRESH, small_dir)
-    assert_same_rows(store.read("features").drop("action", "changed_by"), expected.drop_columns("action"))
-    untouched = store.read("features").where(f"changed_by = '{Load(end=DEFAULT_CUTOFF).name}'")
-    assert untouched.count() == expected["action"].to_pylist().count("keep") > 0
+    assert_same_rows(store.read("features"), expected)
+    rewritten = spark.read.parquet(*set(store.read("features").inputFiles()) - set(first_files))
+    untouched = expected.num_rows - rewritten.select("sk_id_curr").distinct().count()
+    assert untouched == expected["action"].to_pylist().count("keep") > 0
 
 
 def test_only_unfinished_and_named_snapshots_are_written_again(spark, odd_dir, tmp_path):
@@ -142,7 +144,7 @@ def test_only_unfinished_and_named_snapshots_are_written_again(spark, odd_dir, t
     build_snapshots(balances, folder)
     before = set(tmp_path.glob("as_of=*/*.parquet"))
     unfinished, named = date(2024, 1, 1), date(2025, 1, 1)
-    Path(snapshot_path(folder, unfinished), "_last_arrival.json").unlink()
+    Path(snapshot_path(folder, unfinished), "_built_from.json").unlink()
 
     snapshots = build_snapshots(balances, folder, rebuild=[named])
     written = {path.parent.name for path in set(tmp_path.glob("as_of=*/*.parquet")) - before}

@@ -1,15 +1,17 @@
 """Published tables, the table store and shared working space."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 
 from riskloom.concurrency import run_together
-from riskloom.storage import table_store
+from riskloom.scoring.submission import read_submission, write_submission
+from riskloom.storage import files, table_store
 from riskloom.storage.sinks import write_table
 from riskloom.storage.table_store import TableStore
 from riskloom.storage.workspace import run_folder, shared_folder
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 
 def pairs(spark, *rows):
@@ -32,6 +34,34 @@ def test_a_table_is_replaced_only_by_a_finished_write(spark, tmp_path):
     assert len(list(tmp_path.glob("_table.replaced-*"))) == 1
 
 
+def test_a_first_version_appears_only_when_it_is_whole(spark, tmp_path):
+    with pytest.raises(InterruptedError), files.replacing(spark, f"{tmp_path}/table") as draft:
+        spark.range(3).write.parquet(draft)
+        raise InterruptedError
+    assert not (tmp_path / "table").exists()
+
+
+@pytest.mark.parametrize(("renames", "applicants"), [(0, 2), (1, 3), (2, 3)])
+def test_a_stop_between_any_two_renames_leaves_a_whole_submission(spark, tmp_path, monkeypatch, renames, applicants):
+    path, rename, allowed = f"{tmp_path}/submission", files.rename_to_new, iter([True] * renames)
+
+    def submit(count):
+        write_submission(spark.range(count).selectExpr("id AS sk_id_curr", "double(id) AS blend"), path)
+
+    def rename_or_stop(*arguments):
+        if not next(allowed, False):
+            raise InterruptedError
+        rename(*arguments)
+
+    submit(2)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "rename_to_new", rename_or_stop)
+        submit(3)
+    assert read_submission(spark, path).count() == applicants
+    submit(4)
+    assert spark.read.csv(path, header=True).count() == read_submission(spark, path).count() == 4
+
+
 def test_the_newest_row_of_a_key_wins(spark, tmp_path):
     upsert(TableStore(spark, str(tmp_path)), "first", (1, 10), (2, 20))
     upsert(TableStore(spark, str(tmp_path)), "second", (2, 21), (3, 30))
@@ -40,7 +70,7 @@ def test_the_newest_row_of_a_key_wins(spark, tmp_path):
     assert rows_of(store.read("pairs")) == [(1, 10), (2, 21), (3, 30)]
     assert rows_of(store.read("pairs", only=spark.sql("SELECT 2 AS key"))) == [(2, 21)]
     assert rows_of(store.plus_stored("pairs", pairs(spark, (2, 4), (5, 5)), ["key"])) == [(2, 25), (5, 5)]
-    assert store.has_load("first") and not store.has_load("third")
+    assert store.mark_of("first") and store.mark_of("third") is None
 
 
 def test_a_stopped_load_leaves_no_trace_in_any_table(spark, tmp_path):
@@ -54,7 +84,7 @@ def test_a_stopped_load_leaves_no_trace_in_any_table(spark, tmp_path):
         raise KeyboardInterrupt
 
     assert rows_of(store.read("pairs")) == [(1, 10)]
-    assert not store.has_load("second") and not store.has_table("log")
+    assert store.mark_of("second") is None and not store.has_table("log")
     assert len(store.unused_parts()) == 1
 
 
@@ -67,6 +97,25 @@ def test_rewriting_a_table_of_many_parts_keeps_its_rows(spark, tmp_path, monkeyp
     assert len({path.rpartition("/")[0] for path in store.read("pairs").inputFiles()}) <= 3
 
 
+def test_forty_batches_leave_few_parts_and_rewrite_few_rows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for batch in range(40):
+        with store.loading("stream", batch):
+            store.append("log", pairs(spark, (batch % 2, batch)))
+    assert rows_of(store.read("log"), "value") == [(batch,) for batch in range(40)]
+    assert len({path.rpartition("/")[0] for path in store.read("log").inputFiles()}) <= table_store.MAX_PARTS
+    assert spark.read.parquet(f"{tmp_path}/log/*").count() < 2 * 40
+
+
+def test_a_merge_prunes_and_filters_the_stored_rows_before_they_are_shuffled(spark, tmp_path, as_if_large):
+    store = TableStore(spark, str(tmp_path))
+    for value in range(2):
+        upsert(store, None, (1, value), (2, value))
+    plan = plan_of(store.plus_stored("pairs", pairs(spark, (2, 4)), ["key"]))
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(.*(Project|Filter).*\n)*.*FileScan", plan)
+    assert re.search(r"PushedFilters: .*EqualTo\(_bucket", plan)
+
+
 def test_an_overtaken_writer_fails(spark, tmp_path):
     slow, fast = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
     upsert(fast, "fast", (1, 10))
