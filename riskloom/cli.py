@@ -7,6 +7,7 @@ from inspect import signature
 
 from pyspark.sql import DataFrame
 
+from riskloom.incremental.submission import refresh_submission
 from riskloom.jobs import find_jobs, purpose
 from riskloom.models.search import FULL_SEARCH, NO_SEARCH, QUICK_SEARCH
 from riskloom.plans.production import default_risk_end_to_end
@@ -31,7 +32,7 @@ _ARGUMENTS = {
     "--search": dict(choices=BUDGETS, default="full", help="how many settings and folds a forest is tuned with"),
     "--single-file": dict(action="store_true", help="write the submission as one CSV file"),
     "scorer": dict(choices=SCORERS),
-    "ids": dict(nargs="+", type=int, help="applicant ids"),
+    "ids": dict(nargs="*", type=int, help="applicant ids; without any, everyone in the mode's applications"),
     "path": dict(help="CSV file or folder"),
     "job": dict(help="a name from the command 'jobs'"),
 }
@@ -42,7 +43,7 @@ def _show(report: DataFrame) -> None:
 
 
 def _run(given: Namespace) -> None:
-    """train what is missing, fit the blender and write the submission"""
+    """train what is missing or out of date, fit the blender and write the submission"""
     default_risk_end_to_end(build_session(), given.input, given.models, given.output, given.mode, BUDGETS[given.search])
 
 
@@ -64,11 +65,19 @@ def _score(given: Namespace) -> None:
         print(f"mean squared error: {scored.mse}")
 
 
+def _refresh(given: Namespace) -> None:
+    """rescore the applicants whose rows have changed and replace the submission, without retraining"""
+    refresh_submission(Run.at(build_session(), given.input, given.models, given.output, BUDGETS[given.search]))
+
+
 def _score_ids(given: Namespace) -> None:
-    """show one saved scorer's scores for some applicants"""
+    """show one saved scorer's scores for some applicants, or write them to a Parquet table"""
     run = Run.at(build_session(), given.input, given.models)
-    scorer = run.models.load(SCORERS[given.scorer])
-    scorer.score_ids(given.ids, run.applications(given.mode) if scorer.reads_form else None).show(len(given.ids))
+    scores = run.score_ids(SCORERS[given.scorer], given.ids or None, given.mode)
+    if given.output:
+        write_table(scores, given.output)
+    else:
+        scores.show(len(given.ids) or SHOWN_ROWS)
 
 
 def _load_csv(given: Namespace) -> None:
@@ -102,6 +111,7 @@ _COMMANDS = {
     "train": (_train, ["scorer", "--input", "--models", "--search"]),
     "fit": (_fit, ["--input", "--models", "--output", "--blend", "--search"]),
     "score": (_score, ["--input", "--models", "--output", "--mode", "--blend", "--single-file"]),
+    "refresh": (_refresh, ["--input", "--models", "--output", "--search"]),
     "score-ids": (_score_ids, ["scorer", "ids", "--input", "--models", "--mode"]),
     "load-csv": (_load_csv, ["--input", "--output"]),
     "audit-matrix": (_audit_matrix, ["path"]),
@@ -120,6 +130,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for argument in accepted:
             command.add_argument(argument, **_ARGUMENTS[argument])
     commands.choices["job"].add_argument("--models", help="folder of the saved models, for jobs that use any")
+    commands.choices["score-ids"].add_argument("--output", help="folder to write all the scores to")
 
     given = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
