@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import run_together
+from riskloom.features.application import feature_groups, training_application_features
 from riskloom.features.bureau import fit_bureau_encoder, roll_up_bureau
 from riskloom.features.cards import roll_up_cards
 from riskloom.features.installments import roll_up_payments
 from riskloom.features.pos import roll_up_loans
-from riskloom.features.previous import final_applications
+from riskloom.features.previous import encode_previous, final_applications, fit_previous_encoder, refusal_inputs
 from riskloom.features.statuses import REFUSAL
 from riskloom.functions.literals import quoted
 from riskloom.functions.numbers import finite_array
@@ -36,6 +37,22 @@ def history_features(inputs: Inputs) -> dict[str, DataFrame]:
     }
 
 
+def model_input_tables(inputs: Inputs) -> dict[str, tuple[DataFrame, list[str]]]:
+    """Per source, its feature table and the columns that its scorer is offered, undeclared ones included."""
+    previous = inputs["previous_application"]
+    forms, earlier, histories = run_together(
+        inputs.spark,
+        lambda: training_application_features(inputs),
+        lambda: encode_previous(previous, fit_previous_encoder(previous)),
+        lambda: history_features(inputs),
+    )
+    return {
+        "application": (forms, [name for group in feature_groups(forms).values() for name in group]),
+        "previous": (earlier, refusal_inputs(earlier)),
+        **{source: (features, feature_names(features)) for source, features in histories.items()},
+    }
+
+
 def with_history_features(applicants: DataFrame, inputs: Inputs) -> DataFrame:
     """Add every history's features under its prefix, and the number of ``histories`` that the applicant has.
 
