@@ -1,9 +1,9 @@
 """Token ids from the tokenizers library, which is asked about each word only once."""
 
 import json
-from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
@@ -79,9 +79,9 @@ class CachingTokenizer:
         strings = words.to_strings()
         trimmed = pc.binary_length(pc.utf8_rtrim_whitespace(strings)).to_numpy() == words.lengths
         grouped = np.flatnonzero(trimmed & np.isin(words.values[words.offsets[:-1]], list(b" \n")))
-        groups = list(batched(strings.take(grouped).to_pylist(), _WORDS_PER_CALL))
-        marked = self._ask([_SEPARATOR.join(group) + _SEPARATOR for group in groups])
-        sizes = np.int64([len(group) for group in groups])
+        bounds = np.r_[: len(grouped) : _WORDS_PER_CALL, len(grouped)]
+        groups = pc.binary_join(pa.ListArray.from_arrays(bounds, strings.take(grouped)), _SEPARATOR)
+        marked, sizes = self._ask([group + _SEPARATOR for group in groups.to_pylist()]), np.diff(bounds)
         # A group in which a word has that very token cannot be parted, and joins the words that go singly.
         clear = marked.sums(marked.values == self._separator) == sizes
         grouped, tokens = grouped[np.repeat(clear, sizes)], marked.values[marked.each(clear)]
