@@ -3,25 +3,34 @@
 from pyspark.sql import DataFrame
 
 from riskloom.operators.frames import aggregate, derive, project
-from riskloom.operators.joins import find_hot_keys, lookup
+from riskloom.operators.joins import MAX_BROADCAST_KEYS, find_hot_keys, lookup
 from riskloom.storage.workspace import stored
 
+# Pointers followed per pass over a forest, besides the one that shows whether the top is reached.
+JUMPS = 3
+
 
 def relabelled(rows: DataFrame, names: list[str], roots: DataFrame) -> DataFrame:
-    """Replace the nodes in the named columns of stored rows with their ``root``, where ``roots`` lists one."""
-    changed = rows
+    """Replace the nodes in the named columns with their ``root``, where ``roots`` lists one. Both are stored."""
+    is_small, changed = roots.count() <= MAX_BROADCAST_KEYS, rows
     for name in names:
         table = project(roots, [], **{name: "node"}, new_root="root")
-        joined = lookup(changed, table, [name], hot_keys=find_hot_keys(rows, [name]))
+        if is_small:
+            joined = changed.join(table.hint("broadcast"), name, "left")
+        else:
+            joined = lookup(changed, table, [name], hot_keys=find_hot_keys(rows, [name]))
         changed = derive(joined, **{name: f"coalesce(new_root, {name})"}).drop("new_root")
     return changed.select(rows.columns)
 
 
 def _flattened(forest: DataFrame) -> DataFrame:
-    """Point every node at the top of its tree, halving the depth in each step."""
-    while not forest.join(project(forest, [], node="root").distinct(), "node", "left_semi").isEmpty():
-        forest = stored(relabelled(forest, ["root"], forest))
-    return forest
+    """Point every node at the top of its tree."""
+    while True:
+        jumped = derive(relabelled(forest, ["root"] * JUMPS, forest), before="root")
+        jumped = stored(relabelled(jumped, ["root"], forest))
+        forest = jumped.drop("before")
+        if jumped.where("root != before").isEmpty():
+            return forest
 
 
 def merge_components(roots: DataFrame, links: DataFrame) -> DataFrame:

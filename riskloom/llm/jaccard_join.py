@@ -23,19 +23,19 @@ from pyspark.sql import DataFrame
 
 from riskloom.llm.components import merge_components, relabelled
 from riskloom.llm.corpus import ID_ORDER, join_groups, join_results, keepers_only, keyed
-from riskloom.llm.prefix_signatures import prefix_signatures
+from riskloom.llm.prefix_signatures import ordered_token, prefix_signatures
 from riskloom.llm.ragged import Ragged
 from riskloom.llm.shingles import private_shingle_counts, set_digests, shingle_sets
 from riskloom.llm.tasks import Columns, map_batches, map_texts, slices
 from riskloom.operators.frames import aggregate, derive, project
-from riskloom.operators.joins import find_hot_keys, lookup
+from riskloom.operators.joins import restrict
 from riskloom.storage.workspace import checkpointed, stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.75
 
-# Verifying all candidates is cheaper than another sweep once they are at most this many per index entry.
-CHEAP_PAIRS_PER_ENTRY = 4
+# Going through all pairs that are left is cheaper than a new index once they are at most this many per entry.
+CHEAP_PAIRS_PER_ENTRY = 8
 # A larger bucket is cut into tiles of sets of similar size, which are compared in different tasks.
 TILE_SETS = 128
 
@@ -84,27 +84,31 @@ class _Classes:
         self.sets = checkpointed(listed.dropDuplicates(["node"]))
 
 
-def _open_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Index sets that have a ``component``, and keep the buckets in which two components may link.
-
-    An entry comes with its bucket's number of ``entries``, and as ``other`` the most central of them.
-    """
-    postings = sets.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
+def _index(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """An entry for each signature of sets that have a ``component``. Shingles within one component count as unique."""
+    postings = sets.selectExpr("node", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
     counted = aggregate(postings, ["shingle"], frequency="count(*)", crosses="min(component) < max(component)")
     shared = join_groups(postings, stored(counted.where("crosses").drop("crosses")), ["shingle"], "frequency")
-    listed = aggregate(shared, ["node", "component", "size"], tokens="collect_list(struct(shingle, frequency))")
+    tokens = f"collect_list({ordered_token('shingle', 'frequency')})"
+    listed = aggregate(shared, ["node", "component", "size"], tokens=tokens)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches):
-            node, component, size = (column.to_numpy().astype(np.int64) for column in batch.columns[:3])
-            frequencies = batch["frequencies"].flatten().to_numpy()
-            signatures, reach = prefix_signatures(size, Ragged.from_lists(batch["shingles"]), frequencies, threshold)
+            node, component, size = (column.to_numpy() for column in batch.columns[:3])
+            signatures, reach = prefix_signatures(size, Ragged.from_lists(batch["tokens"]).sorted(), threshold)
             yield [signatures.values, *map(signatures.each, (node, component, size)), reach]
 
-    lists = project(listed, ["node", "component", "size"], frequencies="tokens.frequency", shingles="tokens.shingle")
-    entries = stored(map_batches(lists, sign, "signature long, node long, component long, size long, reach long"))
+    return stored(map_batches(listed, sign, "signature long, node long, component long, size long, reach long"))
+
+
+def _open_entries(index: DataFrame, threshold: Fraction) -> DataFrame:
+    """The entries of the buckets in which two components may link.
+
+    Each comes with its bucket's number of ``entries``, the most central of them as ``other``, and that one's
+    component as ``central``.
+    """
     buckets = aggregate(
-        entries,
+        index,
         ["signature"],
         entries="count(*)",
         crosses="min(component) < max(component)",
@@ -112,13 +116,23 @@ def _open_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
         other=f"max_by(struct({', '.join(_ENTRY)}), struct(reach / size, node))",
     )
     # The smaller set of a link could also link with one of its own size, so a bucket without such a set has no link.
-    buckets = stored(buckets.where("crosses AND promising").select("signature", "entries", "other"))
-    return stored(join_groups(entries, buckets, ["signature"], "entries"))
+    buckets = derive(buckets.where("crosses AND promising"), central="other.component").drop("crosses", "promising")
+    return stored(join_groups(index, stored(buckets), ["signature"], "entries"))
+
+
+def _still_open(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    """The entries with their new components, less the buckets that now hold just one."""
+    merged = relabelled(entries.drop("other"), ["component", "central"], roots)
+    return stored(restrict(merged, checkpointed(merged.where("component != central").select("signature").distinct())))
+
+
+def _pairs_at_most(entries: DataFrame) -> float:
+    return entries.where("component != central").selectExpr("coalesce(sum(double(entries)), 0)").first()[0]
 
 
 def _central_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
     """Each entry with the most central one of its bucket."""
-    return entries.where(f"component != other.component AND {_may_link(threshold)}")
+    return entries.where(f"component != central AND {_may_link(threshold)}")
 
 
 def _crossing_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
@@ -127,10 +141,10 @@ def _crossing_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
     tiled = derive(entries, band=band, tile=f"pmod(xxhash64(node), ceil(entries / {TILE_SETS}))")
     tile = ["signature", "band", "tile"]
     bounds = stored(aggregate(tiled, tile, other="named_struct('size', min(size), 'reach', max(reach))"))
-    outsiders = project(entries.where("component != other.component"), ["signature", *_ENTRY])
+    outsiders = project(entries.where("component != central"), ["signature", *_ENTRY])
     probes = outsiders.join(bounds, "signature").where(_may_link(threshold)).drop("other")
-    partners = project(tiled, tile, central="component = other.component", other=f"struct({', '.join(_ENTRY)})")
-    return probes.join(partners, tile).where(f"(central OR component < other.component) AND {_may_link(threshold)}")
+    partners = project(tiled, tile, is_central="component = central", other=f"struct({', '.join(_ENTRY)})")
+    return probes.join(partners, tile).where(f"(is_central OR component < other.component) AND {_may_link(threshold)}")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -139,10 +153,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     candidates = stored(project(pairs, [], **ends).distinct())
     ones = project(sets, ["node", "shingles"], one="component")
     others = project(sets, [], partner="node", partner_shingles="shingles", other="component")
-    joined = lookup(candidates, ones, ["node"], "inner")
-    joined = lookup(joined, others, ["partner"], "inner", find_hot_keys(candidates, ["partner"]))
+    # A central set is a hot key here. Both sides of each join come unpartitioned, so adaptive execution splits it.
     measured = project(
-        joined,
+        candidates.join(ones, "node").join(others, "partner"),
         ["node", "partner", "one", "other"],
         overlap="size(array_intersect(shingles, partner_shingles))",
         sizes="size(shingles) + size(partner_shingles)",
@@ -154,21 +167,21 @@ def _component_roots(classes: _Classes) -> DataFrame:
     """The ``root`` of every ``node`` that is linked with a smaller one, directly or not."""
     sets, threshold = derive(classes.sets, component="node"), classes.threshold
     roots, pairs_before = project(sets, ["node"], root="node").limit(0), inf
+
+    def linked_by(pairs: DataFrame) -> DataFrame:
+        return merge_components(roots, stored(_verified(pairs, sets, threshold).select("one", "other")))
+
     while True:
-        entries = _open_entries(sets, threshold)
-        size, pairs = entries.selectExpr("count(*)", "sum(IF(component != other.component, entries, 0D))").first()
-        if not size:
-            return roots
-        last = pairs <= CHEAP_PAIRS_PER_ENTRY * size or 2 * pairs > pairs_before
-        links = _verified((_crossing_pairs if last else _central_pairs)(entries, threshold), sets, threshold)
-        roots, pairs_before = merge_components(roots, stored(links.select("one", "other"))), pairs
-        if last:
-            return roots
-
-        merged = relabelled(entries.select("signature", "node", "component"), ["component"], roots)
-        buckets = aggregate(merged, ["signature"], entries="count(*)", crosses="min(component) < max(component)")
-        undecided = join_groups(merged, stored(buckets.where("crosses")), ["signature"], "entries")
-        sets = checkpointed(sets.drop("component").join(undecided.select("node", "component").distinct(), "node"))
+        index = _index(sets, threshold)
+        entries, cheap = _open_entries(index, threshold), CHEAP_PAIRS_PER_ENTRY * index.count()
+        if (pairs := _pairs_at_most(entries)) > cheap:
+            roots = linked_by(_central_pairs(entries, threshold))
+            entries, sets = _still_open(entries, roots), relabelled(sets, ["component"], roots)
+            sets = checkpointed(restrict(sets, checkpointed(entries.select("node").distinct())))
+            pairs = _pairs_at_most(entries)
+        if pairs <= cheap or 2 * pairs > pairs_before:
+            return linked_by(_crossing_pairs(entries, threshold)) if pairs else roots
+        pairs_before = pairs
 
 
 def _grouped_members(classes: _Classes) -> DataFrame:
@@ -217,9 +230,10 @@ def similar_pairs(
     """
     classes = _Classes(documents, shingle_words, min_similarity)
     sets, threshold = derive(classes.sets, component="node"), classes.threshold
-    links = stored(_verified(_crossing_pairs(_open_entries(sets, threshold), threshold), sets, threshold))
+    entries = _open_entries(_index(sets, threshold), threshold)
+    links = stored(_verified(_crossing_pairs(entries, threshold), sets, threshold))
     for end in ("node", "partner"):
-        links = lookup(links, project(classes.classes, [], **{end: "node", f"{end}_key": "row_key"}), [end], "inner")
+        links = links.join(project(classes.classes, [], **{end: "node", f"{end}_key": "row_key"}), end)
     ends = {"class_id": "least(node_key, partner_key).doc_id", "partner_id": "greatest(node_key, partner_key).doc_id"}
     leaders = project(classes.classes, [*_CLASS, "copies"], leader="row_key")
     members = join_groups(classes.members, leaders, _CLASS, "copies", "left")

@@ -18,12 +18,19 @@ import numpy as np
 from riskloom.llm.ragged import Ragged, offsets_of
 from riskloom.llm.words import mix
 
-# A token that more sets have than the first figure is indexed in pairs, and beyond the second in triples.
-CLASS_LIMITS = (16, 256)
+# A class spans a doubling of frequency. Tokens above the first class named here are indexed in pairs, and above
+# the second in triples: those in more than 16 and more than 256 sets.
+CLASS_LIMITS = (4, 8)
 
+_HASH_BITS = 57
 _UNIT = 1 << 16
 
 
+def ordered_token(shingle: str, frequency: str) -> str:
+    """SQL for a number that sorts a shingle by class and then by hash, so that combinations mix different passages."""
+    return f"shiftleft(ceil(log2({frequency})), {_HASH_BITS}) | shiftrightunsigned({shingle}, {64 - _HASH_BITS})"
+
+
 def _weights(threshold: Fraction) -> np.ndarray:
     """By number of tokens, the weight of a signature; as far as a whole set of them outweighs what may be spoilt."""
     weights = [0, _UNIT]
@@ -38,19 +45,14 @@ def _sums_before(rows: Ragged, per_value: np.ndarray) -> np.ndarray:
     return running[:-1] - rows.each(running[rows.offsets[:-1]])
 
 
-def prefix_signatures(
-    sizes: np.ndarray, tokens: Ragged, frequencies: np.ndarray, threshold: Fraction
-) -> tuple[Ragged, np.ndarray]:
+def prefix_signatures(sizes: np.ndarray, tokens: Ragged, threshold: Fraction) -> tuple[Ragged, np.ndarray]:
     """Per set its signatures, and for each the most tokens that the set can share with one that it first meets there.
 
-    ``tokens`` lists only the tokens that other sets have too. The rest, up to ``sizes``, come first in the order
-    and use up the prefix without needing a signature.
+    ``tokens`` lists in order the :func:`ordered_token` of the shingles that other sets have too. The rest, up to
+    ``sizes``, come before them and use up the prefix without needing a signature.
     """
-    # A class spans a doubling of frequency, so that combinations mix the tokens of different passages.
-    classes = np.ceil(np.log2(frequencies)).astype(np.int64)
-    order = np.lexsort((tokens.values, classes, tokens.each(np.arange(len(tokens)))))
-    ordered, weights = tokens.values[order], _weights(threshold)
-    widths = np.minimum(1 + np.searchsorted(CLASS_LIMITS, 1 << classes[order]), len(weights) - 1)
+    ordered, weights = tokens.values, _weights(threshold)
+    widths = np.minimum(1 + np.searchsorted(CLASS_LIMITS, ordered >> _HASH_BITS), len(weights) - 1)
 
     spent = _UNIT * tokens.each(sizes - tokens.lengths) + _sums_before(tokens, weights[widths])
     slack = 1 - threshold

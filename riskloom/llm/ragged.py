@@ -1,6 +1,7 @@
 """Rows of different lengths in one flat array, which is how tasks hold texts, words and token ids."""
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,13 @@ class Ragged:
         """The same rows with only the marked values."""
         return Ragged(self.values[keep], offsets_of(self.sums(keep)))
 
+    def sorted(self) -> "Ragged":
+        """The rows with their values in ascending order."""
+        values = self.values.copy()
+        for start, stop in pairwise(self.offsets.tolist()):
+            values[start:stop].sort()
+        return Ragged(values, self.offsets)
+
     def distinct(self) -> tuple["Ragged", np.ndarray]:
         """The different rows, and for each row its position among them."""
         coded = self.to_binary().dictionary_encode()

@@ -29,13 +29,11 @@ def shingle_sets(texts: Ragged, width: int) -> Ragged:
     short = (words.lengths > 0) & (words.lengths < width)
     whole = span_hashes(words.values, words.offsets[:-1][short], words.offsets[1:][short])
     hashes = mix(np.insert(shingles.values, shingles.offsets[:-1][short], whole)).view(np.int64)
-    offsets = offsets_of(shingles.lengths + short)
-    for row in np.split(hashes, offsets[1:-1]):
-        row.sort()
+    listed = Ragged(hashes, offsets_of(shingles.lengths + short)).sorted()
     new = np.ones(len(hashes) + 1, bool)
-    new[1:-1] = hashes[1:] != hashes[:-1]
-    new[offsets] = True
-    return Ragged(hashes, offsets).where(new[:-1])
+    new[1:-1] = listed.values[1:] != listed.values[:-1]
+    new[listed.offsets] = True
+    return listed.where(new[:-1])
 
 
 def set_digests(sets: Ragged) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, starmap
 from random import Random
 
 import numpy as np
@@ -12,7 +12,7 @@ from riskloom.llm import jaccard_join
 from riskloom.llm.components import merge_components
 from riskloom.llm.corpus import read_documents
 from riskloom.llm.jaccard_join import drop_near_duplicates, similar_components, similar_pairs
-from riskloom.llm.prefix_signatures import prefix_signatures
+from riskloom.llm.prefix_signatures import ordered_token, prefix_signatures
 from riskloom.llm.queries import near_duplicate_components
 from riskloom.llm.ragged import Ragged, offsets_of
 from riskloom.llm.sql import NEAR_DUPLICATE_COMPONENTS
@@ -42,12 +42,13 @@ def test_components_of_every_document(spark, corpus):
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 5), Fraction(3, 4), Fraction(9, 10), Fraction(1)])
 @pytest.mark.parametrize("frequencies", [[2], [100], [1_000], [2, 9, 100, 1_000]], ids=str)
-def test_similar_sets_share_a_signature_that_allows_their_overlap(threshold, frequencies):
+def test_similar_sets_share_a_signature_that_allows_their_overlap(spark, threshold, frequencies):
     source = Random(1)
-    frequency = np.array(source.choices(frequencies, k=14))
-    sets = [set(source.sample(range(14), source.randint(1, 14))) for _ in range(200)]
-    sizes, tokens = np.int64(list(map(len, sets))), np.int64([token for own in sets for token in own])
-    signatures, reach = prefix_signatures(sizes, Ragged(tokens, offsets_of(sizes)), frequency[tokens], threshold)
+    shingles = [(f"{source.getrandbits(63)}L", str(source.choice(frequencies))) for _ in range(14)]
+    universe = spark.sql(f"SELECT {', '.join(starmap(ordered_token, shingles))}").first()
+    sets = [set(source.sample(universe, source.randint(1, 14))) for _ in range(200)]
+    sizes, tokens = np.int64(list(map(len, sets))), np.int64([token for own in sets for token in sorted(own)])
+    signatures, reach = prefix_signatures(sizes, Ragged(tokens, offsets_of(sizes)), threshold)
     reaches = Ragged(reach, signatures.offsets).to_lists().to_pylist()
     indexed = [dict(zip(*entry)) for entry in zip(signatures.to_lists().to_pylist(), reaches)]
     for (a, one), (b, other) in combinations(zip(sets, indexed), 2):
@@ -97,7 +98,9 @@ def test_large_groups_of_near_copies_take_a_linear_number_of_comparisons(documen
     assert sum(compared) < 10 * 3_000
 
 
-def test_a_long_chain_becomes_one_component(spark):
+@pytest.mark.parametrize("limit", [0, 1_000], ids=["shuffled", "broadcast"])
+def test_a_long_chain_becomes_one_component(spark, monkeypatch, limit):
+    monkeypatch.setattr("riskloom.llm.components.MAX_BROADCAST_KEYS", limit)
     nodes = Random(1).sample(range(100), 100)
     links = stored(spark.createDataFrame(list(zip(nodes, nodes[1:])), "one long, other long"))
     roots = merge_components(links.toDF("node", "root").limit(0), links)
