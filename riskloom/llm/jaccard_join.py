@@ -25,7 +25,7 @@ from riskloom.llm.components import merge_components, relabelled
 from riskloom.llm.corpus import ID_ORDER, join_groups, join_results, keepers_only, keyed
 from riskloom.llm.prefix_signatures import ordered_token, prefix_signatures
 from riskloom.llm.ragged import Ragged
-from riskloom.llm.shingles import private_shingle_counts, set_digests, shingle_sets
+from riskloom.llm.shingles import set_digests, shared_shingle_counts, shingle_sets
 from riskloom.llm.tasks import Columns, map_batches, map_texts, slices
 from riskloom.operators.frames import aggregate, derive, project
 from riskloom.operators.joins import restrict
@@ -72,8 +72,8 @@ class _Classes:
         text_bytes = self.members.selectExpr("coalesce(sum(n_bytes), 0)").first()[0]
         classes = aggregate(
             self.members.where("size > 0"), [*_CLASS, "size"], row_key=f"min({ID_ORDER}).row_key", copies="count(*)"
-        ).join(private_shingle_counts(documents, width, text_bytes), "digest", "left")
-        shares_enough = f"{threshold.denominator} * (size - coalesce(n_private, 0)) >= {threshold.numerator} * size"
+        ).join(shared_shingle_counts(documents, width, text_bytes), "digest", "left")
+        shares_enough = f"{threshold.denominator} * coalesce(n_shared, 0) >= {threshold.numerator} * size"
         classes = derive(classes, linkable=shares_enough).where("linkable OR copies > 1")
         self.classes = stored(derive(classes, node="monotonically_increasing_id()"))
 

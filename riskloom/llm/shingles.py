@@ -10,7 +10,7 @@ from riskloom.llm.corpus import WHOLE_TEXT
 from riskloom.llm.ragged import Ragged, offsets_of
 from riskloom.llm.tasks import Columns, map_batches, slices
 from riskloom.llm.words import lower_ascii, mix, span_hashes, window_hashes, word_hashes, word_spans
-from riskloom.operators.frames import aggregate, project
+from riskloom.operators.frames import project
 
 # The shingles of this much text meet in one task: about four million, and never more than twelve.
 BUCKET_TEXT_BYTES = 24 << 20
@@ -41,51 +41,79 @@ def set_digests(sets: Ragged) -> tuple[np.ndarray, np.ndarray]:
     return sets.sums(sets.values), sets.sums(mix(sets.values).view(np.int64))
 
 
-def _count_private(postings: pa.Table) -> pa.Table:
-    owners, counts, tails = (postings[name].combine_chunks().flatten().to_numpy() for name in postings.column_names[1:])
+def _by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that groups hashes by their upper bits, the buckets that have any, and where each begins."""
+    bucket = (hashes.view(np.uint64) >> 32) * np.uint64(buckets) >> 32
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+    bucket = bucket[order].view(np.int64)
+    firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    return order, bucket[firsts], np.r_[firsts, len(bucket)]
+
+
+def _flat(table: pa.Table, *names: str) -> Iterator[np.ndarray]:
+    return (table[name].combine_chunks().flatten().to_numpy() for name in names)
+
+
+def _postings(sets: Ragged, buckets: int) -> Columns:
+    """A row per bucket, with the last 32 bits of its shingles, and their owners' digests in run-length form.
+
+    A shingle that several sets of the slice have is known to be shared. They meet under a hash of the slice's own,
+    and its true bucket gets it just once and for no owner, so that a frequent shingle does not weigh on that bucket.
+    """
+    digests, examples = np.unique(set_digests(sets)[0], return_index=True)
+    sets = sets.take(examples)
+    shingles, uses, counts = np.unique(sets.values, return_inverse=True, return_counts=True)
+    sent_as = np.where(counts > 1, shingles ^ digests.sum(), shingles)
+    hashes = np.r_[sent_as[uses], shingles[counts > 1]]
+    order, used, bounds = _by_bucket(hashes, buckets)
+    owners = np.pad(sets.each(digests), (0, len(hashes) - len(uses)))[order]
+
+    runs = np.union1d(np.flatnonzero(owners[1:] != owners[:-1]) + 1, bounds)
+    run_bounds, tails = np.searchsorted(runs, bounds), Ragged(hashes[order].astype(np.int32), bounds)
+    lists = Ragged(owners[runs[:-1]], run_bounds), Ragged(np.int32(np.diff(runs)), run_bounds), tails
+    return [used, *(column.to_lists() for column in lists)]
+
+
+def _shared_in_bucket(postings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The owners that have a shingle of this bucket in common with another, and how many each has."""
+    owners, counts, tails = _flat(postings, "owners", "counts", "tails")
     owners, numbers = np.unique(owners, return_inverse=True)
-    entries = tails.astype(np.int64) << 32
-    entries |= np.repeat(numbers.astype(np.uint32), counts)
-    entries.sort()
-    same_tail = (entries[1:] ^ entries[:-1]) >> 32 == 0
-    firsts = np.flatnonzero(np.r_[True, ~same_tail])
-    private = entries[firsts][entries[firsts] == entries[np.r_[firsts[1:], len(entries)] - 1]]
-    alone = np.bincount(private & 0xFFFFFFFF, minlength=len(owners))
-    return pa.table({"digest": owners[alone > 0], "n_private": alone[alone > 0]})
-
-
-def private_shingle_counts(documents: DataFrame, width: int, text_bytes: int) -> DataFrame:
-    """Per set, by the first half of its ``digest``, how many of its shingles no other set has (``n_private``).
-
-    This is the one shuffle that carries every shingle of the corpus, so they travel packed: a row holds a slice's
-    shingles of one hash bucket, 32 bits each. Shingles that agree in these bits by chance count as shared, so the
-    result may be a little low, but never high. A shingle that two sets of a slice share is sent twice and for
-    nobody, however many have it, so a frequent one does not weigh on its bucket.
+    entries = np.empty(len(tails), [("owner", "<u4"), ("tail", "<i4")])
+    entries["owner"], entries["tail"] = np.repeat(numbers.astype(np.uint32), counts), tails
+    entries.view("<i8").sort()
+    repeats = entries["tail"][1:] == entries["tail"][:-1]
+    entries = entries[np.r_[False, repeats] | np.r_[repeats, False]]
+
+    _, firsts, sizes = np.unique(entries["tail"], return_index=True, return_counts=True)
+    has_two_owners = entries["owner"][firsts] != entries["owner"][firsts + sizes - 1]
+    sharing, shared = np.unique(entries["owner"][np.repeat(has_two_owners, sizes)], return_counts=True)
+    return owners[sharing], shared
+
+
+def shared_shingle_counts(documents: DataFrame, width: int, text_bytes: int) -> DataFrame:
+    """Per set, by the first half of its ``digest``, a bound ``n_shared`` on the shingles that another set has too.
+
+    Sets that share none are left out. This is the one shuffle that carries every shingle of the corpus, so they
+    travel packed and cut short. Shingles that then agree by chance count as shared, and so do those of a set's
+    copies in other slices once more, so the bound may be high but is never low.
     """
     buckets = max(documents.sparkSession.sparkContext.defaultParallelism, -(-text_bytes // BUCKET_TEXT_BYTES))
 
     def post_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, _POSTED_SLICE_BYTES):
-            sets = shingle_sets(Ragged.from_binary(batch["text"]), width)
-            digests, examples = np.unique(set_digests(sets)[0], return_index=True)
-            sets = sets.take(examples)
-            shingles, uses, counts = np.unique(sets.values, return_inverse=True, return_counts=True)
-            alone, shared = sets.where(counts[uses] == 1), shingles[counts > 1]
-            hashes = np.concatenate([alone.values, shared, shared])
-            owners = np.r_[alone.each(digests), np.repeat([0, 1], len(shared))]
-            if not len(hashes):
-                continue
-
-            bucket = (hashes.view(np.uint64) >> 32) * np.uint64(buckets) >> 32
-            order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-            bucket, owners, tails = bucket[order], owners[order], hashes[order].astype(np.int32)
-            runs = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | (owners[1:] != owners[:-1]), True])
-            used, firsts = np.unique(bucket[runs[:-1]], return_index=True)
-            bounds = np.r_[firsts, len(runs) - 1]
-            by_owner = (Ragged(column, bounds).to_lists() for column in (owners[runs[:-1]], np.int32(np.diff(runs))))
-            yield [used.astype(np.int64), *by_owner, Ragged(tails, runs[bounds]).to_lists()]
-
-    schema = "bucket long, owners array<long>, counts array<int>, tails array<int>"
-    postings = map_batches(project(documents, [], text=WHOLE_TEXT), post_shingles, schema)
-    counted = postings.groupBy("bucket").applyInArrow(_count_private, "digest long, n_private long")
-    return aggregate(counted, ["digest"], n_private="sum(n_private)")
+            yield _postings(shingle_sets(Ragged.from_binary(batch["text"]), width), buckets)
+
+    def answer_owners(postings: pa.Table) -> pa.Table:
+        owners, shared = _shared_in_bucket(postings)
+        order, used, bounds = _by_bucket(owners, buckets)
+        lists = (Ragged(column[order], bounds).to_lists() for column in (owners, np.int32(shared)))
+        return pa.table([used, *lists], ["bucket", "owners", "counts"])
+
+    def add_answers(answers: pa.Table) -> pa.Table:
+        flat = pa.table(list(_flat(answers, "owners", "counts")), ["digest", "count"])
+        return flat.group_by("digest").aggregate([("count", "sum")]).rename_columns({"count_sum": "n_shared"})
+
+    packed = "bucket long, owners array<long>, counts array<int>"
+    postings = map_batches(project(documents, [], text=WHOLE_TEXT), post_shingles, f"{packed}, tails array<int>")
+    answers = postings.groupBy("bucket").applyInArrow(answer_owners, packed)
+    return answers.groupBy("bucket").applyInArrow(add_answers, "digest long, n_shared long")
