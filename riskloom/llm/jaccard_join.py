@@ -36,8 +36,8 @@ MIN_SIMILARITY = 0.75
 
 # Going through all pairs that are left is cheaper than a new index once they are at most this many per entry.
 CHEAP_PAIRS_PER_ENTRY = 8
-# A larger bucket is cut into tiles of sets of similar size, which are compared in different tasks.
-TILE_SETS = 128
+# Larger buckets and components are cut into tiles, which are compared in different tasks.
+TILE_SETS = 256
 
 _CLASS = ["digest", "digest_rest"]
 _ENTRY = ["node", "component", "size", "reach"]
@@ -130,57 +130,66 @@ def _pairs_at_most(entries: DataFrame) -> float:
     return entries.where("component != central").selectExpr("coalesce(sum(double(entries)), 0)").first()[0]
 
 
-def _central_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each entry with the most central one of its bucket."""
-    return entries.where(f"component != central AND {_may_link(threshold)}")
-
-
-def _crossing_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """All pairs in a bucket that are in different components, found without pairing the central one with itself."""
-    band = f"IF(entries > {TILE_SETS}, floor(log(1.02, size)), 0)"
-    tiled = derive(entries, band=band, tile=f"pmod(xxhash64(node), ceil(entries / {TILE_SETS}))")
-    tile = ["signature", "band", "tile"]
-    bounds = stored(aggregate(tiled, tile, other="named_struct('size', min(size), 'reach', max(reach))"))
-    outsiders = project(entries.where("component != central"), ["signature", *_ENTRY])
-    probes = outsiders.join(bounds, "signature").where(_may_link(threshold)).drop("other")
-    partners = project(tiled, tile, is_central="component = central", other=f"struct({', '.join(_ENTRY)})")
-    return probes.join(partners, tile).where(f"(is_central OR component < other.component) AND {_may_link(threshold)}")
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The similar ones among pairs of entries: both nodes, both components and the similarity."""
-    ends = {"node": "least(node, other.node)", "partner": "greatest(node, other.node)"}
-    candidates = stored(project(pairs, [], **ends).distinct())
-    ones = project(sets, ["node", "shingles"], one="component")
-    others = project(sets, [], partner="node", partner_shingles="shingles", other="component")
-    # A central set is a hot key here. Both sides of each join come unpartitioned, so adaptive execution splits it.
+def _verified(probes: DataFrame, partners: DataFrame, on: list[str], threshold: Fraction) -> DataFrame:
+    """Compare sets with the partners that agree in ``on``. A link has both nodes, both components and a similarity."""
+    others = project(partners, on, partner="node", other="component", partner_shingles="shingles")
     measured = project(
-        candidates.join(ones, "node").join(others, "partner"),
-        ["node", "partner", "one", "other"],
+        probes.join(others, on),
+        ["node", "partner", "other"],
+        one="component",
         overlap="size(array_intersect(shingles, partner_shingles))",
         sizes="size(shingles) + size(partner_shingles)",
     )
     return derive(measured.where(_similar("overlap", "sizes", threshold)), similarity="overlap / (sizes - overlap)")
 
 
+def _central_links(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The links of each bucket's most central set, which travels to the others so that it draws no crowd."""
+    possible = entries.where(f"component != central AND {_may_link(threshold)}")
+    probes = stored(project(possible, [], node="other.node", target="node").distinct())
+    return _verified(probes.join(sets, "node"), derive(sets, target="node"), ["target"], threshold)
+
+
+def _crossing_links(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """All links between components.
+
+    A set is not paired with each set of a component that it meets in a bucket, but with that component's band of
+    sets of one size. It then travels once to each tile of the band, and is compared with the sets there.
+    """
+    band = "named_struct('component', component, 'size', floor(log(1.02, {})))"
+    lanes = f"ceil(entries / {TILE_SETS})"
+    met = derive(entries, target=band.format("size"), lane=f"pmod(xxhash64(component), {lanes})")
+    bounds = aggregate(met, ["signature", "lane", "target"], other="struct(min(size) AS size, max(reach) AS reach)")
+    outsiders = project(entries.where("component != central"), ["signature", "central", *_ENTRY], lanes=lanes)
+    meeting = derive(outsiders, lane="explode(sequence(0, lanes - 1))").join(bounds, ["signature", "lane"])
+    # Of two components that are not central, only one needs to look at the other.
+    possible = meeting.where(f"(target.component = central OR target.component > component) AND {_may_link(threshold)}")
+
+    members = derive(sets, target=band.format("size(shingles)"))
+    bands = stored(aggregate(members, ["target"], sets="count(*)", tiles=f"ceil(count(*) / {TILE_SETS})"))
+    probes = possible.select("node", "target").distinct().join(bands, "target").join(sets, "node")
+    partners = derive(join_groups(members, bands, ["target"], "sets"), tile="pmod(xxhash64(node), tiles)")
+    return _verified(derive(probes, tile="explode(sequence(0, tiles - 1))"), partners, ["target", "tile"], threshold)
+
+
 def _component_roots(classes: _Classes) -> DataFrame:
     """The ``root`` of every ``node`` that is linked with a smaller one, directly or not."""
     sets, threshold = derive(classes.sets, component="node"), classes.threshold
     roots, pairs_before = project(sets, ["node"], root="node").limit(0), inf
 
-    def linked_by(pairs: DataFrame) -> DataFrame:
-        return merge_components(roots, stored(_verified(pairs, sets, threshold).select("one", "other")))
+    def merged_by(links: DataFrame) -> DataFrame:
+        return merge_components(roots, stored(links.select("one", "other")))
 
     while True:
         index = _index(sets, threshold)
         entries, cheap = _open_entries(index, threshold), CHEAP_PAIRS_PER_ENTRY * index.count()
         if (pairs := _pairs_at_most(entries)) > cheap:
-            roots = linked_by(_central_pairs(entries, threshold))
+            roots = merged_by(_central_links(entries, sets, threshold))
             entries, sets = _still_open(entries, roots), relabelled(sets, ["component"], roots)
             sets = checkpointed(restrict(sets, checkpointed(entries.select("node").distinct())))
             pairs = _pairs_at_most(entries)
         if pairs <= cheap or 2 * pairs > pairs_before:
-            return linked_by(_crossing_pairs(entries, threshold)) if pairs else roots
+            return merged_by(_crossing_links(entries, sets, threshold)) if pairs else roots
         pairs_before = pairs
 
 
@@ -231,7 +240,7 @@ def similar_pairs(
     classes = _Classes(documents, shingle_words, min_similarity)
     sets, threshold = derive(classes.sets, component="node"), classes.threshold
     entries = _open_entries(_index(sets, threshold), threshold)
-    links = stored(_verified(_crossing_pairs(entries, threshold), sets, threshold))
+    links = stored(_crossing_links(entries, sets, threshold))
     for end in ("node", "partner"):
         links = links.join(project(classes.classes, [], **{end: "node", f"{end}_key": "row_key"}), end)
     ends = {"class_id": "least(node_key, partner_key).doc_id", "partner_id": "greatest(node_key, partner_key).doc_id"}

@@ -87,9 +87,9 @@ def test_the_threshold_itself_links(documents):
 def test_large_groups_of_near_copies_take_a_linear_number_of_comparisons(documents, monkeypatch):
     verify, compared = jaccard_join._verified, []
 
-    def counting(pairs, *rest):
-        compared.append(pairs.select("node", "other.node").distinct().count())
-        return verify(pairs, *rest)
+    def counting(probes, partners, on, threshold):
+        compared.append(probes.select(on).join(partners.select(on), on).count())
+        return verify(probes, partners, on, threshold)
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
     originals = [f"{prose(0, 110)} {prose(seed, 40)}" for seed in (1, 2)]
