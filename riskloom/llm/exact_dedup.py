@@ -64,7 +64,7 @@ def _copies(documents: DataFrame, first_digits: DataFrame) -> DataFrame:
         level = checkpointed(_split(digits, ["keeper", "digit"]))
         ended.append(level.where("length(rest) = 0"))
         undecided = level.where("length(rest) > 0")
-    return union_all(rows.select(_MEMBER) for rows in ended)
+    return union_all(rows.select(_MEMBER) for rows in ended).distinct()
 
 
 def exact_duplicates(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
