@@ -90,14 +90,21 @@ STANDARD_RULES = (
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and for each rule how often it is right when it votes."""
+    """The share of good documents, and for each rule the accuracy of its junk vote and of its good vote.
+
+    An accuracy is how often the vote would be right if good and junk were equally common. So a rule for a rare
+    kind of junk is not held to account for junk being rare, which the share already says.
+    """
 
     good_share: float
-    accuracies: dict[Rule, float]
+    accuracies: dict[Rule, tuple[float, float]]
 
     def posterior(self) -> str:
         """SQL for the probability that a document with the given ``MEASURES`` is good."""
-        evidence = [f"{_vote(rule)} * {_log_odds(accuracy)}" for rule, accuracy in self.accuracies.items()]
+        evidence = [
+            f"CASE {_vote(rule)} WHEN -1 THEN {_log_odds(1 - junk)} WHEN 1 THEN {_log_odds(good)} ELSE 0 END"
+            for rule, (junk, good) in self.accuracies.items()
+        ]
         return f"1 / (1 + exp(-({' + '.join([_log_odds(self.good_share), *evidence])})))"
 
 
@@ -182,11 +189,17 @@ def measure_documents(documents: DataFrame) -> DataFrame:
     return stored(map_texts(keyed(documents), ["row_key"], _measure, ", ".join(f"{name} long" for name in MEASURES)))
 
 
+def _rates(cast: np.ndarray, members: np.ndarray, prior: float) -> np.ndarray:
+    """Per vote and rule, the share of the given documents on which it was cast. A priori half of them get a vote."""
+    voted = np.einsum("vpr,vp->vr", cast, members) + _PRIOR_WEIGHT * prior / 2
+    return voted / (members.sum(axis=1, keepdims=True) + _PRIOR_WEIGHT)
+
+
 def fit_label_model(measures: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> LabelModel:
     """Estimate the rules' accuracies from their votes on all documents that ``BASE_FAILED`` leaves to them.
 
-    Rules are taken to err independently and to be no worse than chance. A rule that never votes, as on an empty
-    table, keeps its prior accuracy.
+    Rules are taken to err independently and to be no worse than chance, and abstaining counts for nothing. An
+    empty table leaves the prior as it is.
     """
     if not 1 <= len(rules) <= MAX_RULES:
         raise ValueError(f"there must be 1 to {MAX_RULES} rules")
@@ -195,17 +208,19 @@ def fit_label_model(measures: DataFrame, rules: Sequence[Rule] = STANDARD_RULES)
     votes = np.array([pattern.votes for pattern in patterns]).reshape(-1, len(rules))
     documents = np.array([pattern.documents for pattern in patterns])
 
-    good_share, accuracies = _PRIOR_GOOD_SHARE, np.full(len(rules), _PRIOR_ACCURACY)
+    # The first axis of these arrays is the class or the vote: junk, then good.
+    cast = np.stack([votes < 0, votes > 0])
+    good_share, accuracies = _PRIOR_GOOD_SHARE, np.full((2, len(rules)), _PRIOR_ACCURACY)
     for _ in range(_MAX_ITERATIONS):
-        log_odds = log(good_share / (1 - good_share)) + votes @ np.log(accuracies / (1 - accuracies))
-        good = documents / (1 + np.exp(-log_odds))
-        right = good @ (votes > 0) + (documents - good) @ (votes < 0) + _PRIOR_WEIGHT * _PRIOR_ACCURACY
-        before = np.r_[good_share, accuracies]
-        accuracies = np.clip(right / (documents @ (votes != 0) + _PRIOR_WEIGHT), 0.5, _MAX_ACCURACY)
+        for_junk, for_good = np.einsum("vpr,vr->vp", cast, np.log(accuracies / (1 - accuracies)))
+        good = documents / (1 + (1 - good_share) / good_share * np.exp(for_junk - for_good))
+        members, before = np.stack([documents - good, good]), np.append(accuracies, good_share)
+        right, wrong = _rates(cast, members, _PRIOR_ACCURACY), _rates(cast, members[::-1], 1 - _PRIOR_ACCURACY)
+        accuracies = np.clip(right / (right + wrong), 0.5, _MAX_ACCURACY)
         good_share = float((good.sum() + _PRIOR_WEIGHT * _PRIOR_GOOD_SHARE) / (documents.sum() + _PRIOR_WEIGHT))
-        if np.abs(np.r_[good_share, accuracies] - before).max() < _TOLERANCE:
+        if np.abs(np.append(accuracies, good_share) - before).max() < _TOLERANCE:
             break
-    return LabelModel(good_share, dict(zip(rules, accuracies.tolist())))
+    return LabelModel(good_share, dict(zip(rules, map(tuple, accuracies.T.tolist()))))
 
 
 def _verdicts(documents: DataFrame, rules: Sequence[Rule], min_quality: float) -> DataFrame:

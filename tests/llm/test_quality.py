@@ -41,7 +41,9 @@ def test_accuracies_are_recovered_without_labels(spark):
     }
     measures = spark.createDataFrame(pd.DataFrame(votes).assign(n_words=100, n_repeat_words=0))
     model = fit_label_model(measures, [Rule(name, f"{name} < 0", f"{name} > 0") for name in votes])
-    assert [model.good_share, *model.accuracies.values()] == pytest.approx([0.6, *accuracies], abs=0.015)
+    assert model.good_share == pytest.approx(0.6, abs=0.015)
+    for of_one_vote in zip(*model.accuracies.values()):
+        assert of_one_vote == pytest.approx(accuracies, abs=0.015)
 
 
 def test_verdicts_agree_with_labels_that_were_never_seen(spark, large_dir):
