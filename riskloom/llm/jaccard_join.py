@@ -17,7 +17,6 @@ from collections.abc import Iterator
 from fractions import Fraction
 from math import inf
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 

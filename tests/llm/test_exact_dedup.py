@@ -18,7 +18,8 @@ def test_groups_of_every_document(spark, corpus):
 
 def test_one_byte_at_the_edge_of_a_digit_parts_two_texts(documents):
     edges = [edge + step for edge in (FIRST_DIGIT_BYTES, FIRST_DIGIT_BYTES * (1 + DIGIT_GROWTH)) for step in (-1, 0, 1)]
-    texts = [text for edge in edges for text in ("x" * edge, "x" * (edge - 1) + "y", f"{'x' * edge}y".ljust(1_200, "x"))]
+    heads = ["x" * edge for edge in edges]
+    texts = [text for head in heads for text in (head, f"{head[:-1]}y", f"{head}y".ljust(1_200, "x"))]
     found = exact_duplicates(documents(*texts, *map(str.upper, texts)))
     count = len(texts)
     assert rows_of(found) == [(key, count + key % count, 2, key >= count) for key in range(2 * count)]
