@@ -1,5 +1,7 @@
 """Running array code on the executors, over slices of a bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from importlib.resources import files
@@ -25,6 +27,9 @@ Columns = Sequence[pa.Array | np.ndarray]
 
 SLICE_BYTES = 1 << 20
 
+# An executor holds several copies of a batch outside its heap. This limit applies unless the session sets its own.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
@@ -46,6 +51,13 @@ def _ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the peak of every operator that they have run."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that their last column holds about ``size`` bytes or elements. A longer row stays whole."""
     for batch in batches:
@@ -60,12 +72,16 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Let ``work`` turn the batches of each partition into batches of columns in the order of ``schema``."""
-    _ship_library(rows.sparkSession)
+    _ship_library(spark := rows.sparkSession)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     names = schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(columns), names) for columns in work(batches))
+        _return_free_memory()
+        yield from (pa.record_batch(list(columns), names) for columns in work(batches))
+        _return_free_memory()
 
     run.__name__ = work.__name__
     return rows.mapInArrow(run, schema)
