@@ -8,6 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.concurrency import map_together
 from riskloom.features.installments import DELAYS, MEASURES, payment_totals, with_delays
 from riskloom.functions.literals import number, quoted, text
 from riskloom.incremental.loads import (
@@ -37,11 +38,13 @@ _ACTION = "CASE WHEN by_load['new'] IS NULL THEN 'keep' WHEN by_load['old'] IS N
 
 
 def merge_totals(store: TableStore, load: str, totals: DataFrame) -> DataFrame:
-    """Within an open load, set some applicants' totals of that load in the table ``delays``; return their rows."""
+    """Within an open load, set some applicants' totals of that load in the table ``delays``; return their rows.
+
+    The totals are read several times if the table exists.
+    """
     figures = ", ".join(quoted(name) for name in totals.columns if name != APPLICANT)
     changed = project(totals, [APPLICANT], by_load=f"map({text(load)}, struct({figures}))")
     if store.has_table("delays"):
-        changed = checkpointed(changed)
         stored = store.read("delays", only=changed.select(APPLICANT))
         others = project(stored, [APPLICANT], others=f"map_filter(by_load, (name, sums) -> name != {text(load)})")
         both = "coalesce(map_concat(others, by_load), by_load)"
@@ -66,11 +69,16 @@ def installment_features_upsert(spark: SparkSession, data_dir: str, output_dir:
     """Keep a stored table of payment delays current by merging each quarter that is new or has changed."""
     store = TableStore(spark, f"{run_folder(spark, output_dir)}/installment_loads")
     payments = Inputs(spark, data_dir)["installments_payments"]
-    for load, offered in (quarterly_loads(payments) or {Load(): {}}).items():
-        if (merged := store.mark_of(load.name)) != offered:
-            due = payments_to_merge(load.of(payments), merged, offered)
-            with store.loading(load.name, offered):
-                merge_totals(store, load.name, payment_totals(due, last_received_at=f"max({ARRIVAL})"))
+    offered = quarterly_loads(payments) or {Load(): {}}
+    due = [load for load in offered if store.mark_of(load.name) != offered[load]]
+
+    def sum_up(load: Load) -> DataFrame:
+        own = payments_to_merge(load.of(payments), store.mark_of(load.name), offered[load])
+        return checkpointed(payment_totals(own, last_received_at=f"max({ARRIVAL})"))
+
+    for load, totals in zip(due, map_together(spark, sum_up, due)):
+        with store.loading(load.name, offered[load]):
+            merge_totals(store, load.name, totals)
     return project(
         store.read("delays"),
         [APPLICANT, *DELAYS, "payment_rows"],
@@ -83,7 +91,8 @@ def merge_payment_files(store: TableStore, lines: DataFrame) -> None:
     """Merge the accepted lines of the files that the store has not seen, and record those files with them."""
     with store.loading():
         concerned = take_in_files(store, lines).select(APPLICANT).distinct()
-        merge_totals(store, "new", payment_totals(store.read("payments", only=concerned).select(APPLICANT, *MEASURES)))
+        accepted = store.read("payments", only=concerned).select(APPLICANT, *MEASURES)
+        merge_totals(store, "new", checkpointed(payment_totals(accepted)))
 
 
 def payment_files_feature_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,7 +101,7 @@ def payment_files_feature_merge(spark: SparkSession, data_dir: str, output_dir:
     payments, lines = inputs.tables(["installments_payments", "payment_file_lines"]).values()
     if store.mark_of("old") != (offered := inputs.checksum("installments_payments")):
         with store.loading("old", offered):
-            merge_totals(store, "old", payment_totals(payments.select(APPLICANT, *MEASURES)))
+            merge_totals(store, "old", checkpointed(payment_totals(payments.select(APPLICANT, *MEASURES))))
     merge_payment_files(store, lines)
     merged = derive(store.read("delays"), action=_ACTION, new_rows="coalesce(by_load['new'].payment_rows, 0)")
     return merged.select(APPLICANT, "action", "new_rows", *DELAYS)
@@ -100,7 +109,7 @@ def payment_files_feature_merge(spark: SparkSession, data_dir: str, output_dir:
 
 def rescore(store: TableStore, scorer: InstallmentScorer, load: str, payments: DataFrame) -> None:
     """Within an open load, merge payments and upsert their applicants' ``scores``, which keep their first value too."""
-    features = merge_totals(store, load, payment_totals(payments))
+    features = merge_totals(store, load, checkpointed(payment_totals(payments)))
     scores = with_defaults(scorer.forest.predict(features, "new_score"), {"new_score": scorer.default})
     if store.has_table("scores"):
         earlier = store.read("scores", only=features.select(APPLICANT)).select(APPLICANT, "old_score")
