@@ -163,3 +163,14 @@ def bpe_decode(rows: DataFrame, rank_file: str) -> DataFrame:
     kept = [name for name in rows.columns if name.lower() != "decoded"]
     given = "coalesce(ids, X'')" if packed else "coalesce(array_compact(ids), array())"
     return map_last_column(project(rows, kept, decoded=given), decode, "decoded binary")
+
+
+def bpe_encode_and_decode(documents: DataFrame, rank_file: str) -> DataFrame:
+    """:func:`bpe_decode` of the packed :func:`bpe_encode`, without passing the ids through the JVM in between."""
+    vocabulary = share_file(documents.sparkSession, rank_file, RankedVocabulary)
+
+    def encode_and_decode(texts: Ragged) -> Columns:
+        ids = vocabulary.value.tool.encode(texts)
+        return [ids.to_binary(), vocabulary.value.tool.decode(ids).to_binary()]
+
+    return map_texts(documents, ["doc_id"], encode_and_decode, "ids binary, decoded binary", REPLAY_BYTES)

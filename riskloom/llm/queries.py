@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm.bpe import bpe_decode, bpe_encode
+from riskloom.llm.bpe import bpe_encode_and_decode
 from riskloom.llm.corpus import WHOLE_TEXT, ascii_lower, read_documents
 from riskloom.llm.exact_dedup import exact_duplicates
 from riskloom.llm.jaccard_join import similar_components
@@ -32,8 +32,7 @@ def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the bytes that came back."""
-    ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    decoded = bpe_decode(bpe_encode(read_documents(spark, data_dir), ranks, packed=True), ranks)
+    decoded = bpe_encode_and_decode(read_documents(spark, data_dir), tokenizer_file(BYTE_RANKS, tokenizer_dir))
     digests = {"ids_sha256": "sha2(ids, 256)", "decoded_sha256": "sha2(decoded, 256)"}
     return project(decoded, ["doc_id"], n_tokens="length(ids) DIV 4", **digests)
 
