@@ -7,19 +7,24 @@ its document at its original offsets. Only digests and offsets are shuffled.
 A passage that is pasted into the middle of a line changes that line's digest, so whole lines alone would miss
 it. Some stretches of ``PASSAGE_WORDS`` words are therefore units as well: those whose first or last word pair
 has the smallest hash in the stretch. That depends on nothing outside the stretch, and such stretches follow one
-another without gaps, so any repeat of twice that length loses all but a few words at its ends.
+another without gaps, so they cover any repeat of twice that length but for a few words at its ends. A second round
+takes those too: its units are all stretches just beyond such an end, there and at the occurrence that stays.
 
 Digests have 64 bits: among a trillion units, about one in twenty million is taken for another.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.llm.corpus import ROW_KEY, WHOLE_TEXT, join_groups, join_results, unused_name
-from riskloom.llm.ragged import Ragged, offsets_of
-from riskloom.llm.tasks import Columns, map_texts
+from riskloom.llm.ragged import Ragged, offsets_of, ranges
+from riskloom.llm.tasks import Columns, map_batches, map_texts, slices
 from riskloom.llm.words import Spans, mix, span_hashes, window_starts, word_hashes, word_spans
 from riskloom.operators.frames import aggregate, derive, project
 from riskloom.storage.workspace import checkpointed, stored
@@ -30,6 +35,7 @@ PASSAGE_WORDS = 20
 
 # How many line feeds part two units.
 _BREAKS = {"line": 1, "paragraph": 2}
+_UNIT_LISTS = "digest array<long>, start array<int>, stop array<int>, whole array<boolean>"
 
 
 def _normal_words(texts: Ragged, spans: Spans) -> Ragged:
@@ -60,8 +66,31 @@ def _passage_units(words: Ragged, size: int) -> tuple[np.ndarray, np.ndarray]:
     return firsts, firsts + size
 
 
+def _stretches_beyond(texts: Ragged, spans: Spans, ends: Ragged, steps: np.ndarray, size: int) -> np.ndarray:
+    """The first words of the stretches that overlap those at the byte offsets ``ends``, on the side of ``steps``."""
+    ending = np.searchsorted(spans.starts, ends.values + ends.each(texts.offsets[:-1]))
+    lowest = np.maximum(np.where(steps < 0, ending - size + 1, ending + 1), ends.each(spans.offsets[:-1]))
+    highest = np.minimum(np.where(steps < 0, ending - 1, ending + size - 1), ends.each(spans.offsets[1:]) - size)
+    return np.unique(ranges(lowest, np.maximum(highest - lowest + 1, 0)))
+
+
+def _unit_lists(texts: Ragged, spans: Spans, words: Ragged, first: np.ndarray, stop: np.ndarray, whole: int) -> Columns:
+    """Per text, its units of the words from ``first`` to ``stop``. The leading ``whole`` are lines or paragraphs."""
+    text, is_whole = np.searchsorted(words.offsets, first, side="right") - 1, np.arange(len(first)) < whole
+    # A line goes with the white space after it. A passage leaves that, as it may be the end of a line.
+    with_space = np.minimum(np.r_[spans.starts, len(texts.values)][stop], texts.offsets[text + 1])
+    bounds = np.stack([spans.starts[first], np.where(is_whole, with_space, spans.stops[stop - 1])])
+    columns = span_hashes(words.values, first, stop).view(np.int64), *np.int32(bounds - texts.offsets[text]), is_whole
+    order, offsets = np.argsort(text, kind="stable"), offsets_of(np.bincount(text, minlength=len(texts)))
+    return [Ragged(column[order], offsets).to_lists() for column in columns]
+
+
+def _one_per_row(unit_lists: DataFrame) -> DataFrame:
+    return checkpointed(unit_lists).selectExpr("row_key", "rank", "inline(arrays_zip(digest, start, stop, whole))")
+
+
 def _units(documents: DataFrame, unit: str, min_words: int, passage_words: int | None, rank: str) -> DataFrame:
-    """Each unit's ``digest`` and byte offsets, with its document's key and rank."""
+    """Each unit's ``digest``, its byte offsets and whether it is ``whole``, with its document's key and rank."""
     if unit not in _BREAKS or min_words < 1 or (passage_words is not None and passage_words < 2):
         raise ValueError("a unit is a line or paragraph of one word or more, and a passage has two words or more")
 
@@ -72,29 +101,58 @@ def _units(documents: DataFrame, unit: str, min_words: int, passage_words: int |
         whole = len(first)
         if passage_words is not None:
             first, stop = map(np.concatenate, zip((first, stop), _passage_units(words, passage_words)))
-
-        text = np.searchsorted(words.offsets, first, side="right") - 1
-        # A line goes with the white space after it. A passage leaves that, as it may be the end of a line.
-        ends = np.minimum(np.r_[spans.starts, len(texts.values)][stop], texts.offsets[text + 1])
-        ends[whole:] = spans.stops[stop[whole:] - 1]
-        digests = span_hashes(words.values, first, stop).view(np.int64)
-        columns = digests, np.int32(spans.starts[first] - texts.offsets[text]), np.int32(ends - texts.offsets[text])
-        order, offsets = np.argsort(text, kind="stable"), offsets_of(np.bincount(text, minlength=len(texts)))
-        return [Ragged(column[order], offsets).to_lists() for column in columns]
+        return _unit_lists(texts, spans, words, first, stop, whole)
 
     ranked = project(documents, ["text"], row_key=ROW_KEY, rank=rank)
-    listed = "digest array<long>, start array<int>, stop array<int>"
-    units = checkpointed(map_texts(ranked, ["row_key", "rank"], digest_units, listed))
-    return units.selectExpr("row_key", "rank", "inline(arrays_zip(digest, start, stop))")
+    return _one_per_row(map_texts(ranked, ["row_key", "rank"], digest_units, _UNIT_LISTS))
+
 
+def _passage_ends(occurrences: DataFrame) -> DataFrame:
+    """Per row key, the ``ends``: the stretches that open or close a run of repeated ones, and their earliest places.
 
-def _later_occurrences(units: DataFrame) -> DataFrame:
+    An end has its ``start``, and a ``step`` of -1 or 1 that leads away from the run.
+    """
+    in_order = "OVER (PARTITION BY row_key ORDER BY start)"
+    runs = derive(
+        occurrences.where("NOT whole").select("row_key", "start", "stop", "earliest").distinct(),
+        back=f"IF(lag(stop) {in_order} > start, NULL, -1)",
+        forth=f"IF(lead(start) {in_order} < stop, NULL, 1)",
+    )
+    ending = derive(runs, step="explode(array_compact(array(back, forth)))")
+    both = ending.selectExpr("inline(array(struct(row_key, start), struct(earliest.row_key, earliest.start)))", "step")
+    return stored(aggregate(both, ["row_key"], ends="collect_set(struct(start, step))"))
+
+
+def _units_beyond(documents: DataFrame, ends: DataFrame, passage_words: int, rank: str) -> DataFrame:
+    """As :func:`_units`, for the stretches beyond the ends. Only the documents that have one are hashed again."""
+
+    def digest_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in slices(batches):
+            texts, starts = Ragged.from_binary(batch["text"]), Ragged.from_lists(batch["starts"])
+            spans = word_spans(texts)
+            first = _stretches_beyond(texts, spans, starts, batch["steps"].flatten().to_numpy(), passage_words)
+            lists = _unit_lists(texts, spans, _normal_words(texts, spans), first, first + passage_words, whole=0)
+            yield [batch["row_key"], batch["rank"], *lists]
+
+    joined, found = join_results(project(documents, ["doc_id", "text"], rank=rank), ends, "inner", "size(ends)")
+    places = found["ends"]["start"].alias("starts"), found["ends"]["step"].alias("steps")
+    marked = joined.select(found["row_key"].alias("row_key"), "rank", *places, F.expr(WHOLE_TEXT).alias("text"))
+    schema = StructType([*marked.schema[:2], *StructType.fromDDL(_UNIT_LISTS)])
+    return _one_per_row(map_batches(marked, digest_stretches, schema))
+
+
+def _later_among(units: DataFrame) -> DataFrame:
+    """Of stored units, those that are not the ``earliest`` with their digest."""
     place = "named_struct('unranked', rank IS NULL, 'rank', rank, 'row_key', row_key, 'start', start)"
+    digests = aggregate(units, ["digest"], earliest=f"min({place})", occurrences="count(*)")
+    earliest = stored(digests.where("occurrences > 1"))
+    return join_groups(units, earliest, ["digest"], "occurrences").where(f"{place} != earliest")
+
+
+def _shared(units: DataFrame) -> DataFrame:
+    """Most units are unique, and leave before the wide rows that rank the others are built."""
     repeated = stored(aggregate(units, ["digest"], occurrences="count(*)").where("occurrences > 1"))
-    # Most units are unique, so the wide rows that rank them are built only for the others.
-    shared = stored(join_groups(units, repeated, ["digest"], "occurrences", "left_semi"))
-    earliest = stored(aggregate(shared, ["digest"], earliest=f"min({place})", occurrences="count(*)"))
-    return join_groups(shared, earliest, ["digest"], "occurrences").where(f"{place} != earliest")
+    return stored(join_groups(units, repeated, ["digest"], "occurrences", "left_semi"))
 
 
 def _merged_spans(occurrences: DataFrame) -> DataFrame:
@@ -117,10 +175,15 @@ def _without_spans(removed: Column) -> Column:
     return F.transform(F.array(F.expr(WHOLE_TEXT).cast("binary")), remainder)[0]
 
 
-def _deduplicated(documents: DataFrame, *settings) -> tuple[DataFrame, Column, Column]:
+def _deduplicated(
+    documents: DataFrame, unit: str, min_words: int, passage_words: int | None, rank: str
+) -> tuple[DataFrame, Column, Column]:
     """The documents joined to their spans, and the columns for each one's new text and removed spans."""
-    spans = _merged_spans(_later_occurrences(_units(documents, *settings)))
-    joined, result = join_results(documents, spans, "left", entries="size(removed)")
+    repeats = _later_among(_shared(_units(documents, unit, min_words, passage_words, rank)))
+    if passage_words is not None:
+        beyond = _units_beyond(documents, _passage_ends(repeats), passage_words, rank)
+        repeats = repeats.unionByName(_later_among(beyond))
+    joined, result = join_results(documents, _merged_spans(repeats), "left", entries="size(removed)")
     text = F.when(result.isNull(), F.col("text")).otherwise(_without_spans(result["removed"]))
     return joined, text, F.coalesce(result["removed"], F.array())
 

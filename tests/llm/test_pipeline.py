@@ -22,7 +22,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert all(table.dtypes == read_documents(spark, given.folder).dtypes for table in tables)
     texts = [dict(rows_of(table.where("doc_id BETWEEN 900 AND 2001"), "doc_id text")) for table in tables]
     assert [sorted(planted.keys() & kept) for kept in texts] == [[901, 2_000, 2_001], [2_000, 2_001], [2_001], [2_001]]
-    assert clean.items() <= texts[-1].items() and 200 <= len(texts[-1][2_001].split()) < 240
+    assert clean.items() <= texts[-1].items() and texts[-1][2_001] == f"{prose(2_001, 100)}  {prose(2_002, 100)}"
     assert tables[-1].where("n_chars != length(text)").isEmpty()
     assert bag(packed.where("piece = 0"), "doc_id") == bag(tables[-1], "doc_id")
 

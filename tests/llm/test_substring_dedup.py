@@ -3,6 +3,10 @@
 import re
 import unicodedata
 from collections import Counter
+from itertools import count
+from random import Random
+
+import pytest
 
 from riskloom.llm.corpus import read_documents
 from riskloom.llm.queries import repeated_text_removal
@@ -61,8 +65,26 @@ def test_a_passage_pasted_into_a_line_goes_and_its_surroundings_stay(documents):
     texts = [f"{before} {passage} {after}" for (before, after), passage in zip(hosts, passages * 2)]
     found = texts_after(documents(*texts))
     assert found[:60] == texts[:60]
-    for text, (before, after) in zip(found[60:], hosts[60:]):
-        assert text.startswith(before) and text.endswith(after) and len(text.split()) <= 111 - PASSAGE_WORDS
+    assert found[60:] == [f"{before}  {after}" for before, after in hosts[60:]]
+
+
+@pytest.mark.parametrize("broadcast_entries", [0, 1_000_000])
+def test_long_repeats_go_as_if_every_stretch_were_a_unit(documents, as_if_large, monkeypatch, broadcast_entries):
+    monkeypatch.setattr("riskloom.llm.corpus.MAX_BROADCAST_ENTRIES", broadcast_entries)
+    source = Random(1)
+    passages = [prose(seed, source.randint(2 * PASSAGE_WORDS, 90)) for seed in range(25)]
+    own = (prose(seed, source.randint(1, 30)) for seed in count(100))
+    texts = [" ".join(source.choice([source.choice(passages), next(own)]) for _ in range(4)) for _ in range(150)]
+
+    seen, expected = set(), []
+    for words in map(str.split, texts):
+        gone = set()
+        for first in range(len(words) - PASSAGE_WORDS + 1):
+            if (stretch := tuple(words[first : first + PASSAGE_WORDS])) in seen:
+                gone.update(range(first, first + PASSAGE_WORDS))
+            seen.add(stretch)
+        expected.append([word for place, word in enumerate(words) if place not in gone])
+    assert [text.split() for text in texts_after(documents(*texts))] == expected
 
 
 def test_a_line_in_a_third_of_the_documents_stays_once(spark, as_if_large):
