@@ -16,9 +16,26 @@ from riskloom.llm.ragged import Ragged
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
+# The printable bytes, which a byte-level vocabulary writes as themselves. The others follow from U+0100.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_OF = {0x100 + place: byte for place, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 
+def is_plain_byte_level(tokenizer: dict) -> bool:
+    """Whether a tokenizers file does nothing but find special strings, cut by ``SPLIT_PATTERN`` and merge bytes."""
+    model, splitter = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    return not (
+        (model["type"], splitter.get("type"), tokenizer["normalizer"]) != ("BPE", "ByteLevel", None)
+        or splitter["add_prefix_space"]
+        or not splitter.get("use_regex", True)
+        or any(model.get(option) for option in options)
+        or any(token[option] for token in tokenizer["added_tokens"] for option in ("single_word", "lstrip", "rstrip"))
+    )
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 

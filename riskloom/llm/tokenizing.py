@@ -1,12 +1,14 @@
 """Token ids from the tokenizers library, which is asked about each word only once."""
 
 import json
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from riskloom.llm.pretokens import BYTE_OF, is_plain_byte_level, piece_cuts
 from riskloom.llm.ragged import Ragged, offsets_of, ranges
 from riskloom.llm.words import byte_set, span_hashes
 
@@ -24,6 +26,10 @@ _WORD_NORMALIZERS = [
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 _SEPARATOR = " ^"
 _WORDS_PER_CALL = 64
+# A byte that UTF-8 never has, and so no trained merge either.
+_PIECE_END = 0xC0
+_BYTE_CHARACTERS = np.arange(256, dtype="<u2")
+_BYTE_CHARACTERS[list(BYTE_OF.values())] = list(BYTE_OF)
 
 
 def _steps(stage: dict | None, listed_in: str) -> list[dict]:
@@ -44,6 +50,17 @@ def _works_word_by_word(tokenizer: dict) -> bool:
     return known and not (last["add_prefix_space"] or reaching or tokenizer["model"].get("dropout"))
 
 
+def _merges_stay_in_pieces(tokenizer: dict) -> bool:
+    """Whether the tokenizer's model encodes pieces alike when they are joined by ``_PIECE_END``."""
+    end = chr(_PIECE_END)
+    return is_plain_byte_level(tokenizer) and [token for token in tokenizer["model"]["vocab"] if end in token] == [end]
+
+
+def _ask(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
+    rows = [np.int32(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids) for text in texts]
+    return Ragged(np.concatenate([np.int32([]), *rows]), offsets_of(np.int64([len(row) for row in rows])))
+
+
 class CachingTokenizer:
     """A tokenizers file behind a cache of fixed size. It adds no tokens, and neither truncates nor pads.
 
@@ -55,10 +72,11 @@ class CachingTokenizer:
         self._library = Tokenizer.from_buffer(tokenizer_file)
         self._library.no_truncation()
         self._library.no_padding()
-        self._separator = self._ask([_SEPARATOR]).values
+        self._separator = _ask(self._library, [_SEPARATOR]).values
         self._by_word = _works_word_by_word(description) and len(self._separator) == 1
-        special_leads = bytes(token["content"].encode()[0] for token in description["added_tokens"])
-        self._opens_word = ~byte_set(_SPACE_LEADS + special_leads)
+        self._model = Tokenizer(self._library.model) if _merges_stay_in_pieces(description) else None
+        self._specials = [token["content"].encode() for token in description["added_tokens"]]
+        self._opens_word = ~byte_set(_SPACE_LEADS + bytes(special[0] for special in self._specials))
         self._clear()
 
     def _clear(self) -> None:
@@ -67,9 +85,14 @@ class CachingTokenizer:
         self._pool = np.zeros(2 * CACHED_IDS, np.int32)
         self._used = 0
 
-    def _ask(self, texts: list[str]) -> Ragged:
-        rows = [np.int32(self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids) for text in texts]
-        return Ragged(np.concatenate([np.int32([]), *rows]), offsets_of(np.int64([len(row) for row in rows])))
+    def _ask_model(self, words: Ragged) -> Ragged:
+        """Cutting is most of the library's work, so its bare model is given groups of pieces that are cut already."""
+        cuts = np.flatnonzero(piece_cuts(words))
+        spelt = _BYTE_CHARACTERS[np.insert(words.values, cuts[1:], _PIECE_END)].tobytes().decode("utf-16-le")
+        firsts = (cuts + np.arange(len(cuts)))[:-1:_WORDS_PER_CALL].tolist()
+        tokens = _ask(self._model, [spelt[first:stop] for first, stop in pairwise([*firsts, len(spelt)])]).values
+        is_end = tokens == self._model.token_to_id(chr(_PIECE_END))
+        return Ragged(tokens, np.r_[0, np.flatnonzero(is_end) + 1][np.searchsorted(cuts, words.offsets)]).where(~is_end)
 
     def _ask_words(self, words: Ragged) -> Ragged:
         """A call costs more than a word, so words go in groups, parted by a known token.
@@ -81,7 +104,7 @@ class CachingTokenizer:
         grouped = np.flatnonzero(trimmed & np.isin(words.values[words.offsets[:-1]], list(b" \n")))
         bounds = np.r_[: len(grouped) : _WORDS_PER_CALL, len(grouped)]
         groups = pc.binary_join(pa.ListArray.from_arrays(bounds, strings.take(grouped)), _SEPARATOR)
-        marked, sizes = self._ask([group + _SEPARATOR for group in groups.to_pylist()]), np.diff(bounds)
+        marked, sizes = _ask(self._library, [group + _SEPARATOR for group in groups.to_pylist()]), np.diff(bounds)
         # A group in which a word has that very token cannot be parted, and joins the words that go singly.
         clear = marked.sums(marked.values == self._separator) == sizes
         grouped, tokens = grouped[np.repeat(clear, sizes)], marked.values[marked.each(clear)]
@@ -89,9 +112,15 @@ class CachingTokenizer:
         parted = Ragged(tokens, np.r_[0, np.flatnonzero(is_mark) + 1]).where(~is_mark)
 
         single = np.setdiff1d(np.arange(len(words)), grouped, assume_unique=True)
-        answers = Ragged.joined([parted, self._ask(strings.take(single).to_pylist())])
+        answers = Ragged.joined([parted, _ask(self._library, strings.take(single).to_pylist())])
         return answers.take(np.argsort(np.r_[grouped, single]))
 
+    def _encode_new(self, words: Ragged) -> Ragged:
+        spelt = words.values.tobytes()
+        if self._model is None or any(special in spelt for special in self._specials):
+            return self._ask_words(words)
+        return self._ask_model(words)
+
     def _words(self, texts: Ragged) -> Ragged:
         """Cut before the last blank ahead of a word, and between a letter and a full stop or comma."""
         data = texts.values
@@ -124,7 +153,7 @@ class CachingTokenizer:
         missing = np.flatnonzero((found["hash"] != hashes) | (found["size"] != sizes))
         new_words, uses = words.take(missing).distinct()
         found["hash"][missing], found["size"][missing] = hashes[missing], sizes[missing]
-        found["place"][missing] = self._remember(self._ask_words(new_words))[uses]
+        found["place"][missing] = self._remember(self._encode_new(new_words))[uses]
         self._slots[slots[missing]] = found[missing]
 
         places = found["place"].astype(np.int64)
@@ -134,5 +163,5 @@ class CachingTokenizer:
 
     def encode(self, texts: Ragged, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``."""
-        ids = self._encode_by_word(texts) if self._by_word else self._ask(texts.to_strings().to_pylist())
+        ids = self._encode_by_word(texts) if self._by_word else _ask(self._library, texts.to_strings().to_pylist())
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))

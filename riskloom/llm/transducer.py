@@ -14,13 +14,12 @@ from collections import defaultdict
 
 import numpy as np
 
+from riskloom.llm.pretokens import BYTE_OF, is_plain_byte_level
+
 START = 0
 # A state takes a kilobyte. Beyond this many, the compiled states are dropped between two batches.
 MAX_STATES = 120_000
 
-# The printable bytes, which a byte-level vocabulary writes as themselves. The others follow from U+0100.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {0x100 + place: byte for place, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 _EMITTED_BIAS = 128
 
 # The bytes read of an unfinished token, a bit for each token that they may become, and the tokens before it
@@ -29,28 +28,16 @@ _Unfinished = tuple[bytes, int, int]
 _State = tuple[bytes, tuple[_Unfinished, ...]]
 
 
-def _require_plain_byte_level(tokenizer: dict) -> None:
-    model, splitter = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
-    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    if (
-        (model["type"], splitter.get("type"), tokenizer["normalizer"]) != ("BPE", "ByteLevel", None)
-        or splitter["add_prefix_space"]
-        or not splitter.get("use_regex", True)
-        or any(model.get(option) for option in options)
-        or any(token[option] for token in tokenizer["added_tokens"] for option in ("single_word", "lstrip", "rstrip"))
-    ):
-        raise ValueError("only a plain byte-level BPE tokenizer can be compiled")
-
-
 class CountingTransducer:
     """The transducer of a ``tokenizers`` file. It reads pieces, and returns to ``START`` at the end of each."""
 
     def __init__(self, tokenizer_file: bytes):
         tokenizer = json.loads(tokenizer_file)
-        _require_plain_byte_level(tokenizer)
+        if not is_plain_byte_level(tokenizer):
+            raise ValueError("only a plain byte-level BPE tokenizer can be compiled")
         self.special_strings = [token["content"] for token in tokenizer["added_tokens"]]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in tokenizer["model"]["merges"])
-        merges = [[side.translate(_BYTE_OF).encode("latin-1") for side in pair] for pair in pairs]
+        merges = [[side.translate(BYTE_OF).encode("latin-1") for side in pair] for pair in pairs]
         self._made_by = {left + right: (rank, right) for rank, (left, right) in enumerate(merges)}
         if len(self._made_by) < len(merges):
             raise ValueError("each token must come from a single merge")

@@ -35,6 +35,13 @@ def test_the_cache_changes_no_id(both, texts):
     assert_same_ids(*both, texts)
 
 
+@given(texts=tricky_texts)
+@example(texts=["", "À la carte ÀÀ", "it's " * 200 + "a" * 999])
+def test_pieces_that_are_cut_beforehand_change_no_id(both, texts):
+    # A special string would send its whole batch through the library's own cutting.
+    assert_same_ids(*both, [text.replace("<|", "<") for text in texts])
+
+
 def test_a_tiny_cache_changes_no_id(byte_tokenizer, monkeypatch):
     monkeypatch.setattr("riskloom.llm.tokenizing.CACHE_SLOT_BITS", 4)
     monkeypatch.setattr("riskloom.llm.tokenizing.CACHED_IDS", 500)
