@@ -22,6 +22,8 @@ MAX_PASSES = 300
 # The fit ends when a full step promises less than this share of the objective.
 TOLERANCE = 1e-8
 
+# A step is doubled if the one before it left this share of its slope, as steps do when the labels are nearly separable.
+_SLOPE_LEFT = 0.1
 # Log-odds at which a probability is 0 or 1 to double precision.
 _CERTAIN = 40.0
 
@@ -47,7 +49,8 @@ def _expansion(examples: DataFrame, point: np.ndarray) -> tuple[float, np.ndarra
 
 
 def _minimise(examples: DataFrame, start: np.ndarray, penalty: np.ndarray, tolerance: float) -> np.ndarray:
-    point, least, step = start, np.inf, np.zeros(len(start))
+    point, least = start, np.inf
+    step = last_gradient = np.zeros(len(start))
     for _ in range(MAX_PASSES):
         trial = point - step
         loss, gradient, hessian = _expansion(examples, trial)
@@ -56,10 +59,12 @@ def _minimise(examples: DataFrame, start: np.ndarray, penalty: np.ndarray, toler
             step = step / 2
             continue
         point, least, gradient, hessian = trial, objective, gradient + penalty * trial, hessian + np.diag(penalty)
+        fell_short = gradient @ step > _SLOPE_LEFT * last_gradient @ step
         scale = np.sqrt(hessian.diagonal())
         step = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
         if gradient @ step / 2 <= tolerance * least:
             return point
+        step, last_gradient = 2 * step if fell_short else step, gradient
     raise NotConverged(f"the logistic regression is not at its minimum after {MAX_PASSES} passes")
 
 
