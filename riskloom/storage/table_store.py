@@ -130,5 +130,6 @@ class TableStore:
             rows = restrict(rows, only, size)
         if key and len(parts) > 1:
             age = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, key))} ORDER BY _part DESC)"
-            rows = derive(rows, _age=age).where("_age = 1")
+            # Left to itself, Spark also sorts each part before the shuffle, to drop repeats that a part never has.
+            rows = derive(rows.repartition(*map(quoted, key)), _age=age).where("_age = 1")
         return rows.drop("_part", "_bucket", "_age")

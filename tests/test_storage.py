@@ -142,3 +142,13 @@ def test_steps_run_together_keep_their_order_and_pool(spark):
         assert results == [1, "scoring"]
     finally:
         context.setLocalProperty("spark.scheduler.pool", None)
+
+
+def test_parts_are_sorted_once_to_find_the_newest_rows(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for load in range(3):
+        with store.loading():
+            store.upsert("rows", spark.range(load, 4).selectExpr("id", f"{load} AS load"), ["id"])
+    newest = store.read("rows")
+    assert len(re.findall(r"- Sort\b", plan_of(newest))) == 1
+    assert rows_of(newest) == [(0, 0), (1, 1), (2, 2), (3, 2)]
