@@ -6,7 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.frames import project
+from riskloom.operators.frames import aggregate, project
 from riskloom.operators.joins import hot_keys_among, lookup
 from riskloom.storage.workspace import stored
 
@@ -19,6 +19,10 @@ ID_ORDER = "named_struct('unnamed', row_key.doc_id IS NULL, 'row_key', row_key)"
 
 MAX_BROADCAST_ENTRIES = 1_000_000
 
+# The 64-bit words of a Bloom filter of row keys. With 4 keys a word it passes about 1% of other rows, with 32 half.
+FILTER_WORDS = 1_000_000
+MAX_KEYS_PER_WORD = 32
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``documents`` of a folder."""
@@ -48,16 +52,40 @@ def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], size: str
     return lookup(rows, groups, on, how, hot_keys_among(groups, on, size))
 
 
+def _filter_cell(row_key: str) -> str:
+    """SQL for the ``word`` of a Bloom filter that a key falls in, and the three ``bits`` that it sets there."""
+    hashed = f"xxhash64({row_key})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (46, 52, 58))
+    return f"named_struct('word', pmod({hashed}, {FILTER_WORDS}), 'bits', {bits})"
+
+
+def likely_matches(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """All documents whose ``row_key`` is in a table, and a few others, found without shuffling any of them.
+
+    What is broadcast is a Bloom filter, which has at most ``FILTER_WORDS`` rows however many keys there are.
+    """
+    own, known = unused_name(documents, "own_cell"), unused_name(documents, "known_cell")
+    cells = project(keys, [], cell=_filter_cell("row_key")).select("cell.*")
+    words = aggregate(cells, ["word"], bits="bit_or(bits)").select(F.struct("*").alias(known))
+    passes = F.expr(f"{own}.word = {known}.word AND ({own}.bits & {known}.bits) = {own}.bits")
+    placed = documents.withColumn(own, F.expr(_filter_cell(ROW_KEY)))
+    return placed.join(F.broadcast(words), passes, "left_semi").drop(own)
+
+
 def join_results(documents: DataFrame, results: DataFrame, how: str, entries: str = "1") -> tuple[DataFrame, Column]:
     """Join documents to stored results, at most one per ``row_key``, and give the struct column that holds them.
 
     Results are broadcast if they have at most ``MAX_BROADCAST_ENTRIES`` entries of a fixed size, ``entries`` in
-    each row. The texts then stay where they are; otherwise they are shuffled once.
+    each row. The texts then stay where they are; otherwise they are shuffled once. If only documents with a
+    result are wanted, just the :func:`likely_matches` are shuffled, unless there are too many keys to filter by.
     """
     name = unused_name(documents, "result")
     packed = results.select(F.struct("*").alias(name))
-    if results.selectExpr(f"coalesce(sum({entries}), 0)").first()[0] <= MAX_BROADCAST_ENTRIES:
+    key_count, entry_count = results.selectExpr("count(*)", f"coalesce(sum({entries}), 0)").first()
+    if entry_count <= MAX_BROADCAST_ENTRIES:
         packed = F.broadcast(packed)
+    elif how in ("inner", "left_semi") and key_count <= MAX_KEYS_PER_WORD * FILTER_WORDS:
+        documents = likely_matches(documents, results)
     return documents.join(packed, F.expr(f"{ROW_KEY} = {name}.row_key"), how), F.col(name)
 
 
