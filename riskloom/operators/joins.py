@@ -1,6 +1,7 @@
 """Many-to-one joins that stay balanced when a single key holds a large part of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,13 @@ PROBE_FRACTION = 0.005
 MAX_HOT_KEYS = 1_000
 MAX_SPREAD = 1_024
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_LISTED_KEYS = 1_000
 
 # How a null key appears among hot keys: Spark's hash of nothing but nulls is its seed.
 NULL_KEY = 42
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 def _key_hash(rows: DataFrame, on: Sequence[str]) -> str:
     types = dict(rows.dtypes)
@@ -64,11 +68,38 @@ def lookup(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def _filter_join(rows: DataFrame, keys: DataFrame, size: int, how: str) -> DataFrame:
+    if size <= MAX_BROADCAST_KEYS:
+        return rows.join(keys.hint("broadcast"), keys.columns, how).select(*map(quoted, rows.columns))
+    return lookup(rows, keys, keys.columns, how).select(*map(quoted, rows.columns))
+
+
+def with_ids(rows: DataFrame, column: str, ids: Iterable[int]) -> DataFrame:
+    """The rows with one of a few ids. The filter reaches the scan, which skips the buckets and pages without any."""
+    listed = ", ".join(f"{key:d}L" for key in sorted(ids))
+    return rows.where(f"{quoted(column)} IN ({listed})" if listed else "false")
+
+
 def restrict(rows: DataFrame, keys: DataFrame, size: int | None = None) -> DataFrame:
     """The rows that match one of the ``keys``, which are distinct, short and ``size`` in number.
 
     Up to ``MAX_BROADCAST_KEYS`` keys are broadcast, so that the other rows are never shuffled.
     """
-    if (keys.count() if size is None else size) <= MAX_BROADCAST_KEYS:
-        return rows.join(keys.hint("broadcast"), keys.columns, "left_semi").select(*map(quoted, rows.columns))
-    return lookup(rows, keys, keys.columns, "left_semi").select(*map(quoted, rows.columns))
+    return _filter_join(rows, keys, keys.count() if size is None else size, "left_semi")
+
+
+def exclude(rows: DataFrame, keys: DataFrame, size: int | None = None) -> DataFrame:
+    """The rows that :func:`restrict` leaves out."""
+    return _filter_join(rows, keys, keys.count() if size is None else size, "left_anti")
+
+
+def id_filter(ids: DataFrame) -> RowFilter:
+    """The cheapest way to cut tables down to some distinct ids, given as one column that is cheap to evaluate again.
+
+    Up to ``MAX_LISTED_KEYS`` of them become a filter at the scan, and more a join as in :func:`restrict`.
+    """
+    [column] = ids.columns
+    listed = [key for [key] in ids.dropna().limit(MAX_LISTED_KEYS + 1).collect()]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return partial(with_ids, column=column, ids=listed)
+    return partial(restrict, keys=ids, size=ids.count())
