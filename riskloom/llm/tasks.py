@@ -40,7 +40,7 @@ def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
 
 
 @lru_cache(maxsize=1)
-def _ship_library(spark: SparkSession) -> None:
+def ship_library(spark: SparkSession) -> None:
     """Send the library to the executors once per session, so that it need not be installed on them."""
     packed = BytesIO()
     with ZipFile(packed, "w") as archive:
@@ -72,7 +72,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Let ``work`` turn the batches of each partition into batches of columns in the order of ``schema``."""
-    _ship_library(spark := rows.sparkSession)
+    ship_library(spark := rows.sparkSession)
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
