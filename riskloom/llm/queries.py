@@ -1,13 +1,15 @@
-"""Each operator applied to the whole table ``documents`` of a folder, with the settings used in production."""
+"""Each operator applied to a whole table of a folder, with the settings used in production."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.llm.bpe import bpe_encode_and_decode
+from riskloom.llm.collocations import mine_collocations
 from riskloom.llm.corpus import WHOLE_TEXT, ascii_lower, read_documents
 from riskloom.llm.exact_dedup import exact_duplicates
 from riskloom.llm.jaccard_join import similar_components
 from riskloom.llm.license_templates import BASE_PHRASES, STANDARD_TEMPLATES
 from riskloom.llm.licenses import scan_licenses
+from riskloom.llm.multi_index import nearest_neighbours
 from riskloom.llm.packing import cut_pieces, pack_pieces
 from riskloom.llm.quality import score_quality
 from riskloom.llm.sharding import TEXT_SIZE, assign_shards
@@ -23,6 +25,7 @@ BYTE_TOKENIZER, STREAM_END_ID = "byte_bpe_50k.json", 2
 WORD_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 0
 SHARDS = 16
 TOKEN_LIMIT = 512
+QUERY_STRIDE = 20
 
 
 def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +102,14 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         labels="array_join(array_sort(array_distinct(matches.label)), ',')",
         score="coalesce(array_max(matches.score), 0D)",
     )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id of the table ``embeddings``, the twenty other rows with the largest inner products."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return nearest_neighbours(embeddings, embeddings.where(f"vec_id % {QUERY_STRIDE} = 0"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's two thousand phrases whose words stick together most."""
+    return mine_collocations(read_documents(spark, data_dir))

@@ -1,5 +1,6 @@
 """The corpus results that plain SQL can state, in DuckDB's dialect. The tests compare the Spark jobs with these."""
 
+from riskloom.llm.collocations import MIN_COUNT, PHRASES_PER_LANGUAGE
 from riskloom.llm.corpus import ascii_lower
 from riskloom.llm.queries import SHARDS
 
@@ -49,3 +50,35 @@ NEAR_DUPLICATE_COMPONENTS = rf"""
     FROM worded JOIN reached USING (node) LEFT JOIN (SELECT DISTINCT node, size FROM shingles) USING (node)
     GROUP BY node, doc_id, size
 """
+
+TOP_COLLOCATIONS = rf"""
+    WITH pieces AS MATERIALIZED (
+        SELECT row_number() OVER () AS piece, lang, regexp_extract_all(text, '[^\x20\x09]+') AS words FROM (
+            SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_LOWER_TEXT}, '[.,;:!?\x0A-\x0D]')) text
+            FROM documents
+        )
+    ), windows AS (
+        SELECT lang, list(word) OVER (PARTITION BY piece ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) ahead
+        FROM (SELECT piece, lang, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM pieces)
+    ), counts AS MATERIALIZED (
+        SELECT lang, ahead[:size] AS words, count(*) AS a
+        FROM (SELECT *, unnest(range(1, len(ahead) + 1)) AS size FROM windows)
+        GROUP BY ALL HAVING a >= {MIN_COUNT}
+    ), subsumed AS (
+        SELECT inside.lang, inside.words
+        FROM (SELECT *, unnest(range(first, len(words) + 1)) AS last
+              FROM (SELECT *, unnest(range(1, len(words) + 1)) AS first FROM counts)) longer
+        JOIN counts inside ON inside.lang = longer.lang AND inside.words = longer.words[first:last]
+        WHERE len(inside.words) < len(longer.words) AND 100 * longer.a >= 80 * inside.a
+    ), scored AS (
+        SELECT cut.lang, array_to_string(cut.words, ' ') AS phrase, cut.a, one.a AS l, other.a AS r,
+               (2000000::HUGEINT * cut.a // (l + r))::BIGINT AS score
+        FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts ANTI JOIN subsumed USING (lang, words)) cut
+        JOIN counts one ON one.lang = cut.lang AND one.words = cut.words[:k]
+        JOIN counts other ON other.lang = cut.lang AND other.words = cut.words[k + 1:]
+        QUALIFY row_number() OVER (PARTITION BY cut.lang, cut.words ORDER BY score, k) = 1
+    )
+    SELECT *, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank
+    FROM scored JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+    QUALIFY rank <= {PHRASES_PER_LANGUAGE}
+"""
