@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import WHOLE_TEXT
-from riskloom.llm.parcels import FAN_OUT, exchange
+from riskloom.llm.parcels import PARCEL_SCHEMA, Exchange, level_buckets
 from riskloom.llm.ragged import Ragged
 from riskloom.llm.stripes import Stripes
 from riskloom.llm.tasks import Columns, map_batches, slices
@@ -31,12 +31,15 @@ UNKNOWN_LANGUAGE = "und"
 # The phrases of this much text are merged in one place, and those of this much are counted before they are sent.
 BUCKET_TEXT_BYTES = 10 << 20
 SLICE_TEXT_BYTES = 4 << 20
+FAN_OUT = 256
 
 # A prefix is heavy if it occurs once in every so many bytes of a bucket's text, which is about one word in ten.
 HEAVY_PREFIX_BYTES = 64
 PROBE_FRACTION = 1 / 256
 MAX_HEAVY_PREFIXES = 1 << 20
 
+STRIPE_SCHEMA = "lang string, prefix string, prefix_words int, total long, next map<string, long>"
+
 _RANKING_LANES = 256
 
 
@@ -74,15 +77,14 @@ def phrase_stripes(documents: DataFrame, max_words: int = MAX_WORDS, min_count:
     tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), FAN_OUT)
     buckets = max(tasks, -(-text_bytes // BUCKET_TEXT_BYTES))
     heavy = spark.sparkContext.broadcast(_heavy_prefixes(texts, max_words, text_bytes / buckets / HEAVY_PREFIX_BYTES))
-    return exchange(
-        texts,
-        buckets,
-        produce=lambda batches: _counted(batches, max_words),
-        cut=lambda stripes, parts: stripes.parcels(parts, heavy.value),
-        merge=Stripes.merged,
-        finish=lambda stripes: stripes.frequent(min_count),
-        schema="lang string, prefix string, prefix_words int, total long, next map<string, long>",
-    )
+    levels = level_buckets(buckets, FAN_OUT)
+    exchange = Exchange(levels, lambda stripes, parts: stripes.parcels(parts, heavy.value), Stripes.merged)
+
+    def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return map(exchange.send, _counted(batches, max_words))
+
+    sent = map_batches(texts, count_phrases, PARCEL_SCHEMA)
+    return exchange.deliver(sent, lambda stripes: stripes.frequent(min_count), STRIPE_SCHEMA)
 
 
 def _unsubsumed(stripes: DataFrame, share: Fraction) -> DataFrame:

@@ -2,12 +2,13 @@
 
 Every item has a 64-bit address, and buckets are equal ranges of addresses. If each slice of the input sent a parcel
 to every bucket, parcels would shrink to single items as the buckets multiply. So nothing is ever cut into more
-than ``FAN_OUT`` parcels: where there are more buckets, items first go to wide ranges, are merged there in portions
-of a bucket's size, and are cut again more finely. Two such levels serve 65,536 buckets, and three 16 million.
+parcels than a fixed fan-out: where there are more buckets, items first go to wide ranges, are merged there in
+portions of a bucket's size, and are cut again more finely. With a fan-out of 256, three levels serve 16 million.
 """
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
@@ -15,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from riskloom.llm.tasks import Columns, map_batches
+from riskloom.llm.tasks import Columns
 from riskloom.operators.frames import derive
 
-FAN_OUT = 256
+PARCEL_SCHEMA = "bucket long, parcel binary"
 
 _CODEC = "zstd"
 
@@ -48,49 +49,47 @@ def unpack(parcel: bytes) -> list[np.ndarray]:
     return [np.frombuffer(pa.decompress(data, size, _CODEC), kind) for kind, size, data in pickle.loads(parcel)]
 
 
-def level_buckets(buckets: int) -> list[int]:
+def level_buckets(buckets: int, max_fan_out: int) -> list[int]:
     """The number of buckets at each level: powers of one fan-out, of which the last is ``buckets`` or a little more."""
-    levels = next(levels for levels in count(1) if FAN_OUT**levels >= buckets)
+    levels = next(levels for levels in count(1) if max_fan_out**levels >= buckets)
     fan_out = next(fan_out for fan_out in count(1) if fan_out**levels >= buckets)
     return [fan_out**level for level in range(1, levels + 1)]
 
 
-def _columns(parcels: Parcels) -> list[pa.Array]:
-    addressed = dict(parcels)
-    return [pa.array(addressed.keys(), pa.int64()), pa.array(addressed.values(), pa.binary())]
+@dataclass(frozen=True)
+class Exchange[Items]:
+    """A way to bring items together through the given :func:`level_buckets`.
 
+    ``cut`` packs a lot of items for some number of buckets, and ``merge`` makes one lot of several parcels.
+    """
 
-def exchange[Items](
-    rows: DataFrame,
-    buckets: int,
-    produce: Callable[[Iterator[pa.RecordBatch]], Iterable[Items]],
-    cut: Callable[[Items, int], Parcels],
-    merge: Callable[[Sequence[bytes]], Items],
-    finish: Callable[[Items], Columns],
-    schema: str,
-) -> DataFrame:
-    """Bring the items that ``produce`` makes of the rows together by bucket, and let ``finish`` turn each into rows.
+    levels: Sequence[int]
+    cut: Callable[[Items, int], Parcels]
+    merge: Callable[[Sequence[bytes]], Items]
 
-    ``cut`` packs items for a given number of buckets, and ``merge`` makes one lot of the items of several parcels.
-    """
-    levels, names = level_buckets(buckets), StructType.fromDDL(schema).names
+    def send(self, items: Items, level: int = 0) -> list[pa.Array]:
+        """Within a task, the rows of ``PARCEL_SCHEMA`` that carry some items."""
+        addressed = dict(self.cut(items, self.levels[level]))
+        return [pa.array(addressed.keys(), pa.int64()), pa.array(addressed.values(), pa.binary())]
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (_columns(cut(items, levels[0])) for items in produce(batches))
+    def deliver(self, sent: DataFrame, finish: Callable[[Items], Columns], schema: str) -> DataFrame:
+        """Shuffle those rows until each bucket's items are one lot, which ``finish`` turns into rows of ``schema``."""
+        names = StructType.fromDDL(schema).names
 
-    def relay_to(finer: int) -> Callable[[pa.Table], pa.Table]:
-        def relay(arrived: pa.Table) -> pa.Table:
-            bucket, parcel = _columns(cut(merge(arrived["parcel"].to_pylist()), finer))
-            return pa.table({"bucket": bucket, "parcel": parcel, "lane": pa.repeat(arrived["lane"][0], len(parcel))})
+        def relay_to(level: int) -> Callable[[pa.Table], pa.Table]:
+            def relay(arrived: pa.Table) -> pa.Table:
+                bucket, parcel = self.send(self.merge(arrived["parcel"].to_pylist()), level)
+                lane = pa.repeat(arrived["lane"][0], len(parcel))
+                return pa.table({"bucket": bucket, "parcel": parcel, "lane": lane})
 
-        return relay
+            return relay
 
-    def receive(arrived: pa.Table) -> pa.Table:
-        return pa.table(list(finish(merge(arrived["parcel"].to_pylist()))), names)
+        def receive(arrived: pa.Table) -> pa.Table:
+            return pa.table(list(finish(self.merge(arrived["parcel"].to_pylist()))), names)
 
-    # A wide range is shared by many lanes. They follow from the input's partitions, so a repeated task keeps its own.
-    parcels = derive(map_batches(rows, send, "bucket long, parcel binary"), lane="spark_partition_id()")
-    for wider, finer in zip(levels, levels[1:]):
-        portions = derive(parcels, lane=f"lane % {levels[-1] // wider}").groupBy("bucket", "lane")
-        parcels = portions.applyInArrow(relay_to(finer), "bucket long, parcel binary, lane int")
-    return parcels.drop("lane").groupBy("bucket").applyInArrow(receive, schema)
+        # A wide range is shared by many lanes. They follow from the partitions, so a repeated task keeps its own.
+        parcels = derive(sent, lane="spark_partition_id()")
+        for level, wider in enumerate(self.levels[:-1], start=1):
+            portions = derive(parcels, lane=f"lane % {self.levels[-1] // wider}").groupBy("bucket", "lane")
+            parcels = portions.applyInArrow(relay_to(level), f"{PARCEL_SCHEMA}, lane int")
+        return parcels.drop("lane").groupBy("bucket").applyInArrow(receive, schema)

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from hypothesis import given
 
-from riskloom.llm import collocations, parcels
-from riskloom.llm.collocations import mine_collocations, phrase_stripes, rank_collocations
+from riskloom.llm import collocations
+from riskloom.llm.collocations import FAN_OUT, STRIPE_SCHEMA, mine_collocations, phrase_stripes, rank_collocations
 from riskloom.llm.parcels import level_buckets
 from riskloom.llm.queries import top_collocations
 from riskloom.llm.sql import TOP_COLLOCATIONS
@@ -90,7 +90,7 @@ def test_stripes_add_up_however_they_are_cut(first, second):
 
 @pytest.mark.parametrize("fan_out", [256, 3], ids=["one level", "three levels"])
 def test_ties_overlaps_and_subsumed_phrases(spark, chatter, as_if_large, monkeypatch, fan_out):
-    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
+    monkeypatch.setattr(collocations, "FAN_OUT", fan_out)
     monkeypatch.setattr(collocations, "BUCKET_TEXT_BYTES", 2_500)
     monkeypatch.setattr(collocations, "PROBE_FRACTION", 0.5)
     mined = mine_collocations(spark.createDataFrame(chatter, "lang string, text string"), top=150, min_count=4)
@@ -109,14 +109,13 @@ def test_a_prefix_that_opens_a_third_of_all_phrases_is_dealt_out(spark, monkeypa
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 2**62 + 1, 2**63 - 1, 2**62 + 3
     stripes = [("en", "", 0, left, {"x": left, "y": right}), ("en", "x", 1, left, {"y": a}), ("en", "y", 1, right, {})]
-    schema = "lang string, prefix string, prefix_words int, total long, next map<string, long>"
     expected = ("en", 1, "x y", a, left, right, left, 2_000_000 * a // (left + right))
-    assert rows_of(rank_collocations(spark.createDataFrame(stripes, schema))) == [expected]
+    assert rows_of(rank_collocations(spark.createDataFrame(stripes, STRIPE_SCHEMA))) == [expected]
 
 
 def test_parcels_stay_full_at_any_size():
-    assert [level_buckets(buckets) for buckets in (1, 256, 257)] == [[1], [256], [17, 289]]
-    assert level_buckets(10**14 // collocations.BUCKET_TEXT_BYTES) == [213, 213**2, 213**3]
+    assert [level_buckets(buckets, 256) for buckets in (1, 256, 257)] == [[1], [256], [17, 289]]
+    assert level_buckets(10**14 // collocations.BUCKET_TEXT_BYTES, FAN_OUT) == [213, 213**2, 213**3]
     stripes = Stripes.of_texts(texts_of(["en"]), texts_of([prose(1, 200_000)]), 4)
-    few, most = (sum(map(len, dict(stripes.parcels(size, np.uint64([]))).values())) for size in (8, parcels.FAN_OUT))
+    few, most = (sum(map(len, dict(stripes.parcels(size, np.uint64([]))).values())) for size in (8, FAN_OUT))
     assert most < 1.6 * few
