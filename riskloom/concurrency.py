@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -17,12 +18,12 @@ DEFAULT_WIDTH = 8
 def run_together(spark: SparkSession, *steps: Callable[[], Any], width: int = DEFAULT_WIDTH) -> list:
     """Run the steps, at most ``width`` at a time, and return their results in order.
 
-    Steps keep the caller's job group and scheduler pool. The first failure is raised once the
+    Steps keep the caller's job group, scheduler pool and scratch scope. The first failure is raised once the
     running steps have ended; steps that have not begun by then are dropped.
     """
     pool = ThreadPoolExecutor(max_workers=width)
     try:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
     finally:
         pool.shutdown(cancel_futures=True)

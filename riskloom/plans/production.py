@@ -13,6 +13,7 @@ from riskloom.scoring.history import CardScorer
 from riskloom.scoring.matrix import SCORES, audit_matrix
 from riskloom.scoring.submission import read_submission
 from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, ARRIVAL, LABEL, MODEL_INPUTS
+from riskloom.storage.workspace import scratch_scope
 
 OLD_CARDS_END = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -32,14 +33,15 @@ def default_risk_end_to_end(
     Returns the submission as written.
     """
     run = Run.at(spark, data_dir, model_dir, output_dir, budget)
-    run.inputs.tables(MODEL_INPUTS)
-    labelled = LABEL in run.applications(mode).columns
-    map_together(spark, run.inputs.require_unique, APPLICATION_TABLES.values())
+    with scratch_scope(spark):
+        run.inputs.tables(MODEL_INPUTS)
+        labelled = LABEL in run.applications(mode).columns
+        map_together(spark, run.inputs.require_unique, APPLICATION_TABLES.values())
 
-    run.fit_ensemble(scorers=run.update_scorers())
-    if gaps := audit_matrix(spark, run.matrix_path).where("has_missing = 1").collect():
-        raise RuntimeError(f"the score matrix lacks values of {', '.join(gap.score_name for gap in gaps)}")
-    run.score(mode)
+        run.fit_ensemble(scorers=run.update_scorers())
+        if gaps := audit_matrix(spark, run.matrix_path).where("has_missing = 1").collect():
+            raise RuntimeError(f"the score matrix lacks values of {', '.join(gap.score_name for gap in gaps)}")
+        run.score(mode)
     return read_submission(spark, run.submission_path, labelled)
 
 

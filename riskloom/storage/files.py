@@ -26,6 +26,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -47,6 +53,12 @@ def rename_to_new(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"{target} was written by another run")
 
 
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Delete a folder of intermediates that this very run has made."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def _beside(path: str, state: str) -> str:
     parent, slash, name = path.rstrip("/").rpartition("/")
     return f"{parent}{slash}_{name}.{state}"

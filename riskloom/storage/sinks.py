@@ -1,9 +1,12 @@
 """Publishing results as Parquet tables and headed CSV."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from riskloom.storage.files import replacing, write_json
-from riskloom.storage.workspace import stored
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.functions.checksums import checksum
+from riskloom.storage.files import exists, finish_replacing, read_json, replacing, write_json
+from riskloom.storage.workspace import scratch_scope, stored
 
 # RFC 4180 quoting, with text and timestamps written exactly as they are.
 _CSV_OPTIONS = {
@@ -14,6 +17,8 @@ _CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+_BUILT_FROM = "_built_from.json"
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of its last version, and return it as stored."""
@@ -22,6 +27,21 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def derive_table(spark: SparkSession, source: str, path: str, transform: Callable[[DataFrame], DataFrame]) -> None:
+    """Write what becomes of one Parquet table as another, unless that is finished and was made of these very files.
+
+    The transformation's intermediates are released as soon as it is written.
+    """
+    files = spark.read.load(source, "binaryFile", recursiveFileLookup=True)
+    origin = files.selectExpr(checksum("xxhash64(path, length, modificationTime)")).first()[0]
+    finish_replacing(spark, path)
+    if exists(spark, f"{path}/{_BUILT_FROM}") and read_json(spark, f"{path}/{_BUILT_FROM}") == origin:
+        return
+    with scratch_scope(spark), replacing(spark, path) as draft:
+        transform(spark.read.parquet(source)).write.parquet(draft)
+        write_json(spark, f"{draft}/{_BUILT_FROM}", origin)
+
+
 def publish(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
     """Write a job's result as the table ``name`` in its output folder, and return it as stored."""
     return stored(rows) if output_dir is None else write_table(rows, f"{output_dir}/{name}")

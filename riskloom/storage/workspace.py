@@ -1,13 +1,20 @@
 """Working space that every executor can reach and that outlives any of them."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.storage.files import remove_scratch
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that the innermost open scope has made.
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -25,22 +32,46 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the checkpoints and the new folders that the block makes in the shared folder, however it ends.
+
+    Whatever is read afterwards must lie in a folder that was given, or that was chosen before the block.
+    """
+    made = []
+    outer = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        for folder in made:
+            remove_scratch(spark, folder)
+
+
 def run_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     """Where a job writes: ``output_dir`` if given, else a new folder inside the shared one."""
-    return output_dir or f"{shared_folder(spark)}/riskloom-{uuid4().hex}"
+    if output_dir:
+        return output_dir
+    folder = f"{shared_folder(spark)}/riskloom-{uuid4().hex}"
+    if (made := _scratch.get()) is not None:
+        made.append(folder)
+    return folder
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, so that they survive the loss of an executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    if (made := _scratch.get()) is not None:
+        made.append(saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return saved
 
 
 def stored(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once into a new Parquet table, by default in the shared folder.
 
     Unlike a checkpoint, it can be read column by column, is counted without a scan, and tells the planner its
-    true size. Spark does not clean it up.
+    true size. Only a :func:`scratch_scope` cleans it up.
     """
     path = run_folder(rows.sparkSession, path)
     rows.write.parquet(path, partitionBy=list(partition_by) or None)

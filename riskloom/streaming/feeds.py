@@ -11,7 +11,7 @@ from riskloom.sources.inputs import Inputs, conform
 from riskloom.sources.schemas import SCHEMAS
 from riskloom.storage.files import is_folder, list_names, replacing
 from riskloom.storage.table_store import TableStore
-from riskloom.storage.workspace import checkpointed
+from riskloom.storage.workspace import checkpointed, scratch_scope
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
@@ -79,7 +79,7 @@ def write_batches(
             # Its rows must still pass through, or the stream's own state would miss them.
             batch.write.format("noop").mode("append").save()
             return
-        with store.loading(_FEED, number):
+        with scratch_scope(store.spark), store.loading(_FEED, number):
             write(batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
