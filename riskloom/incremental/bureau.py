@@ -1,29 +1,25 @@
-"""Bureau tables that follow new, late and corrected reports."""
+"""Bureau tables that follow new, late, corrected and withdrawn reports."""
 
 import logging
 from datetime import datetime
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.concurrency import run_together
 from riskloom.features.bureau import fit_bureau_encoder, roll_up_bureau
 from riskloom.functions.literals import quoted
-from riskloom.incremental.loads import (
-    DEFAULT_CUTOFF,
-    DailyChecksums,
-    Load,
-    changed_days,
-    daily_checksums,
-    on_days,
-    quarterly_loads,
-)
+from riskloom.incremental.contributions import TableOfLoads
+from riskloom.incremental.loads import DEFAULT_CUTOFF, QUARTERLY, Load, divided_at
+from riskloom.incremental.manifest import Manifest
 from riskloom.operators.encoding import CategoryEncoder
-from riskloom.operators.frames import aggregate, derive, project, with_first
-from riskloom.operators.joins import restrict
+from riskloom.operators.frames import aggregate, derive, project, union_all, with_first
+from riskloom.operators.joins import id_filter, restrict
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import APPLICANT, ARRIVAL, CREDIT
 from riskloom.storage.table_store import TableStore
-from riskloom.storage.workspace import checkpointed, run_folder
+from riskloom.storage.workspace import checkpointed, run_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -31,44 +27,80 @@ log = logging.getLogger(__name__)
 RECENCY = (ARRIVAL, "days_credit_update")
 
 
-def store_first_features(store: TableStore, credits: DataFrame, months: DataFrame, load: Load) -> None:
+class BureauHistory(NamedTuple):
+    """The manifests of the credits, by applicant, and of their months, by credit."""
+
+    credits: Manifest
+    months: Manifest
+
+    @classmethod
+    def open(cls, inputs: Inputs, loads: str, folder: str) -> "BureauHistory":
+        """Bring both manifests up to date."""
+        return cls(
+            *run_together(
+                inputs.spark,
+                lambda: Manifest(inputs, "bureau", APPLICANT, loads, folder),
+                lambda: Manifest(inputs, "bureau_balance", CREDIT, loads, folder),
+            )
+        )
+
+    def concerned(self, applicants: DataFrame, rated_credits: DataFrame) -> DataFrame:
+        """Some distinct applicants, and those who hold one of some distinct credits."""
+        holders = id_filter(checkpointed(rated_credits))(self.credits.rows()).select(APPLICANT)
+        return checkpointed(applicants.union(holders).dropna().distinct())
+
+    def rows_of(self, applicants: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All credits of some applicants, and all months of those credits."""
+        credits = checkpointed(self.credits.rows_of(id_filter(applicants)))
+        return credits, self.months.rows_of(id_filter(checkpointed(credits.select(CREDIT).distinct())))
+
+
+def _is_merged(history: BureauHistory, load: Load, marks: list | None) -> bool:
+    return marks is not None and all(source.is_merged(load, mark) for source, mark in zip(history, marks))
+
+
+def store_first_features(store: TableStore, history: BureauHistory, load: Load) -> None:
     """Store the ``features`` of the first load with their encoder, unless they are stored for these very rows.
 
     The codes come from that load, so if it has changed, all features are built anew.
     """
-    credits, months = load.of(credits), load.of(months)
-    days, merged = daily_checksums(credits, months), store.mark_of("first")
-    if merged is not None:
-        if merged["days"] == days:
+    if (merged := store.mark_of("baseline")) is not None:
+        if merged["load"] == load.name and _is_merged(history, load, merged["marks"]):
             return
         log.warning("the bureau rows of the load %s have changed, so codes and features are built anew", load.name)
-    mark = {"days": days, "encoder": f"encoders/{uuid4().hex}"}
-    with store.loading("first", mark, afresh=True):
+    credits, months = (source.rows(load) for source in history)
+    mark = {"load": load.name, "marks": [source.mark(load) for source in history], "encoder": f"encoders/{uuid4().hex}"}
+    with store.loading("baseline", mark, afresh=True):
         encoder = fit_bureau_encoder(credits)
         encoder.save(store.spark, f"{store.folder}/{mark['encoder']}")
         store.upsert("features", derive(roll_up_bureau(credits, months, encoder), action="'keep'"), [APPLICANT])
 
 
-def refresh_features(store: TableStore, credits: DataFrame, months: DataFrame, load: Load) -> None:
-    """Recompute and upsert the features of the applicants with a credit or month on a load's changed days.
+def _actions(credits: DataFrame, months: DataFrame, first: Load) -> DataFrame:
+    """What the rows after the first load do to each applicant's features."""
+    later = Load(start=first.end)
+    rated_later = restrict(credits, checkpointed(later.of(months).select(CREDIT).distinct()))
+    signs = {"true": first.of(credits), "false": later.of(credits).union(rated_later)}
+    action = "CASE WHEN bool_and(is_first) THEN 'keep' WHEN bool_or(is_first) THEN 'update' ELSE 'insert' END"
+    marked = union_all(project(rows, [APPLICANT], is_first=sign) for sign, rows in signs.items())
+    return aggregate(marked, [APPLICANT], action=action)
+
 
-    A credit's status is a mean over all its months, so these applicants are recomputed from all their
-    rows. The stored encoder is kept, since the models were trained on its codes.
+def refresh_features(store: TableStore, history: BureauHistory, load: Load) -> None:
+    """Recompute the features of the applicants whose credits or months in a later load have changed.
+
+    A credit's status is a mean over all its months, so these applicants are recomputed from all their rows, and
+    deleted if they have none left. The stored encoder is kept, since the models were trained on its codes.
     """
-    offered = daily_checksums(load.of(credits), load.of(months))
-    if not (days := changed_days(store.mark_of(load.name), offered)):
+    if _is_merged(history, load, merged := store.mark_of(load.name)):
         return
-    newly_rated = checkpointed(on_days(load.of(months), days).select(CREDIT).distinct())
-    touched = on_days(load.of(credits), days).union(restrict(credits, newly_rated))
-    concerned = checkpointed(touched.select(APPLICANT).distinct())
-    own_credits = checkpointed(restrict(credits, concerned))
-    own_months = restrict(months, own_credits.select(CREDIT).distinct())
-    encoder = CategoryEncoder.load(store.spark, f"{store.folder}/{store.mark_of('first')['encoder']}")
-
-    known = project(store.read("features", only=concerned), [APPLICANT, "action"])
-    features = roll_up_bureau(own_credits, own_months, encoder).join(known, APPLICANT, "left")
-    with store.loading(load.name, offered):
-        store.upsert("features", derive(features, action="IF(action != 'insert', 'update', 'insert')"), [APPLICANT])
+    changed = (source.changed_keys(load, mark) for source, mark in zip(history, merged or [None, None]))
+    concerned, baseline = history.concerned(*changed), store.mark_of("baseline")
+    credits, months = history.rows_of(concerned)
+    features = roll_up_bureau(credits, months, CategoryEncoder.load(store.spark, f"{store.folder}/{baseline['encoder']}"))
+    actions = _actions(credits, months, Load.named(baseline["load"]))
+    with store.loading(load.name, [source.mark(load) for source in history]):
+        store.replace("features", features.join(actions, APPLICANT), [APPLICANT], concerned)
 
 
 def bureau_features_refresh(
@@ -79,34 +111,30 @@ def bureau_features_refresh(
     ``action`` says what the rows from the cut-off on did to the features of the rows before it.
     """
     store = TableStore(spark, f"{run_folder(spark, output_dir)}/bureau_refresh")
-    credits, months = Inputs(spark, data_dir).tables(["bureau", "bureau_balance"]).values()
-    store_first_features(store, credits, months, Load(end=cutoff))
-    refresh_features(store, credits, months, Load(start=cutoff))
+    with scratch_scope(spark):
+        history = BureauHistory.open(Inputs(spark, data_dir), divided_at(cutoff), store.folder)
+        store_first_features(store, history, Load(end=cutoff))
+        refresh_features(store, history, Load(start=cutoff))
     return with_first(store.read("features"), [APPLICANT, "action"])
 
 
-def merge_reports(store: TableStore, load: Load, offered: DailyChecksums, reports: DataFrame) -> None:
-    """Merge a load's changed days into the table ``credits``, where each credit keeps its most recent report, whole.
-
-    Reports have a total order, so neither the order of the loads nor a repeat changes the table.
-    """
-    if (merged := store.mark_of(load.name)) == offered:
-        return
+def _latest_reports(reports: DataFrame) -> DataFrame:
     order = [*RECENCY, *(column for column in reports.columns if column not in (CREDIT, *RECENCY))]
-    report = f"struct({', '.join(map(quoted, order))})"
-    winners = aggregate(on_days(reports, changed_days(merged, offered)), [CREDIT], report=f"max({report})")
-    if store.has_table("credits"):
-        winners = checkpointed(winners)
-        standing = project(store.read("credits", only=winners.select(CREDIT)), [CREDIT], standing=report)
-        winners = winners.join(standing, CREDIT, "left").where("standing IS NULL OR report > standing")
-    with store.loading(load.name, offered):
-        store.upsert("credits", project(winners.select(CREDIT, "report.*"), reports.columns), [CREDIT])
+    return aggregate(reports, [CREDIT], report=f"max(struct({', '.join(map(quoted, order))}))")
+
+
+def _latest_over_loads(credits: DataFrame) -> DataFrame:
+    return derive(credits, report="array_max(map_values(by_load).report)")
+
+
+# Reports have a total order, so neither the order of the loads nor a repeat changes a credit's row. Each load's
+# best report is kept, so that an earlier one takes over when a later one is withdrawn.
+CREDITS_TABLE = TableOfLoads("credits", CREDIT, _latest_reports, _latest_over_loads)
 
 
 def bureau_latest_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain one current row per bureau credit from repeated and corrected reports, so that none counts twice."""
-    store = TableStore(spark, f"{run_folder(spark, output_dir)}/bureau_latest")
-    reports = Inputs(spark, data_dir)["bureau"]
-    for load, offered in (quarterly_loads(reports) or {Load(): {}}).items():
-        merge_reports(store, load, offered, reports)
-    return store.read("credits")
+    store, inputs = TableStore(spark, f"{run_folder(spark, output_dir)}/bureau_latest"), Inputs(spark, data_dir)
+    with scratch_scope(spark):
+        CREDITS_TABLE.follow(store, Manifest(inputs, "bureau", CREDIT, QUARTERLY, store.folder))
+        return project(store.read("credits").select(CREDIT, "report.*"), inputs["bureau"].columns)

@@ -1,28 +1,17 @@
-"""Payment-delay features and scores that are updated from new payments alone.
-
-Beside an applicant's features the store keeps their sums, load by load. Sums add up, so merging a load needs no
-payment of another, and a load that has grown simply replaces its own sums.
-"""
+"""Payment-delay features and scores that are updated from new and corrected payments alone."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
-from riskloom.concurrency import map_together
 from riskloom.features.installments import DELAYS, MEASURES, payment_totals, with_delays
-from riskloom.functions.literals import number, quoted, text
-from riskloom.incremental.loads import (
-    DEFAULT_CUTOFF,
-    DailyChecksums,
-    Load,
-    changed_days,
-    daily_checksums,
-    on_days,
-    quarterly_loads,
-)
+from riskloom.functions.literals import number, quoted
+from riskloom.incremental.contributions import TableOfLoads
+from riskloom.incremental.loads import DEFAULT_CUTOFF, QUARTERLY, UNDIVIDED, Load, divided_at
+from riskloom.incremental.manifest import Change, Manifest
 from riskloom.models.search import QUICK_SEARCH, SearchBudget
-from riskloom.operators.frames import derive, numeric_columns, project
-from riskloom.operators.joins import restrict
+from riskloom.operators.frames import derive, project
 from riskloom.plans.run import Run
 from riskloom.scoring.history import InstallmentScorer
 from riskloom.scoring.matrix import with_defaults
@@ -31,54 +20,40 @@ from riskloom.sources.inputs import Inputs
 from riskloom.sources.payment_files import take_in_files
 from riskloom.sources.schemas import APPLICANT, ARRIVAL
 from riskloom.storage.table_store import TableStore
-from riskloom.storage.workspace import checkpointed, run_folder
+from riskloom.storage.workspace import checkpointed, run_folder, scratch_scope
 
 # What the load "new" did to the row that an applicant had from the load "old".
 _ACTION = "CASE WHEN by_load['new'] IS NULL THEN 'keep' WHEN by_load['old'] IS NULL THEN 'insert' ELSE 'update' END"
 
 
-def merge_totals(store: TableStore, load: str, totals: DataFrame) -> DataFrame:
-    """Within an open load, set some applicants' totals of that load in the table ``delays``; return their rows.
-
-    The totals are read several times if the table exists.
-    """
-    figures = ", ".join(quoted(name) for name in totals.columns if name != APPLICANT)
-    changed = project(totals, [APPLICANT], by_load=f"map({text(load)}, struct({figures}))")
-    if store.has_table("delays"):
-        stored = store.read("delays", only=changed.select(APPLICANT))
-        others = project(stored, [APPLICANT], others=f"map_filter(by_load, (name, sums) -> name != {text(load)})")
-        both = "coalesce(map_concat(others, by_load), by_load)"
-        changed = project(changed.join(others, APPLICANT, "left"), [APPLICANT], by_load=both)
-    types = dict(totals.dtypes)
+def _delays_over_loads(applicants: DataFrame) -> DataFrame:
     sums = {
-        name: f"aggregate(map_values(by_load).{quoted(name)}, CAST(0 AS {types[name]}), (sum, more) -> sum + more)"
-        for name in numeric_columns(totals, without=[APPLICANT])
+        field.name: f"""aggregate(
+            map_values(by_load).{quoted(field.name)}, CAST(0 AS {field.dataType.simpleString()}), (sum, x) -> sum + x
+        )"""
+        for field in applicants.schema["by_load"].dataType.valueType
+        if isinstance(field.dataType, NumericType)
     }
-    return store.upsert("delays", with_delays(derive(changed, **sums)), [APPLICANT])
+    return with_delays(derive(applicants, **sums))
 
 
-def payments_to_merge(payments: DataFrame, merged: DailyChecksums | None, offered: DailyChecksums) -> DataFrame:
-    """A load's payments: all if it is new, and otherwise those of the applicants with a payment on a changed day."""
-    if merged is None:
-        return payments
-    concerned = on_days(payments, changed_days(merged, offered)).select(APPLICANT).distinct()
-    return restrict(payments, checkpointed(concerned))
+def _dated_totals(payments: DataFrame) -> DataFrame:
+    return payment_totals(payments, last_received_at=f"max({ARRIVAL})")
 
 
-def installment_features_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a stored table of payment delays current by merging each quarter that is new or has changed."""
-    store = TableStore(spark, f"{run_folder(spark, output_dir)}/installment_loads")
-    payments = Inputs(spark, data_dir)["installments_payments"]
-    offered = quarterly_loads(payments) or {Load(): {}}
-    due = [load for load in offered if store.mark_of(load.name) != offered[load]]
+DELAYS_TABLE = TableOfLoads("delays", APPLICANT, payment_totals, _delays_over_loads)
+DATED_DELAYS_TABLE = TableOfLoads("delays", APPLICANT, _dated_totals, _delays_over_loads)
 
-    def sum_up(load: Load) -> DataFrame:
-        own = payments_to_merge(load.of(payments), store.mark_of(load.name), offered[load])
-        return checkpointed(payment_totals(own, last_received_at=f"max({ARRIVAL})"))
 
-    for load, totals in zip(due, map_together(spark, sum_up, due)):
-        with store.loading(load.name, offered[load]):
-            merge_totals(store, load.name, totals)
+def installment_features_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep a stored table of payment delays current by merging each quarter that is new, corrected or withdrawn.
+
+    Only new files and those that hold such a quarter are read.
+    """
+    store = TableStore(spark, f"{run_folder(spark, output_dir)}/installment_loads")
+    with scratch_scope(spark):
+        payments = Manifest(Inputs(spark, data_dir), "installments_payments", APPLICANT, QUARTERLY, store.folder)
+        DATED_DELAYS_TABLE.follow(store, payments)
     return project(
         store.read("delays"),
         [APPLICANT, *DELAYS, "payment_rows"],
@@ -88,28 +63,33 @@ def installment_features_upsert(spark: SparkSession, data_dir: str, output_dir:
 
 
 def merge_payment_files(store: TableStore, lines: DataFrame) -> None:
-    """Merge the accepted lines of the files that the store has not seen, and record those files with them."""
-    with store.loading():
-        concerned = take_in_files(store, lines).select(APPLICANT).distinct()
-        accepted = store.read("payments", only=concerned).select(APPLICANT, *MEASURES)
-        merge_totals(store, "new", checkpointed(payment_totals(accepted)))
+    """Within an open load, merge the accepted lines of new and corrected files, and record those files with them."""
+    concerned = checkpointed(take_in_files(store, lines))
+    accepted = store.read("payments", only=concerned).select(APPLICANT, *MEASURES)
+    DELAYS_TABLE.merge(store, "new", accepted, concerned)
 
 
 def payment_files_feature_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold newly delivered payment files into the stored payment-delay features, each file once."""
     store, inputs = TableStore(spark, f"{run_folder(spark, output_dir)}/installment_files"), Inputs(spark, data_dir)
-    payments, lines = inputs.tables(["installments_payments", "payment_file_lines"]).values()
-    if store.mark_of("old") != (offered := inputs.checksum("installments_payments")):
-        with store.loading("old", offered):
-            merge_totals(store, "old", checkpointed(payment_totals(payments.select(APPLICANT, *MEASURES))))
-    merge_payment_files(store, lines)
+    with scratch_scope(spark):
+        payments = Manifest(inputs, "installments_payments", APPLICANT, UNDIVIDED, store.folder)
+        if not payments.is_merged(Load(), store.mark_of("old")):
+            change = payments.change(Load(), store.mark_of("old"))
+            with store.loading("old", change.mark):
+                DELAYS_TABLE.merge(store, "old", change.rows.select(APPLICANT, *MEASURES), change.keys)
+        lines = Manifest(inputs, "payment_file_lines", "file_id", UNDIVIDED, store.folder)
+        if not lines.is_merged(Load(), store.mark_of("new")):
+            change = lines.change(Load(), store.mark_of("new"))
+            with store.loading("new", change.mark):
+                merge_payment_files(store, change.rows)
     merged = derive(store.read("delays"), action=_ACTION, new_rows="coalesce(by_load['new'].payment_rows, 0)")
     return merged.select(APPLICANT, "action", "new_rows", *DELAYS)
 
 
-def rescore(store: TableStore, scorer: InstallmentScorer, load: str, payments: DataFrame) -> None:
-    """Within an open load, merge payments and upsert their applicants' ``scores``, which keep their first value too."""
-    features = merge_totals(store, load, checkpointed(payment_totals(payments)))
+def rescore(store: TableStore, scorer: InstallmentScorer, load: str, change: Change) -> None:
+    """Within an open load, merge payments and replace their applicants' ``scores``, which keep their first value too."""
+    features = DELAYS_TABLE.merge(store, load, change.rows, change.keys)
     scores = with_defaults(scorer.forest.predict(features, "new_score"), {"new_score": scorer.default})
     if store.has_table("scores"):
         earlier = store.read("scores", only=features.select(APPLICANT)).select(APPLICANT, "old_score")
@@ -117,7 +97,7 @@ def rescore(store: TableStore, scorer: InstallmentScorer, load: str, payments: D
         scores = derive(scores.join(earlier, APPLICANT, "left"), old_score=first)
     else:
         scores = derive(scores, old_score="new_score")
-    store.upsert("scores", scores.select(APPLICANT, "old_score", "new_score"), [APPLICANT])
+    store.replace("scores", scores.select(APPLICANT, "old_score", "new_score"), [APPLICANT], change.keys)
 
 
 def rescore_changed_applicants(
@@ -127,21 +107,25 @@ def rescore_changed_applicants(
     cutoff: datetime = DEFAULT_CUTOFF,
     budget: SearchBudget = QUICK_SEARCH,
 ) -> DataFrame:
-    """Refresh stored scores with the saved model when newer payments arrive, without retraining.
+    """Refresh stored scores with the saved model when newer payments arrive or are corrected, without retraining.
 
     The model is that of the labels and the payments before the cut-off. Only a change in those fits it anew.
     """
     store = TableStore(spark, f"{run_folder(spark, output_dir)}/installment_scores")
     run = Run.at(spark, data_dir, output_dir=store.folder, budget=budget, scorers=[InstallmentScorer])
-    old, new = (load.of(run.inputs["installments_payments"]) for load in (Load(end=cutoff), Load(start=cutoff)))
-
-    [scorer] = run.replacing(installments_payments=old).update_scorers()
-    if store.mark_of("old") != version_of(scorer):
-        with store.loading("old", version_of(scorer), afresh=True):
-            rescore(store, scorer, "old", old)
-    if (merged := store.mark_of("new")) != (offered := daily_checksums(new)):
-        with store.loading("new", offered):
-            rescore(store, scorer, "new", payments_to_merge(new, merged, offered))
+    old, new = Load(end=cutoff), Load(start=cutoff)
+    with scratch_scope(spark):
+        payments = Manifest(run.inputs, "installments_payments", APPLICANT, divided_at(cutoff), store.folder)
+        training = run.replacing(installments_payments=payments.rows(old))
+        training.inputs.set_checksum(payments.table, payments.mark(old)["checksum"])
+        [scorer] = training.update_scorers()
+        if store.mark_of("model") != version_of(scorer):
+            with store.loading("model", version_of(scorer), afresh=True):
+                rescore(store, scorer, "old", payments.change(old, None))
+        if not payments.is_merged(new, store.mark_of("new")):
+            change = payments.change(new, store.mark_of("new"))
+            with store.loading("new", change.mark):
+                rescore(store, scorer, "new", change)
 
     changes = derive(store.read("delays").join(store.read("scores"), APPLICANT), action=_ACTION)
     return changes.select(APPLICANT, "action", *DELAYS, "old_score", "new_score")

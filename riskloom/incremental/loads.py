@@ -1,24 +1,28 @@
 """Dividing a table into loads by the time that its rows arrived, and noticing when a load has changed.
 
-Rows may be added with any arrival time, so no load is ever taken to be complete. A store keeps a checksum for
-each day of what it has merged, and a job works on the days whose checksums differ.
+Rows may be added or corrected with any arrival time, so no load is ever taken to be complete.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.checksums import checksum, row_hash
-from riskloom.functions.dates import utc_day
-from riskloom.operators.frames import aggregate, project, union_all
+from riskloom.functions.dates import utc_day, utc_month, utc_quarter
+from riskloom.operators.frames import aggregate, project
 from riskloom.sources.schemas import ARRIVAL, SchemaError
 
 # Where the refresh jobs divide old rows from new ones, unless they are told otherwise.
 DEFAULT_CUTOFF = datetime(2024, 10, 1, tzinfo=UTC)
 
+# SQL for the name of each row's load: by UTC calendar month or quarter, or the whole table as one.
+MONTHLY = f"concat({utc_month(ARRIVAL)}, '..', add_months({utc_month(ARRIVAL)}, 1))"
+QUARTERLY = f"concat({utc_quarter(ARRIVAL)}, '..', add_months({utc_quarter(ARRIVAL)}, 3))"
+UNDIVIDED = "'..'"
+
 # Per UTC day in ISO form, the number of rows that arrived and their checksum.
 DailyChecksums = dict[str, list[int]]
 
@@ -31,10 +35,6 @@ def _label(moment: datetime) -> str:
     return moment.astimezone(UTC).isoformat().removesuffix("T00:00:00+00:00")
 
 
-def _midnight(day: date) -> datetime:
-    return datetime(day.year, day.month, day.day, tzinfo=UTC)
-
-
 @dataclass(frozen=True)
 class Load:
     """The rows that arrived from ``start`` on and before ``end``. Either side may be open."""
@@ -42,6 +42,12 @@ class Load:
     start: datetime | None = None
     end: datetime | None = None
 
+    @classmethod
+    def named(cls, name: str) -> "Load":
+        """The load with that :attr:`name`."""
+        labels = name.split("..")
+        return cls(*(datetime.fromisoformat(label).replace(tzinfo=UTC) if label else None for label in labels))
+
     @property
     def name(self) -> str:
         """The name under which a store records the load."""
@@ -56,32 +62,22 @@ class Load:
         return rows
 
 
-def daily_checksums(*tables: DataFrame) -> DailyChecksums:
-    """What arrived on each day in the tables together. It takes one scan, and shuffles a row per day and task."""
-    hashed = union_all(project(rows, [], day=utc_day(ARRIVAL), hashed=row_hash(rows.columns)) for rows in tables)
+def divided_at(*cutoffs: datetime) -> str:
+    """SQL for the name of each row's load, when a new one begins at each of some moments in time order."""
+    first, *later = (Load(start, end) for start, end in pairwise([None, *cutoffs, None]))
+    cases = (f"WHEN {ARRIVAL} >= TIMESTAMP'{load.start.astimezone(UTC)}' THEN '{load.name}'" for load in later[::-1])
+    return f"CASE {' '.join(cases)} WHEN {ARRIVAL} IS NOT NULL THEN '{first.name}' END"
+
+
+def daily_checksums(rows: DataFrame) -> DailyChecksums:
+    """What arrived on each day. It takes one scan, and shuffles a row per day and task."""
+    hashed = project(rows, [], day=utc_day(ARRIVAL), hashed=row_hash(rows.columns))
     days = aggregate(hashed, ["day"], rows="count(*)", checksum=checksum("hashed")).collect()
     if any(day is None for day, *_ in days):
         raise SchemaError(f"a row without {ARRIVAL} belongs to no load")
     return {day.isoformat(): figures for day, *figures in sorted(days)}
 
 
-def changed_days(merged: DailyChecksums | None, offered: DailyChecksums) -> list[str]:
-    """The days on which rows were added or altered. Fails if a day has lost rows, since a merge takes none back."""
-    merged = merged or {}
-    if shrunk := [day for day, (rows, _) in merged.items() if day not in offered or offered[day][0] < rows]:
-        raise RowsRemoved(f"rows of {shrunk[0]} are gone from the input; build the table anew in another folder")
-    return [day for day, figures in offered.items() if merged.get(day) != figures]
-
-
-def on_days(rows: DataFrame, days: Iterable[str]) -> DataFrame:
-    """The rows that arrived on the given days."""
-    days = sorted(map(date.fromisoformat, days))
-    if not days:
-        return rows.limit(0)
-    span = Load(_midnight(days[0]), _midnight(days[-1] + timedelta(days=1)))
-    return span.of(rows).where(f"{utc_day(ARRIVAL)} IN ({', '.join(f"DATE'{day}'" for day in days)})")
-
-
 def quarterly_loads(rows: DataFrame) -> dict[Load, DailyChecksums]:
     """One load for each UTC calendar quarter in which a row arrived, in time order, with its checksums."""
     loads = {}

@@ -17,8 +17,8 @@ from riskloom.storage.files import exists, find_in_any_case
 from riskloom.storage.workspace import stored
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Give rows the table's declared names, types and order, with NaN as null.
+def conform(rows: DataFrame, table: str, /, **added: str) -> DataFrame:
+    """Give rows the table's declared names, types and order, with NaN as null, and any ``added`` columns.
 
     Undeclared numeric columns follow the declared ones, and other undeclared columns are dropped.
     Everything that builds on the inputs expects this form.
@@ -27,7 +27,8 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     numeric = {name.lower() for name in numeric_columns(rows)}
     found = {name.lower(): kind for name, kind in rows.dtypes}
     types = declared | {name: found[name] for name in undeclared if name in numeric}
-    return nan_to_null(project(rows, [], **{name: f"CAST({quoted(name)} AS {kind})" for name, kind in types.items()}))
+    typed = {name: f"CAST({quoted(name)} AS {kind})" for name, kind in types.items()}
+    return nan_to_null(project(rows, [], **typed, **added))
 
 
 def undeclared_columns(rows: DataFrame, table: str) -> list[str]:
@@ -66,7 +67,7 @@ class Inputs:
         self.multi_line = multi_line
         self._given = frames
         self._tables = {table: conform(rows, table) for table, rows in frames.items()}
-        self._checksums: dict[str, int] = {}
+        self._checksums: dict[str, int | list[int]] = {}
         self._unique: set[str] = set()
         self._opening, self._summing = ({table: Lock() for table in SCHEMAS} for _ in range(2))
 
@@ -85,8 +86,8 @@ class Inputs:
         path = f"{self.folder}/{table}.parquet"
         return path if self.folder is not None and table not in self._given and exists(self.spark, path) else None
 
-    def checksum(self, table: str) -> int:
-        """A number that changes whenever a table's rows do. It takes one scan."""
+    def checksum(self, table: str) -> int | list[int]:
+        """A value that changes whenever a table's rows do. It takes one scan."""
         rows = self[table]
         with self._summing[table]:
             if table not in self._checksums:
@@ -94,6 +95,10 @@ class Inputs:
                 self._checksums[table] = hashed.selectExpr(checksum("hashed")).first()[0]
         return self._checksums[table]
 
+    def set_checksum(self, table: str, known: list[int]) -> None:
+        """Save that scan for a table whose rows have been summed up already."""
+        self._checksums[table] = known
+
     def require_unique(self, table: str) -> None:
         """Check once that every application in a table has an id of its own."""
         if table not in self._unique:

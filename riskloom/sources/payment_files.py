@@ -9,14 +9,15 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import run_together
+from riskloom.functions.checksums import row_hash
 from riskloom.functions.numbers import is_finite
-from riskloom.operators.frames import aggregate, derive, project
-from riskloom.operators.joins import find_hot_keys, lookup
+from riskloom.operators.frames import aggregate, derive, project, union_all
+from riskloom.operators.joins import find_hot_keys, lookup, restrict
 from riskloom.sources.csv_files import is_missing_token
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import APPLICANT, ARRIVAL, SCHEMAS
 from riskloom.storage.table_store import TableStore
-from riskloom.storage.workspace import checkpointed, run_folder
+from riskloom.storage.workspace import checkpointed, run_folder, scratch_scope
 
 PAYMENT_TYPES = {name: kind for name, kind in SCHEMAS["installments_payments"].types.items() if name != ARRIVAL}
 REJECTIONS = ("bad_header", "bad_field_count", "bad_value", "missing_key")
@@ -86,30 +87,39 @@ def count_verdicts(checked: DataFrame) -> DataFrame:
     return aggregate(checked, ["file_id"], header_ok="bool_or(header_ok)", **counts)
 
 
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    return project(lines, ["file_id"], fingerprint=row_hash(["line_no", "line_text"]))
+
+
 def take_in_files(store: TableStore, lines: DataFrame) -> DataFrame:
-    """Within an open load, add the files that the store has not seen, and return their accepted payments.
+    """Within an open load, take the files that are new or corrected, and return the distinct applicants concerned.
 
-    Accepted lines go to the table ``payments`` and rejected ones, with text and reason, to ``quarantine``.
-    The table ``files`` has each file's counts, and is the record by which a file is skipped next time.
+    Accepted lines go to the table ``payments`` and rejected ones, with text and reason, to ``quarantine``; ``files``
+    has each file's counts. A file is skipped if all its offered lines were taken before. Otherwise it must be
+    offered whole, and replaces all that an earlier version of it has brought.
     """
-    if store.has_table("files"):
-        lines = lookup(lines, store.read("files").select("file_id"), ["file_id"], "left_anti")
+    due, paid_before = None, []
+    if store.has_table("lines"):
+        unseen = _fingerprints(lines).join(store.read("lines"), ["file_id", "fingerprint"], "left_anti")
+        due = checkpointed(unseen.select("file_id").distinct())
+        lines, paid_before = restrict(lines, due), [store.read("payments", only=due)]
     checked = checkpointed(check_lines(lines))
     accepted = checked.where("verdict = 'accepted'").select("file_id", "line_no", *PAYMENT_TYPES)
     rejected = project(checked.where(checked.verdict.isin(*REJECTIONS)), _LINE, reason="verdict")
     payments, *_ = run_together(
         store.spark,
-        lambda: store.append("payments", accepted),
-        lambda: store.append("quarantine", rejected),
-        lambda: store.append("files", count_verdicts(checked)),
+        lambda: store.replace("payments", accepted, [APPLICANT, "file_id", "line_no"], due),
+        lambda: store.replace("quarantine", rejected, ["file_id", "line_no"], due),
+        lambda: store.replace("lines", _fingerprints(checked), ["file_id", "fingerprint"], due),
+        lambda: store.upsert("files", count_verdicts(checked), ["file_id"]),
     )
-    return payments
+    return union_all([payments, *paid_before]).select(APPLICANT).distinct()
 
 
 def payment_files_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn raw CSV deliveries of payments, with varying headers, into typed rows and quarantine the bad lines."""
     store = TableStore(spark, f"{run_folder(spark, output_dir)}/payment_files")
-    with store.loading():
+    with scratch_scope(spark), store.loading():
         take_in_files(store, Inputs(spark, data_dir)["payment_file_lines"])
     return store.read("payments")
 

@@ -18,18 +18,23 @@ from riskloom.storage.journal import Journal
 MAX_PARTS = 16
 KEY_BUCKETS = 256
 
+_BOOKKEEPING = StructType().add("_part", "integer").add("_bucket", "integer").add("_deleted", "boolean")
+
 
 def _bucket(key: Sequence[str]) -> str:
     return f"int(pmod(xxhash64(string({quoted(key[0])})), {KEY_BUCKETS}))" if key else "0"
 
 
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where("_deleted IS NOT TRUE").drop("_deleted")
+
+
 class TableStore:
     """A folder of tables that change together, one load at a time.
 
-    A load writes only its new and changed rows, as one more Parquet part, and reading keeps the
-    newest row of each key. Once a table has ``MAX_PARTS`` parts its newer ones are rewritten as one,
-    which bounds both the files and the rows per key. Nothing is ever deleted, so a running reader
-    keeps its files.
+    A load writes only its new and changed rows and the keys that it deletes, as one more Parquet part, and reading
+    keeps the newest row of each key. Once a table has ``MAX_PARTS`` parts its newer ones are rewritten as one,
+    which bounds both the files and the rows per key. No file is ever removed, so a running reader keeps its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -61,17 +66,32 @@ class TableStore:
                 self._state = {"loads": {}, "tables": {}}
             yield
             if name is not None:
-                self._state["loads"][name] = mark
+                self.note(name, mark)
             self._journal.record(self._state)
         finally:
             self._state = self._committed()
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Insert or replace rows, which must be unique in ``key``, and return them as stored."""
-        parts = self._compacted_parts(table) if self.has_table(table) else []
-        parts = [*parts, self._write_part(table, rows, key, len(parts), loads=1)]
-        self._state["tables"][table] = {"key": list(key), "schema": rows.schema.jsonValue(), "parts": parts}
-        return self._newest(table, parts[-1:])
+    def note(self, name: str, mark: Any) -> None:
+        """Within an open load, keep one more mark."""
+        self._state["loads"][name] = mark
+
+    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], deleted: str = "false") -> DataFrame:
+        """Insert or replace rows, which must be unique in ``key``, and return them as stored.
+
+        A row that meets the condition ``deleted`` takes its key out of the table instead.
+        """
+        parts, marked = self._compacted_parts(table) if self.has_table(table) else [], derive(rows, _deleted=deleted)
+        parts = [*parts, self._write_part(table, marked, key, len(parts), loads=1)]
+        schema = marked.drop("_deleted").schema.jsonValue()
+        self._state["tables"][table] = {"key": list(key), "schema": schema, "parts": parts}
+        return _live(self._newest(table, parts[-1:]))
+
+    def replace(self, table: str, rows: DataFrame, key: Sequence[str], scope: DataFrame | None) -> DataFrame:
+        """:meth:`upsert` rows, and delete all others in a ``scope``: distinct values of key columns, or None."""
+        if scope is None or not self.has_table(table):
+            return self.upsert(table, rows, key)
+        both = derive(rows, _deleted="false").join(project(self.read(table, only=scope), key), list(key), "full")
+        return self.upsert(table, project(both, [*rows.columns, "_deleted"]), key, deleted="_deleted IS NULL")
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without a key, and return them as stored."""
@@ -80,12 +100,13 @@ class TableStore:
     def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
         """The table's current rows, including those written so far in an open load.
 
-        ``only`` holds distinct values of some columns, and should be cheap to evaluate twice. It restricts the
-        rows before they are shuffled; parts are sorted by a bucket of their first key, so few keys also skip pages.
+        ``only`` holds distinct values of some columns, of the key if there is one, and should be cheap to evaluate
+        twice. It restricts the rows before they are shuffled; parts are sorted by a bucket of their first key, so
+        few keys also skip pages.
         """
         if not self.has_table(table):
             raise FileNotFoundError(f"{self.folder} has no table {table}")
-        return self._newest(table, self._state["tables"][table]["parts"], only)
+        return _live(self._newest(table, self._state["tables"][table]["parts"], only))
 
     def plus_stored(self, table: str, counts: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add to new counts, which should be cheap to evaluate again, those that are stored for the same keys."""
@@ -120,7 +141,7 @@ class TableStore:
 
     def _newest(self, table: str, parts: Sequence[dict], only: DataFrame | None = None) -> DataFrame:
         key, schema = self._state["tables"][table]["key"], self._state["tables"][table]["schema"]
-        schema = StructType.fromJson(schema).add("_part", "integer").add("_bucket", "integer")
+        schema = StructType([*StructType.fromJson(schema), *_BOOKKEEPING])
         rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{table}/{part['name']}" for part in parts))
         if only is not None:
             by_bucket = key[:1] if key and key[0] in only.columns else []

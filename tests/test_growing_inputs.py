@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskloom.incremental import sql as incremental_sql
-from riskloom.incremental.installments import installment_features_upsert, rescore_changed_applicants
+from riskloom.incremental.installments import rescore_changed_applicants
 from riskloom.incremental.loads import RowsRemoved
 from riskloom.incremental.snapshots import pos_features_backfill
 from riskloom.incremental.submission import refresh_submission
@@ -122,11 +122,10 @@ def test_a_partitioned_table_is_streamed_where_it_lies(spark, odd_dir, tmp_path)
         stream_installment_features(spark, str(tmp_path), str(output))
 
 
-@pytest.mark.parametrize("job", [installment_features_upsert, stream_installment_features])
-def test_an_input_that_has_lost_rows_is_refused(spark, ragged_dir, odd_dir, tmp_path, job):
-    job(spark, odd_dir, str(tmp_path))
+def test_a_stream_whose_input_has_lost_rows_is_refused(spark, ragged_dir, odd_dir, tmp_path):
+    stream_installment_features(spark, odd_dir, str(tmp_path))
     with pytest.raises(RowsRemoved):
-        job(spark, ragged_dir, str(tmp_path))
+        stream_installment_features(spark, ragged_dir, str(tmp_path))
 
 
 def test_rows_of_an_earlier_quarter_rebuild_its_snapshot_and_the_later_ones(spark, odd_dir, tmp_path):

@@ -9,9 +9,10 @@ import pytest
 
 from riskloom.features.sql import INSTALLMENT_FEATURES
 from riskloom.incremental import sql as incremental_sql
-from riskloom.incremental.bureau import merge_reports, refresh_features, store_first_features
+from riskloom.incremental.bureau import CREDITS_TABLE, BureauHistory, refresh_features, store_first_features
 from riskloom.incremental.installments import rescore_changed_applicants
-from riskloom.incremental.loads import DEFAULT_CUTOFF, Load, daily_checksums, quarterly_loads
+from riskloom.incremental.loads import DEFAULT_CUTOFF, QUARTERLY, Load, divided_at
+from riskloom.incremental.manifest import Manifest
 from riskloom.incremental.snapshots import build_snapshots, snapshot_path
 from riskloom.jobs import find_jobs
 from riskloom.scoring.ensemble import Ensemble
@@ -44,7 +45,7 @@ def with_stops(monkeypatch):
     record, calls = Journal.record, count(1)
 
     def record_or_stop(journal, state):
-        call = next(calls)
+        call = next(calls) if "tables" in state else 0
         if call != 2:
             record(journal, state)
         if call in (2, 3):
@@ -114,23 +115,26 @@ def test_a_quarter_may_grow_between_runs(spark, odd_dir, tmp_path, name, source)
 
 
 def test_an_older_report_never_replaces_a_newer_one(spark, odd_dir, tmp_path):
-    store, reports = TableStore(spark, str(tmp_path)), Inputs(spark, odd_dir)["bureau"]
-    loads = list(quarterly_loads(reports))
-    for load in [*reversed(loads), Load(end=loads[1].end)]:
-        merge_reports(store, load, daily_checksums(load.of(reports)), reports)
-    assert_same_rows(store.read("credits"), run_sql(incremental_sql.BUREAU_LATEST_UPSERT, odd_dir))
+    store = TableStore(spark, str(tmp_path))
+    reports = Manifest(Inputs(spark, odd_dir), "bureau", "sk_id_bureau", QUARTERLY, store.folder)
+    CREDITS_TABLE.follow(store, reports, reversed(reports.loads))
+    with store.loading():
+        CREDITS_TABLE.merge(store, "sent again", reports.rows(reports.loads[0]))
+    latest = store.read("credits").select("sk_id_bureau", "report.*")
+    assert_same_rows(latest, run_sql(incremental_sql.BUREAU_LATEST_UPSERT, odd_dir))
 
 
 @pytest.mark.parametrize("limit", [0, 1_000_000], ids=["many credits", "few credits"])
 def test_refreshes_add_up_and_write_only_the_applicants_concerned(spark, small_dir, tmp_path, monkeypatch, limit):
     monkeypatch.setattr("riskloom.operators.joins.MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr("riskloom.operators.joins.MAX_LISTED_KEYS", limit)
     store = TableStore(spark, str(tmp_path))
-    tables = Inputs(spark, small_dir).tables(["bureau", "bureau_balance"]).values()
     november = datetime(2024, 11, 1, tzinfo=UTC)
-    store_first_features(store, *tables, Load(end=DEFAULT_CUTOFF))
+    history = BureauHistory.open(Inputs(spark, small_dir), divided_at(DEFAULT_CUTOFF, november), store.folder)
+    store_first_features(store, history, Load(end=DEFAULT_CUTOFF))
     first_files = store.read("features").inputFiles()
-    refresh_features(store, *tables, Load(DEFAULT_CUTOFF, november))
-    refresh_features(store, *tables, Load(november))
+    refresh_features(store, history, Load(DEFAULT_CUTOFF, november))
+    refresh_features(store, history, Load(november))
 
     expected = run_sql(incremental_sql.BUREAU_FEATURES_REFRESH, small_dir)
     assert_same_rows(store.read("features"), expected)
