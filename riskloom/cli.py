@@ -3,10 +3,12 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from contextlib import nullcontext
 from inspect import signature
 
 from pyspark.sql import DataFrame
 
+from riskloom.incremental.restatement import HistoryFeatureStore
 from riskloom.incremental.submission import refresh_submission
 from riskloom.jobs import find_jobs, purpose
 from riskloom.models.search import FULL_SEARCH, NO_SEARCH, QUICK_SEARCH
@@ -16,8 +18,10 @@ from riskloom.scoring.ensemble import BLEND_METHODS, STANDARD_SCORERS
 from riskloom.scoring.matrix import audit_matrix
 from riskloom.session import build_session
 from riskloom.sources.deliveries import load_delivery
+from riskloom.sources.inputs import Inputs
 from riskloom.sources.requests import MODE_POPULATIONS
 from riskloom.storage.sinks import write_table
+from riskloom.storage.workspace import scratch_scope
 
 BUDGETS = {"full": FULL_SEARCH, "quick": QUICK_SEARCH, "none": NO_SEARCH}
 SCORERS = {kind.name: kind for kind in STANDARD_SCORERS}
@@ -70,6 +74,13 @@ def _refresh(given: Namespace) -> None:
     refresh_submission(Run.at(build_session(), given.input, given.models, given.output, BUDGETS[given.search]))
 
 
+def _restate(given: Namespace) -> None:
+    """apply added, corrected and withdrawn monthly loads to the stored history features, and count the changes"""
+    store = HistoryFeatureStore(build_session(), f"{given.output}/history_features")
+    store.apply(Inputs(build_session(), given.input))
+    _show(store.last_changes().groupBy("source", "action").count().orderBy("source", "action"))
+
+
 def _score_ids(given: Namespace) -> None:
     """show one saved scorer's scores for some applicants, or write them to a Parquet table"""
     run = Run.at(build_session(), given.input, given.models)
@@ -112,6 +123,7 @@ _COMMANDS = {
     "fit": (_fit, ["--input", "--models", "--output", "--blend", "--search"]),
     "score": (_score, ["--input", "--models", "--output", "--mode", "--blend", "--single-file"]),
     "refresh": (_refresh, ["--input", "--models", "--output", "--search"]),
+    "restate": (_restate, ["--input", "--output"]),
     "score-ids": (_score_ids, ["scorer", "ids", "--input", "--models", "--mode"]),
     "load-csv": (_load_csv, ["--input", "--output"]),
     "audit-matrix": (_audit_matrix, ["path"]),
@@ -135,4 +147,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    given.action(given)
+    with nullcontext() if given.action is _jobs else scratch_scope(build_session()):
+        given.action(given)
