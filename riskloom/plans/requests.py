@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.concurrency import run_together
 from riskloom.models.search import QUICK_SEARCH, SearchBudget
 from riskloom.operators.frames import derive, project
-from riskloom.operators.joins import lookup
+from riskloom.operators.joins import id_filter, lookup
 from riskloom.plans.run import Run
 from riskloom.scoring.ensemble import defaults_of, predict_all, score_matrix
 from riskloom.scoring.scorer import Scorer
@@ -33,11 +33,12 @@ def answer_requests(requests: DataFrame, applications: DataFrame, scorers: Seque
     """
     key = list(APPLICATION_KEY)
     asked = project(requests.where("population IS NOT NULL"), ["request_id", "population"], sk_id_curr="explode(ids)")
-    wanted = asked.select(key).distinct()
+    wanted = checkpointed(asked.select(key).distinct())
+    only = id_filter(wanted.select(APPLICANT).distinct())
 
     on_form = [scorer for scorer in scorers if scorer.reads_form]
-    on_history = [scorer for scorer in scorers if not scorer.reads_form]
-    forms = derive(predict_all(applications.join(wanted, key, "left_semi"), on_form, key), known="true")
+    on_history = [scorer.narrowed_to(only) for scorer in scorers if not scorer.reads_form]
+    forms = derive(predict_all(only(applications).join(wanted, key, "left_semi"), on_form, key), known="true")
     matched = derive(wanted.join(forms, key, "left"), known="known IS NOT NULL")
     answers = lookup(asked, score_matrix(matched, on_history, matched.columns), key)
     return answers.select("request_id", APPLICANT, "known", *defaults_of(scorers))

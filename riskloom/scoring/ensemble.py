@@ -12,6 +12,7 @@ from riskloom.models.kernel import KernelRegression
 from riskloom.models.search import FULL_SEARCH, SearchBudget, tune_forest
 from riskloom.models.trees import Forest, fit_tree
 from riskloom.operators.frames import aggregate
+from riskloom.operators.joins import id_filter
 from riskloom.scoring.application import ApplicationScorer
 from riskloom.scoring.forest_scorer import ForestScorer
 from riskloom.scoring.history import BureauScorer, CardScorer, InstallmentScorer, PosScorer
@@ -46,7 +47,8 @@ def predict_all(applicants: DataFrame, scorers: Sequence[Scorer], keep: Sequence
     for scorer in on_form:
         scored = scorer.predict(scored)
     scored = scored.select(*keep, *defaults_of(on_form))
-    for scorer in scorers:
+    # Saved features come first: they share their buckets, so the applicants are shuffled once for all of them.
+    for scorer in sorted(scorers, key=lambda scorer: scorer.follows_inputs):
         if not scorer.reads_form:
             scored = scorer.predict(scored)
     return scored.select(*keep, *defaults_of(scorers))
@@ -165,8 +167,8 @@ class Ensemble:
 
     def narrowed_to(self, ids: DataFrame) -> "Ensemble":
         """The ensemble for just these distinct applicants, which is cheaper for a small batch."""
-        size = ids.count()
-        return self.with_scorers(scorer.narrowed_to(ids, size) for scorer in self.scorers)
+        only = id_filter(ids)
+        return self.with_scorers(scorer.narrowed_to(only) for scorer in self.scorers)
 
     def score(self, applications: DataFrame, keep: Sequence[str] = (APPLICANT,)) -> DataFrame:
         """The :func:`score_matrix` and its unscaled ``blend``. No row depends on who else is scored."""

@@ -14,22 +14,26 @@ from riskloom.features.pos import roll_up_loans
 from riskloom.models.trees import tree_inputs
 from riskloom.operators.encoding import CategoryEncoder
 from riskloom.operators.frames import project
-from riskloom.operators.joins import restrict
+from riskloom.operators.joins import RowFilter
 from riskloom.scoring.forest_scorer import ForestScorer
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import APPLICANT
-from riskloom.storage.workspace import stored
+from riskloom.storage.buckets import buckets_for, read_bucketed, write_bucketed
 
 
 class HistoryScorer(ForestScorer):
-    """One forest, saved with the features of all applicants, so that scoring need not read the history."""
+    """One forest, saved with the features of all applicants, so that scoring need not read the history.
+
+    The features are bucketed by applicant, alike in all scorers of a run. A large batch is joined to them where they
+    lie, and a few ids read only their own buckets and row groups.
+    """
 
     reads_form = False
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         [(self.output, self.forest)] = self.forests.items()
-        self.features = spark.read.parquet(f"{folder}/features")
+        self.features = read_bucketed(spark, f"{folder}/features")
 
     @classmethod
     @abstractmethod
@@ -38,7 +42,8 @@ class HistoryScorer(ForestScorer):
 
     @classmethod
     def prepare(cls, inputs: Inputs, folder: str) -> tuple[DataFrame, dict[str, list[str]]]:
-        features = stored(cls.roll_up(inputs, folder), f"{folder}/features")
+        buckets = buckets_for(inputs.labels().count())
+        features = write_bucketed(cls.roll_up(inputs, folder), f"{folder}/features", APPLICANT, buckets)
         return features.join(inputs.labels(), APPLICANT), dict.fromkeys(cls.outputs, feature_names(features))
 
     def features_of(self, applications: DataFrame) -> DataFrame:
@@ -53,8 +58,8 @@ class HistoryScorer(ForestScorer):
     def refreshed(self, inputs: Inputs) -> Self:
         return self.with_features(self.roll_up(inputs, self.folder))
 
-    def narrowed_to(self, ids: DataFrame, size: int) -> Self:
-        return self.with_features(restrict(self.features, ids, size))
+    def narrowed_to(self, only: RowFilter) -> Self:
+        return self.with_features(only(self.features))
 
     def predict(self, applicants: DataFrame) -> DataFrame:
         histories = project(self.features, [APPLICANT], _history=tree_inputs(self.forest.columns))

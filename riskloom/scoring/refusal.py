@@ -14,7 +14,7 @@ from riskloom.models.logistic import Logistic
 from riskloom.models.search import SearchBudget
 from riskloom.operators.encoding import CategoryEncoder
 from riskloom.operators.frames import aggregate, stack
-from riskloom.operators.joins import restrict
+from riskloom.operators.joins import RowFilter
 from riskloom.operators.metrics import squared_error
 from riskloom.scoring.scorer import Scorer
 from riskloom.sources.inputs import Inputs
@@ -61,13 +61,14 @@ class RefusalScorer(Scorer):
         self.mse = saved["mse"]
         self.encoder = CategoryEncoder.load(spark, f"{folder}/encoder")
         self.earlier = self._trained_on = spark.read.parquet(f"{folder}/features")
+        self._uncoded: DataFrame | None = None
 
     @classmethod
     def train(cls, inputs: Inputs, folder: str, budget: SearchBudget) -> None:
         previous = inputs["previous_application"]
         encoder = fit_previous_encoder(previous)
         encoder.save(inputs.spark, f"{folder}/encoder")
-        features = stored(encode_previous(previous, encoder), f"{folder}/features")
+        features = stored(encode_previous(previous, encoder).sortWithinPartitions(APPLICANT), f"{folder}/features")
         model = fit_refusal_model(features)
         saved = {"model": asdict(model), "mse": prediction_error(model, features)}
         write_json(inputs.spark, f"{folder}/refusal.json", saved)
@@ -88,17 +89,21 @@ class RefusalScorer(Scorer):
         changed.features = features
         return changed
 
-    def _reading(self, earlier: DataFrame) -> Self:
+    def _reading(self, earlier: DataFrame, uncoded: DataFrame | None = None) -> Self:
         changed = copy(self)
-        changed.earlier = earlier
+        changed.earlier, changed._uncoded = earlier, uncoded
         vars(changed).pop("features", None)
         return changed
 
+    def _encoding(self, previous: DataFrame) -> Self:
+        return self._reading(encode_previous(previous, self.encoder), previous)
+
     def refreshed(self, inputs: Inputs) -> Self:
-        return self._reading(encode_previous(inputs["previous_application"], self.encoder))
+        return self._encoding(inputs["previous_application"])
 
-    def narrowed_to(self, ids: DataFrame, size: int) -> Self:
-        return self._reading(restrict(self.earlier, ids, size))
+    def narrowed_to(self, only: RowFilter) -> Self:
+        # The filter goes below the encoder, whose joins would keep it from the scan.
+        return self._reading(only(self.earlier)) if self._uncoded is None else self._encoding(only(self._uncoded))
 
     def predict(self, applicants: DataFrame) -> DataFrame:
         return applicants.join(self.features.drop("earlier_count"), APPLICANT, "left")

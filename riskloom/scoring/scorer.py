@@ -7,7 +7,7 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.search import SearchBudget
-from riskloom.operators.joins import restrict
+from riskloom.operators.joins import RowFilter, id_filter
 from riskloom.scoring.matrix import NEUTRAL_SCORE, with_defaults
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import APPLICANT, MODEL_INPUTS
@@ -65,8 +65,8 @@ class Scorer(ABC):
         """The scorer with its history read anew from the inputs. Nothing that it has learned changes."""
         return self
 
-    def narrowed_to(self, ids: DataFrame, size: int) -> Self:
-        """The scorer for just these ``size`` applicants, so that a small batch does not shuffle everyone's rows."""
+    def narrowed_to(self, only: RowFilter) -> Self:
+        """The scorer for just the applicants that pass a filter, so that a few ids do not read everyone's rows."""
         return self
 
     def score_ids(self, ids: Iterable[int | str] | None = None, applications: DataFrame | None = None) -> DataFrame:
@@ -78,10 +78,10 @@ class Scorer(ABC):
             raise ValueError(f"the scorer {self.name} needs the applications to score")
         if ids is None:
             return self.score(applications).select(APPLICANT, *self.outputs)
-        wanted = [(key,) for key in set(map(int, ids))]
-        listed = self.spark.createDataFrame(wanted, f"{APPLICANT} bigint")
-        applicants = restrict(applications, listed, len(wanted)) if self.reads_form else listed
-        return self.narrowed_to(listed, len(wanted)).score(applicants).select(APPLICANT, *self.outputs)
+        listed = self.spark.createDataFrame([(key,) for key in set(map(int, ids))], f"{APPLICANT} bigint")
+        only = id_filter(listed)
+        applicants = only(applications) if self.reads_form else listed
+        return self.narrowed_to(only).score(applicants).select(APPLICANT, *self.outputs)
 
     def feature_effects(self, applications: DataFrame, output: str) -> DataFrame:
         """Per applicant and ``feature``, its ``effect`` on one score; no rows if the scorer cannot tell."""

@@ -8,8 +8,7 @@ from riskloom.features.cards import roll_up_cards
 from riskloom.features.installments import roll_up_payments
 from riskloom.features.pos import roll_up_loans
 from riskloom.incremental.loads import quarterly_loads
-from riskloom.scoring.ensemble import Ensemble
-from riskloom.scoring.history import BureauScorer
+from riskloom.scoring.ensemble import STANDARD_SCORERS, Ensemble
 from riskloom.sources.inputs import Inputs
 from tests.comparing import plan_of
 
@@ -41,12 +40,17 @@ def test_the_bounds_of_a_load_reach_the_scan(inputs):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(received_at.*LessThan\(received_at", plan)
 
 
-def test_scoring_shuffles_each_table_once_and_stays_in_the_jvm(trained, inputs):
+@pytest.mark.parametrize("partitions", [8, 200])
+def test_scoring_shuffles_no_saved_features_and_stays_in_the_jvm(trained, inputs, configure, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
     plan = plan_of(Ensemble.load(trained.models).score(inputs["application_test"]))
-    assert plan.count("FileScan") == plan.count("Exchange") == 6
+    assert plan.count("FileScan") == 6 and plan.count("Bucketed: true") == 4
+    # The forms and the earlier applications; and the joined rows again, if buckets and partitions differ in number.
+    assert plan.count("Exchange") == 2 + (partitions != 8)
     assert not re.search("Python|Broadcast|Cartesian", plan)
 
 
-def test_a_few_ids_filter_the_stored_features_before_any_shuffle(trained, as_if_large):
-    plan = plan_of(trained.models.load(BureauScorer).score_ids([1, 2]))
-    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(.*Filter.*\n)?.*FileScan", plan)
+@pytest.mark.parametrize("kind", STANDARD_SCORERS)
+def test_a_few_ids_reach_the_scan(trained, inputs, kind):
+    plan = plan_of(trained.score_ids(kind, [1, "2"]))
+    assert plan.count("FileScan") == len(re.findall(r"PushedFilters: \[.*In\(sk_id_curr, \[1,2\]\)", plan)) == 1

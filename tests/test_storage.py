@@ -1,16 +1,22 @@
 """Published tables, the table store and shared working space."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from riskloom.concurrency import run_together
+from riskloom.incremental.installments import installment_features_upsert
+from riskloom.models.search import NO_SEARCH
+from riskloom.operators.joins import with_ids
+from riskloom.plans.production import default_risk_end_to_end
 from riskloom.scoring.submission import read_submission, write_submission
 from riskloom.storage import files, table_store
+from riskloom.storage.buckets import buckets_for, read_bucketed, write_bucketed
 from riskloom.storage.sinks import write_table
 from riskloom.storage.table_store import TableStore
-from riskloom.storage.workspace import run_folder, shared_folder
+from riskloom.storage.workspace import checkpointed, run_folder, scratch_scope, shared_folder, stored
 from tests.comparing import plan_of, rows_of
 
 
@@ -97,6 +103,29 @@ def test_rewriting_a_table_of_many_parts_keeps_its_rows(spark, tmp_path, monkeyp
     assert len({path.rpartition("/")[0] for path in store.read("pairs").inputFiles()}) <= 3
 
 
+def test_a_deleted_key_stays_deleted_when_the_newer_parts_are_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_store, "MAX_PARTS", 3)
+    store = TableStore(spark, str(tmp_path))
+    for value in range(3):
+        upsert(store, None, (1, value), (2, value), (3, value))
+    with store.loading():
+        left = store.replace("pairs", pairs(spark, (2, 20)), ["key"], pairs(spark, (1, 0), (2, 0)).select("key"))
+    for value in range(2):
+        upsert(store, None, (4, value))
+    assert rows_of(left) == [(2, 20)] and rows_of(store.read("pairs")) == [(2, 20), (3, 2), (4, 1)]
+
+
+def test_six_ids_read_a_small_part_of_a_bucketed_table(spark, tmp_path):
+    write_bucketed(spark.range(4_000_000).selectExpr("id", "id % 7 AS `a.b`"), f"{tmp_path}/first", "id", 8)
+    moved = (tmp_path / "first").rename(tmp_path / "it's moved")
+    ids = range(5, 4_000_000, 700_000)
+    found = with_ids(read_bucketed(spark, str(moved)), "id", ids)
+    assert sorted(found.collect()) == [(key, key % 7) for key in ids] and not spark.catalog.listTables(pattern="risk*")
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 4_000_000 / 20
+    assert [buckets_for(rows) for rows in (0, 8_000_000, 8_000_001, 10**10)] == [8, 8, 16, 16_384]
+
+
 def test_forty_batches_leave_few_parts_and_rewrite_few_rows(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     for batch in range(40):
@@ -128,6 +157,37 @@ def test_runs_get_new_folders_in_the_shared_one(spark):
     assert run_folder(spark) != run_folder(spark)
 
 
+@pytest.fixture
+def shared_files(spark, tmp_path_factory, monkeypatch):
+    """List a shared folder that no other test or session writes to."""
+    usual, own = shared_folder(spark), tmp_path_factory.mktemp("shared")
+    monkeypatch.setattr("riskloom.storage.workspace.shared_folder", lambda _: str(own))
+    spark.sparkContext.setCheckpointDir(str(own))
+    yield lambda: set(own.rglob("*"))
+    spark.sparkContext.setCheckpointDir(usual)
+
+
+def test_a_scope_releases_what_its_threads_have_made_and_nothing_else(spark, shared_files):
+    rows = spark.range(3)
+    earlier, chosen = [stored(rows), checkpointed(rows)], run_folder(spark)
+    before = shared_files()
+    with pytest.raises(InterruptedError), scratch_scope(spark):
+        outer, result = checkpointed(rows), stored(rows, chosen)
+        with scratch_scope(spark):
+            run_together(spark, lambda: stored(rows), lambda: checkpointed(rows))
+        assert outer.count() == 3
+        raise InterruptedError
+    assert all(Path(chosen).name in path.parts for path in shared_files() - before)
+    assert [kept.count() for kept in (*earlier, result)] == [3, 3, 3]
+
+
+def test_a_finished_job_leaves_nothing_in_the_shared_folder(spark, odd_dir, tmp_path, shared_files):
+    before = shared_files()
+    scores = default_risk_end_to_end(spark, odd_dir, output_dir=str(tmp_path), budget=NO_SEARCH)
+    delays = installment_features_upsert(spark, odd_dir, str(tmp_path))
+    assert shared_files() == before and scores.count() > 0 and delays.count() > 0
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
