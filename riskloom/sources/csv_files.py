@@ -5,18 +5,23 @@ import logging
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from riskloom.functions.literals import quoted, text
 from riskloom.functions.numbers import finite_or_null
 from riskloom.operators.frames import project, union_all
+from riskloom.sources.csv_records import ODD_QUOTES, RecordSplitter
 from riskloom.sources.schemas import SchemaError, TableSchema
+from riskloom.storage.files import qualified
 
 log = logging.getLogger(__name__)
 
 # The spellings of a missing value in a delivery, in any column.
 MISSING_TOKENS = ("", "NA", "NaN", "null")
 
+_PARSING = {"escape": '"', "mode": "FAILFAST"}
+
 
 def is_missing_token(field: str) -> str:
     """True if a text field stands for no value."""
@@ -63,14 +68,47 @@ def _numeric_among(fields: DataFrame, table: str, names: list[str]) -> list[str]
     return numeric
 
 
-def _files_by_line_breaks(spark: SparkSession, path: str) -> dict[bool, list[str]]:
-    """The files with and without a field that runs over several lines, which leaves an odd number of quotes in one."""
+def _names_in(header: str) -> list[str]:
+    return [name.lower() for name in next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]))]
+
+
+def _files_by_line_breaks(spark: SparkSession, path: str) -> tuple[list[str], list[str], list[str]]:
+    """The files without a line break inside a field, those with one that fit into a split, and the larger ones.
+
+    Such a field leaves an odd number of quotes in a line.
+    """
     lines = spark.read.text(path)
-    odd = lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
-    broken = {name for [name] in odd.selectExpr("input_file_name()").distinct().collect()}
-    if not broken:
-        return {False: [path]}
-    return {True: sorted(map(unquote, broken)), False: sorted(map(unquote, set(lines.inputFiles()) - broken))}
+    described = lines.selectExpr("value", "_metadata.file_path", "_metadata.file_block_length < _metadata.file_size")
+    is_large = dict(described.where(f"{ODD_QUOTES} = 1").drop("value").distinct().collect())
+    if not is_large:
+        return [path], [], []
+    plain = sorted(_plain_path(spark, name) for name in lines.inputFiles())
+    kinds = {_plain_path(spark, name): large for name, large in is_large.items()}
+    return tuple([name for name in plain if kinds.get(name) is kind] for kind in (None, False, True))
+
+
+def _plain_path(spark: SparkSession, address: str) -> str:
+    return qualified(spark, unquote(address))
+
+
+def _fields(spark: SparkSession, path: str, header: list[str], multi_line: bool | None) -> DataFrame:
+    """The fields of all records, as text."""
+    as_text, parts = StructType([StructField(name, StringType()) for name in header]), []
+    declared = {False: ([path], [], []), True: ([], [], [path])}
+    by_line, unsplit, by_record = declared.get(multi_line) or _files_by_line_breaks(spark, path)
+    if by_record:
+        splitter = RecordSplitter(spark, by_record)
+        if any(_names_in(line) != header for line in splitter.headers()):
+            raise SchemaError(f"the files of {path} have different headers")
+        for name in splitter.irregular:
+            log.warning("%s has stray quotes, and is read by a single task", name)
+            unsplit.append(_plain_path(spark, name))
+        parsed = F.from_csv("record", as_text.toDDL(), _PARSING)
+        parts.append(splitter.records().select(parsed.alias("fields")).select("fields.*"))
+    options = {"header": True, "enforceSchema": False, **_PARSING}
+    for paths, whole in ((by_line, False), (unsplit, True)):
+        parts += [spark.read.csv(paths, as_text, multiLine=whole, **options)] if paths else []
+    return union_all(parts)
 
 
 def read_csv(spark: SparkSession, path: str, schema: TableSchema, multi_line: bool | None = None) -> DataFrame:
@@ -80,23 +118,15 @@ def read_csv(spark: SparkSession, path: str, schema: TableSchema, multi_line: bo
     that reads it. An undeclared column passes through as doubles if it is numeric, fails at once if it is
     only mostly so, and is otherwise left out with a warning.
 
-    Files are split over many tasks, except those with a line break inside a field; deliver such a table as
-    many files. ``multi_line`` says whether there are any, and without it a scan finds out file by file.
+    Files are split over many tasks, also those with a line break inside a field, at the cost of one shuffle.
+    ``multi_line`` says whether there are any, and without it a scan finds out file by file.
     """
     first_line = spark.read.text(path, lineSep="\n").first()
     if first_line is None:
         raise SchemaError(f"{path} has no header")
-    header = [name.lower() for name in next(csv.reader([first_line.value.removeprefix("\N{BYTE ORDER MARK}")]))]
+    header = _names_in(first_line.value)
     declared, undeclared = schema.match(header)
-
-    if multi_line is None and (undeclared or "string" in declared.values()):
-        files = _files_by_line_breaks(spark, path)
-    else:
-        files = {bool(multi_line): [path]}
-    as_text = StructType([StructField(name, StringType()) for name in header])
-    options = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
-    fields = union_all(
-        spark.read.csv(paths, as_text, multiLine=whole, **options) for whole, paths in files.items() if paths
-    )
+    holds_text = undeclared or "string" in declared.values()
+    fields = _fields(spark, path, header, multi_line if holds_text else False)
     types = declared | dict.fromkeys(_numeric_among(fields, schema.name, undeclared), "double")
     return project(fields, [], **{name: _typed(schema.name, name, kind) for name, kind in types.items()})

@@ -60,12 +60,12 @@ def test_a_value_that_does_not_fit_fails_the_job(read, line, message):
         read(f"id,amount,note\n{line}\n").collect()
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('a, "b"', True), ("two\nlines", False), ("lone\rreturn", False)])
-def test_a_file_is_split_unless_a_field_holds_a_line_break(read, configure, note, is_split):
+@pytest.mark.parametrize("note", ['a, "b"', "two\nlines", "lone\rreturn"])
+def test_a_file_is_split_whatever_its_fields_hold(read, configure, as_if_large, note):
     configure({"spark.sql.files.maxPartitionBytes": 2_000})
     field = '"' + note.replace('"', '""') + '"'
     rows = read("id,amount,note\n" + "".join(f"{number},1,{field}\n" for number in range(500)))
-    assert (rows.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
     assert rows_of(rows) == [(number, 1, note) for number in range(500)]
 
 
