@@ -1,17 +1,19 @@
 """Logistic regression with a ridge penalty on the features' own scale.
 
-It is fitted by damped Newton steps, which are indifferent to that scale and so take a dozen passes over the rows
-where a gradient method takes hundreds. A pass returns one matrix, as wide as the features.
+It is fitted by Newton steps, which are indifferent to that scale and so take a few passes over the rows where a
+gradient method takes hundreds. Such a pass returns one matrix, as wide as the features. They start from a fit on a
+bounded sample, and each step's length is chosen by a cheaper pass that sums only losses.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import log
+from math import ceil, log
 
 import numpy as np
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.functions.literals import number, quoted
 from riskloom.functions.numbers import finite_array, finite_or_zero
@@ -22,8 +24,11 @@ MAX_PASSES = 300
 # The fit ends when a full step promises less than this share of the objective.
 TOLERANCE = 1e-8
 
-# A step is doubled if the one before it left this share of its slope, as steps do when the labels are nearly separable.
-_SLOPE_LEFT = 0.1
+# The fit starts from one on this many rows at most. That decides how many passes it takes, not where it ends.
+WARM_START_ROWS = 10_000
+
+# The lengths that are tried for a step. It falls short when the labels are nearly separable.
+_STEP_LENGTHS = np.r_[0, 4.0 ** np.arange(-16, 0), 2.0 ** np.arange(-1, 3.5, 0.5)]
 # Log-odds at which a probability is 0 or 1 to double precision.
 _CERTAIN = 40.0
 
@@ -32,40 +37,87 @@ class NotConverged(ArithmeticError):
     """A fit did not reach its minimum."""
 
 
-def _expansion(examples: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The summed log loss at a point, with its gradient and Hessian.
+def _product(weights: np.ndarray) -> str:
+    products = f"zip_with(x, array({', '.join(map(number, weights))}), (value, weight) -> value * weight)"
+    return f"sign * aggregate({products}, 0D, (sum, term) -> sum + term)"
+
+
+def _log_loss(margin: str) -> str:
+    return f"greatest(-({margin}), 0D) + log1p(exp(-abs({margin})))"
+
+
+@dataclass(frozen=True)
+class _AllRows:
+    """The summed log loss of a table with the inputs ``x`` and the ``sign`` of the label."""
+
+    examples: DataFrame
+
+    def expansion(self, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The loss at a point, with its gradient and Hessian.
+
+        All three are blocks of the Gramian of the rows (root * x, residual / root, sqrt(loss)), where root is the
+        square root of a row's curvature.
+        """
+        rooted = derive(derive(self.examples, margin=_product(point)), root="greatest(0.5D / cosh(margin / 2), 1e-30D)")
+        tail = f"-sign / (1 + exp(margin)) / root, sqrt({_log_loss('margin')})"
+        vectors = with_vector(rooted, f"concat(transform(x, value -> value * root), array({tail}))").select(FEATURES)
+        rows = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=len(point) + 2)
+        blocks = rows.computeGramianMatrix().toArray()
+        return blocks[-1, -1], blocks[:-2, -2], blocks[:-2, :-2]
+
+    def along(self, point: np.ndarray, step: np.ndarray) -> np.ndarray:
+        """The loss after each of the ``_STEP_LENGTHS``."""
+        margins = project(self.examples, [], margin=_product(point), change=_product(step))
+        sums = (f"sum({_log_loss(f'margin + {number(length)} * change')})" for length in _STEP_LENGTHS)
+        return np.array(margins.selectExpr(*sums).first())
+
+
+@dataclass(frozen=True)
+class _Sample:
+    """The same of a few rows, each multiplied by its sign."""
+
+    signed: np.ndarray
 
-    All three are blocks of the Gramian of the rows (root * x, residual / root, sqrt(loss)), where root is the
-    square root of a row's curvature.
-    """
-    products = f"zip_with(x, array({', '.join(map(number, point))}), (value, weight) -> value * weight)"
-    margins = derive(examples, margin=f"sign * aggregate({products}, 0D, (sum, term) -> sum + term)")
-    rooted = derive(margins, root="greatest(0.5D / cosh(margin / 2), 1e-30D)")
-    tail = "-sign / (1 + exp(margin)) / root, sqrt(greatest(-margin, 0D) + log1p(exp(-abs(margin))))"
-    vectors = with_vector(rooted, f"concat(transform(x, value -> value * root), array({tail}))").select(FEATURES)
-    gramian = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=len(point) + 2).computeGramianMatrix()
-    blocks = gramian.toArray()
-    return blocks[-1, -1], blocks[:-2, -2], blocks[:-2, :-2]
+    def expansion(self, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        margins = self.signed @ point
+        wrong, right = (np.exp(-np.logaddexp(0, side * margins)) for side in (1, -1))
+        curvature = self.signed.T @ (self.signed * np.maximum(wrong * right, 1e-60)[:, None])
+        return np.logaddexp(0, -margins).sum(), -wrong @ self.signed, curvature
 
+    def along(self, point: np.ndarray, step: np.ndarray) -> np.ndarray:
+        return np.logaddexp(0, -(point + np.outer(_STEP_LENGTHS, step)) @ self.signed.T).sum(axis=1)
 
-def _minimise(examples: DataFrame, start: np.ndarray, penalty: np.ndarray, tolerance: float) -> np.ndarray:
-    point, least = start, np.inf
-    step = last_gradient = np.zeros(len(start))
+
+def _best_along(loss: _AllRows | _Sample, penalty: np.ndarray, point: np.ndarray, step: np.ndarray) -> np.ndarray:
+    trials = point + np.outer(_STEP_LENGTHS, step)
+    return trials[np.nanargmin(loss.along(point, step) + trials**2 @ penalty / 2)]
+
+
+def _minimise(loss: _AllRows | _Sample, penalty: np.ndarray, point: np.ndarray, tolerance: float) -> np.ndarray:
     for _ in range(MAX_PASSES):
-        trial = point - step
-        loss, gradient, hessian = _expansion(examples, trial)
-        objective = loss + penalty @ trial**2 / 2
-        if not objective < least:
-            step = step / 2
-            continue
-        point, least, gradient, hessian = trial, objective, gradient + penalty * trial, hessian + np.diag(penalty)
-        fell_short = gradient @ step > _SLOPE_LEFT * last_gradient @ step
+        summed, gradient, hessian = loss.expansion(point)
+        gradient, hessian = gradient + penalty * point, hessian + np.diag(penalty)
         scale = np.sqrt(hessian.diagonal())
-        step = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
-        if gradient @ step / 2 <= tolerance * least:
+        step = -np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
+        if -gradient @ step / 2 <= tolerance * (summed + penalty @ point**2 / 2):
             return point
-        step, last_gradient = 2 * step if fell_short else step, gradient
-    raise NotConverged(f"the logistic regression is not at its minimum after {MAX_PASSES} passes")
+        point, before = _best_along(loss, penalty, point, step), point
+        if np.array_equal(point, before):
+            break
+    raise NotConverged(f"the logistic regression is not at its minimum within {MAX_PASSES} passes")
+
+
+def _warm_start(loss: _AllRows, penalty: np.ndarray, cold: np.ndarray, row_count: int, size: int) -> np.ndarray:
+    """The best point on the way from ``cold`` to the fit on a sample, which rows outside it may contradict."""
+    lot = "xxhash64(x, sign)"
+    drawn = loss.examples.where(f"pmod({lot}, {row_count}) < {ceil(1.05 * size)}").orderBy(F.expr(lot)).limit(size)
+    signed = np.array([row[0] for row in drawn.selectExpr("transform(x, value -> value * sign)").collect()])
+    if len({*signed.reshape(-1, len(cold))[:, -1]}) < 2:
+        return cold
+    try:
+        return _best_along(loss, penalty, cold, _minimise(_Sample(signed), penalty, cold, TOLERANCE) - cold)
+    except NotConverged:
+        return cold
 
 
 @dataclass(frozen=True)
@@ -77,7 +129,13 @@ class Logistic:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, columns: Sequence[str], label: str, c: float = 1.0, tolerance: float = TOLERANCE
+        cls,
+        rows: DataFrame,
+        columns: Sequence[str],
+        label: str,
+        c: float = 1.0,
+        tolerance: float = TOLERANCE,
+        warm_start_rows: int = WARM_START_ROWS,
     ) -> "Logistic":
         """Minimise ``c`` times the summed log loss plus half the squared weights, over the rows with a label.
 
@@ -90,8 +148,10 @@ class Logistic:
 
         examples = project(labelled, [], x=f"concat({finite_array(columns)}, array(1D))", sign=f"2D * {label} - 1")
         start = np.r_[np.zeros(len(columns)), log(positives / (row_count - positives))]
+        penalty = np.r_[np.full(len(columns), 1 / c), 0]
         with held_in_memory(examples.repartition(training_tasks(row_count, len(columns)))) as held:
-            *weights, intercept = _minimise(held, start, np.r_[np.full(len(columns), 1 / c), 0], tolerance).tolist()
+            start = _warm_start(_AllRows(held), penalty, start, row_count, warm_start_rows)
+            *weights, intercept = _minimise(_AllRows(held), penalty, start, tolerance).tolist()
         return cls(dict(zip(columns, weights)), intercept)
 
     def terms(self) -> dict[str, str]:

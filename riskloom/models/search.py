@@ -2,18 +2,22 @@
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass, replace
+from functools import partial
+from hashlib import sha256
 from random import Random
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import map_together
-from riskloom.models.training import held_for_training
+from riskloom.functions.checksums import checksum
+from riskloom.models.training import FEATURES, held_for_training
 from riskloom.models.trees import FOREST_SEED, Forest, ForestSetting, tree_examples
 from riskloom.operators.frames import aggregate, derive, union_all
 from riskloom.sources.schemas import APPLICANT, LABEL
+from riskloom.storage.files import exists, read_json, write_json
 from riskloom.storage.workspace import checkpointed
 
 log = logging.getLogger(__name__)
@@ -110,16 +114,31 @@ def _split(examples: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
     return examples.where(f"fold != {fold}"), examples.where(f"fold = {fold}")
 
 
+def _kept(spark: SparkSession, path: str, measure: Callable[[], list[float]]) -> list[float]:
+    """The errors saved at a path, which are measured and saved first if they are not there."""
+    if not exists(spark, path):
+        write_json(spark, path, measure())
+    return read_json(spark, path)
+
+
 def tune_forest(
-    rows: DataFrame, columns: Sequence[str], split_features: range, budget: SearchBudget
+    rows: DataFrame,
+    columns: Sequence[str],
+    split_features: range,
+    budget: SearchBudget,
+    progress_dir: str | None = None,
 ) -> tuple[Forest, SearchReport]:
     """Find the setting with the least held-out squared error, and refit it on all labelled rows.
 
     An applicant's fold follows from the id alone. Every fit is a distributed job on the same cached rows.
+    The errors of each finished fold are kept in ``progress_dir``, under a digest of the rows and the settings. A
+    search that was stopped so fits only the other folds, and one on other rows takes nothing from there.
     """
     settings = budget.draw(split_features)
     folded = derive(tree_examples(rows, columns), fold=f"pmod(xxhash64({APPLICANT}), {budget.folds})")
-    sizes = _fold_sizes(folded)
+    hashed = derive(folded, hashed=f"xxhash64({APPLICANT}, {LABEL}, {FEATURES})")
+    contents = sorted(map(tuple, aggregate(hashed, ["fold"], size="count(*)", checksum=checksum("hashed")).collect()))
+    sizes, digest = {fold: size for fold, size, _ in contents}, sha256(repr((contents, settings)).encode()).hexdigest()
     row_count = sum(sizes.values())
     folds = list(sizes) if len(sizes) > 1 and len(settings) > 1 else []
     if not row_count:
@@ -128,7 +147,10 @@ def tune_forest(
     with held_for_training(folded, APPLICANT, row_count, len(columns)) as examples:
 
         def validate(fold: int) -> list[float]:
-            return held_out_errors(*_split(examples, fold), columns, settings)
+            measure = partial(held_out_errors, *_split(examples, fold), columns, settings)
+            if progress_dir is None:
+                return measure()
+            return _kept(rows.sparkSession, f"{progress_dir}/{digest}/fold-{fold}.json", measure)
 
         cv_mse = [fmean(errors) for errors in zip(*map_together(rows.sparkSession, validate, folds, FOLDS_AT_ONCE))]
         best = cv_mse.index(min(cv_mse)) if cv_mse else 0

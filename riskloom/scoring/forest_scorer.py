@@ -37,9 +37,11 @@ class ForestScorer(Scorer):
     @classmethod
     def train(cls, inputs: Inputs, folder: str, budget: SearchBudget) -> None:
         labelled, columns = cls.prepare(inputs, folder)
+        # Beside the folder, since a training that is started again gets a new one.
+        searches = f"{folder.rpartition('/')[0]}/searches"
 
         def train_one(output: str) -> None:
-            forest, report = tune_forest(labelled, columns[output], cls.split_features[output], budget)
+            forest, report = tune_forest(labelled, columns[output], cls.split_features[output], budget, searches)
             forest.save(inputs.spark, f"{folder}/{output}")
             write_json(inputs.spark, f"{folder}/{output}/search.json", asdict(report))
 

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from riskloom.features.sql import APPLICATION_FEATURES, APPLICATION_SCORING_FEATURES, PREVIOUS_APPLICATION_FEATURES
+from riskloom.models import logistic, search
 from riskloom.models.kernel import C, GAMMA, KernelRegression
 from riskloom.models.logistic import Logistic, NotConverged
 from riskloom.models.search import (
@@ -154,6 +155,46 @@ def test_a_logistic_fit_that_stops_short_fails(labelled, monkeypatch):
         Logistic.fit(labelled, INPUTS, "target")
 
 
+def test_a_warm_start_halves_the_passes_and_ends_at_the_same_minimum(spark, large_dir, monkeypatch):
+    expansion, passes = logistic._AllRows.expansion, []
+
+    def counted(loss, point):
+        passes[-1] += 1
+        return expansion(loss, point)
+
+    monkeypatch.setattr(logistic._AllRows, "expansion", counted)
+    features = run_sql(f"FROM ({PREVIOUS_APPLICATION_FEATURES}) WHERE refused IS NOT NULL", large_dir)
+    rows, losses = features.to_pandas().fillna(0), []
+    inputs = rows.drop(columns=["sk_id_prev", "sk_id_curr", "refused"])
+    for size in (0, logistic.WARM_START_ROWS):
+        passes.append(0)
+        model = Logistic.fit(spark.createDataFrame(features), list(inputs), "refused", warm_start_rows=size)
+        weights = np.array([*model.weights.values()])
+        losses.append(log_loss(inputs.to_numpy(float), rows.refused, weights, model.intercept))
+    assert 2 * passes[1] <= passes[0] and losses[1] == pytest.approx(losses[0], rel=1e-7)
+
+
+def test_a_stopped_search_fits_only_the_folds_that_are_left(labelled, tmp_path, monkeypatch):
+    budget, measured = SearchBudget(settings=2, folds=3, trees=range(2, 5), depth=2), []
+
+    def tune(rows):
+        return tune_forest(rows, INPUTS, range(1, 4), budget, str(tmp_path))[1]
+
+    def counted(*arguments):
+        measured.append(arguments)
+        if len(measured) == 3:
+            raise InterruptedError
+        return held_out_errors(*arguments)
+
+    expected = tune_forest(labelled, INPUTS, range(1, 4), budget)[1]
+    monkeypatch.setattr(search, "held_out_errors", counted)
+    with pytest.raises(InterruptedError):
+        tune(labelled)
+    assert tune(labelled.repartition(3)) == expected and len(measured) == 4
+    tune(labelled.withColumn("target", 1 - labelled.target))
+    assert len(measured) == 7
+
+
 def test_the_full_search_draws_twenty_settings_within_their_ranges():
     settings = FULL_SEARCH.draw(range(10, 15))
     assert settings == FULL_SEARCH.draw(range(10, 15)) and len(settings) == 20 and FULL_SEARCH.folds == 10
