@@ -10,6 +10,7 @@ from riskloom.features.sql import (
     FORM_FEATURES,
     HISTORY_FEATURE_NAMES,
     HISTORY_FEATURE_VIEWS,
+    MONTH_WORTH,
     PAYMENTS,
     each,
     union_of,
@@ -152,3 +153,26 @@ CONTRACT_REPAYMENT_SUMMARY = f"""
         FROM (FROM pos_cash_balance UNION ALL BY NAME FROM credit_card_balance) GROUP BY 1, 2
     ) USING (sk_id_prev, sk_id_curr)
 """
+
+_CONTRACT_MONTHS = """
+    sk_id_curr, sk_id_prev, months_balance, received_at,
+    CASE WHEN name_contract_status = 'Completed' THEN -1 WHEN sk_dpd <= 0 THEN 0 WHEN sk_dpd > 120 THEN 5
+         ELSE (sk_dpd + 29) // 30 END
+"""
+
+DELINQUENCY_ROLL_RATES = f"""
+    WITH stated(source, holder, account, month, received_at, state) AS (
+        SELECT 'bureau', 0, sk_id_bureau, months_balance, received_at, {MONTH_WORTH} FROM bureau_balance
+        UNION ALL SELECT 'card', {_CONTRACT_MONTHS} FROM credit_card_balance
+        UNION ALL SELECT 'pos', {_CONTRACT_MONTHS} FROM pos_cash_balance
+    ), months AS (
+        SELECT source, holder, account, month, first(state ORDER BY received_at DESC, state DESC)::INT AS state
+        FROM stated WHERE state IS NOT NULL GROUP BY ALL
+    )
+    SELECT *, moves / sum(moves) OVER (PARTITION BY source, from_state) AS roll_rate FROM (
+        SELECT source, one.state AS from_state, other.state AS to_state, count(*) AS moves,
+               count(DISTINCT (holder, account)) AS accounts
+        FROM months one JOIN months other USING (source, holder, account)
+        WHERE other.month = one.month::BIGINT + 1 GROUP BY ALL
+    )
+"""

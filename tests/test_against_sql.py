@@ -21,7 +21,7 @@ STATEMENTS = {
 
 
 def test_no_statement_has_lost_its_job():
-    assert len(STATEMENTS) == 44
+    assert len(STATEMENTS) == 45
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
