@@ -10,10 +10,11 @@ from tokenizers import Tokenizer
 
 from riskloom.llm.pretokens import BYTE_OF, is_plain_byte_level, piece_cuts
 from riskloom.llm.ragged import Ragged, offsets_of, ranges
-from riskloom.llm.words import byte_set, span_hashes
+from riskloom.llm.words import byte_set, in_eights, span_hashes
 
 CACHE_SLOT_BITS = 22
-CACHED_IDS = 12_000_000
+# The cache is emptied once the ids and bytes of its words fill this many 32-bit numbers.
+CACHED_IDS = 20_000_000
 
 # The split pattern and the normalisers of the CLIP family of vocabularies, which mark word ends.
 _WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
@@ -61,6 +62,12 @@ def _ask(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
     return Ragged(np.concatenate([np.int32([]), *rows]), offsets_of(np.int64([len(row) for row in rows])))
 
 
+def _spellings(words: Ragged, chosen: np.ndarray) -> Ragged:
+    """The bytes of some words, as 32-bit numbers."""
+    eights = in_eights(words.values, words.offsets[chosen], words.offsets[chosen + 1])
+    return Ragged(eights.values.view(np.int32), 2 * eights.offsets)
+
+
 class CachingTokenizer:
     """A tokenizers file behind a cache of fixed size. It adds no tokens, and neither truncates nor pads.
 
@@ -80,9 +87,9 @@ class CachingTokenizer:
         self._clear()
 
     def _clear(self) -> None:
-        # A word is known by its hash and size. At its place in the pool stand the number of its ids, then the ids.
+        # At a word's place in the pool stand the number of its ids and then the ids, and just before it its bytes.
         self._slots = np.zeros(1 << CACHE_SLOT_BITS, [("hash", "u8"), ("size", "u4"), ("place", "u4")])
-        self._pool = np.zeros(2 * CACHED_IDS, np.int32)
+        self._pool = np.zeros(CACHED_IDS * 5 // 4, np.int32)
         self._used = 0
 
     def _ask_model(self, words: Ragged) -> Ragged:
@@ -133,14 +140,25 @@ class CachingTokenizer:
         cuts[texts.offsets] = True
         return Ragged(data, np.flatnonzero(cuts))
 
-    def _remember(self, ids: Ragged) -> np.ndarray:
-        places = self._used + offsets_of(ids.lengths + 1)
-        self._used = places[-1]
+    def _remember(self, words: Ragged, ids: Ragged) -> np.ndarray:
+        spelt = _spellings(words, np.arange(len(words)))
+        starts = self._used + offsets_of(spelt.lengths + 1 + ids.lengths)
+        self._used, places = starts[-1], starts[:-1] + spelt.lengths
         if self._used > len(self._pool):
             self._pool.resize(self._used, refcheck=False)
-        self._pool[places[:-1]] = ids.lengths
-        self._pool[ranges(places[:-1] + 1, ids.lengths)] = ids.values
-        return places[:-1]
+        self._pool[ranges(starts[:-1], spelt.lengths)] = spelt.values
+        self._pool[places] = ids.lengths
+        self._pool[ranges(places + 1, ids.lengths)] = ids.values
+        return places
+
+    def _is_known(self, words: Ragged, hashes: np.ndarray, found: np.ndarray) -> np.ndarray:
+        """Whether each word is the one in its slot. Hash and size prove it up to eight bytes, and else the bytes do."""
+        known = (found["hash"] == hashes) & (found["size"] == words.lengths)
+        long = np.flatnonzero(known & (words.lengths > 8))
+        spelt = _spellings(words, long)
+        held = self._pool[ranges(found["place"][long] - spelt.lengths, spelt.lengths)]
+        known[long[np.searchsorted(spelt.offsets, np.flatnonzero(held != spelt.values), "right") - 1]] = False
+        return known
 
     def _encode_by_word(self, texts: Ragged) -> Ragged:
         if self._used > CACHED_IDS:
@@ -150,10 +168,10 @@ class CachingTokenizer:
         slots = (hashes >> 64 - CACHE_SLOT_BITS).view(np.int64)
         found = self._slots.take(slots)
 
-        missing = np.flatnonzero((found["hash"] != hashes) | (found["size"] != sizes))
+        missing = np.flatnonzero(~self._is_known(words, hashes, found))
         new_words, uses = words.take(missing).distinct()
         found["hash"][missing], found["size"][missing] = hashes[missing], sizes[missing]
-        found["place"][missing] = self._remember(self._encode_new(new_words))[uses]
+        found["place"][missing] = self._remember(new_words, self._encode_new(new_words))[uses]
         self._slots[slots[missing]] = found[missing]
 
         places = found["place"].astype(np.int64)

@@ -59,10 +59,26 @@ def mix(numbers: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ``values[start:stop]``, taken eight bytes at a time."""
+def _eights(values: np.ndarray) -> np.ndarray:
+    """The 64-bit number that begins at each byte."""
     padded = np.concatenate([values.view(np.uint8), np.zeros(8, np.uint8)])
-    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    return np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+
+
+def in_eights(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Ragged:
+    """The bytes of each ``values[start:stop]`` as 64-bit numbers, the last one filled up with zeros."""
+    counts = (stops - starts + 7) >> 3
+    places = np.repeat(starts, counts) + (ranges(0, counts) << 3)
+    left = np.minimum(np.repeat(stops, counts) - places, 8)
+    return Ragged(_eights(values)[places] & _FIRST_BYTES[left], offsets_of(counts))
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ``values[start:stop]``, taken eight bytes at a time.
+
+    Spans of one size up to eight bytes never collide. For longer ones a collision can be constructed.
+    """
+    eights = _eights(values)
     starts, sizes = starts * values.itemsize, (stops - starts) * values.itemsize
     hashes = mix(eights[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]) + sizes.view(np.uint64)
 

@@ -117,3 +117,9 @@ def test_a_part_of_many_blocks_is_read_back_and_a_lost_file_noticed(spark, docum
         path.unlink()
     with pytest.raises(DamagedBlock):
         read_token_files(spark, str(folder))
+
+
+def test_a_word_made_to_share_a_hash_changes_no_other_text(both):
+    # Both words, with the space before them, have sixteen bytes and the same hash.
+    for text in ("x nhfdvrn*]eNI_4;", "known internationally", "x nhfdvrn*]eNI_4; known internationally"):
+        assert_same_ids(*both, [text])
