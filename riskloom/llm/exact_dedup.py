@@ -4,23 +4,24 @@ All documents start in one bucket. Each level splits every bucket by its documen
 documents that end up alone leave at once. A bucket whose texts have ended is a group of equal texts, so equality
 rests on the bytes themselves and no digest can merge different texts.
 
-Most documents are alone after the first digit, and only the others' texts are ever shuffled. Digits widen from
-level to level, so a long text takes few levels. Buckets are counted by partial aggregation and large ones are
-dealt over many tasks, so no group of copies is gathered anywhere.
+Most documents are alone after the first digit, and only the others' texts are ever shuffled. These are cut into
+digits once, and each level reads just its own. Digits widen from level to level, so the longest text that Spark
+can hold takes eight. Buckets are counted by partial aggregation and large ones are dealt over many tasks, so no
+group of copies is gathered anywhere.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import ROW_KEY, WHOLE_TEXT, ascii_lower, join_groups, join_results, keepers_only
-from riskloom.operators.frames import aggregate, derive, project, union_all
+from riskloom.llm.corpus import ROW_KEY, WHOLE_TEXT, ascii_lower, join_groups, keepers_only, with_keys
+from riskloom.operators.frames import aggregate, project, union_all
 from riskloom.storage.workspace import checkpointed, stored
 
 FIRST_DIGIT_BYTES = 128
 DIGIT_GROWTH = 8
-MAX_DIGIT_BYTES = 1 << 20
 
 _MEMBER = ["row_key", "first_row", "repeats", "keeper", "group_size"]
 
@@ -46,25 +47,31 @@ def _first_digits(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _later_digits(documents: DataFrame, keys: DataFrame, ends: Sequence[int]) -> DataFrame:
+    """Stored by ``level``, the digits after the first of the rows with some keys. They end at the given bytes."""
+    lowered = project(with_keys(documents, keys), [], row_key=ROW_KEY, text=f"binary({ascii_lower(WHOLE_TEXT)})")
+    cuts = ", ".join(f"substring(text, {start + 1}, {stop - start})" for start, stop in pairwise(ends))
+    digits = lowered.selectExpr("row_key", f"posexplode_outer(array({cuts})) AS (level, digit)")
+    return stored(digits.where("length(digit) > 0"), partition_by=["level"])
+
+
 def _copies(documents: DataFrame, first_digits: DataFrame) -> DataFrame:
     """Per row key whose text is found twice or more: its group, its ``repeats``, and the first row that bears it."""
     shared = _split(first_digits.select("row_key", "row", "size", "digit"), ["size", "digit"])
     members = stored(
         aggregate(shared, ["row_key", "size", "keeper", "group_size"], first_row="min(row)", repeats="count(*)")
     )
-    ended = [members.where(f"size <= {FIRST_DIGIT_BYTES}")]
-
-    joined, member = join_results(documents, members.where(f"size > {FIRST_DIGIT_BYTES}"), "inner")
-    rest = F.expr(f"substring(CAST({ascii_lower(WHOLE_TEXT)} AS BINARY), {FIRST_DIGIT_BYTES + 1})").alias("rest")
-    undecided = checkpointed(joined.select(*(member[name].alias(name) for name in _MEMBER), rest))
-    width = FIRST_DIGIT_BYTES
-    while not undecided.isEmpty():
-        width = min(width * DIGIT_GROWTH, MAX_DIGIT_BYTES)
-        digits = derive(undecided, digit=f"substring(rest, 1, {width})", rest=f"substring(rest, {width + 1})")
-        level = checkpointed(_split(digits, ["keeper", "digit"]))
-        ended.append(level.where("length(rest) = 0"))
-        undecided = level.where("length(rest) > 0")
-    return union_all(rows.select(_MEMBER) for rows in ended).distinct()
+    ends, longest = [FIRST_DIGIT_BYTES], members.selectExpr("coalesce(max(size), 0)").first()[0]
+    while ends[-1] < longest:
+        ends.append(min(ends[-1] * DIGIT_GROWTH + FIRST_DIGIT_BYTES, longest))
+    ended, undecided = [members.where(f"size <= {ends[0]}")], members.where(f"size > {ends[0]}")
+    digits = _later_digits(documents, undecided, ends) if len(ends) > 1 else None
+    for level, end in enumerate(ends[1:]):
+        own = join_groups(digits.where(f"level = {level}"), undecided, ["row_key"], "repeats")
+        members = stored(_split(own, ["keeper", "digit"]).select(*_MEMBER, "size").distinct())
+        ended.append(members.where(f"size <= {end}"))
+        undecided = members.where(f"size > {end}")
+    return union_all(rows.select(_MEMBER) for rows in ended)
 
 
 def exact_duplicates(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
