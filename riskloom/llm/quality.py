@@ -5,10 +5,11 @@ expectation-maximisation estimates every rule's accuracy from how the rules agre
 labels, and a document stays if its posterior probability of being good is high enough. A sound text that trips
 one rule is thus kept, where a filter that demands all rules would lose it.
 
-Texts are read once and never shuffled. The estimate needs only the count of each pattern of votes, of which
-there are at most three to the power of the number of rules.
+Texts are read once and never shuffled. The estimate needs only the count of each pattern of votes. Within a text,
+words, windows and lines are compared by their 64-bit hashes.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import log
@@ -35,7 +36,6 @@ from riskloom.storage.workspace import stored
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
-MAX_RULES = 13
 
 # Texts that are too short or too repetitive to be of use, whatever the votes say.
 BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
@@ -59,8 +59,20 @@ MEASURES = {
 
 # What is believed before any data is seen, and as how many documents that counts.
 _PRIOR_ACCURACY, _PRIOR_GOOD_SHARE, _PRIOR_WEIGHT = 0.9, 0.7, 20
-_MAX_ACCURACY = 0.99
-_MAX_ITERATIONS, _TOLERANCE = 1_000, 1e-10
+_TOLERANCE = 1e-10
+
+
+@dataclass(frozen=True)
+class FitLimits:
+    """The bounds of the estimate.
+
+    No vote is taken to be more accurate than ``accuracy``, so that other votes can still outweigh it. After so many
+    ``iterations`` it stops with a warning. With more different ``patterns`` of votes it fails, and leaves none out.
+    """
+
+    accuracy: float = 0.99
+    iterations: int = 1_000
+    patterns: int = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -195,53 +207,67 @@ def _rates(cast: np.ndarray, members: np.ndarray, prior: float) -> np.ndarray:
     return voted / (members.sum(axis=1, keepdims=True) + _PRIOR_WEIGHT)
 
 
-def fit_label_model(measures: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> LabelModel:
+def fit_label_model(
+    measures: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, limits: FitLimits = FitLimits()
+) -> LabelModel:
     """Estimate the rules' accuracies from their votes on all documents that ``BASE_FAILED`` leaves to them.
 
     Rules are taken to err independently and to be no worse than chance, and abstaining counts for nothing. An
     empty table leaves the prior as it is.
     """
-    if not 1 <= len(rules) <= MAX_RULES:
-        raise ValueError(f"there must be 1 to {MAX_RULES} rules")
+    if not rules or not 0.5 <= limits.accuracy < 1:
+        raise ValueError("there must be a rule, and the highest accuracy must be 0.5 or more and below 1")
     ballots = project(measures.where(f"NOT ({BASE_FAILED})"), [], votes=f"array({', '.join(map(_vote, rules))})")
-    patterns = sorted(aggregate(ballots, ["votes"], documents="count(*)").collect())
+    patterns = sorted(aggregate(ballots, ["votes"], documents="count(*)").limit(limits.patterns + 1).collect())
+    if len(patterns) > limits.patterns:
+        raise ValueError(f"the rules vote in more than {limits.patterns} patterns")
     votes = np.array([pattern.votes for pattern in patterns]).reshape(-1, len(rules))
     documents = np.array([pattern.documents for pattern in patterns])
 
     # The first axis of these arrays is the class or the vote: junk, then good.
     cast = np.stack([votes < 0, votes > 0])
     good_share, accuracies = _PRIOR_GOOD_SHARE, np.full((2, len(rules)), _PRIOR_ACCURACY)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(limits.iterations):
         for_junk, for_good = np.einsum("vpr,vr->vp", cast, np.log(accuracies / (1 - accuracies)))
         good = documents / (1 + (1 - good_share) / good_share * np.exp(for_junk - for_good))
         members, before = np.stack([documents - good, good]), np.append(accuracies, good_share)
         right, wrong = _rates(cast, members, _PRIOR_ACCURACY), _rates(cast, members[::-1], 1 - _PRIOR_ACCURACY)
-        accuracies = np.clip(right / (right + wrong), 0.5, _MAX_ACCURACY)
+        accuracies = np.clip(right / (right + wrong), 0.5, limits.accuracy)
         good_share = float((good.sum() + _PRIOR_WEIGHT * _PRIOR_GOOD_SHARE) / (documents.sum() + _PRIOR_WEIGHT))
         if np.abs(np.append(accuracies, good_share) - before).max() < _TOLERANCE:
             break
+    else:
+        logging.getLogger(__name__).warning("the accuracies still change after %d iterations", limits.iterations)
     return LabelModel(good_share, dict(zip(rules, map(tuple, accuracies.T.tolist()))))
 
 
-def _verdicts(documents: DataFrame, rules: Sequence[Rule], min_quality: float) -> DataFrame:
+def _verdicts(documents: DataFrame, rules: Sequence[Rule], min_quality: float, limits: FitLimits) -> DataFrame:
     measures = measure_documents(documents)
-    scored = derive(measures, base_failed=BASE_FAILED, quality=fit_label_model(measures, rules).posterior())
+    scored = derive(measures, base_failed=BASE_FAILED, quality=fit_label_model(measures, rules, limits).posterior())
     return derive(scored, kept=f"NOT base_failed AND quality >= {number(min_quality)}")
 
 
-def score_quality(documents: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, min_quality: float = 0.5) -> DataFrame:
+def score_quality(
+    documents: DataFrame,
+    rules: Sequence[Rule] = STANDARD_RULES,
+    min_quality: float = 0.5,
+    limits: FitLimits = FitLimits(),
+) -> DataFrame:
     """Each row's ``doc_id``, ``MEASURES``, ``base_failed``, posterior ``quality`` and ``kept``.
 
     A row is kept if it passes ``BASE_FAILED`` and its quality is ``min_quality`` or more. A null or empty text
     has measures of 0 and fails. Every row is judged by its text alone, and a repeated row votes each time.
     """
-    verdicts = derive(_verdicts(documents, rules, min_quality), doc_id="row_key.doc_id")
+    verdicts = derive(_verdicts(documents, rules, min_quality, limits), doc_id="row_key.doc_id")
     return verdicts.select("doc_id", *MEASURES, "base_failed", "quality", "kept")
 
 
 def drop_low_quality(
-    documents: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, min_quality: float = 0.5
+    documents: DataFrame,
+    rules: Sequence[Rule] = STANDARD_RULES,
+    min_quality: float = 0.5,
+    limits: FitLimits = FitLimits(),
 ) -> DataFrame:
     """The rows that :func:`score_quality` keeps, with all their columns."""
-    rejected = _verdicts(documents, rules, min_quality).where("NOT kept")
+    rejected = _verdicts(documents, rules, min_quality, limits).where("NOT kept")
     return without_keys(documents, stored(rejected.select("row_key").distinct()))

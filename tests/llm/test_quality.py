@@ -1,4 +1,4 @@
-"""The measures against plain Python, and the label model against known accuracies and held-out labels."""
+"""The measures against plain Python, and the label model against known accuracies and labels."""
 
 import re
 from collections import Counter
@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from riskloom.llm.corpus import read_documents
-from riskloom.llm.quality import Rule, drop_low_quality, fit_label_model, score_quality
+from riskloom.llm.quality import FitLimits, Rule, drop_low_quality, fit_label_model, score_quality
 from riskloom.llm.queries import quality_verdicts
 from tests.comparing import rows_of
 from tests.llm.made_up import bag, prose
@@ -46,7 +46,16 @@ def test_accuracies_are_recovered_without_labels(spark):
         assert of_one_vote == pytest.approx(accuracies, abs=0.015)
 
 
-def test_verdicts_agree_with_labels_that_were_never_seen(spark, large_dir):
+def test_the_limits_of_the_estimate_are_never_passed_in_silence(spark, caplog):
+    measures = spark.range(64).selectExpr("id", "100 AS n_words", "0 AS n_repeat_words")
+    rules = [Rule(f"rule_{at}", f"id % {at + 2} = 0", f"id % {at + 2} = 1") for at in range(15)]
+    model = fit_label_model(measures, rules, FitLimits(accuracy=0.6, iterations=1))
+    assert max(map(max, model.accuracies.values())) == 0.6 and "after 1 iterations" in caplog.text
+    with pytest.raises(ValueError, match="more than 5 patterns"):
+        fit_label_model(measures, rules, FitLimits(patterns=5))
+
+
+def test_verdicts_agree_with_labels_that_the_fit_does_not_use(spark, large_dir):
     labels = spark.read.parquet(f"{large_dir}/labels.parquet").selectExpr("doc_id", "quality = 1 AS good")
     judged = quality_verdicts(spark, large_dir).where("NOT base_failed").join(labels, "doc_id").toPandas()
     kept = judged.groupby("good").kept.mean()
