@@ -5,10 +5,10 @@ accept nulls in any column, repeated rows and empty tables, as their operators i
 """
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm.corpus import read_documents
 from riskloom.llm.exact_dedup import drop_exact_duplicates
 from riskloom.llm.jaccard_join import drop_near_duplicates
 from riskloom.llm.packing import cut_pieces, pack_pieces
@@ -18,7 +18,7 @@ from riskloom.llm.substring_dedup import drop_repeated_text
 from riskloom.llm.vocabulary import tokenizer_file
 from riskloom.operators.frames import derive
 from riskloom.session import build_session
-from riskloom.storage.sinks import write_table
+from riskloom.storage.sinks import derive_table
 from riskloom.storage.workspace import run_folder
 
 
@@ -65,11 +65,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the table ``documents`` of a folder, and return the last one's result.
 
     Each result is written as a Parquet table under its stage's name, and read back as the next stage's input.
+    Started again on the same folders, it goes on after the last stage that was finished on the same input files.
     """
-    folder, docs = run_folder(spark, output_dir), read_documents(spark, sf_dir)
+    folder, source = run_folder(spark, output_dir), f"{sf_dir}/documents.parquet"
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+        derive_table(spark, source, f"{folder}/{name}", partial(stage, spark, sf_dir=sf_dir))
+        source = f"{folder}/{name}"
+    return spark.read.parquet(source)
 
 
 if __name__ == "__main__":
