@@ -2,7 +2,8 @@
 
 1. Documents with the same set of shingles form a class, and only one of each goes on.
 2. A set with too many shingles of its own can be like no other. That is nearly all of them, and they stop here.
-3. The others are indexed by :mod:`riskloom.llm.prefix_signatures`, and sets that share a signature are verified.
+3. The others are indexed by :mod:`riskloom.llm.prefix_signatures`, and sets that share a signature are candidates.
+4. Candidates whose bit sketches differ too much cannot link, and never leave their bucket. The rest are verified.
 
 A large group of near copies would make quadratically many candidates, nearly all between sets that are already
 known to belong together. So each bucket of the index is first compared with just its most central member.
@@ -24,10 +25,10 @@ from riskloom.llm.components import merge_components, relabelled
 from riskloom.llm.corpus import ID_ORDER, join_groups, join_results, keepers_only, keyed
 from riskloom.llm.prefix_signatures import ordered_token, prefix_signatures
 from riskloom.llm.ragged import Ragged
-from riskloom.llm.shingles import set_digests, shared_shingle_counts, shingle_sets
+from riskloom.llm.shingles import SKETCH_WORDS, set_digests, set_sketches, shared_shingle_counts, shingle_sets
 from riskloom.llm.tasks import Columns, map_batches, map_texts, slices
 from riskloom.operators.frames import aggregate, derive, project
-from riskloom.operators.joins import restrict
+from riskloom.operators.joins import lookup, restrict
 from riskloom.storage.workspace import checkpointed, stored
 
 SHINGLE_WORDS = 5
@@ -40,6 +41,7 @@ TILE_SETS = 256
 
 _CLASS = ["digest", "digest_rest"]
 _ENTRY = ["node", "component", "size", "reach"]
+_SKETCH = [f"bits_{at}" for at in range(SKETCH_WORDS)]
 
 
 def _similar(overlap: str, sizes: str, threshold: Fraction) -> str:
@@ -51,6 +53,15 @@ def _may_link(threshold: Fraction) -> str:
     return _similar("least(reach, other.reach)", "size + other.size", threshold)
 
 
+def _sketches_allow(threshold: Fraction) -> str:
+    """SQL that is false if a set's sketch rules out a link with each of some other sets.
+
+    Those have a ``largest`` size, and for each word of the sketch the bits that ``all`` and ``any`` of them have.
+    """
+    differing = " + ".join(f"bit_count(all_{word} & ~{word} | ~any_{word} & {word})" for word in _SKETCH)
+    return _similar(f"(size + largest - ({differing}))", "2 * (size + largest)", threshold)
+
+
 class _Classes:
     """The documents' distinct shingle sets. Those that may be like another are numbered as ``node``."""
 
@@ -64,7 +75,8 @@ class _Classes:
             return [texts.lengths, sets.lengths, *set_digests(sets)]
 
         def list_sets(texts: Ragged) -> Columns:
-            return [shingle_sets(texts, width).to_lists()]
+            sets = shingle_sets(texts, width)
+            return [sets.to_lists(), *set_sketches(sets)]
 
         described = "n_bytes long, size long, digest long, digest_rest long"
         self.members = stored(map_texts(keyed(documents), ["row_key"], describe_sets, described))
@@ -79,7 +91,8 @@ class _Classes:
         texts = project(documents, ["doc_id", "text"])
         joined, found = join_results(texts, self.classes.where("linkable").select("row_key", "node"), "inner")
         linkable = joined.select(found["node"].alias("node"), "text")
-        listed = map_texts(linkable, ["node"], list_sets, "shingles array<long>")
+        schema = ", ".join(["shingles array<long>", *(f"{word} long" for word in _SKETCH)])
+        listed = map_texts(linkable, ["node"], list_sets, schema)
         self.sets = checkpointed(listed.dropDuplicates(["node"]))
 
 
@@ -143,10 +156,16 @@ def _verified(probes: DataFrame, partners: DataFrame, on: list[str], threshold:
 
 
 def _central_links(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The links of each bucket's most central set, which travels to the others so that it draws no crowd."""
+    """The links of each bucket's most central set, which is copied to every tile of the sets that come to it."""
     possible = entries.where(f"component != central AND {_may_link(threshold)}")
-    probes = stored(project(possible, [], node="other.node", target="node").distinct())
-    return _verified(probes.join(sets, "node"), derive(sets, target="node"), ["target"], threshold)
+    asking = stored(project(possible, ["node", "size"], target="other.node").distinct())
+    asked = aggregate(asking, ["target"], visitors="count(*)", tiles=f"ceil(count(*) / {TILE_SETS})")
+    centrals = stored(derive(sets, target="node").join(asked, "target"))
+    bits = {f"{whose}_{word}": word for whose in ("all", "any") for word in _SKETCH}
+    outlines = project(centrals, ["target", "visitors", "tiles"], largest="size(shingles)", **bits)
+    near = join_groups(asking, outlines, ["target"], "visitors").join(sets, "node").where(_sketches_allow(threshold))
+    probes = derive(near, tile="pmod(xxhash64(node), tiles)")
+    return _verified(probes, derive(centrals, tile="explode(sequence(0, tiles - 1))"), ["target", "tile"], threshold)
 
 
 def _crossing_links(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -157,16 +176,25 @@ def _crossing_links(entries: DataFrame, sets: DataFrame, threshold: Fraction) ->
     """
     band = "named_struct('component', component, 'size', floor(log(1.02, {})))"
     lanes = f"ceil(entries / {TILE_SETS})"
-    met = derive(entries, target=band.format("size"), lane=f"pmod(xxhash64(component), {lanes})")
-    bounds = aggregate(met, ["signature", "lane", "target"], other="struct(min(size) AS size, max(reach) AS reach)")
-    outsiders = project(entries.where("component != central"), ["signature", "central", *_ENTRY], lanes=lanes)
+    sketched = entries.join(sets.select("node", *_SKETCH), "node")
+    met = derive(sketched, target=band.format("size"), lane=f"pmod(xxhash64(component), {lanes})")
+    bounds = aggregate(
+        met,
+        ["signature", "lane", "target"],
+        other="struct(min(size) AS size, max(reach) AS reach)",
+        largest="max(size)",
+        **{f"all_{word}": f"bit_and({word})" for word in _SKETCH},
+        **{f"any_{word}": f"bit_or({word})" for word in _SKETCH},
+    )
+    outsiders = derive(sketched.where("component != central").drop("other"), lanes=lanes)
     meeting = derive(outsiders, lane="explode(sequence(0, lanes - 1))").join(bounds, ["signature", "lane"])
     # Of two components that are not central, only one needs to look at the other.
     possible = meeting.where(f"(target.component = central OR target.component > component) AND {_may_link(threshold)}")
 
     members = derive(sets, target=band.format("size(shingles)"))
     bands = stored(aggregate(members, ["target"], sets="count(*)", tiles=f"ceil(count(*) / {TILE_SETS})"))
-    probes = possible.select("node", "target").distinct().join(bands, "target").join(sets, "node")
+    asking = stored(possible.where(_sketches_allow(threshold)).select("node", "target").distinct())
+    probes = lookup(asking, bands, ["target"], "inner").join(sets, "node")
     partners = derive(join_groups(members, bands, ["target"], "sets"), tile="pmod(xxhash64(node), tiles)")
     return _verified(derive(probes, tile="explode(sequence(0, tiles - 1))"), partners, ["target", "tile"], threshold)
 
@@ -208,7 +236,8 @@ def similar_components(
     Two documents link if the Jaccard similarity of their shingle sets is ``min_similarity`` or more, with A to Z
     in lower case. A component is all that links reach, and goes by its smallest id, which is null only if no row
     in it has one. A text of fewer words than a shingle is one shingle. A null text or one without words has
-    none, and is alone even among its like. Repeated rows are all returned.
+    none, and is alone even among its like. Repeated rows are all returned. A very long text is shingled in one
+    piece, which takes about twelve times its size in memory.
     """
     return project(
         _grouped_members(_Classes(documents, shingle_words, min_similarity)),

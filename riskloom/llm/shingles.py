@@ -1,12 +1,16 @@
 """Sets of word shingles, and which of them share enough to be worth comparing."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskloom.llm.corpus import WHOLE_TEXT
+from riskloom.llm.parcels import PARCEL_SCHEMA, Exchange, Parcels, bucket_of, level_buckets, narrowed, pack, unpack
 from riskloom.llm.ragged import Ragged, offsets_of
 from riskloom.llm.tasks import Columns, map_batches, slices
 from riskloom.llm.words import lower_ascii, mix, span_hashes, window_hashes, word_hashes, word_spans
@@ -14,6 +18,9 @@ from riskloom.operators.frames import project
 
 # The shingles of this much text meet in one task: about four million, and never more than twelve.
 BUCKET_TEXT_BYTES = 24 << 20
+FAN_OUT = 4_096
+# The 64-bit words of a set's sketch. It tells sets apart as long as it has about a bit for each of their shingles.
+SKETCH_WORDS = 16
 
 _POSTED_SLICE_BYTES = 4 << 20
 
@@ -41,79 +48,107 @@ def set_digests(sets: Ragged) -> tuple[np.ndarray, np.ndarray]:
     return sets.sums(sets.values), sets.sums(mix(sets.values).view(np.int64))
 
 
-def _by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that groups hashes by their upper bits, the buckets that have any, and where each begins."""
-    bucket = (hashes.view(np.uint64) >> 32) * np.uint64(buckets) >> 32
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    bucket = bucket[order].view(np.int64)
-    firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
-    return order, bucket[firsts], np.r_[firsts, len(bucket)]
-
-
-def _flat(table: pa.Table, *names: str) -> Iterator[np.ndarray]:
-    return (table[name].combine_chunks().flatten().to_numpy() for name in names)
-
-
-def _postings(sets: Ragged, buckets: int) -> Columns:
-    """A row per bucket, with the last 32 bits of its shingles, and their owners' digests in run-length form.
-
-    A shingle that several sets of the slice have is known to be shared. They meet under a hash of the slice's own,
-    and its true bucket gets it just once and for no owner, so that a frequent shingle does not weigh on that bucket.
-    """
-    digests, examples = np.unique(set_digests(sets)[0], return_index=True)
-    sets = sets.take(examples)
-    shingles, uses, counts = np.unique(sets.values, return_inverse=True, return_counts=True)
-    sent_as = np.where(counts > 1, shingles ^ digests.sum(), shingles)
-    hashes = np.r_[sent_as[uses], shingles[counts > 1]]
-    order, used, bounds = _by_bucket(hashes, buckets)
-    owners = np.pad(sets.each(digests), (0, len(hashes) - len(uses)))[order]
-
-    runs = np.union1d(np.flatnonzero(owners[1:] != owners[:-1]) + 1, bounds)
-    run_bounds, tails = np.searchsorted(runs, bounds), Ragged(hashes[order].astype(np.int32), bounds)
-    lists = Ragged(owners[runs[:-1]], run_bounds), Ragged(np.int32(np.diff(runs)), run_bounds), tails
-    return [used, *(column.to_lists() for column in lists)]
-
-
-def _shared_in_bucket(postings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The owners that have a shingle of this bucket in common with another, and how many each has."""
-    owners, counts, tails = _flat(postings, "owners", "counts", "tails")
-    owners, numbers = np.unique(owners, return_inverse=True)
-    entries = np.empty(len(tails), [("owner", "<u4"), ("tail", "<i4")])
-    entries["owner"], entries["tail"] = np.repeat(numbers.astype(np.uint32), counts), tails
-    entries.view("<i8").sort()
-    repeats = entries["tail"][1:] == entries["tail"][:-1]
-    entries = entries[np.r_[False, repeats] | np.r_[repeats, False]]
-
-    _, firsts, sizes = np.unique(entries["tail"], return_index=True, return_counts=True)
-    has_two_owners = entries["owner"][firsts] != entries["owner"][firsts + sizes - 1]
-    sharing, shared = np.unique(entries["owner"][np.repeat(has_two_owners, sizes)], return_counts=True)
-    return owners[sharing], shared
+def set_sketches(sets: Ragged) -> np.ndarray:
+    """Per set a column of bits, one of which each shingle flips. Two sets differ in no fewer shingles than bits."""
+    words = np.zeros((SKETCH_WORDS, len(sets)), np.int64)
+    places = (sets.values >> 6) % SKETCH_WORDS * len(sets) + sets.each(np.arange(len(sets)))
+    np.bitwise_xor.at(words.reshape(-1), places, np.int64(1) << (sets.values & 63))
+    return words
+
+
+def _groups(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct number with its positions, in their order."""
+    order = np.argsort(narrowed(numbers), kind="stable")
+    firsts = np.flatnonzero(np.diff(numbers[order], prepend=-1)).tolist()
+    return ((int(numbers[order[first]]), order[first:stop]) for first, stop in pairwise([*firsts, len(order)]))
+
+
+class Postings(NamedTuple):
+    """Shingles, cut short to their final bucket and their last 32 bits, and the digests of their owners."""
+
+    buckets: np.ndarray
+    tails: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, sets: Ragged, buckets: int) -> "Postings":
+        """The shingles of a slice's distinct sets.
+
+        A shingle that several of them have is known to be shared. They meet under a hash of the slice's own, and
+        its true bucket gets it just once and for no owner, so that a frequent shingle does not weigh on that bucket.
+        """
+        digests, examples = np.unique(set_digests(sets)[0], return_index=True)
+        sets = sets.take(examples)
+        shingles, uses, counts = np.unique(sets.values, return_inverse=True, return_counts=True)
+        sent_as = np.where(counts > 1, shingles ^ digests.sum(), shingles)
+        hashes = np.r_[sent_as[uses], shingles[counts > 1]]
+        owners = np.pad(sets.each(digests), (0, len(hashes) - len(uses)))
+        return cls(bucket_of(hashes, buckets), hashes.astype(np.int32), owners)
+
+    def parcels(self, ranges: int, buckets: int) -> Parcels:
+        """Pack them for so many ranges of all the buckets, with the owners in run-length form."""
+        width = buckets // ranges
+        for number, places in _groups(np.int64(self.buckets) // width):
+            owners = self.owners[places]
+            runs = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1], True])
+            shingles = narrowed(self.buckets[places]), self.tails[places]
+            yield number, pack(*shingles, owners[runs[:-1]], narrowed(np.diff(runs)))
+
+    @classmethod
+    def merged(cls, parcels: Sequence[bytes]) -> "Postings":
+        """The postings of some parcels."""
+        buckets, tails, owners, runs = map(np.concatenate, zip(*map(unpack, parcels)))
+        return cls(buckets, tails, np.repeat(owners, runs))
+
+    def shared(self) -> "Tallies":
+        """The owners that have a shingle of this one bucket in common with another, and how many each has."""
+        entries = np.empty(len(self.tails), [("place", "<u4"), ("tail", "<i4")])
+        entries["place"], entries["tail"] = np.arange(len(entries), dtype=np.uint32), self.tails
+        entries.view("<i8").sort()
+        repeats = entries["tail"][1:] == entries["tail"][:-1]
+        entries = entries[np.r_[False, repeats] | np.r_[repeats, False]]
+
+        _, firsts = np.unique(entries["tail"], return_index=True)
+        owners = Ragged(self.owners[entries["place"]], np.r_[firsts, len(entries)])
+        has_two = owners.sums(owners.values != owners.each(owners.values[firsts])) > 0
+        return Tallies(*np.unique(owners.values[owners.each(has_two)], return_counts=True))
+
+
+class Tallies(NamedTuple):
+    """Distinct digests of sets, and a count for each."""
+
+    owners: np.ndarray
+    counts: np.ndarray
+
+    def parcels(self, buckets: int) -> Parcels:
+        """Pack them by owner."""
+        for bucket, places in _groups(bucket_of(self.owners, buckets)):
+            yield bucket, pack(self.owners[places], narrowed(self.counts[places]))
+
+    @classmethod
+    def merged(cls, parcels: Sequence[bytes]) -> "Tallies":
+        """The sum of some parcels."""
+        owners, counts = map(np.concatenate, zip(*map(unpack, parcels)))
+        owners, places = np.unique(owners, return_inverse=True)
+        return cls(owners, np.int64(np.bincount(places, counts)))
 
 
 def shared_shingle_counts(documents: DataFrame, width: int, text_bytes: int) -> DataFrame:
     """Per set, by the first half of its ``digest``, a bound ``n_shared`` on the shingles that another set has too.
 
-    Sets that share none are left out. This is the one shuffle that carries every shingle of the corpus, so they
+    Sets that share none are left out. This is the one exchange that carries every shingle of the corpus, so they
     travel packed and cut short. Shingles that then agree by chance count as shared, and so do those of a set's
     copies in other slices once more, so the bound may be high but is never low.
     """
     buckets = max(documents.sparkSession.sparkContext.defaultParallelism, -(-text_bytes // BUCKET_TEXT_BYTES))
+    levels = level_buckets(buckets, FAN_OUT)
+    posting = Exchange(levels, partial(Postings.parcels, buckets=levels[-1]), Postings.merged)
+    answering = Exchange(levels, Tallies.parcels, Tallies.merged)
 
     def post_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, _POSTED_SLICE_BYTES):
-            yield _postings(shingle_sets(Ragged.from_binary(batch["text"]), width), buckets)
-
-    def answer_owners(postings: pa.Table) -> pa.Table:
-        owners, shared = _shared_in_bucket(postings)
-        order, used, bounds = _by_bucket(owners, buckets)
-        lists = (Ragged(column[order], bounds).to_lists() for column in (owners, np.int32(shared)))
-        return pa.table([used, *lists], ["bucket", "owners", "counts"])
-
-    def add_answers(answers: pa.Table) -> pa.Table:
-        flat = pa.table(list(_flat(answers, "owners", "counts")), ["digest", "count"])
-        return flat.group_by("digest").aggregate([("count", "sum")]).rename_columns({"count_sum": "n_shared"})
-
-    packed = "bucket long, owners array<long>, counts array<int>"
-    postings = map_batches(project(documents, [], text=WHOLE_TEXT), post_shingles, f"{packed}, tails array<int>")
-    answers = postings.groupBy("bucket").applyInArrow(answer_owners, packed)
-    return answers.groupBy("bucket").applyInArrow(add_answers, "digest long, n_shared long")
+            yield posting.send(Postings.of(shingle_sets(Ragged.from_binary(batch["text"]), width), levels[-1]))
+
+    posted = map_batches(project(documents, [], text=WHOLE_TEXT), post_shingles, PARCEL_SCHEMA)
+    answers = posting.deliver(posted, lambda postings: answering.send(postings.shared()), PARCEL_SCHEMA)
+    return answering.deliver(answers, list, "digest long, n_shared long")

@@ -8,23 +8,30 @@ from random import Random
 import numpy as np
 import pytest
 
-from riskloom.llm import jaccard_join
+from riskloom.llm import jaccard_join, shingles
 from riskloom.llm.components import merge_components
 from riskloom.llm.corpus import read_documents
 from riskloom.llm.jaccard_join import drop_near_duplicates, similar_components, similar_pairs
+from riskloom.llm.parcels import level_buckets
 from riskloom.llm.prefix_signatures import ordered_token, prefix_signatures
 from riskloom.llm.queries import near_duplicate_components
 from riskloom.llm.ragged import Ragged, offsets_of
+from riskloom.llm.shingles import Postings, set_sketches, shingle_sets
 from riskloom.llm.sql import NEAR_DUPLICATE_COMPONENTS
 from riskloom.storage.workspace import stored
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.made_up import bag, prose, reworded, run_sql
+from tests.llm.made_up import bag, prose, reworded, run_sql, texts_of
 
 
 def links_of(texts: list[str], width: int, threshold: float) -> dict[tuple[int, int], float]:
     sets = [set(zip(*(text.split()[shift:] for shift in range(width)))) for text in texts]
-    similarities = {(i, j): len(a & b) / len(a | b) for (i, a), (j, b) in combinations(enumerate(sets), 2)}
-    return {pair: similarity for pair, similarity in similarities.items() if similarity >= threshold}
+    columns = {shingle: column for column, shingle in enumerate(set().union(*sets))}
+    members = np.zeros((len(sets), len(columns)))
+    for row, own in zip(members, sets):
+        row[[columns[shingle] for shingle in own]] = 1
+    overlaps, sizes = members @ members.T, members.sum(axis=1)
+    similarities = np.triu(overlaps / (sizes + sizes[:, None] - overlaps), 1)
+    return {(i, j): similarities[i, j] for i, j in np.argwhere(similarities >= threshold).tolist()}
 
 
 def components_of(count: int, links) -> list[tuple[int, int]]:
@@ -44,8 +51,8 @@ def test_components_of_every_document(spark, corpus):
 @pytest.mark.parametrize("frequencies", [[2], [100], [1_000], [2, 9, 100, 1_000]], ids=str)
 def test_similar_sets_share_a_signature_that_allows_their_overlap(spark, threshold, frequencies):
     source = Random(1)
-    shingles = [(f"{source.getrandbits(63)}L", str(source.choice(frequencies))) for _ in range(14)]
-    universe = spark.sql(f"SELECT {', '.join(starmap(ordered_token, shingles))}").first()
+    drawn = [(f"{source.getrandbits(63)}L", str(source.choice(frequencies))) for _ in range(14)]
+    universe = spark.sql(f"SELECT {', '.join(starmap(ordered_token, drawn))}").first()
     sets = [set(source.sample(universe, source.randint(1, 14))) for _ in range(200)]
     sizes, tokens = np.int64(list(map(len, sets))), np.int64([token for own in sets for token in sorted(own)])
     signatures, reach = prefix_signatures(sizes, Ragged(tokens, offsets_of(sizes)), threshold)
@@ -65,7 +72,9 @@ def families() -> list[str]:
     return texts
 
 
-def test_no_link_between_components_is_lost(documents, families):
+def test_no_link_between_components_is_lost(documents, families, monkeypatch):
+    monkeypatch.setattr(shingles, "FAN_OUT", 3)
+    monkeypatch.setattr(shingles, "BUCKET_TEXT_BYTES", 10_000)
     expected = components_of(len(families), links_of(families, 5, 0.75))
     assert 20 < len({label for _, label in expected}) < 250
     assert rows_of(similar_components(documents(*families)), "doc_id component_id") == expected
@@ -84,18 +93,57 @@ def test_the_threshold_itself_links(documents):
     assert rows_of(similar_components(documents(*texts))) == [(0, 100, 0, 2), (1, 75, 0, 2), (2, 56, 2, 1)]
 
 
-def test_large_groups_of_near_copies_take_a_linear_number_of_comparisons(documents, monkeypatch):
-    verify, compared = jaccard_join._verified, []
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """For each group that meets in one task, the number of pairs that are compared in full."""
+    verify, pairs = jaccard_join._verified, []
 
     def counting(probes, partners, on, threshold):
-        compared.append(probes.select(on).join(partners.select(on), on).count())
+        groups = probes.select(on).join(partners.select(on), on).groupBy(on).count()
+        pairs.extend(group["count"] for group in groups.collect())
         return verify(probes, partners, on, threshold)
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
+    return pairs
+
+
+def test_large_groups_of_near_copies_take_a_linear_number_of_comparisons_in_many_places(documents, compared):
     originals = [f"{prose(0, 110)} {prose(seed, 40)}" for seed in (1, 2)]
     found = similar_components(documents(*(reworded(originals[key % 2], key, 1) for key in range(3_000))))
     assert found.where("component_id = doc_id % 2 AND component_size = 1500").count() == 3_000
-    assert sum(compared) < 10 * 3_000
+    assert sum(compared) < 10 * 3_000 and max(compared) < 2 * jaccard_join.TILE_SETS
+
+
+def test_pages_from_one_template_are_rarely_compared_in_full(documents, compared):
+    source, slots = Random(3), [(prose(slot, 12), prose(100 + slot, 12)) for slot in range(24)]
+    texts = [" ".join(map(source.choice, slots)) for _ in range(2_000)]
+    expected = components_of(len(texts), links_of(texts, 5, 0.75))
+    assert 1_900 < len({label for _, label in expected}) < 1_990
+    assert rows_of(similar_components(documents(*texts)), "doc_id component_id") == expected
+    assert sum(compared) < 0.001 * 2_000 * 1_999 / 2
+
+
+def test_sketches_differ_no_more_than_their_sets(families):
+    sets = shingle_sets(texts_of([*families[:60], prose(1, 9_000), ""]), 5)
+    listed, sketches = map(set, sets.to_lists().to_pylist()), set_sketches(sets).view("u8").T
+    for (one, one_bits), (other, other_bits) in combinations(zip(listed, sketches), 2):
+        assert np.bitwise_count(one_bits ^ other_bits).sum() <= len(one ^ other)
+
+
+def test_the_shingles_of_a_hundred_terabytes_still_travel_packed():
+    texts = texts_of([prose(seed, 500) for seed in range(1_100)])
+    sets = shingle_sets(texts, 5)
+
+    def shuffled_per_text_byte(corpus_bytes: int) -> float:
+        levels = level_buckets(corpus_bytes // shingles.BUCKET_TEXT_BYTES, shingles.FAN_OUT)
+        postings, sent = Postings.of(sets, levels[-1]), 0
+        for ranges in levels:
+            sent += sum(len(parcel) + 40 for _, parcel in postings.parcels(ranges, levels[-1]))
+            # What reaches the next level lies in one range, and hardly two of its shingles have the same owner.
+            postings = Postings(postings.buckets % (levels[-1] // ranges), postings.tails, sets.values)
+        return sent / len(texts.values)
+
+    assert shuffled_per_text_byte(30 * 10**9) < 1.9 and shuffled_per_text_byte(10**14) < 3.8
 
 
 @pytest.mark.parametrize("limit", [0, 1_000], ids=["shuffled", "broadcast"])
