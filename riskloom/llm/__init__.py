@@ -1,11 +1,12 @@
 """Preparing text for training language models: filtering, deduplication, tokenisation, packing and sharding.
 
-Every operator takes a DataFrame of documents with an integer ``doc_id`` and a string ``text``. Unless its
-docstring says otherwise, these rules hold:
+Apart from those for embeddings and conversations, every operator takes a DataFrame of documents with an integer
+``doc_id`` and a string ``text``. Unless its docstring says otherwise, these rules hold:
 
 - A null text counts as empty, and bytes that are not UTF-8 are read as U+FFFD. Texts are always read whole.
 - ``doc_id`` may be null or repeated. Rows that share an id but differ in text are different documents, and rows
   that share both are repeats of one document.
 - Other columns are ignored whatever their names, and filters pass them on unchanged.
+- Tasks work on a few megabytes at a time. A longer text is never divided, so its size decides their memory.
 - An empty table gives an empty result with the usual columns.
 """

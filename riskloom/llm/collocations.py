@@ -150,6 +150,6 @@ def mine_collocations(
     smaller phrase in byte order.
 
     A null ``lang`` is ``und``, a null text has no words, repeated rows all count, and ``doc_id`` is not needed.
-    A text is counted in one piece, which takes some 50 times its size in memory.
+    A very long text is counted in one piece, which takes about twenty times its size in memory.
     """
     return rank_collocations(stored(phrase_stripes(documents, max_words, min_count)), top, subsuming_share)

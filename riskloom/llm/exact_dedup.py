@@ -79,7 +79,8 @@ def exact_duplicates(documents: DataFrame, carry: Sequence[str] = ()) -> DataFra
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (the group's largest id), ``group_size``, ``kept`` and
     the columns named in ``carry``. Null and empty texts form one group. Exactly one row of a group is kept, even
-    if the largest id is repeated; a row without an id is kept only if no row of its group has one.
+    if the largest id is repeated; a row without an id is kept only if no row of its group has one. A very long text
+    is held in a few copies on the executor's heap, and nowhere in Python.
     """
     rows = _first_digits(documents, carry)
     copies = stored(_copies(documents, rows))

@@ -141,7 +141,7 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = STANDARD
     A match has ``first_word`` and ``stop_word`` (counted from 0, the latter exclusive), the ``template``'s place
     in ``templates``, its ``label``, and as ``score`` the share of its words found in order. Matches are sorted by
     position, and all are listed even if they overlap. A null or empty text has no words and no matches. Every
-    row is scanned by itself, whatever its id.
+    row is scanned by itself, whatever its id. A very long text takes about eight times its size in memory.
     """
     index = _TemplateIndex(templates)
     hits = _hits(documents, index)

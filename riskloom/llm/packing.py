@@ -33,7 +33,7 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity:
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``, a
     binary value of little-endian 32-bit integers. A null or empty text is one piece with the end id alone, and
-    every row gives its own pieces whatever its id.
+    every row gives its own pieces whatever its id. A very long text takes about 32 times its size in memory.
     """
     tokenizer = share_file(documents.sparkSession, tokenizer_file, CachingTokenizer)
 

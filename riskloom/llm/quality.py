@@ -257,6 +257,7 @@ def score_quality(
 
     A row is kept if it passes ``BASE_FAILED`` and its quality is ``min_quality`` or more. A null or empty text
     has measures of 0 and fails. Every row is judged by its text alone, and a repeated row votes each time.
+    A very long text is measured in one piece, which takes about 22 times its size in memory.
     """
     verdicts = derive(_verdicts(documents, rules, min_quality, limits), doc_id="row_key.doc_id")
     return verdicts.select("doc_id", *MEASURES, "base_failed", "quality", "kept")

@@ -53,7 +53,7 @@ def assign_shards(
     Shards are contiguous in ``order``, and each differs from an equal share by at most the largest row, so a
     row larger than a share may leave a shard empty. ``size`` is SQL for a row's positive size; by default a null
     or empty text has size 1. Null keys come first, tied and repeated rows get a slot each, and columns that
-    already bear one of the four names are replaced.
+    already bear one of the four names are replaced. A very long text is only measured, and copied a few times.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -203,7 +203,8 @@ def find_repeated_text(
 
     The occurrence that stays is the first in the document with the lowest ``rank``, which is SQL on the columns.
     Null ranks come last, and ties are settled by id and then by a hash of the text. Repeats of a row are one
-    document and all get the same result. Null and empty texts stay as they are.
+    document and all get the same result. Null and empty texts stay as they are. A very long text is hashed in one
+    piece, which takes about 35 times its size in memory.
     """
     joined, text, removed = _deduplicated(documents, unit, min_words, passage_words, rank)
     found = joined.select("doc_id", text.alias("text"), removed.alias("removed"))

@@ -1,7 +1,11 @@
 """The stages of the corpus pipeline, one after another."""
 
+import pytest
+
 from corpus_pipeline import STAGES, run
 from riskloom.llm.corpus import read_documents
+from riskloom.storage.files import exists
+from riskloom.storage.workspace import stored
 from tests.comparing import rows_of
 from tests.llm.conftest import write_corpus
 from tests.llm.made_up import bag, odd_documents, prose, reworded
@@ -30,3 +34,23 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_an_empty_table_passes_through(spark, empty):
     packed = run(spark, empty.folder)
     assert packed.isEmpty() and {"doc_id", "ids", "sequence_id", "offset"} <= set(packed.columns)
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    intermediates = []
+
+    def stage(spark, docs, sf_dir):
+        held = stored(docs)
+        intermediates.append(held.inputFiles()[0])
+        if len(intermediates) == 3:
+            raise InterruptedError
+        return held.withColumn("doc_id", held.doc_id + 1)
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [(name, stage) for name in "abc"])
+    folder = write_corpus(tmp_path, [(0, "one"), (10, "two")]).folder
+    with pytest.raises(InterruptedError):
+        run(spark, folder, f"{tmp_path}/out")
+    assert rows_of(run(spark, folder, f"{tmp_path}/out"), "doc_id") == [(3,), (13,)] and len(intermediates) == 4
+    (tmp_path / "documents.parquet" / "0.parquet").unlink()
+    assert rows_of(run(spark, folder, f"{tmp_path}/out"), "doc_id") == [(13,)] and len(intermediates) == 7
+    assert not any(exists(spark, path) for path in intermediates)
