@@ -2,6 +2,7 @@
 
 Each stage takes what the one before it kept. All but the last return the columns that they were given, and all
 accept nulls in any column, repeated rows and empty tables, as their operators in :mod:`riskloom.llm` describe.
+All take a very long text whole, so a Python worker needs about 35 times the size of the longest in memory.
 """
 
 from argparse import ArgumentParser
