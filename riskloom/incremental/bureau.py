@@ -97,7 +97,8 @@ def refresh_features(store: TableStore, history: BureauHistory, load: Load) -> N
     changed = (source.changed_keys(load, mark) for source, mark in zip(history, merged or [None, None]))
     concerned, baseline = history.concerned(*changed), store.mark_of("baseline")
     credits, months = history.rows_of(concerned)
-    features = roll_up_bureau(credits, months, CategoryEncoder.load(store.spark, f"{store.folder}/{baseline['encoder']}"))
+    encoder = CategoryEncoder.load(store.spark, f"{store.folder}/{baseline['encoder']}")
+    features = roll_up_bureau(credits, months, encoder)
     actions = _actions(credits, months, Load.named(baseline["load"]))
     with store.loading(load.name, [source.mark(load) for source in history]):
         store.replace("features", features.join(actions, APPLICANT), [APPLICANT], concerned)

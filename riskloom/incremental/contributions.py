@@ -41,7 +41,8 @@ class TableOfLoads:
             held = store.read(self.name, only=figures.select(self.key) if keys is None else keys)
             others = project(held, [self.key], others=f"map_filter(by_load, (name, own) -> name != {text(load)})")
             both = "coalesce(map_concat(others, by_load), others, by_load)"
-            changed = project(changed.join(others, self.key, "left" if keys is None else "full"), [self.key], by_load=both)
+            joined = changed.join(others, self.key, "left" if keys is None else "full")
+            changed = project(joined, [self.key], by_load=both)
         return store.upsert(self.name, self.combine(changed), [self.key], deleted="size(by_load) = 0")
 
     def merge(self, store: TableStore, load: str, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:

@@ -88,7 +88,7 @@ def payment_files_feature_merge(spark: SparkSession, data_dir: str, output_dir:
 
 
 def rescore(store: TableStore, scorer: InstallmentScorer, load: str, change: Change) -> None:
-    """Within an open load, merge payments and replace their applicants' ``scores``, which keep their first value too."""
+    """Within an open load, merge payments and replace their applicants' ``scores``, which keep the first one too."""
     features = DELAYS_TABLE.merge(store, load, change.rows, change.keys)
     scores = with_defaults(scorer.forest.predict(features, "new_score"), {"new_score": scorer.default})
     if store.has_table("scores"):

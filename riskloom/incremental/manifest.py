@@ -24,6 +24,9 @@ from riskloom.storage.workspace import checkpointed, stored
 # What a store notes of a load that it has merged: its name, its checksum, and the version of the manifest.
 Mark = dict
 
+# A scan is told up to this many files by name. Beyond that it is told the first and the last.
+MAX_NAMED_FILES = 20_000
+
 _PATH = "_metadata.file_path"
 _FILE = f"concat_ws(' ', _metadata.file_size, unix_millis(_metadata.file_modification_time), {_PATH})"
 _FILES_SCHEMA = "file string, path string, seen_in string, load string, rows bigint, mixed bigint, summed bigint"
@@ -80,15 +83,14 @@ class Manifest:
 
     def _record(self, listing: DataFrame, known: DataFrame | None, loads: str) -> str | None:
         """Read the files that are not known, and write a new version of the record; None if no file has changed."""
-        version, unseen, kept = uuid4().hex, None, []
+        version, kept = uuid4().hex, []
         if known is not None:
             compared = listing.join(known.select("file", "seen_in").distinct(), "file", "full")
-            if not (differing := compared.where("path IS NULL OR seen_in IS NULL").select("path").distinct().collect()):
+            if compared.where("path IS NULL OR seen_in IS NULL").isEmpty():
                 return None
-            unseen, kept = [path for [path] in differing if path is not None], [known.join(listing, "file", "semi")]
-            listing = listing.join(known, "file", "anti")
+            listing, kept = listing.join(known, "file", "anti"), [known.join(listing, "file", "semi")]
 
-        rows = conform(self._in_files(unseen), self.table, _file=self._file)
+        rows = conform(self._source if known is None else self._in_files(listing), self.table, _file=self._file)
         hashed = project(rows, [self.key], file="_file", load=loads, hashed=row_hash(rows.drop("_file").columns))
         by_key = aggregate(hashed, ["file", "load", self.key], **_CHECKSUM).sortWithinPartitions("load", self.key)
         by_load = aggregate(stored(by_key, f"{self._folder}/{version}/keys"), ["file", "load"], **_COMBINED)
@@ -106,16 +108,23 @@ class Manifest:
         files = files.select("file", "load", "seen_in").distinct()
         size, versions, loads = files.selectExpr("count(*)", "collect_set(seen_in)", "collect_set(load)").first()
         schema = f"file string, load string, {self.key} bigint, rows bigint, mixed bigint, summed bigint"
-        keys = self._spark.read.schema(schema).parquet(*(f"{self._folder}/{v}/keys" for v in versions or [self._version]))
-        placed = derive(keys, seen_in=f"element_at(split({_PATH}, '/'), -3)")
-        return restrict(placed.where(_is_among("load", loads)), files, size)
+        paths = [f"{self._folder}/{version}/keys" for version in versions or [self._version]]
+        keys = self._spark.read.schema(schema).parquet(*paths).where(_is_among("load", loads))
+        placed = derive(keys, _origin=f"xxhash64(file, load, element_at(split({_PATH}, '/'), -3))")
+        return restrict(placed, project(files, [], _origin="xxhash64(file, load, seen_in)"), size)
 
-    def _in_files(self, paths: Sequence[str] | None) -> DataFrame:
-        """The table without the files that are not listed, which Spark then never opens."""
-        return self._source if paths is None or self._path is None else self._source.where(_is_among(_PATH, paths))
+    def _in_files(self, files: DataFrame) -> DataFrame:
+        """The table, cut down to some files or a few more. Spark never opens the others."""
+        if self._path is None:
+            return self._source
+        paths = [path for [path] in files.select("path").distinct().limit(MAX_NAMED_FILES + 1).collect()]
+        if len(paths) <= MAX_NAMED_FILES:
+            return self._source.where(_is_among(_PATH, paths))
+        first, last = map(text, files.selectExpr("min(path)", "max(path)").first())
+        return self._source.where(f"{_PATH} >= {first} AND {_PATH} <= {last}")
 
     def _rows_in(self, files: DataFrame) -> DataFrame:
-        return conform(self._in_files(sorted({path for [path] in files.select("path").collect()})), self.table)
+        return conform(self._in_files(files), self.table)
 
     @property
     def loads(self) -> list[Load]:
@@ -131,16 +140,16 @@ class Manifest:
         return merged is not None and merged["checksum"] == self.mark(load)["checksum"]
 
     def rows(self, load: Load | None = None) -> DataFrame:
-        """All recorded rows, or those of a load from just the files that hold any."""
+        """All rows, or those of a load from just the files that hold any."""
         if load is None:
-            return self._rows_in(self._files(self._version).select("path").distinct())
+            return conform(self._source, self.table)
         return load.of(self._rows_in(self._files(self._version, [load.name])))
 
     def rows_of(self, only: RowFilter) -> DataFrame:
         """The rows that pass a filter on the key, whatever their load, from just the files that hold any."""
         files = self._files(self._version).where("rows > 0")
         holding = only(self._keys_in(files)).select("file").distinct()
-        return only(self._rows_in(files.join(holding, "file", "semi").select("path").distinct()))
+        return only(self._rows_in(files.join(holding, "file", "semi")))
 
     def keys_under(self, marks: Sequence[Mark]) -> DataFrame:
         """The distinct keys that the marked loads held when their marks were made."""

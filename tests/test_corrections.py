@@ -28,7 +28,7 @@ def with_faults(folder: Path, since: datetime) -> str:
     tables = odd_rows(seed=1)
 
     def faulty(at: int, row: dict) -> dict:
-        wrong = [{"sk_id_curr": 5_000 + at % 3}, {"sk_id_curr": 7}, {"sk_id_bureau": 60 + at % 50}, {"amt_payment": 1.5}]
+        wrong = [{"sk_id_curr": 5_000 + at % 3}, {"sk_id_curr": 7}, {"sk_id_bureau": 60 + at % 50}, {"amt_payment": 1}]
         changes = wrong[at % 6] if at % 6 < len(wrong) and row["received_at"] >= since else {}
         return {name: changes.get(name, value) for name, value in row.items()}
 
@@ -97,7 +97,9 @@ def test_corrected_new_payments_are_rescored_with_the_same_model(spark, lately_f
     assert_same_rows(stored, rescore_changed_applicants(spark, odd_dir, budget=NO_SEARCH))
 
 
-def test_a_merge_reads_no_row_of_the_loads_that_have_not_changed(spark, tmp_path):
+@pytest.mark.parametrize("limit", [0, 10], ids=["by range", "by name"])
+def test_a_merge_reads_no_row_of_the_loads_that_have_not_changed(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr("riskloom.incremental.manifest.MAX_NAMED_FILES", limit)
     folder = tmp_path / "nightly loads 100%"
 
     def merged() -> list[tuple]:
