@@ -201,9 +201,10 @@ def repair_report(segments: DataFrame) -> DataFrame:
     SHA-256 cannot be split, so the segments of a long conversation stream past one task, which holds none of them.
     """
     lines = "CAST(array_join(transform(messages, message -> concat(message.role, ':', message.text)), '\\n') AS BINARY)"
-    whole = project(segments.where("segments = 1"), ["conv_id", *FIGURES, "audit"], repaired_sha256=f"sha2({lines}, 256)")
+    reported = ["conv_id", *FIGURES, "audit"]
+    whole = project(segments.where("segments = 1"), reported, repaired_sha256=f"sha2({lines}, 256)")
 
-    parts = project(segments.where("segments > 1"), ["conv_id", "segment", *FIGURES, "audit"], transcript=lines)
+    parts = project(segments.where("segments > 1"), ["segment", *reported], transcript=lines)
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
     summed = aggregate(
         map_batches(in_order, _running_digests, parts.drop("transcript").schema.add("digest", "string")),

@@ -65,7 +65,7 @@ class _Item(NamedTuple):
 
 
 class RoleGrammar:
-    """A grammar over role initials, whose first rule is the whole conversation, and the ``roles`` that edits may give."""
+    """A grammar over role initials, whose first rule is the whole conversation, and the ``roles`` that edits give."""
 
     def __init__(
         self,

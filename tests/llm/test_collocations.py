@@ -39,7 +39,8 @@ def best_phrases(rows: list[tuple[str | None, str | None]], top: int, min_count:
         if 100 * a >= 80 * counts[lang, inside]
     }
     for lang, words in candidates.keys() - subsumed:
-        a, cuts = counts[lang, words], [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+        a = counts[lang, words]
+        cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
         left, right = min(cuts, key=lambda cut: 2_000_000 * a // sum(cut))
         row = " ".join(words), a, left, right, counts[lang, ()], 2_000_000 * a // (left + right)
         scored.setdefault(lang, []).append(row)

@@ -53,8 +53,8 @@ def test_it_is_encoded_counted_and_stored_whole(spark, folder, text, lines, byte
 
 
 def test_it_is_searched_whole(spark, folder, text, lines):
-    words = len(re.findall(r"\w+", text))
-    assert rows_of(queries.license_labels(spark, folder), "n_words n_base last_word") == [(words, len(lines), words - 4)]
+    words, labels = len(re.findall(r"\w+", text)), queries.license_labels(spark, folder)
+    assert rows_of(labels, "n_words n_base last_word") == [(words, len(lines), words - 4)]
     phrases = [(phrase, len(lines), words) for phrase in ("released under the mit", "under the mit license")]
     assert rows_of(queries.top_collocations(spark, folder), "phrase a n") == phrases
 
