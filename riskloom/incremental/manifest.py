@@ -18,6 +18,7 @@ from riskloom.operators.frames import aggregate, derive, project, union_all
 from riskloom.operators.joins import RowFilter, id_filter, restrict
 from riskloom.sources.inputs import Inputs, conform
 from riskloom.sources.schemas import ARRIVAL, SchemaError
+from riskloom.storage.files import is_folder
 from riskloom.storage.journal import Journal
 from riskloom.storage.workspace import checkpointed, stored
 
@@ -115,7 +116,7 @@ class Manifest:
 
     def _in_files(self, files: DataFrame) -> DataFrame:
         """The table, cut down to some files or a few more. Spark never opens the others."""
-        if self._path is None:
+        if self._path is None or not is_folder(self._spark, self._path):
             return self._source
         paths = [path for [path] in files.select("path").distinct().limit(MAX_NAMED_FILES + 1).collect()]
         if len(paths) <= MAX_NAMED_FILES:
