@@ -2,9 +2,11 @@
 
 import numpy as np
 
+from riskloom.plans.backtest import out_of_time_backtest
 from riskloom.plans.blends import out_of_fold_stacking
 from riskloom.plans.classifiers import all_features_forest
 from riskloom.plans.evaluation import forest_feature_importance, scorer_holdout_report
+from riskloom.plans.probabilities import calibrated_default_probability
 from riskloom.scoring.matrix import SCORES, read_matrix
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import MODEL_INPUTS, OUTSIDE_RATINGS
@@ -55,3 +57,13 @@ def test_one_forest_on_all_features_ranks_withheld_applicants(spark, large_dir,
 def test_the_general_forest_relies_most_on_an_outside_rating(spark, large_dir):
     shares = forest_feature_importance(spark, large_dir).where("scorer = 'app'")
     assert shares.orderBy(shares.importance.desc()).first().feature in OUTSIDE_RATINGS
+
+
+def test_every_period_of_the_back_test_ranks_the_applicants_who_came_next(spark, large_dir):
+    areas = out_of_time_backtest(spark, large_dir).select("period_start", "roc_auc").distinct().toPandas().roc_auc
+    assert len(areas) > 1 and areas.between(0.68, 0.93).all()
+
+
+def test_the_blends_that_are_calibrated_rank_the_hold_out(spark, large_dir):
+    held_out = calibrated_default_probability(spark, large_dir).where("target IS NOT NULL").toPandas()
+    assert roc_auc(held_out.target, held_out.blend) > 0.70
