@@ -20,6 +20,7 @@ from riskloom.llm.stripes import Stripes
 from riskloom.llm.tasks import Columns, map_batches, slices
 from riskloom.operators.frames import aggregate, derive, project
 from riskloom.operators.joins import find_hot_keys, lookup
+from riskloom.operators.ranking import with_running_totals
 from riskloom.storage.workspace import stored
 
 MAX_WORDS = 4
@@ -40,8 +41,6 @@ MAX_HEAVY_PREFIXES = 1 << 20
 
 STRIPE_SCHEMA = "lang string, prefix string, prefix_words int, total long, next map<string, long>"
 
-_RANKING_LANES = 256
-
 
 def _counted(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[Stripes]:
     for batch in slices(batches, SLICE_TEXT_BYTES):
@@ -124,11 +123,9 @@ def rank_collocations(
     """The result of :func:`mine_collocations` from stored :func:`phrase_stripes`."""
     totals = stripes.where("total > 0")
     phrases = stored(_unsubsumed(stripes, Fraction(subsuming_share).limit_denominator(10_000)))
-    best = derive(_scored(phrases, totals), lane=f"pmod(xxhash64(phrase), {_RANKING_LANES})")
-    # Each lane passes on only its own best, so the phrases of a large language never meet in one task.
-    for group in ("lang, lane", "lang"):
-        rank = f"bigint(row_number() OVER (PARTITION BY {group} ORDER BY score DESC, a DESC, phrase))"
-        best = derive(best, rank=rank).where(f"rank <= {top}")
+    scored = derive(_scored(phrases, totals), by_score="-score", by_count="-a")
+    ranked = with_running_totals(scored, ["lang"], ["by_score", "by_count", "phrase"], phrases="1")
+    best = derive(ranked, rank="phrases_before + 1").where(f"rank <= {top}")
     sizes = project(totals.where("prefix_words = 0"), ["lang"], n="total")
     return best.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
