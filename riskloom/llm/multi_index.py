@@ -228,7 +228,9 @@ class MultiIndex:
 
         return map_batches(queries, walk_cells, "vec_id long, vector binary, shard long, lists binary")
 
-    def _reranked(self, entries: DataFrame, visits: DataFrame, layout: "Broadcast[_Layout]", size: int, element: str):
+    def _reranked(
+        self, entries: DataFrame, visits: DataFrame, layout: "Broadcast[_Layout]", size: int, element: str
+    ) -> DataFrame:
         """The shortlists of every shard. One with many visitors is copied, so that they come in bounded blocks."""
         own_element, block_queries, plan = self.element, max(BLOCK_VALUES // self.width, 1), layout.value
 
@@ -280,7 +282,9 @@ class MultiIndex:
             trial = _sample(queries, asked, trial_queries, self.width)
             candidates = self._entries_for(recall, entries, layout.value, trial, neighbours)
             log.info("a recall of %s takes %d of %d entries for each query", recall, candidates, rows)
-        visits = stored(self._visits(queries.distinct(), layout, max(candidates, neighbours + 1)))
+        # Queries are small but their walks are long, so they are spread over all cores whatever their size.
+        spread = queries.repartition(spark.sparkContext.defaultParallelism, "vec_id").distinct()
+        visits = stored(self._visits(spread, layout, max(candidates, neighbours + 1)))
         return _ranked(self._reranked(entries, visits, layout, neighbours, _element_of(queries)), neighbours)
 
 
