@@ -30,7 +30,7 @@ PHRASES_PER_LANGUAGE = 2_000
 UNKNOWN_LANGUAGE = "und"
 
 # The phrases of this much text are merged in one place, and those of this much are counted before they are sent.
-BUCKET_TEXT_BYTES = 10 << 20
+BUCKET_TEXT_BYTES = 6 << 20
 SLICE_TEXT_BYTES = 4 << 20
 FAN_OUT = 256
 

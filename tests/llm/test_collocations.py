@@ -116,7 +116,7 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 def test_parcels_stay_full_at_any_size():
     assert [level_buckets(buckets, 256) for buckets in (1, 256, 257)] == [[1], [256], [17, 289]]
-    assert level_buckets(10**14 // collocations.BUCKET_TEXT_BYTES, FAN_OUT) == [213, 213**2, 213**3]
+    assert level_buckets(10**14 // collocations.BUCKET_TEXT_BYTES, FAN_OUT) == [252, 252**2, 252**3]
     stripes = Stripes.of_texts(texts_of(["en"]), texts_of([prose(1, 200_000)]), 4)
     few, most = (sum(map(len, dict(stripes.parcels(size, np.uint64([]))).values())) for size in (8, FAN_OUT))
     assert most < 1.6 * few
