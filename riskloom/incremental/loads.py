@@ -1,4 +1,4 @@
-"""Dividing a table into loads by the time that its rows arrived, and noticing when a load has changed.
+"""Dividing a table into loads by the time that its rows arrived.
 
 Rows may be added or corrected with any arrival time, so no load is ever taken to be complete.
 """
@@ -10,10 +10,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.checksums import checksum, row_hash
-from riskloom.functions.dates import utc_day, utc_month, utc_quarter
-from riskloom.operators.frames import aggregate, project
-from riskloom.sources.schemas import ARRIVAL, SchemaError
+from riskloom.functions.dates import utc_month, utc_quarter
+from riskloom.sources.schemas import ARRIVAL
 
 # Where the refresh jobs divide old rows from new ones, unless they are told otherwise.
 DEFAULT_CUTOFF = datetime(2024, 10, 1, tzinfo=UTC)
@@ -23,9 +21,6 @@ MONTHLY = f"concat({utc_month(ARRIVAL)}, '..', add_months({utc_month(ARRIVAL)},
 QUARTERLY = f"concat({utc_quarter(ARRIVAL)}, '..', add_months({utc_quarter(ARRIVAL)}, 3))"
 UNDIVIDED = "'..'"
 
-# Per UTC day in ISO form, the number of rows that arrived and their checksum.
-DailyChecksums = dict[str, list[int]]
-
 
 class RowsRemoved(RuntimeError):
     """An input lacks rows that a stored table was built from."""
@@ -67,23 +62,3 @@ def divided_at(*cutoffs: datetime) -> str:
     first, *later = (Load(start, end) for start, end in pairwise([None, *cutoffs, None]))
     cases = (f"WHEN {ARRIVAL} >= TIMESTAMP'{load.start.astimezone(UTC)}' THEN '{load.name}'" for load in later[::-1])
     return f"CASE {' '.join(cases)} WHEN {ARRIVAL} IS NOT NULL THEN '{first.name}' END"
-
-
-def daily_checksums(rows: DataFrame) -> DailyChecksums:
-    """What arrived on each day. It takes one scan, and shuffles a row per day and task."""
-    hashed = project(rows, [], day=utc_day(ARRIVAL), hashed=row_hash(rows.columns))
-    days = aggregate(hashed, ["day"], rows="count(*)", checksum=checksum("hashed")).collect()
-    if any(day is None for day, *_ in days):
-        raise SchemaError(f"a row without {ARRIVAL} belongs to no load")
-    return {day.isoformat(): figures for day, *figures in sorted(days)}
-
-
-def quarterly_loads(rows: DataFrame) -> dict[Load, DailyChecksums]:
-    """One load for each UTC calendar quarter in which a row arrived, in time order, with its checksums."""
-    loads = {}
-    for day, figures in daily_checksums(rows).items():
-        year, month, _ = map(int, day.split("-"))
-        quarter = 4 * year + (month - 1) // 3
-        start, end = (datetime(number // 4, number % 4 * 3 + 1, 1, tzinfo=UTC) for number in (quarter, quarter + 1))
-        loads.setdefault(Load(start, end), {})[day] = figures
-    return loads

@@ -59,7 +59,7 @@ class Manifest:
     """
 
     def __init__(self, inputs: Inputs, table: str, key: str, loads: str, folder: str):
-        self.table, self.key, self._spark = table, key, inputs.spark
+        self.table, self.key, self._load_name, self._spark = table, key, loads, inputs.spark
         self._folder, self._path = f"{folder}/manifests/{table}", inputs.parquet_path(table)
         if self._path is None:
             self._source, self._file = inputs[table], text(str(inputs.checksum(table)))
@@ -140,12 +140,25 @@ class Manifest:
         """Whether the load has just the rows that it had when that mark was made."""
         return merged is not None and merged["checksum"] == self.mark(load)["checksum"]
 
+    def has_rows(self, load: Load) -> bool:
+        """Whether the table holds any row of the load now."""
+        return self.mark(load)["checksum"] != _NO_ROWS
+
+    def row_counts(self) -> DataFrame:
+        """The number of ``rows`` of each key, null included, once for each file and load that holds any."""
+        return self._keys_in(self._files(self._version).where("rows > 0")).select(self.key, "rows")
+
     def rows(self, load: Load | None = None) -> DataFrame:
         """All rows, or those of a load from just the files that hold any."""
         if load is None:
             return conform(self._source, self.table)
         return load.of(self._rows_in(self._files(self._version, [load.name])))
 
+    def rows_of_loads(self, loads: Sequence[Load]) -> DataFrame:
+        """The rows of several loads, in one scan of just the files that hold any."""
+        names = [load.name for load in loads]
+        return self._rows_in(self._files(self._version, names)).where(_is_among(self._load_name, names))
+
     def rows_of(self, only: RowFilter) -> DataFrame:
         """The rows that pass a filter on the key, whatever their load, from just the files that hold any."""
         files = self._files(self._version).where("rows > 0")

@@ -2,65 +2,113 @@
 
 from collections.abc import Collection
 from datetime import date
-from itertools import accumulate
-from operator import or_
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.concurrency import map_together
 from riskloom.features.pos import average_loans, loan_totals, merge_loan_totals
 from riskloom.functions.dates import utc_quarter
-from riskloom.incremental.loads import DailyChecksums, quarterly_loads
-from riskloom.operators.frames import derive, project
+from riskloom.incremental.loads import QUARTERLY, Load
+from riskloom.incremental.manifest import Manifest
+from riskloom.operators.frames import derive, project, union_all
 from riskloom.sources.inputs import Inputs
-from riskloom.sources.schemas import ARRIVAL
+from riskloom.sources.schemas import APPLICANT, ARRIVAL
 from riskloom.storage.files import exists, finish_replacing, read_json, replacing, write_json
-from riskloom.storage.workspace import checkpointed, run_folder
+from riskloom.storage.journal import Journal
+from riskloom.storage.workspace import run_folder
 
 _BUILT_FROM = "_built_from.json"
 
 
+def _by_quarter(balances: DataFrame) -> DataFrame:
+    return loan_totals(derive(balances, quarter=utc_quarter(ARRIVAL)), ["quarter"])
+
+
+class QuarterlyTotals:
+    """Stored totals per loan and UTC quarter of arrival, for the ``quarters`` in which any monthly row arrived.
+
+    Opening them sums up the quarters that are new or have changed, in one scan of just the files that hold those.
+    """
+
+    def __init__(self, inputs: Inputs, folder: str):
+        self.spark, self._folder = inputs.spark, folder
+        self._source = source = Manifest(inputs, "pos_cash_balance", APPLICANT, QUARTERLY, folder)
+        self.quarters = [load for load in source.loads if source.has_rows(load)]
+        self._schema = _by_quarter(source.rows()).schema
+
+        journal = Journal(self.spark, folder)
+        self._parts = dict(journal.latest or {})
+        summed = {name: part["built_from"] for name, part in self._parts.items()}
+        if due := [quarter for quarter in self.quarters if summed.get(quarter.name) != self._content(quarter)]:
+            version = uuid4().hex
+            _by_quarter(source.rows_of_loads(due)).write.parquet(self._path(version), partitionBy="quarter")
+            self._parts |= {quarter.name: {"version": version, "built_from": self._content(quarter)} for quarter in due}
+            journal.record(self._parts)
+
+    def _path(self, version: str) -> str:
+        return f"{self._folder}/totals/{version}"
+
+    def _content(self, quarter: Load) -> list:
+        return [self._source.columns, self._source.mark(quarter)["checksum"]]
+
+    def _ended_by(self, day: date) -> list[Load]:
+        return [quarter for quarter in self.quarters if quarter.end.date() <= day]
+
+    def content_before(self, day: date) -> dict[str, list]:
+        """A JSON value that changes whenever the rows behind :meth:`before` do."""
+        return {quarter.name: self._content(quarter) for quarter in self._ended_by(day)}
+
+    def before(self, day: date) -> DataFrame:
+        """The totals of the quarters that had ended when a day began."""
+        starts, tables = {}, [self.spark.createDataFrame([], self._schema).limit(0)]
+        for quarter in self._ended_by(day):
+            starts.setdefault(self._parts[quarter.name]["version"], []).append(quarter.start.date())
+        for version, current in starts.items():
+            totals = self.spark.read.schema(self._schema).parquet(self._path(version))
+            tables.append(totals.where(totals.quarter.isin(current)))
+        return union_all(tables)
+
+
 def snapshot_path(folder: str, as_of: date) -> str:
     """The Parquet folder of one snapshot, which can be read alone."""
     return f"{folder}/as_of={as_of}"
 
 
-def _is_current(spark: SparkSession, path: str, days: DailyChecksums) -> bool:
+def _is_current(spark: SparkSession, path: str, content: dict[str, list]) -> bool:
     """Whether a snapshot is finished, and was built from just these rows."""
     finish_replacing(spark, path)
-    return exists(spark, f"{path}/{_BUILT_FROM}") and read_json(spark, f"{path}/{_BUILT_FROM}") == days
+    return exists(spark, f"{path}/{_BUILT_FROM}") and read_json(spark, f"{path}/{_BUILT_FROM}") == content
 
 
-def build_snapshots(balances: DataFrame, folder: str, rebuild: Collection[date] = ()) -> DataFrame:
+def build_snapshots(totals: QuarterlyTotals, folder: str, rebuild: Collection[date] = ()) -> DataFrame:
     """Write the snapshots that are unfinished, outdated or listed in ``rebuild``, and return all of them.
 
-    The monthly rows are read once, into totals per loan and quarter; each snapshot adds up its quarters.
-    A row counts from its arrival on. So rows that turn up for an earlier quarter outdate that snapshot and every
-    later one, but none before.
+    Each snapshot adds up the stored totals of its quarters, and needs no monthly row. A row counts from its arrival
+    on. So rows that turn up, change or vanish in an earlier quarter outdate that snapshot and every later one, but
+    none before. A quarter that has lost all its rows has no snapshot any more; its folder stays, and is not read.
     """
-    spark = balances.sparkSession
-    loads = quarterly_loads(balances)
-    quarters = dict(zip((load.end.date() for load in loads), accumulate(loads.values(), or_)))
-    paths = {day: snapshot_path(folder, day) for day in quarters}
-    totals = loan_totals(derive(balances, quarter=utc_quarter(ARRIVAL)), ["quarter"])
-    schema = average_loans(merge_loan_totals(totals)).selectExpr("date(NULL) AS as_of", "*").schema
-    if not quarters:
-        return spark.createDataFrame([], schema)
+    spark, days = totals.spark, [quarter.end.date() for quarter in totals.quarters]
+    paths = {day: snapshot_path(folder, day) for day in days}
 
-    if due := [day for day in quarters if day in rebuild or not _is_current(spark, paths[day], quarters[day])]:
-        shared_totals = checkpointed(totals)
+    def features(day: date) -> DataFrame:
+        return average_loans(merge_loan_totals(totals.before(day)))
 
-        def write_snapshot(day: date) -> None:
+    def update_snapshot(day: date) -> None:
+        if day in rebuild or not _is_current(spark, paths[day], totals.content_before(day)):
             with replacing(spark, paths[day]) as draft:
-                average_loans(merge_loan_totals(shared_totals.where(f"quarter < DATE'{day}'"))).write.parquet(draft)
-                write_json(spark, f"{draft}/{_BUILT_FROM}", quarters[day])
-
-        map_together(spark, write_snapshot, due)
+                features(day).write.parquet(draft)
+                write_json(spark, f"{draft}/{_BUILT_FROM}", totals.content_before(day))
 
+    map_together(spark, update_snapshot, days)
+    schema = features(date.min).selectExpr("date(NULL) AS as_of", "*").schema
+    if not days:
+        return spark.createDataFrame([], schema)
     return project(spark.read.schema(schema).option("basePath", folder).parquet(*paths.values()), schema.names)
 
 
 def pos_features_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild quarterly snapshots of the point-of-sale features as they were known at the time, for back-testing."""
-    balances = Inputs(spark, data_dir)["pos_cash_balance"]
-    return build_snapshots(balances, f"{run_folder(spark, output_dir)}/pos_snapshots")
+    folder = run_folder(spark, output_dir)
+    totals = QuarterlyTotals(Inputs(spark, data_dir), f"{folder}/pos_quarters")
+    return build_snapshots(totals, f"{folder}/pos_snapshots")

@@ -1,34 +1,23 @@
 """The recurring production run, which keeps features, scores and the submission current with fixed models."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
-from riskloom.functions.checksums import checksum, row_hash
 from riskloom.functions.literals import quoted
-from riskloom.operators.frames import aggregate, derive, project, union_all
-from riskloom.operators.joins import lookup
+from riskloom.incremental.applicants import ScoringInputs
+from riskloom.operators.frames import derive, project
 from riskloom.plans.run import Run
 from riskloom.scoring.ensemble import Ensemble, blender_name
 from riskloom.scoring.history import HistoryScorer
 from riskloom.scoring.refusal import RefusalScorer
 from riskloom.scoring.submission import write_submission
 from riskloom.sources.inputs import Inputs
-from riskloom.sources.schemas import APPLICANT, CREDIT, HISTORY_TABLES, LABEL, MODEL_INPUTS
+from riskloom.sources.schemas import APPLICANT, LABEL, MODEL_INPUTS
 from riskloom.storage.table_store import TableStore
-from riskloom.storage.workspace import checkpointed
-
-
-def applicant_checksums(inputs: Inputs) -> DataFrame:
-    """Per applicant to score, a ``checksum`` of their form and all their history, whenever it arrived."""
+from riskloom.storage.workspace import checkpointed, scratch_scope
 
-    def hashed(rows: DataFrame, key: str = APPLICANT, is_form: str = "false") -> DataFrame:
-        return project(rows, [key], hashed=row_hash(rows.columns), is_form=is_form)
-
-    months = aggregate(hashed(inputs["bureau_balance"], CREDIT), [CREDIT], months=checksum("hashed"))
-    balances = lookup(inputs["bureau"].select(APPLICANT, CREDIT), months, [CREDIT], "inner")
-    histories = [hashed(rows) for rows in (balances, *inputs.tables(HISTORY_TABLES).values())]
-    rows = union_all([hashed(inputs["application_test"], is_form="true"), *histories])
-    summed = aggregate(rows, [APPLICANT], checksum=checksum("hashed"), has_form="bool_or(is_form)")
-    return summed.where("has_form").drop("has_form")
+log = logging.getLogger(__name__)
 
 
 def _scored_anew(inputs: Inputs, ensemble: Ensemble) -> DataFrame:
@@ -46,40 +35,51 @@ def _scored_anew(inputs: Inputs, ensemble: Ensemble) -> DataFrame:
     return scored
 
 
-def _merge_applicants(store: TableStore, inputs: Inputs, ensemble: Ensemble, models: str) -> None:
-    """Upsert the applicants whose rows have changed; all of them if the table is new or from other models."""
-    current, afresh = applicant_checksums(inputs), store.mark_of("models") != models
-    if afresh:
-        due = derive(current, action="'keep'", first_blend="double(NULL)")
-    else:
-        known = project(store.read("applicants"), [APPLICANT, "action", "first_blend"], merged="checksum")
-        changed = current.join(known, APPLICANT, "left").where("NOT checksum <=> merged").drop("merged")
-        due = checkpointed(derive(changed, action="IF(action != 'insert', 'update', 'insert')"))
-        if due.isEmpty():
-            return
-    concerned = (inputs["application_test"] if afresh else due).select(APPLICANT)
-    rows = _scored_anew(inputs.of_applicants(concerned), ensemble).join(due, APPLICANT)
-    with store.loading("models", models, afresh):
-        store.upsert("applicants", derive(rows, first_blend="IF(action = 'keep', blend, first_blend)"), [APPLICANT])
+def _with_actions(scored: DataFrame, store: TableStore, concerned: DataFrame) -> DataFrame:
+    """Add to the new rows of the applicants concerned what happens to them, and their first blend."""
+    if not store.has_table("applicants"):
+        return derive(scored, action="'keep'", first_blend="blend")
+    known = store.read("applicants", only=concerned).select(APPLICANT, "action", "first_blend")
+    return derive(scored.join(known, APPLICANT, "left"), action="IF(action != 'insert', 'update', 'insert')")
+
+
+def _merge_applicants(store: TableStore, run: Run, models: str) -> None:
+    """Rescore or delete the applicants whose rows have changed; under other models or columns, start anew."""
+    sources = ScoringInputs(run.inputs, store.folder)
+    basis = {"models": models, "columns": sources.columns}
+    merged = store.mark_of("inputs") if store.mark_of("basis") == basis else None
+    if merged is not None and not sources.changed_tables(merged):
+        return
+    if merged is None and store.has_table("applicants"):
+        log.warning("the models or the columns of an input have changed, so all applicants are scored anew")
+    sources.require_unique()
+    concerned = sources.concerned(merged)
+    with store.loading("inputs", sources.marks, afresh=merged is None):
+        store.note("basis", basis)
+        if merged is None or not concerned.isEmpty():
+            scored = _scored_anew(sources.of(concerned), Ensemble.load(run.models, "kernel", run.scorers))
+            store.replace("applicants", _with_actions(scored, store, concerned), [APPLICANT], concerned)
 
 
 def refresh_submission(run: Run) -> DataFrame:
-    """Take in whatever the inputs have gained, rescore the applicants concerned, and replace the submission.
+    """Take in added, corrected and withdrawn rows, rescore the applicants concerned, and replace the submission.
 
-    Models are fitted only if none are saved. Start it again on the same folders whenever the inputs have grown,
-    or after a stop; a run that finds nothing new leaves the stored table as it is.
+    Models are fitted only if none are saved. Start it again on the same folders whenever the inputs have changed,
+    or after a stop. Of Parquet inputs it reads only the new files and those that hold rows of the applicants
+    concerned; a run that finds nothing new reads no row of them and leaves the stored table as it is.
 
     Returns the stored rows of the current applicants with the scaled score ``preds``. ``first_blend`` is their
     blend from the first run with these models, and ``action`` says what has happened since: keep, update or insert.
     """
-    inputs, name = run.inputs, blender_name("kernel", run.scorers)
-    inputs.tables(MODEL_INPUTS)
-    inputs.require_unique("application_test")
+    spark, name = run.inputs.spark, blender_name("kernel", run.scorers)
     if not run.models.has(name):
+        # Faulty inputs are refused before the training, which takes long.
+        run.inputs.tables(MODEL_INPUTS)
+        run.inputs.require_unique("application_test")
         run.fit_ensemble(scorers=run.update_scorers())
 
-    store = TableStore(inputs.spark, f"{run.output_dir}/applicant_scores")
-    _merge_applicants(store, inputs, Ensemble.load(run.models), run.models.current(name)["version"])
-    current = store.read("applicants").join(inputs["application_test"], APPLICANT, "left_semi")
-    scaled = write_submission(current.select(APPLICANT, "blend"), run.submission_path)
+    store = TableStore(spark, f"{run.output_dir}/applicant_scores")
+    with scratch_scope(spark):
+        _merge_applicants(store, run, run.models.current(name)["version"])
+    scaled = write_submission(store.read("applicants").select(APPLICANT, "blend"), run.submission_path)
     return store.read("applicants").join(scaled.drop("blend"), APPLICANT)

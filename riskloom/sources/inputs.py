@@ -9,10 +9,9 @@ from riskloom.concurrency import map_together
 from riskloom.functions.checksums import checksum, row_hash
 from riskloom.functions.literals import quoted
 from riskloom.operators.cleaning import nan_to_null
-from riskloom.operators.frames import derive, numeric_columns, project, union_tagged
-from riskloom.operators.joins import restrict
+from riskloom.operators.frames import aggregate, derive, numeric_columns, project, union_tagged
 from riskloom.sources.csv_files import read_csv
-from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, CREDIT, HISTORY_TABLES, LABEL, SCHEMAS, SchemaError
+from riskloom.sources.schemas import APPLICANT, APPLICATION_TABLES, LABEL, SCHEMAS, SchemaError
 from riskloom.storage.files import exists, find_in_any_case
 from riskloom.storage.workspace import stored
 
@@ -36,9 +35,13 @@ def undeclared_columns(rows: DataFrame, table: str) -> list[str]:
     return numeric_columns(rows, without=list(SCHEMAS[table].types))
 
 
-def require_unique_applicants(applications: DataFrame) -> None:
-    """Fail unless every application has an id of its own, since scores and labels are paired by it."""
-    offender = applications.groupBy(APPLICANT).count().where(f"count > 1 OR {APPLICANT} IS NULL").first()
+def require_unique_applicants(applications: DataFrame, repeats: str = "1") -> None:
+    """Fail unless every application has an id of its own, since scores and labels are paired by it.
+
+    ``repeats`` is SQL for the number of applications that a row stands for.
+    """
+    counted = aggregate(applications, [APPLICANT], forms=f"sum({repeats})")
+    offender = counted.where(f"forms > 1 OR {APPLICANT} IS NULL").first()
     if offender is not None:
         raise SchemaError(f"application ids must be present and unique, unlike {offender[APPLICANT]}")
 
@@ -118,13 +121,6 @@ class Inputs:
         changed._unique = self._unique - frames.keys()
         return changed
 
-    def of_applicants(self, ids: DataFrame) -> "Inputs":
-        """These inputs with the new applications and all histories cut down to some distinct applicants."""
-        size, tables = ids.count(), self.tables(["application_test", *HISTORY_TABLES])
-        own = {table: restrict(rows, ids, size) for table, rows in tables.items()}
-        months = restrict(self["bureau_balance"], stored(own["bureau"].select(CREDIT).distinct()))
-        return self.replacing(**own, bureau_balance=months)
-
     def labels(self) -> DataFrame:
         """Each training applicant's id and outcome."""
         return self["application_train"].select(APPLICANT, LABEL)

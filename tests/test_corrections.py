@@ -1,6 +1,5 @@
 """Merges after their inputs were corrected or withdrawn, and which files they read. The faulty rows are made up."""
 
-import os
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -16,7 +15,7 @@ from riskloom.models.search import NO_SEARCH
 from riskloom.operators.joins import with_ids
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import SchemaError
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, make_unreadable, rows_of, run_sql
 from tests.odd_tables import arrow_table, odd_rows, write_tables
 
 PAYMENTS = "installments_payments"
@@ -64,14 +63,6 @@ def deliver(folder: Path, name: str, *payments: tuple[int, int, float]) -> Path:
     return path
 
 
-def make_unreadable(path: Path) -> None:
-    """Overwrite a file's rows, but leave its footer, size and time, so that only reading the rows can notice."""
-    status, content = path.stat(), path.read_bytes()
-    footer = pq.read_metadata(path).serialized_size + 8
-    path.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
-    os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
-
-
 @pytest.mark.parametrize(
     ("name", "first"),
     [

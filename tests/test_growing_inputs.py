@@ -170,5 +170,6 @@ def test_a_refreshed_submission_equals_scoring_all_rows_afresh(spark, small_dir,
     kept = rows[rows.action == "keep"]
     assert set(rows.action) == {"keep", "update", "insert"} and kept.blend.equals(kept.first_blend)
     assert rows.first_blend.dropna().equals(first.blend)
-    assert sum(pq.read_metadata(path).num_rows for path in added) == len(rows) - len(kept)
+    rescored = added - files_in(tmp_path, "manifests/**/*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in rescored) == len(rows) - len(kept)
     assert by_applicant(read_submission(spark, run().submission_path)).target.equals(rows.preds)

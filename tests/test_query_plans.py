@@ -7,7 +7,7 @@ import pytest
 from riskloom.features.cards import roll_up_cards
 from riskloom.features.installments import roll_up_payments
 from riskloom.features.pos import roll_up_loans
-from riskloom.incremental.loads import quarterly_loads
+from riskloom.incremental.loads import Load
 from riskloom.scoring.ensemble import STANDARD_SCORERS, Ensemble
 from riskloom.sources.inputs import Inputs
 from tests.comparing import plan_of
@@ -36,7 +36,7 @@ def test_a_history_is_scanned_once_and_aggregated_before_each_shuffle(inputs, na
 
 def test_the_bounds_of_a_load_reach_the_scan(inputs):
     payments = inputs["installments_payments"]
-    plan = plan_of(next(iter(quarterly_loads(payments))).of(payments))
+    plan = plan_of(Load.named("2023-01-01..2023-04-01").of(payments))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(received_at.*LessThan\(received_at", plan)
 
 

@@ -13,7 +13,7 @@ from riskloom.incremental.bureau import CREDITS_TABLE, BureauHistory, refresh_fe
 from riskloom.incremental.installments import rescore_changed_applicants
 from riskloom.incremental.loads import DEFAULT_CUTOFF, QUARTERLY, Load, divided_at
 from riskloom.incremental.manifest import Manifest
-from riskloom.incremental.snapshots import build_snapshots, snapshot_path
+from riskloom.incremental.snapshots import QuarterlyTotals, build_snapshots, snapshot_path
 from riskloom.jobs import find_jobs
 from riskloom.scoring.ensemble import Ensemble
 from riskloom.sources.inputs import Inputs
@@ -144,13 +144,13 @@ def test_refreshes_add_up_and_write_only_the_applicants_concerned(spark, small_d
 
 
 def test_only_unfinished_and_named_snapshots_are_written_again(spark, odd_dir, tmp_path):
-    balances, folder = Inputs(spark, odd_dir)["pos_cash_balance"], str(tmp_path)
-    build_snapshots(balances, folder)
+    totals, folder = QuarterlyTotals(Inputs(spark, odd_dir), f"{tmp_path}/quarters"), str(tmp_path)
+    build_snapshots(totals, folder)
     before = set(tmp_path.glob("as_of=*/*.parquet"))
     unfinished, named = date(2024, 1, 1), date(2025, 1, 1)
     Path(snapshot_path(folder, unfinished), "_built_from.json").unlink()
 
-    snapshots = build_snapshots(balances, folder, rebuild=[named])
+    snapshots = build_snapshots(totals, folder, rebuild=[named])
     written = {path.parent.name for path in set(tmp_path.glob("as_of=*/*.parquet")) - before}
     assert written == {f"as_of={unfinished}", f"as_of={named}"}
     assert_same_rows(snapshots, run_sql(incremental_sql.POS_FEATURES_BACKFILL, odd_dir))
