@@ -2,11 +2,12 @@
 
 import re
 from collections import Counter
+from random import Random
 
 import pytest
 
-from riskloom.llm.license_templates import LICENSE_NOTICES, Template
-from riskloom.llm.licenses import scan_licenses
+from riskloom.llm.license_templates import LICENSE_NOTICES, STANDARD_TEMPLATES, Template
+from riskloom.llm.licenses import GRAM_WORDS, MAX_DRIFT, scan_licenses
 from riskloom.llm.queries import license_labels
 from tests.llm.made_up import lower, prose
 
@@ -29,6 +30,36 @@ def base_places(text: str | None) -> tuple:
     return len(words), len(places), min(places, default=None), max(places, default=None), labels
 
 
+def words_in_common(one: list[str], other: list[str]) -> int:
+    """The length of the longest common subsequence, from the full table."""
+    row = [0] * (len(other) + 1)
+    for word in one:
+        above, row = row, [0]
+        for at, own in enumerate(other):
+            row.append(above[at] + 1 if word == own else max(above[at + 1], row[at]))
+    return row[-1]
+
+
+def plain_matches(text: str) -> list[tuple]:
+    """Compare every place of the text with every place of every template, and verify all bands however weak."""
+    words, matches = words_of(text), []
+    grams = list(enumerate(zip(*(words[shift:] for shift in range(GRAM_WORDS)))))
+    for number, template in enumerate(STANDARD_TEMPLATES):
+        wanted, bands = words_of(template.text), []
+        drift = 0 if template.min_score == 1 else min(MAX_DRIFT, len(wanted) // 4)
+        places = enumerate(zip(*(wanted[shift:] for shift in range(GRAM_WORDS))))
+        for diagonal, at in sorted((at - place, at) for place, own in places for at, gram in grams if gram == own):
+            if not bands or diagonal - bands[-1][-1][0] > drift:
+                bands.append([])
+            bands[-1].append((diagonal, at))
+        for band in bands:
+            covered = sorted({at + shift for _, at in band for shift in range(GRAM_WORDS)})
+            score = words_in_common([words[at] for at in covered], wanted) / len(wanted)
+            if score >= template.min_score:
+                matches.append((covered[0], covered[-1] + 1, number, template.label, score))
+    return sorted(matches)
+
+
 def matches_in(documents, *texts, **options) -> list[list]:
     return [row.matches for row in sorted(scan_licenses(documents(*texts), **options).collect())]
 
@@ -41,6 +72,20 @@ def test_base_phrases_of_every_document(spark, corpus):
         assert 0 <= row.score <= 1 and (row.score > 0) == bool(row.labels)
 
 
+def test_all_matches_equal_brute_force_on_sample_texts_and_edited_notices(documents, sample):
+    source, texts = Random(1), [text for _, text in sample.rows]
+    # The edits are made up for the test: words are dropped, replaced or joined by another.
+    for seed, notice in enumerate(LICENSE_NOTICES * 10):
+        words = words_of(notice.text)
+        for _ in range(source.randrange(len(words) // 4 + 1)):
+            at = source.randrange(len(words))
+            words[at : at + 1] = source.choice([[], ["other"], [words[at], source.choice(words)]])
+        texts.append(" ".join([prose(seed, 15), *words, prose(-seed, 15)]))
+    expected = [plain_matches(text) for text in texts]
+    assert [list(map(tuple, found)) for found in matches_in(documents, *texts)] == expected
+    assert sum(score < 1 for found in expected for *_, score in found) > len(LICENSE_NOTICES)
+
+
 def test_a_reworded_notice_is_one_match_across_neighbouring_diagonals(documents):
     notice = words_of(next(template.text for template in LICENSE_NOTICES if template.label == "mit"))
     changed = [*notice[:12], "quite", "freely", *notice[12:30], *notice[31:]]

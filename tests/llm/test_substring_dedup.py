@@ -3,14 +3,14 @@
 import re
 import unicodedata
 from collections import Counter
-from itertools import count
+from itertools import accumulate, count, pairwise
 from random import Random
 
 import pytest
 
 from riskloom.llm.corpus import read_documents
 from riskloom.llm.queries import repeated_text_removal
-from riskloom.llm.substring_dedup import PASSAGE_WORDS, drop_repeated_text, find_repeated_text
+from riskloom.llm.substring_dedup import MIN_WORDS, PASSAGE_WORDS, drop_repeated_text, find_repeated_text
 from tests.comparing import rows_of
 from tests.llm.made_up import CLASHING, bag, prose
 
@@ -47,6 +47,32 @@ def test_lines_are_removed_as_by_a_pass_in_id_order(spark, sample):
     assert sum(map(len, expected)) < 0.95 * sum(len(text) for _, text in sample.rows)
 
 
+def test_the_default_mode_removes_repeats_and_nothing_else(spark, sample):
+    removed = {row.doc_id: row.removed for row in repeated_text_removal(spark, sample.folder).collect()}
+    seen, caught, repeated = set(), 0, 0
+
+    def seen_before(kind: str, words: list[str], units: list[range]) -> list[range]:
+        keys = ((kind, *words[unit.start : unit.stop]) for unit in units)
+        return [unit for unit, key in zip(units, keys) if key in seen or seen.add(key)]
+
+    for doc_id, text in sorted(sample.rows):
+        found = list(re.finditer(rb"\S+", text.encode()))
+        words = [unicodedata.normalize("NFKC", word[0].decode()).lower() for word in found]
+        bounds = accumulate((len(line.split()) for line in text.encode().split(b"\n")), initial=0)
+        lines = [range(first, stop) for first, stop in pairwise(bounds) if stop - first >= MIN_WORDS]
+        in_lines = set().union(*seen_before("line", words, lines))
+        short, long = (
+            seen_before("stretch", words, [range(first, first + size) for first in range(len(words) - size + 1)])
+            for size in (PASSAGE_WORDS, 2 * PASSAGE_WORDS - 1)
+        )
+        certain, possible = in_lines | {unit[PASSAGE_WORDS - 1] for unit in long}, in_lines.union(*short)
+        cut = set().union(*(range(span.start, span.stop) for span in removed[doc_id]))
+        gone = {place for place, word in enumerate(found) if word.start() in cut}
+        assert certain <= gone <= possible, doc_id
+        caught, repeated = caught + len(gone), repeated + len(possible)
+    assert caught > 0.98 * repeated > 0
+
+
 def test_case_spacing_and_unicode_form_do_not_hide_a_line(documents):
     first, second = "Hi.\nThe café is open today.\nBye.", "Hi.\nthe  CAFÉ is\topen today. \r\nBye."
     assert texts_after(documents(first, second)) == [first, "Hi.\nBye."]
