@@ -1,12 +1,20 @@
 """How well the models rank applicants that they never saw, on the largest sample."""
 
 import numpy as np
+from pyspark.sql import DataFrame
 
+from riskloom.features.previous import final_applications
+from riskloom.incremental.loads import Load
+from riskloom.incremental.submission import refresh_submission
+from riskloom.models.search import QUICK_SEARCH
+from riskloom.operators.frames import aggregate
 from riskloom.plans.backtest import out_of_time_backtest
 from riskloom.plans.blends import out_of_fold_stacking
 from riskloom.plans.classifiers import all_features_forest
 from riskloom.plans.evaluation import forest_feature_importance, scorer_holdout_report
 from riskloom.plans.probabilities import calibrated_default_probability
+from riskloom.plans.run import Run
+from riskloom.plans.single_scorers import TRAINING_END, score_new_batch
 from riskloom.scoring.matrix import SCORES, read_matrix
 from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import MODEL_INPUTS, OUTSIDE_RATINGS
@@ -15,6 +23,13 @@ from tests.comparing import assert_same_rows, by_applicant, labels_in, roc_auc
 FOREST_SCORES = [name for name in SCORES if name != "prev_app"]
 
 
+def with_a_fifth_withheld(inputs: Inputs) -> dict[str, DataFrame]:
+    """The inputs, with a fifth of the labelled applicants as the new ones."""
+    tables, is_withheld = inputs.tables(MODEL_INPUTS), "pmod(hash(sk_id_curr), 5) = 0"
+    kept, withheld = (tables["application_train"].where(side) for side in (f"NOT ({is_withheld})", is_withheld))
+    return tables | {"application_train": kept, "application_test": withheld.drop("target")}
+
+
 def test_the_blenders_beat_a_constant_on_the_hold_out(spark, large_dir):
     report = scorer_holdout_report(spark, large_dir).toPandas().set_index("model")
     labels = labels_in(large_dir)
@@ -41,11 +56,7 @@ def test_scores_that_never_saw_their_label_still_rank(spark, large_dir, tmp_path
 
 
 def test_one_forest_on_all_features_ranks_withheld_applicants(spark, large_dir, tmp_path):
-    tables = Inputs(spark, large_dir).tables(MODEL_INPUTS)
-    labelled = tables["application_train"]
-    tables["application_train"] = labelled.where("pmod(hash(sk_id_curr), 5) != 0")
-    tables["application_test"] = labelled.where("pmod(hash(sk_id_curr), 5) = 0").drop("target")
-    for name, rows in tables.items():
+    for name, rows in with_a_fifth_withheld(Inputs(spark, large_dir)).items():
         rows.write.parquet(f"{tmp_path}/{name}.parquet")
 
     scores = by_applicant(all_features_forest(spark, str(tmp_path))).join(labels_in(large_dir))
@@ -67,3 +78,24 @@ def test_every_period_of_the_back_test_ranks_the_applicants_who_came_next(spark,
 def test_the_blends_that_are_calibrated_rank_the_hold_out(spark, large_dir):
     held_out = calibrated_default_probability(spark, large_dir).where("target IS NOT NULL").toPandas()
     assert roc_auc(held_out.target, held_out.blend) > 0.70
+
+
+def test_blends_that_were_refreshed_over_two_deliveries_rank_withheld_applicants(spark, large_dir, tmp_path):
+    on_time = "received_at < '2024-11-01' AND day(received_at) != 15"
+    for delivery in (on_time, f"NOT ({on_time})"):
+        for name, rows in with_a_fifth_withheld(Inputs(spark, large_dir)).items():
+            rows.where(delivery).write.parquet(f"{tmp_path}/{name}.parquet", "append")
+        stored = refresh_submission(Run.at(spark, str(tmp_path), output_dir=f"{tmp_path}/out", budget=QUICK_SEARCH))
+    rows = by_applicant(stored.select("sk_id_curr", "action", "blend")).join(labels_in(large_dir))
+    assert set(rows.action) == {"keep", "update", "insert"} and roc_auc(rows.target, rows.blend) > 0.70
+
+
+def test_saved_scorers_hold_for_rows_that_arrived_after_their_training(spark, large_dir):
+    scores, inputs, new = score_new_batch(spark, large_dir), Inputs(spark, large_dir), Load(start=TRAINING_END)
+    refused = "avg(int(name_contract_status <=> 'Refused'))"
+    shares = aggregate(final_applications(inputs["previous_application"]), ["sk_id_curr"], refused=refused)
+    labels = new.of(inputs["application_train"]).select("sk_id_curr", "target")
+    rows = scores.join(shares, "sk_id_curr", "left").join(labels, "sk_id_curr", "left").toPandas()
+    labelled = rows.dropna(subset="target")
+    assert roc_auc(labelled.target, labelled.app) > 0.65
+    assert (rows.prev_app - rows.refused)[rows.new_count > 0].abs().mean() <= 0.06
