@@ -26,7 +26,7 @@ from riskloom.llm.corpus import ROW_KEY, WHOLE_TEXT, join_groups, join_results,
 from riskloom.llm.ragged import Ragged, offsets_of, ranges
 from riskloom.llm.tasks import Columns, map_batches, map_texts, slices
 from riskloom.llm.words import Spans, mix, span_hashes, window_starts, word_hashes, word_spans
-from riskloom.operators.frames import aggregate, derive, project
+from riskloom.operators.frames import aggregate, derive, project, union_all
 from riskloom.storage.workspace import checkpointed, stored
 
 # Shorter lines, such as headings and greetings, repeat by chance.
@@ -107,19 +107,31 @@ def _units(documents: DataFrame, unit: str, min_words: int, passage_words: int |
     return _one_per_row(map_texts(ranked, ["row_key", "rank"], digest_units, _UNIT_LISTS))
 
 
-def _passage_ends(occurrences: DataFrame) -> DataFrame:
+def _merged(spans: DataFrame, by: list[str], **figures: str) -> DataFrame:
+    """The byte ranges of each group, with those that touch or overlap made one, and ``figures`` of their parts."""
+    in_order = f"PARTITION BY {', '.join(by)} ORDER BY start, stop ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    opening = derive(spans.distinct(), opens=f"start > max(stop) OVER ({in_order} 1 PRECEDING)")
+    numbered = derive(opening, span=f"count_if(opens) OVER ({in_order} CURRENT ROW)")
+    return aggregate(numbered, [*by, "span"], start="min(start)", stop="max(stop)", **figures).drop("span")
+
+
+def _runs(occurrences: DataFrame) -> DataFrame:
+    """Repeated units of one kind that follow one another, as one row that names the ``first`` and the ``last``.
+
+    A copied page has hundreds of units but only a few runs, and all later steps need just the runs.
+    """
+    placed = project(occurrences, ["row_key", "whole", "start", "stop"], at="struct(earliest.row_key, earliest.start)")
+    ends = {"first": "min_by(struct(start, at), start)", "last": "max_by(struct(start, at), start)"}
+    return stored(_merged(placed, ["row_key", "whole"], **ends))
+
+
+def _passage_ends(runs: DataFrame) -> DataFrame:
     """Per row key, the ``ends``: the stretches that open or close a run of repeated ones, and their earliest places.
 
     An end has its ``start``, and a ``step`` of -1 or 1 that leads away from the run.
     """
-    in_order = "OVER (PARTITION BY row_key ORDER BY start)"
-    runs = derive(
-        occurrences.where("NOT whole").select("row_key", "start", "stop", "earliest").distinct(),
-        back=f"IF(lag(stop) {in_order} > start, NULL, -1)",
-        forth=f"IF(lead(start) {in_order} < stop, NULL, 1)",
-    )
-    ending = derive(runs, step="explode(array_compact(array(back, forth)))")
-    both = ending.selectExpr("inline(array(struct(row_key, start), struct(earliest.row_key, earliest.start)))", "step")
+    ending = runs.where("NOT whole").selectExpr("row_key", "stack(2, first, -1, last, 1) AS (own, step)")
+    both = ending.selectExpr("inline(array(struct(row_key, own.start), own.at))", "step")
     return stored(aggregate(both, ["row_key"], ends="collect_set(struct(start, step))"))
 
 
@@ -155,13 +167,9 @@ def _shared(units: DataFrame) -> DataFrame:
     return stored(join_groups(units, repeated, ["digest"], "occurrences", "left_semi"))
 
 
-def _merged_spans(occurrences: DataFrame) -> DataFrame:
-    """Per row key, the ``removed`` byte ranges in order, with those that touch or overlap made one."""
-    in_order = "PARTITION BY row_key ORDER BY start, stop ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    distinct = occurrences.select("row_key", "start", "stop").distinct()
-    opening = derive(distinct, opens=f"start > max(stop) OVER ({in_order} 1 PRECEDING)")
-    numbered = derive(opening, span=f"count_if(opens) OVER ({in_order} CURRENT ROW)")
-    spans = aggregate(numbered, ["row_key", "span"], start="min(start)", stop="max(stop)")
+def _merged_spans(found: list[DataFrame]) -> DataFrame:
+    """Per row key, the ``removed`` byte ranges of all rounds in order."""
+    spans = _merged(union_all(own.select("row_key", "start", "stop") for own in found), ["row_key"])
     return stored(aggregate(spans, ["row_key"], removed="array_sort(collect_list(struct(start, stop)))"))
 
 
@@ -179,11 +187,11 @@ def _deduplicated(
     documents: DataFrame, unit: str, min_words: int, passage_words: int | None, rank: str
 ) -> tuple[DataFrame, Column, Column]:
     """The documents joined to their spans, and the columns for each one's new text and removed spans."""
-    repeats = _later_among(_shared(_units(documents, unit, min_words, passage_words, rank)))
+    runs = _runs(_later_among(_shared(_units(documents, unit, min_words, passage_words, rank))))
+    found = [runs]
     if passage_words is not None:
-        beyond = _units_beyond(documents, _passage_ends(repeats), passage_words, rank)
-        repeats = repeats.unionByName(_later_among(beyond))
-    joined, result = join_results(documents, _merged_spans(repeats), "left", entries="size(removed)")
+        found.append(_later_among(_units_beyond(documents, _passage_ends(runs), passage_words, rank)))
+    joined, result = join_results(documents, _merged_spans(found), "left", entries="size(removed)")
     text = F.when(result.isNull(), F.col("text")).otherwise(_without_spans(result["removed"]))
     return joined, text, F.coalesce(result["removed"], F.array())
 
