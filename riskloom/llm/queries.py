@@ -13,7 +13,7 @@ from riskloom.llm.multi_index import nearest_neighbours
 from riskloom.llm.packing import cut_pieces, pack_pieces
 from riskloom.llm.quality import score_quality
 from riskloom.llm.sharding import TEXT_SIZE, assign_shards
-from riskloom.llm.substring_dedup import find_repeated_text
+from riskloom.llm.substring_dedup import LONG_REPEAT_WORDS, find_repeated_text
 from riskloom.llm.token_counts import count_tokens
 from riskloom.llm.token_files import read_token_files, write_token_files
 from riskloom.llm.vocabulary import tokenizer_file
@@ -29,8 +29,8 @@ QUERY_STRIDE = 20
 
 
 def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines and passages that stand earlier in the corpus, and where they stood."""
-    return find_repeated_text(read_documents(spark, data_dir))
+    """Each document without the passages of forty words or more that repeat earlier text, and where they stood."""
+    return find_repeated_text(read_documents(spark, data_dir), min_span_words=LONG_REPEAT_WORDS)
 
 
 def bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

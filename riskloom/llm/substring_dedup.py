@@ -13,7 +13,7 @@ takes those too: its units are all stretches just beyond such an end, there and
 Digests have 64 bits: among a trillion units, about one in twenty million is taken for another.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ from riskloom.storage.workspace import checkpointed, stored
 # Shorter lines, such as headings and greetings, repeat by chance.
 MIN_WORDS = 5
 PASSAGE_WORDS = 20
+# The length from which every repeat is found. Shorter ones are mostly footers, notices and stock sentences.
+LONG_REPEAT_WORDS = 2 * PASSAGE_WORDS
 
 # How many line feeds part two units.
 _BREAKS = {"line": 1, "paragraph": 2}
@@ -173,18 +175,34 @@ def _merged_spans(found: list[DataFrame]) -> DataFrame:
     return stored(aggregate(spans, ["row_key"], removed="array_sort(collect_list(struct(start, stop)))"))
 
 
+def _of_bytes(work: Callable[[Column], Column]) -> Column:
+    # The array of one element binds the text's bytes to a name, so that they are not made again for every span.
+    return F.transform(F.array(F.expr(WHOLE_TEXT).cast("binary")), work)[0]
+
+
+def _between(data: Column, start: Column, stop: Column) -> Column:
+    return data.substr(start + 1, stop - start).cast("string")
+
+
+def _long_spans(spans: Column, words: int) -> Column:
+    """Those of a text's spans that hold at least so many words."""
+    if words <= 1:
+        return spans
+    enough = rf"\A(?:\S++\s++){{{words - 1}}}+\S"
+    return _of_bytes(lambda data: F.filter(spans, lambda own: _between(data, own["start"], own["stop"]).rlike(enough)))
+
+
 def _without_spans(removed: Column) -> Column:
     def remainder(data: Column) -> Column:
         starts = F.concat(F.array(F.lit(0)), removed["stop"])
         stops = F.concat(removed["start"], F.array(F.length(data)))
-        return F.array_join(F.zip_with(starts, stops, lambda a, b: data.substr(a + 1, b - a).cast("string")), "")
+        return F.array_join(F.zip_with(starts, stops, lambda start, stop: _between(data, start, stop)), "")
 
-    # The array of one element binds the bytes to a name, so that they are not made again for every span.
-    return F.transform(F.array(F.expr(WHOLE_TEXT).cast("binary")), remainder)[0]
+    return F.when(F.size(removed) == 0, F.col("text")).otherwise(_of_bytes(remainder))
 
 
 def _deduplicated(
-    documents: DataFrame, unit: str, min_words: int, passage_words: int | None, rank: str
+    documents: DataFrame, unit: str, min_words: int, passage_words: int | None, rank: str, min_span_words: int
 ) -> tuple[DataFrame, Column, Column]:
     """The documents joined to their spans, and the columns for each one's new text and removed spans."""
     runs = _runs(_later_among(_shared(_units(documents, unit, min_words, passage_words, rank))))
@@ -192,8 +210,9 @@ def _deduplicated(
     if passage_words is not None:
         found.append(_later_among(_units_beyond(documents, _passage_ends(runs), passage_words, rank)))
     joined, result = join_results(documents, _merged_spans(found), "left", entries="size(removed)")
-    text = F.when(result.isNull(), F.col("text")).otherwise(_without_spans(result["removed"]))
-    return joined, text, F.coalesce(result["removed"], F.array())
+    spans = F.when(result.isNull(), F.array()).otherwise(_long_spans(result["removed"], min_span_words))
+    removed = unused_name(joined, "removed_spans")
+    return joined.withColumn(removed, spans), _without_spans(F.col(removed)), F.col(removed)
 
 
 def find_repeated_text(
@@ -202,19 +221,21 @@ def find_repeated_text(
     min_words: int = MIN_WORDS,
     passage_words: int | None = PASSAGE_WORDS,
     rank: str = "doc_id",
+    min_span_words: int = 1,
 ) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` without repeated units, the ``removed`` spans and ``removed_bytes``.
 
     A span has ``start`` and ``stop`` (exclusive) in UTF-8 bytes of the original text. Units are equal if they
     differ only in case, spacing or Unicode form. ``unit`` is "line" or "paragraph", and ``passage_words=None``
-    looks at such whole units alone.
+    looks at such whole units alone. Repeated units that touch or overlap form one span, and a span of fewer than
+    ``min_span_words`` words stays: ``LONG_REPEAT_WORDS`` spares texts that share no more than a footer.
 
     The occurrence that stays is the first in the document with the lowest ``rank``, which is SQL on the columns.
     Null ranks come last, and ties are settled by id and then by a hash of the text. Repeats of a row are one
     document and all get the same result. Null and empty texts stay as they are. A very long text is hashed in one
     piece, which takes about 35 times its size in memory.
     """
-    joined, text, removed = _deduplicated(documents, unit, min_words, passage_words, rank)
+    joined, text, removed = _deduplicated(documents, unit, min_words, passage_words, rank, min_span_words)
     found = joined.select("doc_id", text.alias("text"), removed.alias("removed"))
     return derive(found, removed_bytes="aggregate(removed, 0L, (total, span) -> total + span.stop - span.start)")
 
@@ -225,9 +246,10 @@ def drop_repeated_text(
     min_words: int = MIN_WORDS,
     passage_words: int | None = PASSAGE_WORDS,
     rank: str = "doc_id",
+    min_span_words: int = 1,
 ) -> DataFrame:
     """The documents with the texts of :func:`find_repeated_text`, less those that lost all their words by it."""
-    joined, text, removed = _deduplicated(documents, unit, min_words, passage_words, rank)
+    joined, text, removed = _deduplicated(documents, unit, min_words, passage_words, rank, min_span_words)
     untouched = unused_name(joined, "untouched")
     changed = joined.withColumns({"text": text, untouched: F.size(removed) == 0})
     return project(changed.where(F.col(untouched) | F.col("text").rlike(r"\S")), documents.columns)

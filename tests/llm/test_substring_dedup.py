@@ -10,7 +10,13 @@ import pytest
 
 from riskloom.llm.corpus import read_documents
 from riskloom.llm.queries import repeated_text_removal
-from riskloom.llm.substring_dedup import MIN_WORDS, PASSAGE_WORDS, drop_repeated_text, find_repeated_text
+from riskloom.llm.substring_dedup import (
+    LONG_REPEAT_WORDS,
+    MIN_WORDS,
+    PASSAGE_WORDS,
+    drop_repeated_text,
+    find_repeated_text,
+)
 from tests.comparing import rows_of
 from tests.llm.made_up import CLASHING, bag, prose
 
@@ -47,8 +53,13 @@ def test_lines_are_removed_as_by_a_pass_in_id_order(spark, sample):
     assert sum(map(len, expected)) < 0.95 * sum(len(text) for _, text in sample.rows)
 
 
-def test_the_default_mode_removes_repeats_and_nothing_else(spark, sample):
-    removed = {row.doc_id: row.removed for row in repeated_text_removal(spark, sample.folder).collect()}
+@pytest.fixture(scope="module")
+def removed(spark, sample) -> dict[int, list]:
+    """The spans of any length in each sample document."""
+    return {row.doc_id: row.removed for row in find_repeated_text(read_documents(spark, sample.folder)).collect()}
+
+
+def test_the_default_mode_removes_repeats_and_nothing_else(sample, removed):
     seen, caught, repeated = set(), 0, 0
 
     def seen_before(kind: str, words: list[str], units: list[range]) -> list[range]:
@@ -73,6 +84,24 @@ def test_the_default_mode_removes_repeats_and_nothing_else(spark, sample):
     assert caught > 0.98 * repeated > 0
 
 
+def test_the_job_removes_just_the_long_ones_of_those_spans(spark, sample, removed):
+    expected = {
+        key: [span for span in removed[key] if len(text.encode()[span.start : span.stop].split()) >= LONG_REPEAT_WORDS]
+        for key, text in sample.rows
+    }
+    assert {row.doc_id: row.removed for row in repeated_text_removal(spark, sample.folder).collect()} == expected
+    assert any(expected.values()) and expected != removed
+
+
+def test_a_shared_footer_stays_but_short_lines_that_add_up_to_a_passage_go(documents):
+    footer, *block = (prose(seed, 10) + "\n" for seed in range(5))
+    too_short, long_enough = prose(5, LONG_REPEAT_WORDS - 1) + "\n", prose(6, LONG_REPEAT_WORDS) + "\n"
+    shared = [footer, too_short, long_enough, "".join(reversed(block))]
+    own = [prose(seed, 30) + "\n" for seed in range(10, 14)]
+    texts = ["".join([footer, too_short, long_enough, *block]), *map(str.__add__, own, shared)]
+    assert texts_after(documents(*texts), min_span_words=LONG_REPEAT_WORDS) == [*texts[:3], *own[2:]]
+
+
 def test_case_spacing_and_unicode_form_do_not_hide_a_line(documents):
     first, second = "Hi.\nThe café is open today.\nBye.", "Hi.\nthe  CAFÉ is\topen today. \r\nBye."
     assert texts_after(documents(first, second)) == [first, "Hi.\nBye."]
