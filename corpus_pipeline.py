@@ -15,7 +15,7 @@ from riskloom.llm.jaccard_join import drop_near_duplicates
 from riskloom.llm.packing import cut_pieces, pack_pieces
 from riskloom.llm.quality import drop_low_quality
 from riskloom.llm.queries import PACKING_END_ID, WORD_TOKENIZER
-from riskloom.llm.substring_dedup import drop_repeated_text
+from riskloom.llm.substring_dedup import LONG_REPEAT_WORDS, drop_repeated_text
 from riskloom.llm.vocabulary import tokenizer_file
 from riskloom.operators.frames import derive
 from riskloom.session import build_session
@@ -39,11 +39,11 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out lines and passages that stand earlier in the corpus, and drop the documents that had nothing else.
+    """Cut out passages of forty words or more that repeat earlier text, and drop documents that had nothing else.
 
     Null and empty texts stay as they are. ``n_chars``, if there is such a column, is counted anew.
     """
-    kept = drop_repeated_text(docs)
+    kept = drop_repeated_text(docs, min_span_words=LONG_REPEAT_WORDS)
     kind = dict(kept.dtypes).get("n_chars")
     return kept if kind is None else derive(kept, n_chars=f"IF(text IS NULL, n_chars, CAST(length(text) AS {kind}))")
 
