@@ -2,6 +2,8 @@
 
 import csv
 import logging
+import re
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +13,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 from riskloom.functions.literals import quoted, text
 from riskloom.functions.numbers import finite_or_null
 from riskloom.operators.frames import project, union_all
-from riskloom.sources.csv_records import ODD_QUOTES, RecordSplitter
+from riskloom.sources.csv_records import MAY_BREAK_FIELD, RecordSplitter
 from riskloom.sources.schemas import SchemaError, TableSchema
-from riskloom.storage.files import qualified
+from riskloom.storage.files import FILE_PATH, FILE_STAMP, qualified
 
 log = logging.getLogger(__name__)
 
 # The spellings of a missing value in a delivery, in any column.
 MISSING_TOKENS = ("", "NA", "NaN", "null")
 
+# The column that names the file of each row.
+FILE_COLUMN = "_file"
+
 _PARSING = {"escape": '"', "mode": "FAILFAST"}
 
 
@@ -72,45 +77,60 @@ def _names_in(header: str) -> list[str]:
     return [name.lower() for name in next(csv.reader([header.removeprefix("\N{BYTE ORDER MARK}")]))]
 
 
-def _files_by_line_breaks(spark: SparkSession, path: str) -> tuple[list[str], list[str], list[str]]:
-    """The files without a line break inside a field, those with one that fit into a split, and the larger ones.
+def exact_path(spark: SparkSession, address: str) -> str:
+    """The path by which a reader finds just the file with that URI, even if its name looks like a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", qualified(spark, unquote(address)))
 
-    Such a field leaves an odd number of quotes in a line.
-    """
-    lines = spark.read.text(path)
-    described = lines.selectExpr("value", "_metadata.file_path", "_metadata.file_block_length < _metadata.file_size")
-    is_large = dict(described.where(f"{ODD_QUOTES} = 1").drop("value").distinct().collect())
-    if not is_large:
-        return [path], [], []
-    plain = sorted(_plain_path(spark, name) for name in lines.inputFiles())
-    kinds = {_plain_path(spark, name): large for name, large in is_large.items()}
-    return tuple([name for name in plain if kinds.get(name) is kind] for kind in (None, False, True))
 
-
-def _plain_path(spark: SparkSession, address: str) -> str:
-    return qualified(spark, unquote(address))
+def _files_by_line_breaks(spark: SparkSession, paths: list[str]) -> tuple[list[str], list[str], list[str]]:
+    """The files without a line break inside a field, those with one that fit into a split, and the larger ones."""
+    lines = spark.read.text(paths)
+    described = lines.selectExpr("value", FILE_PATH, "_metadata.file_block_length < _metadata.file_size")
+    is_large = dict(described.where(MAY_BREAK_FIELD).drop("value").distinct().collect())
+    if not is_large:
+        return paths, [], []
+    files = sorted(exact_path(spark, name) for name in lines.inputFiles())
+    kinds = {exact_path(spark, name): large for name, large in is_large.items()}
+    return tuple([name for name in files if kinds.get(name) is kind] for kind in (None, False, True))
 
 
-def _fields(spark: SparkSession, path: str, header: list[str], multi_line: bool | None) -> DataFrame:
-    """The fields of all records, as text."""
+def _fields(spark: SparkSession, table: str, paths: list[str], header: list[str], multi_line: bool | None) -> DataFrame:
+    """The fields of all records, as text, and their files."""
     as_text, parts = StructType([StructField(name, StringType()) for name in header]), []
-    declared = {False: ([path], [], []), True: ([], [], [path])}
-    by_line, unsplit, by_record = declared.get(multi_line) or _files_by_line_breaks(spark, path)
+    declared = {False: (paths, [], []), True: ([], [], paths)}
+    by_line, unsplit, by_record = declared.get(multi_line) or _files_by_line_breaks(spark, paths)
     if by_record:
         splitter = RecordSplitter(spark, by_record)
         if any(_names_in(line) != header for line in splitter.headers()):
-            raise SchemaError(f"the files of {path} have different headers")
+            raise SchemaError(f"the files of {table} have different headers")
         for name in splitter.irregular:
             log.warning("%s has stray quotes, and is read by a single task", name)
-            unsplit.append(_plain_path(spark, name))
-        parsed = F.from_csv("record", as_text.toDDL(), _PARSING)
-        parts.append(splitter.records().select(parsed.alias("fields")).select("fields.*"))
+            unsplit.append(exact_path(spark, name))
+        parsed = splitter.records().withColumn("fields", F.from_csv("record", as_text.toDDL(), _PARSING))
+        parts.append(parsed.selectExpr("fields.*", f"stamp AS {FILE_COLUMN}"))
     options = {"header": True, "enforceSchema": False, **_PARSING}
-    for paths, whole in ((by_line, False), (unsplit, True)):
-        parts += [spark.read.csv(paths, as_text, multiLine=whole, **options)] if paths else []
+    for own, whole in ((by_line, False), (unsplit, True)):
+        if own:
+            records = spark.read.csv(own, as_text, multiLine=whole, **options)
+            parts.append(project(records, header, **{FILE_COLUMN: FILE_STAMP}))
     return union_all(parts)
 
 
+def read_csv_files(
+    spark: SparkSession, paths: Sequence[str], schema: TableSchema, multi_line: bool | None = None
+) -> DataFrame:
+    """As :func:`read_csv` for several paths, with the stamp of each row's file in ``FILE_COLUMN``."""
+    first_line = spark.read.text(paths := list(paths), lineSep="\n").first()
+    if first_line is None:
+        raise SchemaError(f"{paths[0]} has no header")
+    header = _names_in(first_line.value)
+    declared, undeclared = schema.match(header)
+    holds_text = undeclared or "string" in declared.values()
+    fields = _fields(spark, schema.name, paths, header, multi_line if holds_text else False)
+    types = declared | dict.fromkeys(_numeric_among(fields, schema.name, undeclared), "double")
+    return project(fields, [FILE_COLUMN], **{name: _typed(schema.name, name, kind) for name, kind in types.items()})
+
+
 def read_csv(spark: SparkSession, path: str, schema: TableSchema, multi_line: bool | None = None) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, in any column order and case.
 
@@ -118,15 +138,7 @@ def read_csv(spark: SparkSession, path: str, schema: TableSchema, multi_line: bo
     that reads it. An undeclared column passes through as doubles if it is numeric, fails at once if it is
     only mostly so, and is otherwise left out with a warning.
 
-    Files are split over many tasks, also those with a line break inside a field, at the cost of one shuffle.
-    ``multi_line`` says whether there are any, and without it a scan finds out file by file.
+    Files are split over many tasks, also those with a line break inside a field, at the cost of shuffling the splits
+    that hold one. ``multi_line`` says whether there are any, and without it a scan finds out file by file.
     """
-    first_line = spark.read.text(path, lineSep="\n").first()
-    if first_line is None:
-        raise SchemaError(f"{path} has no header")
-    header = _names_in(first_line.value)
-    declared, undeclared = schema.match(header)
-    holds_text = undeclared or "string" in declared.values()
-    fields = _fields(spark, path, header, multi_line if holds_text else False)
-    types = declared | dict.fromkeys(_numeric_among(fields, schema.name, undeclared), "double")
-    return project(fields, [], **{name: _typed(schema.name, name, kind) for name, kind in types.items()})
+    return read_csv_files(spark, [path], schema, multi_line).drop(FILE_COLUMN)

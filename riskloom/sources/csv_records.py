@@ -1,9 +1,10 @@
 """Reading CSV files whose fields hold line breaks, in as many tasks as any other file.
 
-Spark's own reader gives such a file to one task, since a line does not show whether it begins inside quotes. It
-does just if an odd number of quotes precede it in the file. So the lines are read split by split, a prefix sum
-counts those with an odd number of quotes, and the lines that it shows to belong together are joined into one
-record for Spark's parser.
+Spark's own reader gives such a file to one task, since a line does not show whether it begins inside quotes. But it
+does show what it makes of either case: it keeps the state, flips it, or settles it whatever came before. So the
+state after a line is that of the last line that settled it, flipped by a prefix sum over those since. This is worked
+out within each split and then across the splits, and the lines that it shows to belong together are joined into one
+record for Spark's parser. Only the splits that hold part of such a record are shuffled.
 """
 
 from collections.abc import Sequence
@@ -11,73 +12,109 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions.literals import text
-from riskloom.operators.frames import aggregate, derive, project
+from riskloom.operators.frames import aggregate, derive, project, union_all
+from riskloom.storage.files import FILE_PATH, FILE_STAMP
 from riskloom.storage.workspace import stored
 
-ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
-
-# A line that begins outside quotes, by RFC 4180. Its last field may be left open.
+# Fields by RFC 4180, except that a quote in the middle of an unquoted one is a plain character, as in: 5" disk
 _OPENED = '"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPENED}"|[^",\r]*+)'
-_REGULAR_LINE = text(rf"\A(?:{_FIELD},)*+(?:{_OPENED}|{_FIELD}\r?)\z")
+_FIELD = rf'(?:{_OPENED}"|(?:[^",\r][^,\r]*+)?)'
+_ENDS_OUTSIDE = text(rf"\A(?:{_FIELD},)*+{_FIELD}\r?\z")
+_ENDS_INSIDE = text(rf"\A(?:{_FIELD},)*+{_OPENED}\z")
+
+_HAS_QUOTES = """contains(value, '"')"""
+_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+
+# True for some line of every file that has a line break inside a field.
+MAY_BREAK_FIELD = f"""{_HAS_QUOTES} AND NOT value RLIKE {_ENDS_OUTSIDE}
+    AND ({_ODD_QUOTES} OR value RLIKE {_ENDS_INSIDE})"""
+
+_SPLIT = ["file", "split"]
+
+
+def _ending_of(line: str) -> str:
+    """SQL for the state after a line that begins outside quotes: 0 outside, 1 inside, null if it is malformed."""
+    return f"CASE WHEN {line} RLIKE {_ENDS_OUTSIDE} THEN 0 WHEN {line} RLIKE {_ENDS_INSIDE} THEN 1 END"
+
+
+def _followed(steps: DataFrame, by: str, order: str, entry: str = "0") -> DataFrame:
+    """Add the state ``before`` and ``after`` each step, which ``flips`` it (1), keeps it (0) or ``settles`` it."""
+    in_order = f"PARTITION BY {by} ORDER BY {order}"
+    flipped = derive(steps, flipped=f"sum(flips) OVER ({in_order} ROWS UNBOUNDED PRECEDING)")
+    settled = f"last(settles + flipped, true) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    ended = derive(flipped, after=f"(coalesce({settled}, {entry}) + flipped) % 2")
+    return derive(ended, before=f"coalesce(lag(after) OVER ({in_order}), {entry})")
 
 
 class RecordSplitter:
     """The lines of some files, numbered by the record that each is part of.
 
-    Counting quotes is right only if they stand nowhere but around fields and, doubled, inside them. Files with a
-    stray or unclosed quote are listed as ``irregular``, and left to a reader that starts at their beginning.
+    Where a quoted field is never closed, or holds a quote that is not doubled, its end is a matter of guessing.
+    Such files are listed as ``irregular``, and left to a reader that starts at their beginning.
     """
 
     def __init__(self, spark: SparkSession, paths: Sequence[str]):
-        place = {"file": "_metadata.file_path", "split": "_metadata.file_block_start"}
+        place = {"file": FILE_PATH, "stamp": FILE_STAMP, "split": "_metadata.file_block_start"}
         # Splits may be drawn differently in another scan, so the lines are stored with theirs.
-        self._lines = stored(
-            project(
-                spark.read.text(list(paths), lineSep="\n"),
-                ["value"],
-                **place,
-                line="monotonically_increasing_id()",
-                odd=ODD_QUOTES,
-                fits_outside=f"value RLIKE {_REGULAR_LINE}",
-                fits_inside=f"""concat('"', value) RLIKE {_REGULAR_LINE}""",
-            )
+        lines = project(
+            spark.read.text(list(paths), lineSep="\n"),
+            ["value"],
+            **place,
+            line="monotonically_increasing_id()",
+            from_outside=_ending_of("value"),
+            from_inside=_ending_of("""concat('"', value)"""),
         )
-        first = "min_by(struct(line, value), line)"
-        headers = aggregate(self._lines.where("split = 0"), ["file"], header=first)
-        counted = aggregate(self._lines, ["file", "split"], odd_lines="sum(odd)").join(headers, "file")
-        self._splits = stored(
-            project(
-                counted,
-                ["file", "split", "header"],
-                odd_before="sum(odd_lines) OVER (PARTITION BY file ORDER BY split) - odd_lines",
-                is_left_open="sum(odd_lines) OVER (PARTITION BY file) % 2 = 1",
-            )
+        # A line that is well formed in one state only is taken to begin in it, and this is checked afterwards.
+        self._lines = derive(
+            stored(lines),
+            flips="int(from_outside <=> 1 AND from_inside <=> 0)",
+            settles="IF(from_outside != from_inside, NULL, coalesce(from_outside, from_inside))",
         )
-        doubtful = self._counted(self._lines.drop("value").where("odd = 1 OR NOT (fits_outside AND fits_inside)"))
-        misfits = doubtful.where("is_left_open OR NOT IF(is_inside, fits_inside, fits_outside)")
-        self.irregular = sorted(name for [name] in misfits.select("file").distinct().collect())
-
-    def _counted(self, lines: DataFrame) -> DataFrame:
-        """Add the number of odd lines up to and with each line, and whether it begins inside quotes."""
-        so_far = "odd_before + sum(odd) OVER (PARTITION BY file, split ORDER BY line ROWS UNBOUNDED PRECEDING)"
-        placed = derive(
-            lines.join(self._splits, ["file", "split"]),
-            is_header="line = header.line",
-            has_returns=r"endswith(header.value, '\r')",
+        telling = self._lines.drop("value", "stamp").where("NOT (from_outside <=> 0 AND from_inside <=> 1)")
+        self._splits = stored(self._checked(self._entered(telling), telling))
+        self.irregular = sorted(name for [name] in self._splits.where("misfit").select("file").distinct().collect())
+
+    def _entered(self, telling: DataFrame) -> DataFrame:
+        """Each split with its file's ``header``, and the states at its ``entry`` and its ``exit``."""
+        settles = "IF(count(settles) > 0, max_by(after, line), NULL)"
+        effects = aggregate(_followed(telling, "file, split", "line"), _SPLIT, flips="sum(flips)", settles=settles)
+        splits = self._lines.select(*_SPLIT).distinct().join(effects, _SPLIT, "left").fillna(0, ["flips"])
+        headers = aggregate(self._lines.where("split = 0"), ["file"], header="min_by(struct(line, value), line)")
+        states = project(_followed(splits, "file", "split"), _SPLIT, entry="before", exit="after")
+        return stored(states.join(headers, "file"))
+
+    @staticmethod
+    def _checked(splits: DataFrame, telling: DataFrame) -> DataFrame:
+        """Add the number of broken records ``opened`` in each split and before it, and whether it has a ``misfit``."""
+        lines = _followed(telling.join(splits.drop("header"), _SPLIT), "file, split", "line", "entry")
+        misfit = "bool_or(IF(before = 1, from_inside, from_outside) IS NULL)"
+        found = aggregate(lines, _SPLIT, opened="count_if(after > before)", misfit=misfit)
+        in_order = "OVER (PARTITION BY file ORDER BY split)"
+        return derive(
+            splits.join(found, _SPLIT, "left").fillna({"opened": 0, "misfit": False}),
+            opened_before=f"sum(opened) {in_order} - opened",
+            misfit=f"misfit OR (exit = 1 AND lead(split) {in_order} IS NULL)",
         )
-        return derive(derive(placed.drop("header"), odd_so_far=so_far), is_inside="(odd_so_far - odd) % 2 = 1")
 
     def headers(self) -> list[str]:
         """The different first lines."""
         return [line for [line] in self._splits.select("header.value").distinct().collect()]
 
     def records(self) -> DataFrame:
-        """Every ``record`` below the header of the regular files. A line break inside it is a line feed."""
-        lines = self._counted(self._lines.where(~self._lines.file.isin(self.irregular))).where("NOT is_header")
-        bare = r"IF(has_returns AND endswith(value, '\r'), left(value, length(value) - 1), value)"
-        # A record of several lines runs from one odd line to the next.
-        lines = derive(lines, value=bare, is_whole="odd = 0 AND NOT is_inside", number="(odd_so_far + 1) DIV 2")
-        joined = r"array_join(sort_array(collect_list(struct(split, line, value))).value, '\n')"
-        broken = aggregate(lines.where("NOT is_whole"), ["file", "number"], record=joined).select("record")
-        return project(lines.where("is_whole AND value != ''"), [], record="value").union(broken)
+        """Every ``record`` below the header of the regular files, with its file's ``stamp``.
+
+        A line break inside a record is a line feed.
+        """
+        bare = r"IF(endswith(header.value, '\r') AND endswith(value, '\r'), left(value, length(value) - 1), value)"
+        placed = self._lines.join(self._splits.where(~self._splits.file.isin(self.irregular)), _SPLIT)
+        lines = derive(placed, record=bare, is_header="line = header.line", is_plain="entry = 0 AND opened = 0")
+
+        opened = "count_if(after > before) OVER (PARTITION BY file, split ORDER BY line ROWS UNBOUNDED PRECEDING)"
+        followed = _followed(lines.where("NOT is_plain"), "file, split", "line", "entry")
+        numbered = derive(followed, number=f"opened_before + {opened}", is_whole="before = 0 AND after = 0")
+        joined = r"array_join(sort_array(collect_list(struct(split, line, record))).record, '\n')"
+        broken = aggregate(numbered.where("NOT is_whole"), ["stamp", "number"], record=joined)
+
+        whole = (lines.where("is_plain"), numbered.where("is_whole"))
+        parts = [*(own.where("NOT is_header AND record != ''") for own in whole), broken]
+        return union_all(part.select("record", "stamp") for part in parts)

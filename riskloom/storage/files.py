@@ -8,6 +8,10 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# SQL for the file that a row is being read from, and for a stamp that changes whenever that file is written anew.
+FILE_PATH = "_metadata.file_path"
+FILE_STAMP = f"concat_ws(' ', _metadata.file_size, unix_millis(_metadata.file_modification_time), {FILE_PATH})"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

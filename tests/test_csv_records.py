@@ -1,6 +1,7 @@
 """CSV files with line breaks in their fields, read in many tasks. The notes and the broken lines are made up."""
 
 import csv
+from collections import Counter
 from random import Random
 
 import pytest
@@ -41,7 +42,31 @@ def test_one_file_is_read_by_many_tasks_as_by_a_single_one(spark, tmp_path, endi
     assert sum(sizes) == 501 and max(sizes) < 100
 
 
-@pytest.mark.parametrize("more", ['5" disk,500,a\nb,501,7" tape\n', 'a,500,"never closed\n'], ids=["stray", "unclosed"])
+@pytest.mark.parametrize("with_breaks", [True, False], ids=["beside line breaks", "alone"])
+def test_quotes_inside_unquoted_fields_do_not_keep_a_file_in_one_task(spark, tmp_path, caplog, with_breaks):
+    source = Random(2)
+
+    def field() -> str:
+        if with_breaks and source.random() < 0.4:
+            return '"' + "".join(source.choices(BITS, k=source.choice([0, 1, 3, 12]))).replace('"', '""') + '"'
+        return source.choice(['5" disk', 'tape 7"', 'a "so-called" loan', 'twice ""', "plain", ""])
+
+    path = tmp_path / "sizes.csv"
+    path.write_text("first,id,last\n" + "".join(f"{field()},{key},{field()}\n" for key in range(1_000)), newline="")
+    rows = read_csv(spark, str(path), NOTES).selectExpr("*", "spark_partition_id() AS task").toArrow()
+    assert_same_rows(rows.drop_columns("task"), in_one_task(spark, path))
+    assert len(rows) == 1_000 and max(Counter(rows["task"].to_pylist()).values()) < 300 and not caplog.text
+
+
+def test_a_single_line_break_is_found_even_if_every_line_has_an_even_number_of_quotes(spark, tmp_path):
+    sizes = TableSchema("sizes", {"disk": "string", "note": "string", "tape": "string"})
+    lines = [f"a,{key},b" for key in range(1_000)]
+    (tmp_path / "sizes [1].csv").write_text("\n".join(["disk,note,tape", *lines, '5","two\nlines",7"', *lines]))
+    expected = Counter(tuple(line.split(",")) for line in lines * 2) + Counter([('5"', "two\nlines", '7"')])
+    assert Counter(map(tuple, read_csv(spark, str(tmp_path), sizes).collect())) == expected
+
+
+@pytest.mark.parametrize("more", ['"a 5" disk",500,a\n', 'a,500,"never closed\n'], ids=["undoubled", "unclosed"])
 def test_a_file_whose_quotes_cannot_be_counted_is_read_from_its_beginning(spark, tmp_path, caplog, more):
     write_notes(tmp_path / "regular.csv")
     write_notes(tmp_path / "typed by hand.csv", more=more)
