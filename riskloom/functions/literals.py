@@ -1,7 +1,7 @@
 """Names and values written safely into Spark SQL text."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ .,:/+-]*")
 
@@ -29,3 +29,8 @@ def recoded(value: str, codes: Mapping[str, int]) -> str:
         return "CAST(NULL AS INT)"
     entries = ", ".join(f"{text(key)}, {code}" for key, code in codes.items())
     return f"try_element_at(map({entries}), {value})"
+
+
+def is_among(value: str, listed: Sequence[str]) -> str:
+    """A condition that a value is one of some texts, of which there may be none."""
+    return f"{value} IN ({', '.join(map(text, listed))})" if listed else "false"

@@ -12,24 +12,21 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from riskloom.functions.checksums import row_hash
-from riskloom.functions.literals import text
+from riskloom.functions.literals import is_among, text
+from riskloom.incremental.input_files import open_files
 from riskloom.incremental.loads import Load
 from riskloom.operators.frames import aggregate, derive, project, union_all
 from riskloom.operators.joins import RowFilter, id_filter, restrict
-from riskloom.sources.inputs import Inputs, conform
+from riskloom.sources.csv_files import FILE_COLUMN
+from riskloom.sources.inputs import Inputs
 from riskloom.sources.schemas import ARRIVAL, SchemaError
-from riskloom.storage.files import is_folder
+from riskloom.storage.files import FILE_PATH
 from riskloom.storage.journal import Journal
 from riskloom.storage.workspace import checkpointed, stored
 
 # What a store notes of a load that it has merged: its name, its checksum, and the version of the manifest.
 Mark = dict
 
-# A scan is told up to this many files by name. Beyond that it is told the first and the last.
-MAX_NAMED_FILES = 20_000
-
-_PATH = "_metadata.file_path"
-_FILE = f"concat_ws(' ', _metadata.file_size, unix_millis(_metadata.file_modification_time), {_PATH})"
 _FILES_SCHEMA = "file string, path string, seen_in string, load string, rows bigint, mixed bigint, summed bigint"
 
 # The sum notices what cancels out in the exclusive or, and twenty bits leave it room for any number of rows.
@@ -38,10 +35,6 @@ _COMBINED = {"rows": "sum(rows)", "mixed": "bit_xor(mixed)", "summed": "sum(summ
 _NO_ROWS = [0, 0, 0]
 
 
-def _is_among(value: str, listed: Sequence[str]) -> str:
-    return f"{value} IN ({', '.join(map(text, listed))})" if listed else "false"
-
-
 @dataclass(frozen=True)
 class Change:
     """What there is to merge of a load: its present ``rows`` of the ``keys`` concerned, which are None if it is new."""
@@ -54,27 +47,21 @@ class Change:
 class Manifest:
     """An input table as it is now, by file, load and ``key``. Opening it brings the record in ``folder`` up to date.
 
-    ``loads`` is SQL for the name of a row's load, as in :mod:`riskloom.incremental.loads`. A table that is not
-    Parquet counts as one file, and is read whole to see whether it has changed.
+    ``loads`` is SQL for the name of a row's load, as in :mod:`riskloom.incremental.loads`. Parquet and CSV
+    files are read only when they are new or needed; see :mod:`riskloom.incremental.input_files`.
     """
 
     def __init__(self, inputs: Inputs, table: str, key: str, loads: str, folder: str):
         self.table, self.key, self._load_name, self._spark = table, key, loads, inputs.spark
-        self._folder, self._path = f"{folder}/manifests/{table}", inputs.parquet_path(table)
-        if self._path is None:
-            self._source, self._file = inputs[table], text(str(inputs.checksum(table)))
-            listing = self._spark.sql(f"SELECT {self._file} AS file, '' AS path")
-        else:
-            # Only names, sizes and times are selected, so no file is opened.
-            found = self._spark.read.load(self._path, "binaryFile", recursiveFileLookup=True)
-            listing = project(found, [], file=_FILE, path=_PATH)
-            self._source, self._file = self._spark.read.parquet(self._path), _FILE
-        self.columns = conform(self._source, table).schema.simpleString()
+        self._folder = f"{folder}/manifests/{table}"
+        self._source = open_files(inputs, table, f"{self._folder}/parsed")
+        self._all_rows = self._source.rows()
+        self.columns = self.rows().schema.simpleString()
 
         journal, layout = Journal(self._spark, self._folder), [self.columns, key, loads]
         last = journal.latest or {"layout": None, "loads": {}}
         known = self._files(last["version"]) if last["layout"] == layout else None
-        if version := self._record(listing, known, loads):
+        if version := self._record(self._source.listing, known, loads):
             totals = aggregate(self._files(version).where("rows > 0"), ["load"], **_COMBINED).collect()
             if any(load is None for load, *_ in totals):
                 raise SchemaError(f"a row of {table} without {ARRIVAL} belongs to no load")
@@ -91,8 +78,8 @@ class Manifest:
                 return None
             listing, kept = listing.join(known, "file", "anti"), [known.join(listing, "file", "semi")]
 
-        rows = conform(self._source if known is None else self._in_files(listing), self.table, _file=self._file)
-        hashed = project(rows, [self.key], file="_file", load=loads, hashed=row_hash(rows.drop("_file").columns))
+        rows = self._all_rows if known is None else self._source.rows(listing)
+        hashed = project(rows, [self.key], file=FILE_COLUMN, load=loads, hashed=row_hash(self.rows().columns))
         by_key = aggregate(hashed, ["file", "load", self.key], **_CHECKSUM).sortWithinPartitions("load", self.key)
         by_load = aggregate(stored(by_key, f"{self._folder}/{version}/keys"), ["file", "load"], **_COMBINED)
         added = derive(listing, seen_in=text(version)).join(by_load, "file", "left")
@@ -102,7 +89,7 @@ class Manifest:
     def _files(self, version: str, loads: Sequence[str] | None = None) -> DataFrame:
         """A row for each file of a version and load in it."""
         files = self._spark.read.schema(_FILES_SCHEMA).parquet(f"{self._folder}/{version}/files")
-        return files if loads is None else files.where(_is_among("load", loads))
+        return files if loads is None else files.where(is_among("load", loads))
 
     def _keys_in(self, files: DataFrame) -> DataFrame:
         """The checksums of each key in some rows of :meth:`_files`."""
@@ -110,22 +97,12 @@ class Manifest:
         size, versions, loads = files.selectExpr("count(*)", "collect_set(seen_in)", "collect_set(load)").first()
         schema = f"file string, load string, {self.key} bigint, rows bigint, mixed bigint, summed bigint"
         paths = [f"{self._folder}/{version}/keys" for version in versions or [self._version]]
-        keys = self._spark.read.schema(schema).parquet(*paths).where(_is_among("load", loads))
-        placed = derive(keys, _origin=f"xxhash64(file, load, element_at(split({_PATH}, '/'), -3))")
+        keys = self._spark.read.schema(schema).parquet(*paths).where(is_among("load", loads))
+        placed = derive(keys, _origin=f"xxhash64(file, load, element_at(split({FILE_PATH}, '/'), -3))")
         return restrict(placed, project(files, [], _origin="xxhash64(file, load, seen_in)"), size)
 
-    def _in_files(self, files: DataFrame) -> DataFrame:
-        """The table, cut down to some files or a few more. Spark never opens the others."""
-        if self._path is None or not is_folder(self._spark, self._path):
-            return self._source
-        paths = [path for [path] in files.select("path").distinct().limit(MAX_NAMED_FILES + 1).collect()]
-        if len(paths) <= MAX_NAMED_FILES:
-            return self._source.where(_is_among(_PATH, paths))
-        first, last = map(text, files.selectExpr("min(path)", "max(path)").first())
-        return self._source.where(f"{_PATH} >= {first} AND {_PATH} <= {last}")
-
     def _rows_in(self, files: DataFrame) -> DataFrame:
-        return conform(self._in_files(files), self.table)
+        return self._source.rows(files).drop(FILE_COLUMN)
 
     @property
     def loads(self) -> list[Load]:
@@ -151,13 +128,13 @@ class Manifest:
     def rows(self, load: Load | None = None) -> DataFrame:
         """All rows, or those of a load from just the files that hold any."""
         if load is None:
-            return conform(self._source, self.table)
+            return self._all_rows.drop(FILE_COLUMN)
         return load.of(self._rows_in(self._files(self._version, [load.name])))
 
     def rows_of_loads(self, loads: Sequence[Load]) -> DataFrame:
         """The rows of several loads, in one scan of just the files that hold any."""
         names = [load.name for load in loads]
-        return self._rows_in(self._files(self._version, names)).where(_is_among(self._load_name, names))
+        return self._rows_in(self._files(self._version, names)).where(is_among(self._load_name, names))
 
     def rows_of(self, only: RowFilter) -> DataFrame:
         """The rows that pass a filter on the key, whatever their load, from just the files that hold any."""

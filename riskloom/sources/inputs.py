@@ -89,6 +89,12 @@ class Inputs:
         path = f"{self.folder}/{table}.parquet"
         return path if self.folder is not None and table not in self._given and exists(self.spark, path) else None
 
+    def csv_path(self, table: str) -> str | None:
+        """Where a table lies as CSV; None if it was given as a DataFrame or lies there as Parquet too."""
+        if self.folder is None or table in self._given or self.parquet_path(table) is not None:
+            return None
+        return find_in_any_case(self.spark, self.folder, f"{table}.csv")
+
     def checksum(self, table: str) -> int | list[int]:
         """A value that changes whenever a table's rows do. It takes one scan."""
         rows = self[table]

@@ -92,8 +92,10 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def make_unreadable(path: Path) -> None:
-    """Overwrite a file's rows, but leave its footer, size and time, so that only reading the rows can notice."""
+    """Overwrite a file's rows, but leave its size, its time and any footer, so that only reading them can notice."""
     status, content = path.stat(), path.read_bytes()
-    footer = pq.read_metadata(path).serialized_size + 8
-    path.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+    start, stop = 0, len(content)
+    if path.suffix == ".parquet":
+        start, stop = 4, stop - pq.read_metadata(path).serialized_size - 8
+    path.write_bytes(content[:start] + b"\xff" * (stop - start) + content[stop:])
     os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))

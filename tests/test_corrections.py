@@ -90,7 +90,7 @@ def test_corrected_new_payments_are_rescored_with_the_same_model(spark, lately_f
 
 @pytest.mark.parametrize("limit", [0, 10], ids=["by range", "by name"])
 def test_a_merge_reads_no_row_of_the_loads_that_have_not_changed(spark, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr("riskloom.incremental.manifest.MAX_NAMED_FILES", limit)
+    monkeypatch.setattr("riskloom.incremental.input_files.MAX_NAMED_FILES", limit)
     folder = tmp_path / "nightly loads 100%"
 
     def merged() -> list[tuple]:
