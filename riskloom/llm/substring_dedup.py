@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.llm.corpus import ROW_KEY, WHOLE_TEXT, join_groups, join_results, unused_name
 from riskloom.llm.ragged import Ragged, offsets_of, ranges
-from riskloom.llm.tasks import Columns, map_batches, map_texts, slices
+from riskloom.llm.tasks import Columns, map_batches, map_texts, releasing_shuffles, slices
 from riskloom.llm.words import Spans, mix, span_hashes, window_starts, word_hashes, word_spans
 from riskloom.operators.frames import aggregate, derive, project, union_all
 from riskloom.storage.workspace import checkpointed, stored
@@ -205,11 +205,12 @@ def _deduplicated(
     documents: DataFrame, unit: str, min_words: int, passage_words: int | None, rank: str, min_span_words: int
 ) -> tuple[DataFrame, Column, Column]:
     """The documents joined to their spans, and the columns for each one's new text and removed spans."""
-    runs = _runs(_later_among(_shared(_units(documents, unit, min_words, passage_words, rank))))
-    found = [runs]
-    if passage_words is not None:
-        found.append(_later_among(_units_beyond(documents, _passage_ends(runs), passage_words, rank)))
-    joined, result = join_results(documents, _merged_spans(found), "left", entries="size(removed)")
+    with releasing_shuffles(documents.sparkSession):
+        runs = _runs(_later_among(_shared(_units(documents, unit, min_words, passage_words, rank))))
+        found = [runs]
+        if passage_words is not None:
+            found.append(_later_among(_units_beyond(documents, _passage_ends(runs), passage_words, rank)))
+        joined, result = join_results(documents, _merged_spans(found), "left", entries="size(removed)")
     spans = F.when(result.isNull(), F.array()).otherwise(_long_spans(result["removed"], min_span_words))
     removed = unused_name(joined, "removed_spans")
     return joined.withColumn(removed, spans), _without_spans(F.col(removed)), F.col(removed)

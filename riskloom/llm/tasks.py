@@ -3,6 +3,7 @@
 import ctypes
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import lru_cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
@@ -30,6 +31,8 @@ SLICE_BYTES = 1 << 20
 # An executor holds several copies of a batch outside its heap. This limit applies unless the session sets its own.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
@@ -51,6 +54,23 @@ def ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of each query in the block as soon as it ends, unless the session says no.
+
+    They would otherwise wait for a garbage collection, so steps that store their results would need the disk of
+    all their shuffles together instead of that of the largest. A frame that is evaluated twice shuffles twice.
+    """
+    if spark.conf.get(CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(CLEANUP_SETTING)
+
+
 def _return_free_memory() -> None:
     """Workers outlive their tasks, and their allocators would keep the peak of every operator that they have run."""
     pa.default_memory_pool().release_unused()

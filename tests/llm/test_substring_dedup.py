@@ -17,6 +17,7 @@ from riskloom.llm.substring_dedup import (
     drop_repeated_text,
     find_repeated_text,
 )
+from riskloom.llm.tasks import CLEANUP_SETTING, releasing_shuffles
 from tests.comparing import rows_of
 from tests.llm.made_up import CLASHING, bag, prose
 
@@ -155,3 +156,12 @@ def test_dropping_removes_only_documents_that_lost_every_word(spark, odd):
     assert kept.dtypes == given.dtypes and set(bag(kept.drop(*given.columns[:5]))) == {tuple(CLASHING)}
     lost = Counter((key,) for key, _ in odd.rows) - bag(kept, "doc_id")
     assert lost == Counter({(13,): 2, (5,): 1, (None,): 1})
+
+
+@pytest.mark.parametrize("chosen", [None, "false"])
+def test_shuffle_files_are_released_only_within_the_block_and_if_the_session_allows_it(spark, configure, chosen):
+    configure({CLEANUP_SETTING: chosen} if chosen else {})
+    with pytest.raises(InterruptedError), releasing_shuffles(spark):
+        assert spark.conf.get(CLEANUP_SETTING) == (chosen or "true")
+        raise InterruptedError
+    assert spark.conf.get(CLEANUP_SETTING, None) == chosen
