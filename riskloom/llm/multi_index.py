@@ -11,7 +11,7 @@ all walk as far as these needed to reach the wanted recall.
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise
 from math import isqrt
@@ -19,7 +19,7 @@ from math import isqrt
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.codebooks import Codebooks
@@ -28,6 +28,7 @@ from riskloom.llm.reranking import Shortlists, Vectors
 from riskloom.llm.tasks import Columns, map_batches, map_last_column, slices
 from riskloom.operators.frames import aggregate, derive, project
 from riskloom.operators.joins import exclude, hot_keys_among, lookup, restrict, with_ids
+from riskloom.storage.files import newest_version, read_json, replacing, write_json
 from riskloom.storage.workspace import stored
 
 log = logging.getLogger(__name__)
@@ -86,6 +87,14 @@ def _sample(vectors: DataFrame, rows: int, size: int, width: int) -> Vectors:
     return Vectors(chosen["vec_id"].to_numpy(), _dense(chosen["embedding"].combine_chunks(), width, "<f8"))
 
 
+def _filed(vectors: DataFrame, codebooks: Codebooks, width: int, element: str) -> DataFrame:
+    def file_vectors(embeddings: pa.Array) -> Columns:
+        matrix = _dense(embeddings, width, element)
+        return [codebooks.cell_of(matrix), _packed(matrix)]
+
+    return stored(map_last_column(vectors, file_vectors, "cell int, vector binary"))
+
+
 def _ranked(found: DataFrame, neighbours: int) -> DataFrame:
     rank = "dense_rank() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
     nearest = derive(found, rank=rank).where(f"rank <= {neighbours}")
@@ -159,12 +168,37 @@ class MultiIndex:
         size, element = min(isqrt(rows // CELL_ENTRIES) + 1, max_centroids), _element_of(usable)
         sample = _sample(usable, rows, size * SAMPLE_PER_CENTROID, width).values if rows else np.zeros((1, width))
         codebooks = Codebooks.fit(sample, size)
+        return cls(_filed(usable, codebooks, width, element), codebooks, width, element)
 
-        def file_vectors(embeddings: pa.Array) -> Columns:
-            matrix = _dense(embeddings, width, element)
-            return [codebooks.cell_of(matrix), _packed(matrix)]
+    def updated(self, vectors: DataFrame) -> "MultiIndex":
+        """The index with the given rows in place of any that have their ids, filed by the same codebooks.
 
-        return cls(stored(map_last_column(usable, file_vectors, "cell int, vector binary")), codebooks, width, element)
+        A row without a usable vector, such as a null one, just withdraws its id. Vectors that would lose components
+        or precision are refused. If the data drift from the codebooks, searches keep their recall but walk further.
+        """
+        usable = usable_vectors(vectors)
+        is_finer = (_element_of(usable), self.element) == ("<f8", "<f4")
+        if is_finer or not usable.where(f"size(embedding) > {self.width}").isEmpty():
+            raise ValueError(f"the index holds at most {self.width} components of type {np.dtype(self.element)}")
+        ids = stored(project(vectors, [], vec_id="CAST(vec_id AS BIGINT)").distinct())
+        added = _filed(usable, self.codebooks, self.width, self.element)
+        return replace(self, entries=exclude(self.entries, ids).unionByName(added))
+
+    def save(self, path: str) -> None:
+        """Write the index to a folder. If it was loaded from that folder, load it again before using it further."""
+        spark, centroids = self.entries.sparkSession, [self.codebooks.first.tolist(), self.codebooks.second.tolist()]
+        description = {"centroids": centroids, "width": self.width, "element": self.element}
+        with replacing(spark, path) as draft:
+            self.entries.write.parquet(f"{draft}/entries")
+            write_json(spark, f"{draft}/index.json", description)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "MultiIndex":
+        """The index that was last saved to a folder."""
+        folder = newest_version(spark, path)
+        description = read_json(spark, f"{folder}/index.json")
+        codebooks = Codebooks(*map(np.array, description["centroids"]))
+        return cls(spark.read.parquet(f"{folder}/entries"), codebooks, description["width"], description["element"])
 
     def _cell_sizes(self, entries: DataFrame) -> np.ndarray:
         counted, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(self.codebooks.cells, np.int64)

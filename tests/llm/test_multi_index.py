@@ -92,6 +92,23 @@ def test_only_the_cells_that_a_query_has_met_are_searched(spark):
     assert 0.15 < recall_of(rows_of(found), np.arange(2_000), matrix) < 0.6
 
 
+def test_a_saved_index_takes_added_corrected_and_withdrawn_vectors(spark, tmp_path):
+    path, source = f"{tmp_path}/index", np.random.default_rng(5)
+    first, later = source.normal(size=(300, 7)), 1 + source.normal(size=(400, 7))
+    (built := MultiIndex.build(table_of(spark, first))).save(path)
+    changes = table_of(spark, later).where("vec_id >= 250")
+    withdrawn = spark.range(200, 250).selectExpr("id AS vec_id", "NULL AS embedding")
+    MultiIndex.load(spark, path).updated(changes.union(withdrawn)).save(path)
+
+    index, ids = MultiIndex.load(spark, path), np.r_[:200, 250:400]
+    assert np.array_equal(index.codebooks.second, built.codebooks.second)
+    assert rows_of(index.entries, "vec_id") == [(key,) for key in ids]
+    queries = table_of(spark, first[:200]).union(changes).where("vec_id % 20 = 0")
+    assert rows_of(index.search(queries, recall=1)) == brute_force(ids, np.r_[first[:200], later[250:]])
+    with pytest.raises(ValueError, match="at most 7 components"):
+        index.updated(table_of(spark, np.ones((1, 8))))
+
+
 def test_odd_vectors_take_no_part_and_repeated_rows_count_once(spark):
     sound = {0: [1.0, 2.0, 0.0], -20: [3e38, -3e38, 1e-40], 3: [1.0, 2.0, 0.0], 2: [1.0, 2.0], 2**62: [-1.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [float("-inf"), 1.0]]
