@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.models.calibration import Calibration
 from riskloom.models.search import QUICK_SEARCH, SearchBudget
 from riskloom.operators.frames import derive, union_tagged
+from riskloom.operators.joins import join_large
 from riskloom.plans.evaluation import with_holdout
 from riskloom.plans.run import Run
 from riskloom.scoring.ensemble import blender_name
@@ -22,7 +23,7 @@ def calibrate(run: Run) -> DataFrame:
     """Fit and save a calibration of the saved blender on the run's labelled test table; return that table's blends."""
     held_out = run.applications("test")
     blends = run.ensemble().score(held_out).select(APPLICANT, "blend")
-    labelled = checkpointed(held_out.select(APPLICANT, LABEL).join(blends, APPLICANT))
+    labelled = checkpointed(join_large(held_out.select(APPLICANT, LABEL), blends, APPLICANT))
     with run.models.saving(CALIBRATION, {"blender": _blender_version(run)}) as folder:
         Calibration.fit(labelled, "blend", LABEL).save(run.inputs.spark, folder)
     return labelled
