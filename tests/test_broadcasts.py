@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from riskloom.plans.evaluation import with_holdout
 from riskloom.plans.probabilities import calibrated_default_probability
 from riskloom.plans.run import Run
 from riskloom.scoring.history import CardScorer
@@ -46,3 +47,8 @@ def test_training_broadcasts_no_labels(trained, joins_on, tmp_path):
 def test_calibration_broadcasts_no_applicants(spark, tiny_dir, saved_scorers, joins_on):
     calibrated_default_probability(spark, tiny_dir)
     assert joins_on() == {"SortMerge"}
+
+
+def test_a_labelled_batch_broadcasts_no_labels(spark, tiny_dir, saved_scorers, joins_on):
+    with_holdout(Run.at(spark, tiny_dir)).score("test")
+    assert joins_on() == {"SortMerge"}
