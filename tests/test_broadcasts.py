@@ -4,6 +4,9 @@ import re
 
 import pytest
 
+from riskloom.features.bureau import rate_credits
+from riskloom.operators.joins import NULL_KEY
+from riskloom.plans.blends import forest_blend
 from riskloom.plans.evaluation import with_holdout
 from riskloom.plans.probabilities import calibrated_default_probability
 from riskloom.plans.run import Run
@@ -52,3 +55,14 @@ def test_calibration_broadcasts_no_applicants(spark, tiny_dir, saved_scorers, jo
 def test_a_labelled_batch_broadcasts_no_labels(spark, tiny_dir, saved_scorers, joins_on):
     with_holdout(Run.at(spark, tiny_dir)).score("test")
     assert joins_on() == {"SortMerge"}
+
+
+def test_the_forest_blender_broadcasts_no_applicants(spark, tiny_dir, saved_scorers, joins_on):
+    forest_blend(spark, tiny_dir)
+    assert joins_on() == {"SortMerge"}
+
+
+@pytest.mark.parametrize("hot_credits", [[], [NULL_KEY]], ids=["even", "skewed"])
+def test_the_statuses_of_credits_are_not_broadcast(trained, joins_on, hot_credits):
+    rate_credits(trained.inputs["bureau"], trained.inputs["bureau_balance"], hot_credits)
+    assert joins_on("sk_id_bureau") == {"SortMerge"}
