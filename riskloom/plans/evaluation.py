@@ -9,6 +9,7 @@ from riskloom.concurrency import map_together, run_together
 from riskloom.functions.literals import number
 from riskloom.models.search import NO_SEARCH, QUICK_SEARCH, SearchBudget
 from riskloom.operators.frames import aggregate, derive, project, stack_numbers
+from riskloom.operators.joins import join_large
 from riskloom.operators.metrics import ranking_quality, squared_error
 from riskloom.plans.run import Run
 from riskloom.scoring.ensemble import (
@@ -55,10 +56,11 @@ def scorer_holdout_report(spark: SparkSession, data_dir: str, budget: SearchBudg
     run = with_holdout(Run.at(spark, data_dir, budget=budget))
     scorers = run.train_scorers()
     held_out = run.applications("test")
+    labels = held_out.select(APPLICANT, LABEL)
     training, scored = run_together(
         spark,
         lambda: with_defaults(training_scores(run.inputs, scorers, run.matrix_path), defaults_of(scorers)),
-        lambda: checkpointed(score_matrix(held_out, scorers).join(held_out.select(APPLICANT, LABEL), APPLICANT)),
+        lambda: checkpointed(join_large(score_matrix(held_out, scorers), labels, APPLICANT)),
     )
 
     blenders = map_together(spark, lambda method: fit_blender(training, SCORES, method, budget), BLEND_METHODS)

@@ -6,8 +6,9 @@ import pytest
 
 from riskloom.features.bureau import rate_credits
 from riskloom.operators.joins import NULL_KEY
+from riskloom.operators.ranking import with_running_totals
 from riskloom.plans.blends import forest_blend
-from riskloom.plans.evaluation import with_holdout
+from riskloom.plans.evaluation import scorer_holdout_report, with_holdout
 from riskloom.plans.probabilities import calibrated_default_probability
 from riskloom.plans.run import Run
 from riskloom.scoring.history import CardScorer
@@ -66,3 +67,9 @@ def test_the_forest_blender_broadcasts_no_applicants(spark, tiny_dir, saved_scor
 def test_the_statuses_of_credits_are_not_broadcast(trained, joins_on, hot_credits):
     rate_credits(trained.inputs["bureau"], trained.inputs["bureau_balance"], hot_credits)
     assert joins_on("sk_id_bureau") == {"SortMerge"}
+
+
+def test_the_holdout_report_broadcasts_neither_applicants_nor_ranked_scores(spark, tiny_dir, saved_scorers, joins_on):
+    scorer_holdout_report(spark, tiny_dir)
+    with_running_totals(spark.range(9).selectExpr("id % 2 AS side", "id"), ["side"], ["id"], rows="1")
+    assert joins_on() == joins_on("side") == {"SortMerge"}
