@@ -8,7 +8,7 @@ from riskloom.concurrency import map_together, run_together
 from riskloom.incremental.loads import UNDIVIDED, Load
 from riskloom.incremental.manifest import Manifest, Mark
 from riskloom.operators.frames import union_all
-from riskloom.operators.joins import id_filter
+from riskloom.operators.joins import id_filter, join_large
 from riskloom.sources.inputs import Inputs, require_unique_applicants
 from riskloom.sources.schemas import APPLICANT, CREDIT, HISTORY_TABLES
 from riskloom.storage.workspace import checkpointed
@@ -58,7 +58,7 @@ class ScoringInputs:
 
         applicants = forms.keys_under([merged[_FORMS], self.marks[_FORMS]])
         changed = map_together(self._inputs.spark, changed_in, self.changed_tables(merged))
-        return checkpointed(applicants.join(union_all([applicants.limit(0), *changed]), APPLICANT, "semi"))
+        return checkpointed(join_large(applicants, union_all([applicants.limit(0), *changed]), APPLICANT, "semi"))
 
     def of(self, applicants: DataFrame) -> Inputs:
         """The inputs cut down to some distinct applicants, from just the files that hold any of their rows."""

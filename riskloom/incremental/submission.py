@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from riskloom.functions.literals import quoted
 from riskloom.incremental.applicants import ScoringInputs
 from riskloom.operators.frames import derive, project
+from riskloom.operators.joins import join_large
 from riskloom.plans.run import Run
 from riskloom.scoring.ensemble import Ensemble, blender_name
 from riskloom.scoring.history import HistoryScorer
@@ -31,7 +32,7 @@ def _scored_anew(inputs: Inputs, ensemble: Ensemble) -> DataFrame:
         scorers.append(scorer)
     scored = ensemble.with_scorers(scorers).score(inputs["application_test"].drop(LABEL))
     for features in tables:
-        scored = scored.join(features, APPLICANT, "left")
+        scored = join_large(scored, features, APPLICANT, "left")
     return scored
 
 
@@ -40,7 +41,7 @@ def _with_actions(scored: DataFrame, store: TableStore, concerned: DataFrame) ->
     if not store.has_table("applicants"):
         return derive(scored, action="'keep'", first_blend="blend")
     known = store.read("applicants", only=concerned).select(APPLICANT, "action", "first_blend")
-    return derive(scored.join(known, APPLICANT, "left"), action="IF(action != 'insert', 'update', 'insert')")
+    return derive(join_large(scored, known, APPLICANT, "left"), action="IF(action != 'insert', 'update', 'insert')")
 
 
 def _merge_applicants(store: TableStore, run: Run, models: str) -> None:
@@ -82,4 +83,4 @@ def refresh_submission(run: Run) -> DataFrame:
     with scratch_scope(spark):
         _merge_applicants(store, run, run.models.current(name)["version"])
     scaled = write_submission(store.read("applicants").select(APPLICANT, "blend"), run.submission_path)
-    return store.read("applicants").join(scaled.drop("blend"), APPLICANT)
+    return join_large(store.read("applicants"), scaled.drop("blend"), APPLICANT)

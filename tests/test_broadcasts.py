@@ -5,7 +5,8 @@ import re
 import pytest
 
 from riskloom.features.bureau import rate_credits
-from riskloom.operators.joins import NULL_KEY
+from riskloom.incremental.submission import refresh_submission
+from riskloom.operators.joins import NULL_KEY, id_filter
 from riskloom.operators.ranking import with_running_totals
 from riskloom.plans.blends import forest_blend
 from riskloom.plans.evaluation import scorer_holdout_report, with_holdout
@@ -73,3 +74,15 @@ def test_the_holdout_report_broadcasts_neither_applicants_nor_ranked_scores(spar
     scorer_holdout_report(spark, tiny_dir)
     with_running_totals(spark.range(9).selectExpr("id % 2 AS side", "id"), ["side"], ["id"], rows="1")
     assert joins_on() == joins_on("side") == {"SortMerge"}
+
+
+def test_a_refresh_broadcasts_no_features_or_scores(spark, tiny_dir, saved_scorers, joins_on):
+    refresh_submission(Run.at(spark, tiny_dir))
+    assert joins_on() == {"SortMerge"}
+
+
+def test_a_filter_of_many_ids_is_not_broadcast(spark, joins_on):
+    only = id_filter(spark.range(0, 600_000, 2).toDF("sk_id_curr"))
+    rows = spark.createDataFrame([("a", 2), ("a", 2), ("b", 3), ("c", None), ("d", 0)], "name string, sk_id_curr long")
+    assert sorted(map(tuple, only(rows).collect())) == [("a", 2), ("a", 2), ("d", 0)]
+    assert joins_on() == {"SortMerge"}
