@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.concurrency import map_together
 from riskloom.models.search import QUICK_SEARCH, SearchBudget
 from riskloom.operators.frames import project, stack
+from riskloom.operators.joins import join_large
 from riskloom.plans.run import Run
 from riskloom.scoring.history import CardScorer
 from riskloom.scoring.matrix import SCORES, audit_matrix
@@ -89,4 +90,4 @@ def ensemble_replace_scorer(
     applications = run.applications("actual")
     before = project(old.score(applications), [APPLICANT], **{f"old_{name}": name for name in names})
     layers = {name: {"old_score": f"old_{name}", "new_score": name} for name in names}
-    return stack(new.score(applications).join(before, APPLICANT), [APPLICANT], "score_name", layers)
+    return stack(join_large(new.score(applications), before, APPLICANT), [APPLICANT], "score_name", layers)

@@ -11,6 +11,7 @@ from riskloom.operators.ranking import with_running_totals
 from riskloom.plans.blends import forest_blend
 from riskloom.plans.evaluation import scorer_holdout_report, with_holdout
 from riskloom.plans.probabilities import calibrated_default_probability
+from riskloom.plans.production import ensemble_replace_scorer
 from riskloom.plans.run import Run
 from riskloom.scoring.history import CardScorer
 from riskloom.scoring.model_store import ModelStore
@@ -86,3 +87,8 @@ def test_a_filter_of_many_ids_is_not_broadcast(spark, joins_on):
     rows = spark.createDataFrame([("a", 2), ("a", 2), ("b", 3), ("c", None), ("d", 0)], "name string, sk_id_curr long")
     assert sorted(map(tuple, only(rows).collect())) == [("a", 2), ("a", 2), ("d", 0)]
     assert joins_on() == {"SortMerge"}
+
+
+def test_replacing_a_scorer_broadcasts_no_applicants(spark, tiny_dir, saved_scorers, joins_on):
+    ensemble_replace_scorer(spark, tiny_dir)
+    assert joins_on() == {"SortMerge"}
