@@ -8,6 +8,7 @@ from riskloom.features.bureau import rate_credits
 from riskloom.incremental.submission import refresh_submission
 from riskloom.operators.joins import NULL_KEY, id_filter
 from riskloom.operators.ranking import with_running_totals
+from riskloom.plans.backtest import PERIOD_STARTS, out_of_time_backtest
 from riskloom.plans.blends import forest_blend
 from riskloom.plans.evaluation import scorer_holdout_report, with_holdout
 from riskloom.plans.probabilities import calibrated_default_probability
@@ -92,3 +93,8 @@ def test_a_filter_of_many_ids_is_not_broadcast(spark, joins_on):
 def test_replacing_a_scorer_broadcasts_no_applicants(spark, tiny_dir, saved_scorers, joins_on):
     ensemble_replace_scorer(spark, tiny_dir)
     assert joins_on() == {"SortMerge"}
+
+
+def test_a_backtest_broadcasts_no_applicants(spark, tiny_dir, saved_scorers, joins_on):
+    out_of_time_backtest(spark, tiny_dir, PERIOD_STARTS[-1:])
+    assert joins_on() == {"SortMerge"}
