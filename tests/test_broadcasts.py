@@ -9,12 +9,13 @@ from riskloom.incremental.submission import refresh_submission
 from riskloom.operators.joins import NULL_KEY, id_filter
 from riskloom.operators.ranking import with_running_totals
 from riskloom.plans.backtest import PERIOD_STARTS, out_of_time_backtest
-from riskloom.plans.blends import forest_blend
+from riskloom.plans.blends import forest_blend, tree_blend
 from riskloom.plans.evaluation import scorer_holdout_report, with_holdout
 from riskloom.plans.probabilities import calibrated_default_probability
 from riskloom.plans.production import ensemble_replace_scorer
 from riskloom.plans.run import Run
 from riskloom.scoring.history import CardScorer
+from riskloom.scoring.matrix import join_scores
 from riskloom.scoring.model_store import ModelStore
 from tests.comparing import plan_of
 
@@ -98,3 +99,14 @@ def test_replacing_a_scorer_broadcasts_no_applicants(spark, tiny_dir, saved_scor
 def test_a_backtest_broadcasts_no_applicants(spark, tiny_dir, saved_scorers, joins_on):
     out_of_time_backtest(spark, tiny_dir, PERIOD_STARTS[-1:])
     assert joins_on() == {"SortMerge"}
+
+
+def test_the_tree_blender_broadcasts_no_applicants(spark, tiny_dir, saved_scorers, joins_on):
+    tree_blend(spark, tiny_dir)
+    assert joins_on() == {"SortMerge"}
+
+
+def test_a_matrix_from_tables_of_scores_broadcasts_none_of_them(spark, joins_on):
+    applicants = spark.range(9).toDF("sk_id_curr")
+    join_scores(applicants, [applicants.selectExpr("*", "0.5D AS doc")])
+    assert joins_on() == {"SortMerge"}
