@@ -12,7 +12,7 @@ from riskloom.plans.backtest import PERIOD_STARTS, out_of_time_backtest
 from riskloom.plans.blends import forest_blend, tree_blend
 from riskloom.plans.evaluation import scorer_holdout_report, with_holdout
 from riskloom.plans.probabilities import calibrated_default_probability
-from riskloom.plans.production import ensemble_replace_scorer
+from riskloom.plans.production import ensemble_replace_scorer, ensemble_score
 from riskloom.plans.run import Run
 from riskloom.scoring.history import CardScorer
 from riskloom.scoring.matrix import join_scores
@@ -110,3 +110,8 @@ def test_a_matrix_from_tables_of_scores_broadcasts_none_of_them(spark, joins_on)
     applicants = spark.range(9).toDF("sk_id_curr")
     join_scores(applicants, [applicants.selectExpr("*", "0.5D AS doc")])
     assert joins_on() == {"SortMerge"}
+
+
+def test_scoring_broadcasts_no_saved_features(spark, tiny_dir, model_dir, joins_on):
+    ensemble_score(spark, tiny_dir, model_dir)
+    assert joins_on() == {"SortMerge"}
