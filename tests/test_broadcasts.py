@@ -9,7 +9,7 @@ from riskloom.incremental.submission import refresh_submission
 from riskloom.operators.joins import NULL_KEY, id_filter
 from riskloom.operators.ranking import with_running_totals
 from riskloom.plans.backtest import PERIOD_STARTS, out_of_time_backtest
-from riskloom.plans.blends import forest_blend, tree_blend
+from riskloom.plans.blends import custom_scorer_blend, forest_blend, tree_blend
 from riskloom.plans.evaluation import scorer_holdout_report, with_holdout
 from riskloom.plans.probabilities import calibrated_default_probability
 from riskloom.plans.production import ensemble_replace_scorer, ensemble_score
@@ -115,3 +115,8 @@ def test_a_matrix_from_tables_of_scores_broadcasts_none_of_them(spark, joins_on)
 def test_scoring_broadcasts_no_saved_features(spark, tiny_dir, model_dir, joins_on):
     ensemble_score(spark, tiny_dir, model_dir)
     assert joins_on() == {"SortMerge"}
+
+
+def test_an_added_scorer_broadcasts_its_rates_but_no_applicants(spark, tiny_dir, model_dir, joins_on):
+    custom_scorer_blend(spark, tiny_dir, model_dir)
+    assert joins_on() == {"SortMerge"} and joins_on("occupation_type") == {"BroadcastHash"}
