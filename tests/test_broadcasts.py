@@ -12,7 +12,7 @@ from riskloom.plans.backtest import PERIOD_STARTS, out_of_time_backtest
 from riskloom.plans.blends import custom_scorer_blend, forest_blend, tree_blend
 from riskloom.plans.evaluation import scorer_holdout_report, with_holdout
 from riskloom.plans.probabilities import calibrated_default_probability
-from riskloom.plans.production import ensemble_replace_scorer, ensemble_score
+from riskloom.plans.production import default_risk_end_to_end, ensemble_replace_scorer, ensemble_score
 from riskloom.plans.run import Run
 from riskloom.scoring.history import CardScorer
 from riskloom.scoring.matrix import join_scores
@@ -120,3 +120,8 @@ def test_scoring_broadcasts_no_saved_features(spark, tiny_dir, model_dir, joins_
 def test_an_added_scorer_broadcasts_its_rates_but_no_applicants(spark, tiny_dir, model_dir, joins_on):
     custom_scorer_blend(spark, tiny_dir, model_dir)
     assert joins_on() == {"SortMerge"} and joins_on("occupation_type") == {"BroadcastHash"}
+
+
+def test_the_whole_run_broadcasts_no_applicants(spark, tiny_dir, saved_scorers, joins_on):
+    default_risk_end_to_end(spark, tiny_dir)
+    assert joins_on() == {"SortMerge"}
