@@ -6,6 +6,7 @@ from riskloom.concurrency import map_together
 from riskloom.functions.literals import number, quoted, text
 from riskloom.models.search import QUICK_SEARCH, SearchBudget
 from riskloom.operators.frames import aggregate, derive, project, stack, union_tagged
+from riskloom.operators.joins import join_large
 from riskloom.plans.run import Run
 from riskloom.scoring.ensemble import Ensemble, defaults_of, predict_all
 from riskloom.scoring.matrix import with_defaults
@@ -35,7 +36,7 @@ def leading_features(applications: DataFrame, reasons: DataFrame, ensemble: Ense
     scorer_of = {output: scorer for scorer in ensemble.scorers for output in scorer.outputs}
 
     def effects(source: str) -> DataFrame:
-        concerned = applications.join(reasons.where(f"source = {text(source)}"), APPLICANT, "left_semi")
+        concerned = join_large(applications, reasons.where(f"source = {text(source)}"), APPLICANT, "left_semi")
         return scorer_of[source].feature_effects(concerned, source).where("effect > 0")
 
     raising = union_tagged("source", dict(zip(scorer_of, map_together(reasons.sparkSession, effects, scorer_of))))
@@ -57,9 +58,9 @@ def explain(applications: DataFrame, ensemble: Ensemble, reasons: int = REASONS)
     ranked = derive(source_lifts(scored, ensemble), reason_rank=strength)
     strongest = checkpointed(ranked.where(f"reason_rank <= {reasons} AND lift > 0"))
 
-    named = strongest.join(leading_features(applications, strongest, ensemble), [APPLICANT, "source"], "left")
+    named = join_large(strongest, leading_features(applications, strongest, ensemble), [APPLICANT, "source"], "left")
     return project(
-        scored.select(APPLICANT, "blend").join(named, APPLICANT, "left"),
+        join_large(scored.select(APPLICANT, "blend"), named, APPLICANT, "left"),
         [APPLICANT, "blend", "reason_rank", "source", "source_score", "usual_score", "lift"],
         feature=f"IF(defaulted, {text(NO_HISTORY)}, feature)",
     )
