@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.literals import quoted
 from riskloom.models.search import QUICK_SEARCH, SearchBudget
 from riskloom.operators.frames import aggregate, derive, project, stack, union_tagged
+from riskloom.operators.joins import join_large
 from riskloom.operators.metrics import ranking_quality
 from riskloom.operators.ranking import with_running_totals
 from riskloom.plans.evaluation import with_holdout
@@ -35,7 +36,7 @@ def segments_of(applications: DataFrame, inputs: Inputs) -> DataFrame:
     held = union_tagged("source", {name: rows.select(APPLICANT) for name, rows in usable_histories(inputs).items()})
     counted = aggregate(held, [APPLICANT], histories="count(DISTINCT source)")
     named = {name: f"coalesce(string({value}), 'unknown')" for name, value in ATTRIBUTES.items()}
-    return project(applications.join(counted, APPLICANT, "left"), [APPLICANT, LABEL], **named)
+    return project(join_large(applications, counted, APPLICANT, "left"), [APPLICANT, LABEL], **named)
 
 
 def decline_riskiest(blended: DataFrame, share: Fraction = DECLINED_SHARE) -> DataFrame:
@@ -87,6 +88,6 @@ def score_fairness_audit(
         run = with_holdout(Run.at(spark, data_dir, run_folder(spark), folder, budget))
         run.fit_ensemble()
         blended = checkpointed(run.ensemble().score(run.applications("actual")).select(APPLICANT, "blend"))
-        decisions = decline_riskiest(blended).join(segments_of(run.applications("test"), run.inputs), APPLICANT)
+        decisions = join_large(decline_riskiest(blended), segments_of(run.applications("test"), run.inputs), APPLICANT)
         evidence = publish(decisions, "fairness_evidence", folder)
     return compare_segments(evidence, list(ATTRIBUTES))

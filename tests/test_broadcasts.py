@@ -12,6 +12,7 @@ from riskloom.plans.backtest import PERIOD_STARTS, out_of_time_backtest
 from riskloom.plans.blends import custom_scorer_blend, forest_blend, tree_blend
 from riskloom.plans.evaluation import scorer_holdout_report, with_holdout
 from riskloom.plans.explanations import score_explanations
+from riskloom.plans.fairness import score_fairness_audit
 from riskloom.plans.probabilities import calibrated_default_probability
 from riskloom.plans.production import default_risk_end_to_end, ensemble_replace_scorer, ensemble_score
 from riskloom.plans.run import Run
@@ -131,3 +132,8 @@ def test_the_whole_run_broadcasts_no_applicants(spark, tiny_dir, saved_scorers,
 def test_explanations_broadcast_neither_applicants_nor_reasons(spark, tiny_dir, model_dir, joins_on):
     score_explanations(spark, tiny_dir, model_dir)
     assert joins_on() == {"SortMerge"}
+
+
+def test_the_fairness_audit_broadcasts_no_applicants(spark, tiny_dir, saved_scorers, joins_on):
+    score_fairness_audit(spark, tiny_dir)
+    assert joins_on() == {"SortMerge"}
