@@ -28,14 +28,30 @@ _FULL_RANGE = 1 << 2 * _WORD_BITS
 _WEIGHT_BITS = 12
 _PAIR_SLOTS = 1 << 18
 _MIXERS = 32
+_STRIP_ROWS = 32
 
 
 class DamagedBlock(ValueError):
     """A block is not what was written."""
 
 
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]``, where a place beyond an end counts as that end, which is faster than checking it."""
+    return table.take(places, mode="clip")
+
+
+def _times(large: np.ndarray, small: np.ndarray) -> np.ndarray:
+    """The product of 64-bit numbers and narrower ones. Widening first is faster than mixing the types."""
+    product = small.astype(np.int64)
+    product *= large
+    return product
+
+
 class _Predictor:
-    """Per context, an id and a confidence from 0 to 3 that rises with hits. At 0, a miss replaces the id."""
+    """Per context, an id and a confidence from 0 to 3 that rises with hits. At 0, a miss replaces the id.
+
+    A slot holds four times the id plus the confidence.
+    """
 
     def __init__(self, contexts: int, lanes: int):
         self._slots = np.zeros(contexts, np.int32)
@@ -43,15 +59,21 @@ class _Predictor:
 
     def enter(self, context: np.ndarray) -> None:
         """Look up each lane's guess for its next id."""
-        self._context, self._slot = context, self._slots.take(context)
-        self.guess, self.confidence = self._slot >> 2, self._slot & 3
+        self._context, self.slot = context, _at(self._slots, context)
+        self.confidence = self.slot.astype(np.int8) & 3
 
-    def learn(self, symbols: np.ndarray) -> np.ndarray:
-        """Take in what came, and tell which guesses were right. Of lanes in one context, the last has its way."""
-        hit = self.guess == symbols
-        kept = self._slot + (hit & (self.confidence < 3)) - ~hit
-        self._slots[self._context] = kept + (~hit & (self.confidence == 0)) * ((symbols << 2) - kept)
-        return hit
+    def learn(self, fresh: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take in what came, as slots without confidence, and tell which guesses were too low and which right.
+
+        Of lanes in one context, the last has its way.
+        """
+        gap = self.slot - fresh
+        low, hit = gap < 0, gap.view(np.uint32) < 4
+        gap += ((hit & (self.confidence < 3)).view(np.int8) - (~hit).view(np.int8)).astype(np.int32)
+        gap *= (hit | (self.confidence > 0)).view(np.int8).astype(np.int32)
+        gap += fresh
+        self._slots[self._context] = gap
+        return low.view(np.int8), hit.view(np.int8)
 
 
 class _Mixture:
@@ -70,54 +92,79 @@ class _Mixture:
 
     def _rebuild(self) -> None:
         spare = (1 << self._bits) - len(self._counts)
-        self._frequency = 1 + (4 * self._counts + 1) * spare // (4 * self._counts + 1).sum()
-        self._below = np.cumsum(self._frequency) - self._frequency
+        counts = 4 * self._counts + 1
+        self._frequency = 1 + counts * spare // counts.sum()
+        # One look-up gives both: the frequencies of all smaller symbols in the upper half, and the symbol's own.
+        self._spans = np.cumsum(self._frequency) - self._frequency << 32 | self._frequency
         self._symbol_at = None
         # Order 0 keeps enough of the narrowest range to give every symbol a share.
         free = (1 << _WEIGHT_BITS) - (1 << self._bits + _WEIGHT_BITS - _WORD_BITS)
         credit = self._credit + (1 << _WEIGHT_BITS)
-        _, self._first_weight, self._second_weight = credit * free // credit.sum(axis=0)
+        _, first_weight, second_weight = credit * free // credit.sum(axis=0)
+        self._weights = (second_weight << 16 | first_weight).astype(np.int32)
 
     def divide(self, width: np.ndarray) -> None:
-        """Share each lane's range among the three orders."""
+        """Share each lane's range among the three orders: a guess gets its weight in units, and order 0 the rest."""
         first, second = self._first, self._second
-        agreed = (first.guess == second.guess) * np.int32(16)
-        self._mixer = (first.confidence + 4 * second.confidence + agreed).astype(np.int64)
-        unit = width >> _WEIGHT_BITS
-        self._first_share = unit * self._first_weight.take(self._mixer)
-        self._second_share = unit * self._second_weight.take(self._mixer)
-        self._scale = width - self._first_share - self._second_share >> self._bits
+        agreed = (first.slot ^ second.slot < 4).view(np.int8)
+        self._mixer = (first.confidence + 4 * second.confidence + 16 * agreed).astype(np.int64)
+        weights = _at(self._weights, self._mixer)
+        self._first_weight, self._second_weight = weights.astype(np.int16), (weights >> 16).astype(np.int16)
+        self._unit = width >> _WEIGHT_BITS
+        self._guessed = _times(self._unit, self._first_weight + self._second_weight)
+        self._scale = width - self._guessed
+        self._scale >>= self._bits
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:
-        """The symbols whose parts of the range hold the points."""
+        """The symbols whose parts of the range hold the points.
+
+        Order 0 names a symbol for each case: the point lies below both guesses, between them, or above both.
+        Where none of the three agrees with its case, the point lies in the part of a guess.
+        """
         if self._symbol_at is None:
-            self._symbol_at = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._frequency)
-        first, second = self._first.guess, self._second.guess
-        into_first = points - self._scale * self._below.take(first) - self._second_share * (second < first)
-        into_second = points - self._scale * self._below.take(second) - self._first_share * (first <= second)
-        points = points - np.minimum(np.maximum(into_first, 0), self._first_share)
-        points -= np.minimum(np.maximum(into_second, 0), self._second_share)
-        # Exact, since both are far below 2 ** 53, and several times faster than integer division.
-        return self._symbol_at.take((points / self._scale).astype(np.int64))
+            alphabet = len(self._counts)
+            self._symbol_at = np.repeat(np.arange(alphabet, dtype=np.min_scalar_type(alphabet)), self._frequency)
+        first, second = ((order.slot >> 2).astype(self._symbol_at.dtype) for order in (self._first, self._second))
+        lower_weight = self._second_weight + (self._first_weight - self._second_weight) * (first <= second)
+        scale = self._scale.astype(np.float64)
+
+        def by_frequency(rest: np.ndarray) -> np.ndarray:
+            # Exact, since both are far below 2 ** 53, and several times faster than integer division.
+            places = rest.astype(np.float64)
+            places /= scale
+            return _at(self._symbol_at, places.astype(np.int64))
+
+        symbols = np.maximum(by_frequency(points - self._guessed), np.maximum(first, second))
+        symbols = np.minimum(by_frequency(points - _times(self._unit, lower_weight)), symbols)
+        return np.minimum(by_frequency(points), np.maximum(symbols, np.minimum(first, second)))
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Give the start and width of the symbols' parts of the range, and learn from them."""
-        first, second, places = self._first, self._second, symbols.astype(np.int64)
-        start = self._scale * self._below.take(places)
-        start += self._first_share * (first.guess < symbols) + self._second_share * (second.guess < symbols)
-        by_frequency = self._scale * self._frequency.take(places)
-        by_first, by_second = self._first_share * first.learn(symbols), self._second_share * second.learn(symbols)
-        width = by_frequency + by_first + by_second
-
+        first, second, places, fresh = self._first, self._second, symbols.astype(np.int64), symbols << 2
+        (first_low, first_hit), (second_low, second_hit) = first.learn(fresh), second.learn(fresh)
+        by_first, by_second = self._first_weight * first_hit, self._second_weight * second_hit
+        start = _at(self._spans, places)
+        by_frequency = start & 0xFFFFFFFF
+        by_frequency *= self._scale
+        start >>= 32
+        start *= self._scale
+        start += _times(self._unit, self._first_weight * first_low + self._second_weight * second_low)
+        width = _times(self._unit, by_first + by_second)
+        width += by_frequency
+
+        pairs = self._previous * 0x9E3779B1
+        pairs >>= 14
+        pairs += places
+        pairs &= _PAIR_SLOTS - 1
+        second.enter(pairs)
         first.enter(places)
-        second.enter((self._previous * 0x9E3779B1 >> 14) + places & _PAIR_SLOTS - 1)
         self._previous = places
         self._unseen.append(places)
         self._steps += 1
         if self._steps.bit_count() == 1 or self._steps % 16 == 0:
             self._counts += np.bincount(np.concatenate(self._unseen), minlength=len(self._counts))
             self._credit >>= 1
-            for credit, part in zip(self._credit, (by_frequency, by_first, by_second)):
+            for credit, part in zip(self._credit, (by_frequency, self._unit * by_first, self._unit * by_second)):
                 np.add.at(credit, self._mixer, (part << _WEIGHT_BITS) // width)
             self._unseen = []
             self._rebuild()
@@ -129,17 +176,25 @@ def _lanes_and_steps(count: int) -> tuple[int, int]:
     return lanes, -(-count // lanes)
 
 
+def _transposed(rows: np.ndarray) -> np.ndarray:
+    """The columns as rows, copied in strips that stay in the processor's cache."""
+    columns = np.empty(rows.shape[::-1], rows.dtype)
+    for first in range(0, len(rows), _STRIP_ROWS):
+        columns[:, first : first + _STRIP_ROWS] = rows[first : first + _STRIP_ROWS].T
+    return columns
+
+
 def _encode(symbols: np.ndarray, alphabet: int) -> np.ndarray:
     lanes, steps = _lanes_and_steps(len(symbols))
     model = _Mixture(alphabet, lanes)
     low, width = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
     shifts = []
-    for column in np.ascontiguousarray(np.pad(symbols, (0, lanes * steps - len(symbols))).reshape(lanes, steps).T):
+    for column in _transposed(np.pad(symbols, (0, lanes * steps - len(symbols))).reshape(lanes, steps)):
         model.divide(width)
         start, width = model.advance(column)
         low += start
-        narrow = np.flatnonzero(width <= _WORD_MASK)
-        settled = low[narrow]
+        [narrow] = (width <= _WORD_MASK).nonzero()
+        settled = _at(low, narrow)
         shifts.append((narrow, settled & ~_WORD_MASK))
         low[narrow] = (settled & _WORD_MASK) << _WORD_BITS
         width[narrow] <<= _WORD_BITS
@@ -147,7 +202,7 @@ def _encode(symbols: np.ndarray, alphabet: int) -> np.ndarray:
     # Undoing the shifts from last to first settles all carries, and yields the word that the decoder reads at each.
     words = []
     for narrow, settled in reversed(shifts):
-        window = low[narrow]
+        window = _at(low, narrow)
         words.append(window & _WORD_MASK)
         low[narrow] = settled + (window >> _WORD_BITS)
     return np.concatenate([low >> _WORD_BITS, low & _WORD_MASK, *reversed(words)])
@@ -163,23 +218,26 @@ def _decode(words: np.ndarray, count: int, alphabet: int) -> np.ndarray:
         column[:] = model.symbols_at(points)
         start, width = model.advance(column)
         points -= start
-        narrow = np.flatnonzero(width <= _WORD_MASK)
+        [narrow] = (width <= _WORD_MASK).nonzero()
         points[narrow] = points[narrow] << _WORD_BITS | words[read : read + len(narrow)]
         width[narrow] <<= _WORD_BITS
         read += len(narrow)
-    return symbols.T.ravel()[:count]
+    return _transposed(symbols).ravel()[:count]
 
 
 def encode_block(ids: np.ndarray) -> bytes:
     """A block that holds the ids, which lie between 0 and ``MAX_ID``."""
     if ids.min(initial=0) < 0 or ids.max(initial=0) > MAX_ID:
         raise ValueError(f"ids must lie between 0 and {MAX_ID}")
-    occurs = np.bincount(ids, minlength=1) > 0
+    places = ids.astype(np.int64)
+    occurs = np.bincount(places, minlength=1) > 0
     occurs[0] = True
-    words = _encode((np.cumsum(occurs, dtype=np.int32) - 1)[ids], int(occurs.sum()))
+    words = _encode(_at(np.cumsum(occurs, dtype=np.int32) - 1, places), int(occurs.sum()))
+    packed = np.empty(len(words), [("low", "<u2"), ("high", "u1")])
+    packed["low"], packed["high"] = words, words >> 16
     alphabet = zlib.compress(np.packbits(occurs).tobytes())
     header = _HEADER.pack(MAGIC, len(ids), zlib.crc32(ids.astype("<u4")), len(alphabet))
-    body = header + alphabet + words.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes()
+    body = header + alphabet + packed.tobytes()
     return body + zlib.crc32(body).to_bytes(4, "little")
 
 
@@ -193,7 +251,7 @@ def decode_block(block: bytes) -> np.ndarray:
     alphabet = np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8))).astype("<i4")
     first = _HEADER.size + size
     words = np.ndarray((len(body) - first) // 3, "<u4", block, first, 3).astype(np.int64) & _WORD_MASK
-    ids = alphabet[_decode(words, count, len(alphabet))]
+    ids = _at(alphabet, _decode(words, count, len(alphabet)))
     if zlib.crc32(ids) != checksum:
         raise DamagedBlock("the ids of a token block do not match their checksum")
     return ids

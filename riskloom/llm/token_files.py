@@ -23,6 +23,8 @@ from riskloom.operators.frames import aggregate, derive, project
 from riskloom.storage.files import read_json, replacing, write_json
 
 BLOCK_IDS = 1 << 20
+# Texts are encoded in slices whose arrays fit the processor's cache, and need no fresh pages of memory.
+ENCODED_BYTES = 1 << 18
 
 _BLOCK_SCHEMA = "start_in_part long, n_ids long, doc_ids array<long>, lengths array<long>, block binary"
 # Blocks are compressed already, and small row groups keep only a few of them in a reader's memory.
@@ -61,7 +63,7 @@ def write_token_files(
     def code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoded = (
             (batch["doc_id"], tokenizer.value.tool.encode(Ragged.from_binary(batch["text"]), end_id))
-            for batch in slices(batches, block_ids)
+            for batch in slices(batches, min(block_ids, ENCODED_BYTES))
         )
         start = 0
         for doc_ids, ids in _blocks(encoded, block_ids):

@@ -1,6 +1,8 @@
 """Token ids from the tokenizers library, which is asked about each word only once."""
 
 import json
+from array import array
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -58,8 +60,11 @@ def _merges_stay_in_pieces(tokenizer: dict) -> bool:
 
 
 def _ask(tokenizer: Tokenizer, texts: list[str]) -> Ragged:
-    rows = [np.int32(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids) for text in texts]
-    return Ragged(np.concatenate([np.int32([]), *rows]), offsets_of(np.int64([len(row) for row in rows])))
+    ids, offsets = array("i"), [0]
+    for text in texts:
+        ids.fromlist(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        offsets.append(len(ids))
+    return Ragged(np.array(ids, np.int32), np.int64(offsets))
 
 
 def _spellings(words: Ragged, chosen: np.ndarray) -> Ragged:
@@ -92,14 +97,14 @@ class CachingTokenizer:
         self._pool = np.zeros(CACHED_IDS * 5 // 4, np.int32)
         self._used = 0
 
-    def _ask_model(self, words: Ragged) -> Ragged:
+    def _ask_model(self, pieces: Ragged) -> Ragged:
         """Cutting is most of the library's work, so its bare model is given groups of pieces that are cut already."""
-        cuts = np.flatnonzero(piece_cuts(words))
-        spelt = _BYTE_CHARACTERS[np.insert(words.values, cuts[1:], _PIECE_END)].tobytes().decode("utf-16-le")
+        cuts = pieces.offsets
+        spelt = _BYTE_CHARACTERS[np.insert(pieces.values, cuts[1:], _PIECE_END)].tobytes().decode("utf-16-le")
         firsts = (cuts + np.arange(len(cuts)))[:-1:_WORDS_PER_CALL].tolist()
         tokens = _ask(self._model, [spelt[first:stop] for first, stop in pairwise([*firsts, len(spelt)])]).values
         is_end = tokens == self._model.token_to_id(chr(_PIECE_END))
-        return Ragged(tokens, np.r_[0, np.flatnonzero(is_end) + 1][np.searchsorted(cuts, words.offsets)]).where(~is_end)
+        return Ragged(tokens, np.r_[0, np.flatnonzero(is_end) + 1]).where(~is_end)
 
     def _ask_words(self, words: Ragged) -> Ragged:
         """A call costs more than a word, so words go in groups, parted by a known token.
@@ -122,11 +127,23 @@ class CachingTokenizer:
         answers = Ragged.joined([parted, _ask(self._library, strings.take(single).to_pylist())])
         return answers.take(np.argsort(np.r_[grouped, single]))
 
+    def _encode_by_piece(self, words: Ragged) -> Ragged:
+        """Most new words consist of known pieces. A piece on its own is a word too, so both share the cache."""
+        cuts = np.flatnonzero(piece_cuts(words))
+        ids = self._through_cache(Ragged(words.values, cuts), self._ask_model)
+        return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, words.offsets)])
+
     def _encode_new(self, words: Ragged) -> Ragged:
-        spelt = words.values.tobytes()
-        if self._model is None or any(special in spelt for special in self._specials):
+        if self._model is None:
             return self._ask_words(words)
-        return self._ask_model(words)
+        spelt = words.values.tobytes()
+        present = [special for special in self._specials if special in spelt]
+        if not present:
+            return self._encode_by_piece(words)
+        has_special = np.any([pc.match_substring(words.to_binary(), special) for special in present], axis=0)
+        plain, special = np.flatnonzero(~has_special), np.flatnonzero(has_special)
+        answers = Ragged.joined([self._encode_by_piece(words.take(plain)), self._ask_words(words.take(special))])
+        return answers.take(np.argsort(np.r_[plain, special]))
 
     def _words(self, texts: Ragged) -> Ragged:
         """Cut before the last blank ahead of a word, and between a letter and a full stop or comma."""
@@ -160,24 +177,35 @@ class CachingTokenizer:
         known[long[np.searchsorted(spelt.offsets, np.flatnonzero(held != spelt.values), "right") - 1]] = False
         return known
 
-    def _encode_by_word(self, texts: Ragged) -> Ragged:
-        if self._used > CACHED_IDS:
-            self._clear()
-        words = self._words(texts)
-        hashes, sizes = span_hashes(words.values, words.offsets[:-1], words.offsets[1:]), words.lengths
+    def _through_cache(self, words: Ragged, encode_new: Callable[[Ragged], Ragged]) -> Ragged:
+        """The ids of each word. ``encode_new`` is given those that the cache lacks, each of them once."""
+        hashes = span_hashes(words.values, words.offsets[:-1], words.offsets[1:])
         slots = (hashes >> 64 - CACHE_SLOT_BITS).view(np.int64)
         found = self._slots.take(slots)
 
         missing = np.flatnonzero(~self._is_known(words, hashes, found))
-        new_words, uses = words.take(missing).distinct()
-        found["hash"][missing], found["size"][missing] = hashes[missing], sizes[missing]
-        found["place"][missing] = self._remember(new_words, self._encode_new(new_words))[uses]
-        self._slots[slots[missing]] = found[missing]
+        lacking = words.take(missing)
+        new_words, uses = lacking.distinct()
+        entries = np.empty(len(missing), found.dtype)
+        entries["hash"], entries["size"] = hashes[missing], lacking.lengths
+        entries["place"] = self._remember(new_words, encode_new(new_words))[uses]
+        self._slots.put(slots[missing], entries)
 
         places = found["place"].astype(np.int64)
-        counts = self._pool[places]
-        ends = offsets_of(counts)[np.searchsorted(words.offsets, texts.offsets)]
-        return Ragged(self._pool[ranges(places + 1, counts)], ends)
+        places[missing] = entries["place"]
+        counts = self._pool.take(places).astype(np.int64)
+        offsets = offsets_of(counts)
+        places -= offsets[:-1]
+        places = np.repeat(places, counts)
+        places += np.arange(1, len(places) + 1)
+        return Ragged(self._pool.take(places), offsets)
+
+    def _encode_by_word(self, texts: Ragged) -> Ragged:
+        if self._used > CACHED_IDS:
+            self._clear()
+        words = self._words(texts)
+        ids = self._through_cache(words, self._encode_new)
+        return Ragged(ids.values, ids.offsets[np.searchsorted(words.offsets, texts.offsets)])
 
     def encode(self, texts: Ragged, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``."""

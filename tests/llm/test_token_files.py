@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from hashlib import sha256
 from itertools import accumulate
 from pathlib import Path
 from zlib import crc32
@@ -11,6 +12,7 @@ import pytest
 from hypothesis import example, given, strategies
 from tokenizers import Tokenizer
 
+from riskloom.llm import tokenizing
 from riskloom.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, token_file_contents
 from riskloom.llm.range_coder import LANE_IDS, MAX_ID, DamagedBlock, decode_block, encode_block
 from riskloom.llm.token_files import read_token_files, write_token_files
@@ -38,7 +40,7 @@ def test_the_cache_changes_no_id(both, texts):
 @given(texts=tricky_texts)
 @example(texts=["", "À la carte ÀÀ", "it's " * 200 + "a" * 999])
 def test_pieces_that_are_cut_beforehand_change_no_id(both, texts):
-    # A special string would send its whole batch through the library's own cutting.
+    # A special string would send its word through the library's own cutting.
     assert_same_ids(*both, [text.replace("<|", "<") for text in texts])
 
 
@@ -123,3 +125,20 @@ def test_a_word_made_to_share_a_hash_changes_no_other_text(both):
     # Both words, with the space before them, have sixteen bytes and the same hash.
     for text in ("x nhfdvrn*]eNI_4;", "known internationally", "x nhfdvrn*]eNI_4; known internationally"):
         assert_same_ids(*both, [text])
+
+
+def test_the_library_is_asked_about_each_piece_only_once(byte_tokenizer, monkeypatch):
+    cached, asked, ask = CachingTokenizer(byte_tokenizer.to_str().encode()), [], tokenizing._ask
+    assert_same_ids(cached, byte_tokenizer, ["north-south east/west"])
+    monkeypatch.setattr(tokenizing, "_ask", lambda library, texts: asked.extend(texts) or ask(library, texts))
+    assert_same_ids(cached, byte_tokenizer, ["south/north east-west"])
+    assert not asked
+    assert_same_ids(cached, byte_tokenizer, ["west-north", "up<|endoftext|>down"])
+    assert asked == ["up<|endoftext|>down"]
+
+
+def test_the_code_words_stay_those_of_stored_blocks():
+    ids = (np.arange(100_000) ** 2 // 7 % 1_009 % 600).astype(np.int32)
+    block = encode_block(ids)
+    assert sha256(block[-20_004:-4]).hexdigest().startswith("b4b7ca8a0d46ce53")
+    assert np.array_equal(decode_block(block), ids)
