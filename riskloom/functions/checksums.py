Scan each delivery once for its manifest in history_restatement

Symptom: A table handed over as a DataFrame was read and hashed twice before any feature was built: once to see whether it had changed, and again for its checksums by load and key.
Evidence: On 0.08 GB (9.3 million input rows) history_restatement read 63,814,911 rows in 121 file scans and 297 stages; ten of those scans, 18.7 million rows, only produced the change stamp.
Fix: Compute the checksums by load and key in one scan, derive the same stamp from them, and write the manifest only if a load differs. An unchanged DataFrame still writes nothing to the store, but now pays for a shuffle of its keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1609 -> 1314 s, shuffle 2.89 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 5.54 -> 3.67 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 349 -> 349 MB; at 6 GB of input CPU 4610 -> 4059 s, shuffle 18.00 -> 17.94 GB, spill 0.00 -> 0.00 GB, read 33.01 -> 21.89 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 965 -> 965 MB; with hot keys, at 1 GB of input CPU 1383 -> 1321 s, shuffle 3.00 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 3.59 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 353 -> 353 MB.

@@ -14,3 +14,8 @@ def checksum(hashed: str) -> str:
     """An aggregate of row hashes that changes when a row is added, repeated, altered or removed."""
     # The sum notices what cancels out in the exclusive or, and twenty bits leave it room for any number of rows.
     return f"xxhash64(count(*), bit_xor({hashed}), sum(shiftright({hashed}, 44)))"
+
+
+def combined_checksum(rows: str, mixed: str, summed: str) -> str:
+    """An aggregate that equals the :func:`checksum` of all rows, from the three figures of each of their groups."""
+    return f"xxhash64(coalesce(sum({rows}), 0), bit_xor({mixed}), sum({summed}))"

@@ -109,10 +109,10 @@ class CsvFiles:
 
 
 class GivenRows:
-    """A DataFrame as a single file. It is scanned once to see whether it has changed."""
+    """A DataFrame as a single file. Its ``stamp`` is its checksum, which takes a scan unless the inputs know it."""
 
     def __init__(self, inputs: Inputs, table: str):
-        stamp = text(str(inputs.checksum(table)))
+        self.stamp = stamp = text(str(inputs.checksum(table)))
         self._rows = derive(inputs[table], **{FILE_COLUMN: stamp})
         self.listing = inputs.spark.sql(f"SELECT {stamp} AS file, '' AS path")
 
@@ -121,6 +121,11 @@ class GivenRows:
         return self._rows
 
 
+def is_given(inputs: Inputs, table: str) -> bool:
+    """Whether the table lies in no files, so that :func:`open_files` takes it as a DataFrame."""
+    return inputs.parquet_path(table) is None and inputs.csv_path(table) is None
+
+
 def open_files(inputs: Inputs, table: str, folder: str) -> InputFiles:
     """The files of a table in whichever form it comes. Copies of CSV files are kept in ``folder``."""
     if (path := inputs.parquet_path(table)) is not None:

@@ -11,9 +11,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.checksums import row_hash
+from riskloom.functions.checksums import combined_checksum, row_hash
 from riskloom.functions.literals import is_among, text
-from riskloom.incremental.input_files import open_files
+from riskloom.incremental.input_files import is_given, open_files
 from riskloom.incremental.loads import Load
 from riskloom.operators.frames import aggregate, derive, project, union_all
 from riskloom.operators.joins import RowFilter, id_filter, restrict
@@ -26,6 +26,8 @@ from riskloom.storage.workspace import checkpointed, stored
 
 # What a store notes of a load that it has merged: its name, its checksum, and the version of the manifest.
 Mark = dict
+# The checksum of each load that has rows, by its name.
+Totals = dict[str | None, list[int]]
 
 _FILES_SCHEMA = "file string, path string, seen_in string, load string, rows bigint, mixed bigint, summed bigint"
 
@@ -44,32 +46,70 @@ class Change:
     keys: DataFrame | None
 
 
+@dataclass(frozen=True)
+class _Sums:
+    """The checksums of a table that is given as a DataFrame."""
+
+    by_key: DataFrame
+    by_load: DataFrame
+    totals: Totals
+
+
 class Manifest:
     """An input table as it is now, by file, load and ``key``. Opening it brings the record in ``folder`` up to date.
 
     ``loads`` is SQL for the name of a row's load, as in :mod:`riskloom.incremental.loads`. Parquet and CSV
-    files are read only when they are new or needed; see :mod:`riskloom.incremental.input_files`.
+    files are read only when they are new or needed; see :mod:`riskloom.incremental.input_files`. A DataFrame is
+    scanned once, which both shows whether it has changed and gives its record.
     """
 
     def __init__(self, inputs: Inputs, table: str, key: str, loads: str, folder: str):
         self.table, self.key, self._load_name, self._spark = table, key, loads, inputs.spark
         self._folder = f"{folder}/manifests/{table}"
+        sums = self._sum_up(inputs) if is_given(inputs, table) else None
         self._source = open_files(inputs, table, f"{self._folder}/parsed")
         self._all_rows = self._source.rows()
         self.columns = self.rows().schema.simpleString()
 
         journal, layout = Journal(self._spark, self._folder), [self.columns, key, loads]
         last = journal.latest or {"layout": None, "loads": {}}
-        known = self._files(last["version"]) if last["layout"] == layout else None
-        if version := self._record(self._source.listing, known, loads):
-            totals = aggregate(self._files(version).where("rows > 0"), ["load"], **_COMBINED).collect()
-            if any(load is None for load, *_ in totals):
+        if sums is None:
+            known = self._files(last["version"]) if last["layout"] == layout else None
+            version = self._record(self._source.listing, known)
+        else:
+            held = {load: figures for load, figures in last["loads"].items() if figures != _NO_ROWS}
+            version = None if last["layout"] == layout and held == sums.totals else self._record_sums(sums)
+        if version:
+            totals = self._totals(version) if sums is None else sums.totals
+            if None in totals:
                 raise SchemaError(f"a row of {table} without {ARRIVAL} belongs to no load")
-            checksums = dict.fromkeys(last["loads"], _NO_ROWS) | {load: figures for load, *figures in totals}
+            checksums = dict.fromkeys(last["loads"], _NO_ROWS) | totals
             journal.record({"version": version, "layout": layout, "loads": checksums})
         self._version, self._checksums = journal.latest["version"], journal.latest["loads"]
 
-    def _record(self, listing: DataFrame, known: DataFrame | None, loads: str) -> str | None:
+    def _by_key(self, rows: DataFrame, columns: Sequence[str], **file: str) -> DataFrame:
+        """The checksum of the columns for each load and key, and for each ``file`` if SQL for that is given."""
+        hashed = project(rows, [self.key], **file, load=self._load_name, hashed=row_hash(columns))
+        return aggregate(hashed, [*file, "load", self.key], **_CHECKSUM).sortWithinPartitions("load", self.key)
+
+    def _sum_up(self, inputs: Inputs) -> _Sums:
+        """Scan a DataFrame. The checksum by which it is known follows from those of its loads."""
+        rows = inputs[self.table]
+        by_key = checkpointed(self._by_key(rows, rows.columns))
+        by_load = checkpointed(aggregate(by_key, ["load"], **_COMBINED))
+        totals, whole = by_load.selectExpr("collect_list(struct(*))", combined_checksum(*_COMBINED)).first()
+        inputs.set_checksum(self.table, whole)
+        return _Sums(by_key, by_load, {load: figures for load, *figures in totals})
+
+    def _record_sums(self, sums: _Sums) -> str:
+        """Write a new version of the record of a DataFrame."""
+        version, stamp = uuid4().hex, self._source.stamp
+        derive(sums.by_key, file=stamp).write.parquet(f"{self._folder}/{version}/keys")
+        files = derive(sums.by_load, file=stamp, path="''", seen_in=text(version))
+        files.write.parquet(f"{self._folder}/{version}/files")
+        return version
+
+    def _record(self, listing: DataFrame, known: DataFrame | None) -> str | None:
         """Read the files that are not known, and write a new version of the record; None if no file has changed."""
         version, kept = uuid4().hex, []
         if known is not None:
@@ -79,13 +119,16 @@ class Manifest:
             listing, kept = listing.join(known, "file", "anti"), [known.join(listing, "file", "semi")]
 
         rows = self._all_rows if known is None else self._source.rows(listing)
-        hashed = project(rows, [self.key], file=FILE_COLUMN, load=loads, hashed=row_hash(self.rows().columns))
-        by_key = aggregate(hashed, ["file", "load", self.key], **_CHECKSUM).sortWithinPartitions("load", self.key)
+        by_key = self._by_key(rows, self.rows().columns, file=FILE_COLUMN)
         by_load = aggregate(stored(by_key, f"{self._folder}/{version}/keys"), ["file", "load"], **_COMBINED)
         added = derive(listing, seen_in=text(version)).join(by_load, "file", "left")
         union_all([added, *kept]).write.parquet(f"{self._folder}/{version}/files")
         return version
 
+    def _totals(self, version: str) -> Totals:
+        totals = aggregate(self._files(version).where("rows > 0"), ["load"], **_COMBINED).collect()
+        return {load: figures for load, *figures in totals}
+
     def _files(self, version: str, loads: Sequence[str] | None = None) -> DataFrame:
         """A row for each file of a version and load in it."""
         files = self._spark.read.schema(_FILES_SCHEMA).parquet(f"{self._folder}/{version}/files")

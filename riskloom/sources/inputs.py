@@ -104,7 +104,7 @@ class Inputs:
                 self._checksums[table] = hashed.selectExpr(checksum("hashed")).first()[0]
         return self._checksums[table]
 
-    def set_checksum(self, table: str, known: list[int]) -> None:
+    def set_checksum(self, table: str, known: int | list[int]) -> None:
         """Save that scan for a table whose rows have been summed up already."""
         self._checksums[table] = known
 

@@ -6,6 +6,8 @@ import pytest
 
 from riskloom.cli import main
 from riskloom.features import sql
+from riskloom.incremental.loads import MONTHLY
+from riskloom.incremental.manifest import Manifest
 from riskloom.incremental.restatement import SOURCES, HistoryFeatureStore
 from riskloom.sources.inputs import Inputs
 from riskloom.storage.table_store import TableStore
@@ -14,6 +16,8 @@ from tests.odd_tables import BOUNDARIES, odd_rows, write_tables
 
 CONTRACT_TABLES = ("credit_card_balance", "pos_cash_balance", "installments_payments")
 DECEMBER, JANUARY, OCTOBER = BOUNDARIES
+PAYMENTS, PAYMENT_COLUMNS = "installments_payments", "sk_id_curr received_at amt_payment"
+ODD_PAYMENTS = [(1, DECEMBER, 1.0), (1, DECEMBER, 1.0), (None, JANUARY, 2.0), (2, JANUARY, None)]
 
 
 def assert_holds(store: HistoryFeatureStore, data_dir: str) -> None:
@@ -62,3 +66,38 @@ def test_the_changes_of_a_delivery_are_reported_with_both_versions(spark, tmp_pa
         ("installment", 3, "delete", [3, 0, 0], None),
         ("installment", 4, "insert", None, [3, 0, 0]),
     ]
+
+
+@pytest.mark.parametrize("payments", [ODD_PAYMENTS, []], ids=["odd rows", "no rows"])
+def test_one_scan_of_a_dataframe_gives_its_manifest_and_its_checksum(spark, table, tmp_path, payments):
+    rows, seen = table(PAYMENTS, PAYMENT_COLUMNS, *payments), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    inputs = Inputs(spark, **{PAYMENTS: rows.mapInArrow(counted, rows.schema)})
+    manifest = Manifest(inputs, PAYMENTS, "sk_id_curr", MONTHLY, str(tmp_path))
+    assert inputs.checksum(PAYMENTS) == Inputs(spark, **{PAYMENTS: rows}).checksum(PAYMENTS)
+    assert rows_of(manifest.row_counts().selectExpr("coalesce(sum(rows), 0)")) == [(len(payments),)]
+    assert seen.value == len(payments)
+
+
+def test_dataframes_with_null_keys_repeats_or_no_rows_are_restated_once(spark, table, empty_dir, tmp_path):
+    store = HistoryFeatureStore(spark, str(tmp_path))
+
+    def restate(*payments: tuple) -> list[tuple]:
+        store.apply(Inputs(spark, empty_dir, **{PAYMENTS: table(PAYMENTS, PAYMENT_COLUMNS, *payments)}))
+        return rows_of(store.last_changes().where("sk_id_curr IS NOT NULL"), "sk_id_curr action new_features")
+
+    assert restate(*ODD_PAYMENTS) == [(1, "insert", [2, 0, 0]), (2, "insert", [0, 0, 0])]
+    assert restate(*ODD_PAYMENTS[1:]) == [(1, "update", [1, 0, 0]), (2, "keep", [0, 0, 0])]
+    written = set(tmp_path.rglob("*"))
+    restate(*ODD_PAYMENTS[:0:-1])
+    assert store.deliveries == 2 and set(tmp_path.rglob("*")) == written
+
+    assert restate() == [(1, "delete", None), (2, "delete", None)]
+    written = set(tmp_path.rglob("*"))
+    restate()
+    assert store.deliveries == 3 and set(tmp_path.rglob("*")) == written
